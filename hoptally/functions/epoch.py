@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import as_column
@@ -70,17 +71,20 @@ def time_grains(ms: Column | str) -> dict[str, Column]:
     }
 
 
-def wall_clock_ms(ms: Column | str, zone: Column | str) -> Column:
-    """A time shifted to the wall clock of an IANA region such as ``Europe/Rome``.
-
-    Null for anything else: offsets, abbreviations, unknown and misspelt names.
-    """
-    zone = as_column(zone)
-    any_moment = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    is_region = (
-        zone.contains("/")
-        # The JVM still knows these names, which the IANA database has dropped.
-        & ~zone.startswith("SystemV/")
-        & F.try_make_timestamp(*any_moment, zone).isNotNull()
-    )
-    return F.when(is_region, F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone)))
+@cache
+def _region_names() -> tuple[str, ...]:
+    """The IANA regions that Spark's JVM knows, less some that the IANA database has dropped."""
+    listing = "SELECT reflect('java.time.ZoneId', 'getAvailableZoneIds')"
+    names = SparkSession.active().sql(listing).first()[0].strip("[]").split(", ")
+    return tuple(name for name in names if "/" in name and not name.startswith("SystemV/"))
+
+
+def is_region(zone: str) -> Column:
+    """Whether the named column holds an IANA region, such as ``Europe/Rome``, spelt exactly."""
+    return F.expr(f"`{zone}` IN {_region_names()}")
+
+
+def wall_clock_ms(ms: Column | str, zone: str) -> Column:
+    """A time shifted to the wall clock of the region in the column ``zone``; null if it is none."""
+    shifted = F.from_utc_timestamp(F.timestamp_millis(ms), F.col(zone))
+    return F.when(is_region(zone), F.unix_millis(shifted))

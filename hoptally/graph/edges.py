@@ -45,17 +45,21 @@ def loops(hosts: DataFrame) -> DataFrame:
 class Wiring:
     """Edges along which hosts send values, step after step.
 
-    The edges are counted once. If they are few, they are broadcast and many steps run as one
-    Spark job. Otherwise each step is a shuffled join, which Spark splits for a host with very
-    many edges, and the edges' shuffle is shared by all steps up to the next checkpoint.
+    The edges are counted once, and broadcast if they are few. Otherwise each step is a shuffled
+    join, which Spark splits for a host with very many edges, and all steps up to the next
+    checkpoint share one shuffle of the edges.
     """
 
     def __init__(self, edges: DataFrame):
         stored = materialize(edges.withColumnRenamed("source", "hostname"))
-        self.size = stored.count()
-        self._edges = groups.broadcast_if_small(stored, self.size)
+        self._is_small = stored.count() <= groups.BROADCAST_ROWS
+        self._edges = F.broadcast(stored) if self._is_small else stored
+        self._receiver = F.col("dest").alias("hostname")
 
     def step(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Send each host's row of ``state`` along its edges, and aggregate what each receives."""
-        sent = groups.lookup(self._edges, state, ["hostname"])
-        return sent.groupBy(F.col("dest").alias("hostname")).agg(*aggregates)
+        if self._is_small:
+            sent = self._edges.join(state, "hostname")
+        else:
+            sent = groups.lookup(self._edges, state, ["hostname"])
+        return sent.groupBy(self._receiver).agg(*aggregates)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from hoptally.graph.edges import Wiring, hosts_of, loops, reversed_edges
 from hoptally.operators.groups import grand_total, lookup, with_total
 from hoptally.session import materialize
 
-_STEPS_PER_CYCLE = 16
-_EXTRAPOLATED_CYCLES = 20
+_STEPS_PER_CYCLE = 6
+_BLENDED_RESULTS = 4
+_BLENDED_CYCLES = 40
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -20,7 +23,7 @@ def _scaled_to_one(state: DataFrame, name: str) -> DataFrame:
     return stored.select("hostname", (F.col(name) / grand_total(stored, name)).alias(name))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each host's click-weighted PageRank ``score``, to a relative error of about ``tolerance``.
 
     Random jumps and hosts without outgoing edges both give every host the same amount, so the
@@ -35,78 +38,69 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     )
     core = materialize(edges.select("source").intersect(edges.select("dest")))
 
-    def one_plus_inflow(core_masses: DataFrame) -> DataFrame:
-        inflow = F.sum(F.col("share") * F.coalesce("mass", F.lit(1.0)))
-        sent = lookup(shares, core_masses.toDF("source", "mass"), ["source"], "left")
-        return sent.groupBy(F.col("dest").alias("hostname")).agg((1 + inflow).alias("mass"))
-
-    core_hosts = core.toDF("hostname")
-    inner = lookup(lookup(shares, core, ["source"]), core.toDF("dest"), ["dest"])
-    wiring = Wiring(inner.unionByName(loops(core_hosts), allowMissingColumns=True))
-    from_outside = one_plus_inflow(core.withColumn("mass", F.lit(0.0))).join(core_hosts, "hostname")
-    masses = one_plus_inflow(_solve(wiring, from_outside, tolerance))
-    scores = hosts_of(edges).join(masses, "hostname", "left").fillna(1.0, ["mass"])
-    return _scaled_to_one(scores.withColumnRenamed("mass", "score"), "score")
-
-
-def _solve(wiring: Wiring, given: DataFrame, tolerance: float) -> DataFrame:
-    """Solve ``mass = given + inflow(mass)``.
-
-    ``flow0`` is the mass that has not been booked yet. A cycle passes it on step by step, as
-    ``flow1``, ``flow2`` and so forth, and then books a weighted sum of these flows. Once no
-    host has more than ``tolerance`` left, no mass is off by more than that fraction.
-    """
-    flows = [f"flow{step}" for step in range(_STEPS_PER_CYCLE + 1)]
-    state = given.selectExpr("hostname", "0D AS mass", "mass AS flow0")
-    cycle = 0
-    while (state.agg(F.max(F.abs("flow0"))).first()[0] or 0) > tolerance:
-        for step in range(1, len(flows)):
-            # A host's loop has no share, and carries its earlier columns along.
-            kept = [f"sum(if(share IS NULL, {c}, 0D)) AS {c}" for c in ["mass", *flows[:step]]]
-            passed = f"sum(nvl(share, 0D) * {flows[step - 1]}) AS {flows[step]}"
-            state = wiring.step(state, *map(F.expr, [*kept, passed]))
-        state = materialize(state)
-        cycle += 1
-        weights = np.ones(_STEPS_PER_CYCLE)
-        if cycle <= _EXTRAPOLATED_CYCLES:
-            weights = _extrapolation_weights(state, flows)
-        left = np.append(1, weights) - np.append(weights, 0)
-        state = state.selectExpr(
-            "hostname",
-            f"mass + {_weighted_sum(weights, flows)} AS mass",
-            f"{_weighted_sum(left, flows)} AS flow0",
+    def sent_by(masses: DataFrame) -> DataFrame:
+        return lookup(shares, masses.toDF("source", "mass"), ["source"], "left")
+
+    # What a core host gets from outside the core is constant, and rides on a loop of its own.
+    is_inner = F.col("mass").isNotNull()
+    inner = (
+        lookup(sent_by(core.withColumn("mass", F.lit(0.0))), core.toDF("dest"), ["dest"])
+        .select(
+            F.when(is_inner, F.col("source")).otherwise(F.col("dest")).alias("source"),
+            "dest",
+            F.when(is_inner, F.col("share")).otherwise(0.0).alias("share"),
+            F.when(is_inner, 0.0).otherwise(F.col("share")).alias("given"),
         )
-    return state.select("hostname", "mass")
-
-
-def _weighted_sum(weights: np.ndarray, columns: list[str]) -> str:
-    return " + ".join(f"{float(w)!r}D * {column}" for w, column in zip(weights, columns))
+        .union(loops(core.toDF("hostname")).selectExpr("*", "0D", "1D"))
+        .groupBy("source", "dest")
+        .agg(F.sum("share").alias("share"), F.sum("given").alias("given"))
+    )
+    inflows = (
+        sent_by(_core_masses(Wiring(inner), core.toDF("hostname"), tolerance))
+        .groupBy(F.col("dest").alias("hostname"))
+        .agg(F.sum(F.col("share") * F.coalesce("mass", F.lit(1.0))).alias("inflow"))
+    )
+    masses = hosts_of(edges).join(inflows, "hostname", "left")
+    return _scaled_to_one(masses.withColumn("score", 1 + F.zeroifnull("inflow")), "score")
 
 
-def _extrapolation_weights(state: DataFrame, flows: list[str]) -> np.ndarray:
-    """The weights that leave the least unbooked mass, by least squares (Saad and Schultz, 1986).
+def _core_masses(wiring: Wiring, hosts: DataFrame, tolerance: float) -> DataFrame:
+    """Iterate the masses, in cycles of several steps, until a cycle hardly changes any of them.
 
-    Weights of 1 are plain power iteration, which sheds only 15% per step in a closed ring of
-    hosts. They are also the fallback where the fit stalls, because they always converge. Only
-    the flows' inner products are collected.
+    Plain iteration sheds only 15% of its error per step where hosts form closed rings. So each
+    cycle starts from the blend of the last few results whose changes cancel best (Anderson, 1965),
+    which about halves the number of steps. Late cycles go without, as that always converges.
     """
-    drops = state.selectExpr(
-        *[f"{now} - {later} AS {now}" for now, later in zip(flows, flows[1:])], flows[-1]
-    )
-    products = np.array(
-        drops.select("*", F.posexplode(F.array(*flows)).alias("row", "factor"))
-        .groupBy("row")
-        .agg(*[F.expr(f"sum(factor * {flow})") for flow in flows])
-        .collect()
-    )
-    products = products[products[:, 0].argsort(), 1:]
-    scale = np.sqrt(products.diagonal()[:-1])
-    scale[scale == 0] = 1
-    gram, target = products[:-1, :-1] / np.outer(scale, scale), products[:-1, -1] / scale
-    extra = np.linalg.lstsq(gram, target, rcond=1e-13)[0] / scale
-    left = np.append(-extra, 1)
-    at_least_halves = 4 * (left @ products @ left) < products.sum()
-    return 1 + extra if at_least_halves else np.ones_like(extra)
+    received = F.sum(F.col("share") * F.col("mass") + F.col("given")).alias("mass")
+    change = (F.col("mass") - F.col("start")) / F.greatest(F.abs("mass"), F.lit(1.0))
+    outcome = F.struct("mass", change.alias("change"))
+    state = hosts.withColumns({"start": F.lit(1.0), "past": F.array()})
+    for cycle in itertools.count(1):
+        masses = state.select("hostname", F.col("start").alias("mass"))
+        for _ in range(_STEPS_PER_CYCLE):
+            masses = wiring.step(masses, received)
+        kept = min(cycle, _BLENDED_RESULTS) if cycle <= _BLENDED_CYCLES else 1
+        past = F.slice(F.concat(F.array(outcome), "past"), 1, kept).alias("past")
+        state = materialize(masses.join(state, "hostname").select("hostname", past))
+
+        pairs = itertools.product(range(kept), repeat=2)
+        greatest_change, *products = state.selectExpr(
+            "max(abs(past[0].change))",
+            *[f"sum(past[{i}].change * past[{j}].change)" for i, j in pairs],
+        ).first()
+        if (greatest_change or 0) <= tolerance:
+            return state.selectExpr("hostname", "past[0].mass")
+        weights = _cancelling_weights(np.reshape(products, (kept, kept)))
+        blend = sum(float(weight) * F.col("past")[i]["mass"] for i, weight in enumerate(weights))
+        state = state.withColumn("start", blend)
+
+
+def _cancelling_weights(products: np.ndarray) -> np.ndarray:
+    """Weights that add up to 1 and give the shortest sum of vectors with these inner products."""
+    lengths = np.sqrt(products.diagonal())
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum()
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Jobs over the downloaded archive: checking, consolidating and backfilling it."""
+"""Jobs over the downloaded archive: checking, consolidating, publishing and backfilling it."""
 
 from __future__ import annotations
 
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.json_text import compact_json, keep_json_objects
@@ -16,6 +16,7 @@ from hoptally.session import materialize, run_together
 from hoptally.sources.archive import FILE_NAME_PATTERN, archive_ledger, archive_lines
 from hoptally.sources.stats_tables import StatsTables
 from hoptally.sources.tables import PartitionedTable
+from hoptally.sources.topics import DEFAULT_SEND_BATCH, Topics
 
 log = logging.getLogger(__name__)
 
@@ -31,17 +32,11 @@ def check_archive(files: DataFrame, report: str, name_pattern: str = FILE_NAME_P
         "file_name string, status string, lines_read bigint, archive_year int",
         partition="archive_year",
     )
-    seen = Observation()
-    table.replace(
-        archive_ledger(files, name_pattern).observe(
-            seen,
-            F.count_if(F.col("status") == "damaged").alias("damaged"),
-            F.collect_set("archive_year").alias("years"),
-        )
-    )
-    if seen.get["damaged"]:
-        log.warning("%d archive files are damaged; %s names them", seen.get["damaged"], report)
-    return table.stored(seen.get["years"])
+    ledger = materialize(archive_ledger(files, name_pattern))
+    table.replace(ledger)
+    if damaged := ledger.where(F.col("status") == "damaged").count():
+        log.warning("%d archive files are damaged; %s names them", damaged, report)
+    return ledger
 
 
 def consolidate_archive(
@@ -50,24 +45,24 @@ def consolidate_archive(
     """Write the archive's JSON objects as one compact JSON-lines dataset per archive year.
 
     The datasets go to ``<output>/records/archive_year=<year>`` and the report on the files to
-    ``<output>/files``. Only years that yield a record are replaced, so filter ``files`` to redo
-    one year. Returns the files, damaged files, lines, records and bytes of each year.
+    ``<output>/files``. Only the years of the selected files are replaced, so filter ``files`` to
+    redo one year. A year that now yields no record at all keeps its earlier dataset: a failed
+    download never wipes good data.
+
+    Returns, per year, the files, damaged files and lines read, and the dataset's records and bytes.
     """
-    records = f"{output}/records"
-    writer = (
-        keep_json_objects(archive_lines(files, name_pattern), "line")
-        .select(compact_json("line").alias("value"), "archive_year")
-        .write.partitionBy("archive_year")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
+    spark, records = files.sparkSession, f"{output}/records"
+    objects = keep_json_objects(archive_lines(files, name_pattern), "line").select(
+        compact_json("line").alias("value"), "archive_year"
     )
+    writer = objects.write.partitionBy("archive_year").option("partitionOverwriteMode", "dynamic")
     _, report = run_together(
-        files.sparkSession,
-        partial(writer.text, records),
+        spark,
+        partial(writer.mode("overwrite").text, records),
         partial(check_archive, files, f"{output}/files", name_pattern),
     )
     written = (
-        files.sparkSession.read.schema("value string, archive_year int")
+        spark.read.schema(objects.schema)
         .text(records, lineSep="\n")
         .groupBy("archive_year")
         .agg(F.count("*").alias("records"), F.sum(F.octet_length("value") + 1).alias("size_bytes"))
@@ -85,15 +80,26 @@ def consolidate_archive(
     )
 
 
+def publish_archive(
+    files: DataFrame,
+    topics: Topics,
+    topic: str,
+    batch_size: int = DEFAULT_SEND_BATCH,
+    name_pattern: str = FILE_NAME_PATTERN,
+) -> None:
+    """Send each archived line, unfiltered, as one keyless message. Returns once all are there."""
+    lines = archive_lines(files, name_pattern)
+    topics.publish(lines.withColumnRenamed("line", "value"), topic, batch_size)
+
+
 def backfill_stats(
     clicks: DataFrame, tables: StatsTables, windows: SlidingWindows = SlidingWindows()
 ) -> None:
     """Compute the three statistics from clicks in one pass, and replace the days they cover."""
     tallies = materialize(sliding.tally_panes(clicks, windows))
-    ends = sliding.snapshot_ends(sliding.pane_totals(tallies), windows)
-    chosen = materialize(sliding.summarize_windows(sliding.pane_summaries(tallies), ends, windows))
-    hosts = sliding.contenders(sliding.pane_hosts(tallies), windows)
-    leaders = sliding.with_leaders(chosen, sliding.heavy_hitters(hosts, chosen, windows))
+    chosen = materialize(sliding.snapshot_windows(sliding.pane_summaries(tallies), windows))
+    hitters = sliding.heavy_hitters(sliding.pane_hosts(tallies), chosen, windows)
+    leaders = sliding.with_leaders(chosen, hitters)
     run_together(
         tables.spark,
         partial(tables.host_counts.replace, sliding.minute_counters(tallies)),

@@ -8,14 +8,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import labelled
+from hoptally.functions.epoch import utc_day
 from hoptally.functions.public_json import (
     COUNTER_SCHEMA,
     counter_json,
     general_stats_json,
     top_hosts_json,
 )
-from hoptally.operators.clicks import INBOUND, OUTBOUND, labelled
-from hoptally.operators.serving import count_requests, count_responses, match_counters
+from hoptally.operators import serving
+from hoptally.operators.clicks import DIRECTIONS
 from hoptally.sources.stats_tables import StatsTables
 
 
@@ -24,12 +26,28 @@ def answer_count_calls(calls: DataFrame, counters: DataFrame, output: str) -> Da
 
     Returns the responses as they were written.
     """
-    count_responses(calls, match_counters(count_requests(calls), counters)).write.json(output)
+    matches = serving.match_counters(serving.count_requests(calls), counters)
+    serving.count_responses(calls, matches).write.json(output)
     return calls.sparkSession.read.json(
         output, schema=f"call_id bigint, body array<{COUNTER_SCHEMA}>", mode="FAILFAST"
     )
 
 
+def answer_calls(calls: DataFrame, tables: StatsTables, output: str) -> None:
+    """Answer the calls of all three routes, into ``counts``, ``topk`` and ``general`` of ``output``.
+
+    Only the days that some call can see are read.
+    """
+    asked_ms = F.unix_millis("asked_at")
+    moments = calls.select(asked_ms).union(serving.count_requests(calls).select("after_ms"))
+    day = utc_day(F.greatest(F.col("ms"), F.lit(0)))
+    days = moments.toDF("ms").agg(F.min(day), F.max(day)).first()
+    answer_count_calls(calls, tables.host_counts.read(*days), f"{output}/counts")
+    serving.top_hosts_responses(calls, tables.top_hosts.read(*days)).write.json(f"{output}/topk")
+    general = serving.general_stats_responses(calls, tables.general_stats.read(*days))
+    general.write.json(f"{output}/general")
+
+
 def export_stats(
     tables: StatsTables, output: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -73,7 +91,7 @@ def stored_numbers(tables: StatsTables) -> DataFrame:
     )
     leaders = (
         tables.top_hosts.read()
-        .select("day", "ts_ms", stats(INBOUND, OUTBOUND))
+        .select("day", "ts_ms", stats(*DIRECTIONS))
         .select("day", "ts_ms", "stat", F.explode("value").alias("hostname", "value"))
     )
     general = tables.general_stats.read().select(

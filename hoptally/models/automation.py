@@ -8,10 +8,9 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import most_frequent, sum_where
+from hoptally.functions.columns import labelled, most_frequent, sum_where
 from hoptally.functions.epoch import MINUTE_MS, floor_to
 from hoptally.functions.headers import device_of
-from hoptally.operators.clicks import labelled
 from hoptally.operators.traffic import click_counts
 from hoptally.session import materialize
 

@@ -1,10 +1,14 @@
-"""Which clicks come from first-time visitors?"""
+"""Which clicks come from first-time visitors?
+
+The model is a logistic regression on the hashed referrer, destination, country, device class and
+age of the link. Its size is fixed, and values that it has never seen are harmless.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -28,27 +32,25 @@ def _features() -> dict[str, Column]:
     }
 
 
-def score_first_visits(
-    clicks: DataFrame, cutoff: date, penalty: float = 4.0, hashed_features: int = 2**16
-) -> DataFrame:
-    """Train on the clicks before ``cutoff`` and give each later one a first-visit ``probability``.
+def _hashed(rows: DataFrame, size: int) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=size)
+    return hasher.transform(rows)
+
+
+def train(
+    clicks: DataFrame, model_path: str, penalty: float = 4.0, hashed_features: int = 2**16
+) -> int:
+    """Fit the model and save it to a new folder. Returns the number of clicks it learnt from.
 
-    The model is a logistic regression on the hashed referrer, destination, country, device class
-    and age of the link, so its size is fixed and unseen values are harmless. ``penalty`` weighs
-    against the summed loss, not the mean: it holds back the weights of rare values and matters
-    less and less as data grows. Without training clicks every probability is one half.
+    ``penalty`` weighs against the summed loss, not the mean: it holds back the weights of rare
+    values, and matters less and less as the data grows. Without clicks nothing is saved.
     """
     features = _features()
-    described = clicks.withColumns(features)
-    is_earlier = F.col("ts_ms") < midnight_ms(cutoff)
-    later = described.where(~is_earlier)
-    examples = materialize(described.where(is_earlier).groupBy("first_visit", *features).count())
+    examples = materialize(clicks.withColumns(features).groupBy("first_visit", *features).count())
     training_clicks = examples.agg(F.sum("count")).first()[0]
     if not training_clicks:
-        return later.select("line_id", "first_visit", F.lit(0.5).alias("probability"))
-
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hashed_features)
-    model = LogisticRegression(
+        return 0
+    LogisticRegression(
         labelCol="first_visit",
         weightCol="count",
         family="binomial",
@@ -56,8 +58,21 @@ def score_first_visits(
         standardization=False,
         maxIter=30,
         tol=1e-5,
-    ).fit(hasher.transform(examples))
+    ).fit(_hashed(examples, hashed_features)).save(model_path)
+    return training_clicks
+
+
+def score(clicks: DataFrame, model_path: str) -> DataFrame:
+    """Add to each click the saved model's ``probability``, strictly between 0 and 1."""
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_hashed(clicks.withColumns(_features()), model.numFeatures))
     chance = vector_to_array("probability")[1] * (1 - 2 * _CERTAINTY_MARGIN) + _CERTAINTY_MARGIN
-    return model.transform(hasher.transform(later)).select(
-        "line_id", "first_visit", chance.alias("probability")
-    )
+    return scored.select(*clicks.columns, chance.alias("probability"))
+
+
+def train_and_score(clicks: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+    """Train on the clicks before ``cutoff`` and score the rest; untrained, all get one half."""
+    is_earlier = F.col("ts_ms") < midnight_ms(cutoff)
+    if train(clicks.where(is_earlier), model_path):
+        return score(clicks.where(~is_earlier), model_path)
+    return clicks.where(~is_earlier).withColumn("probability", F.lit(0.5))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import evaluated_once, most_frequent
-from hoptally.functions.epoch import floor_to, hour_of_day, utc_day, wall_clock_ms
+from hoptally.functions.columns import most_frequent
+from hoptally.functions.epoch import floor_to, hour_of_day, is_region, utc_day, wall_clock_ms
 from hoptally.functions.headers import browser_of, device_of, preferred_language
 from hoptally.operators.groups import with_total
 from hoptally.operators.traffic import click_counts, share_of, summed_counts
@@ -47,8 +47,8 @@ def grid_counts(clicks: DataFrame, cell_degrees: Sequence[int] = (1, 10)) -> Dat
 def local_hours(clicks: DataFrame) -> DataFrame:
     """Each country's clicks by the visitor's own weekday (1 is Monday) and hour."""
     return (
-        clicks.withColumn("local_ms", evaluated_once(wall_clock_ms("ts_ms", "time_zone")))
-        .where(F.col("local_ms").isNotNull())
+        clicks.where(is_region("time_zone"))
+        .withColumn("local_ms", wall_clock_ms("ts_ms", "time_zone"))
         .groupBy(
             "country_code",
             (F.weekday(utc_day("local_ms")) + 1).alias("local_weekday"),

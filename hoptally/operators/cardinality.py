@@ -8,10 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import ONE_PERCENT, reaches_share
+from hoptally.functions.columns import ONE_PERCENT, labelled, reaches_share
 from hoptally.functions.distinct import INDEX_BITS, distinct_sketch, merged_estimate, standard_error
 from hoptally.functions.epoch import DAY_MS, HOUR_MS, day_start_ms, floor_to, utc_day, week_start
-from hoptally.operators.clicks import labelled
 from hoptally.operators.groups import grand_total
 from hoptally.session import materialize
 

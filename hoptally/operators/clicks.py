@@ -7,20 +7,20 @@ five keys these come from is left out of every statistic.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import as_column
+from hoptally.functions.columns import labelled
 from hoptally.functions.epoch import MAX_EPOCH_SECONDS, SECOND_MS, is_epoch_seconds, utc_day
 from hoptally.functions.json_text import JsonRecord
 from hoptally.functions.urls import host_of
 
 INBOUND = "inbound"
 OUTBOUND = "outbound"
+DIRECTIONS = (INBOUND, OUTBOUND)
 
 # The keys that a click needs, in the order in which faults are reported.
 REQUIRED_KEYS = ("t", "r", "u", "nk", "c")
@@ -149,15 +149,6 @@ def stamped_on_arrival(clicks: DataFrame, clock: Column | str = "received_at") -
     return clicks.withColumn("ts_ms", F.unix_millis(clock))
 
 
-def labelled(label: str, name: str, values: Mapping[str, Column | str]) -> Column:
-    """A generator of one row per entry of ``values``, with the columns ``label`` and ``name``."""
-    rows = [
-        F.struct(F.lit(key).alias(label), as_column(value).alias(name))
-        for key, value in values.items()
-    ]
-    return F.inline(F.array(*rows))
-
-
 def by_direction(clicks: DataFrame) -> DataFrame:
     """Two rows per click: its referrer as inbound ``hostname`` and its destination as outbound."""
     hosts = {INBOUND: "source_host", OUTBOUND: "dest_host"}

@@ -15,8 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import ONE_PERCENT, reaches_share, sum_where
-from hoptally.operators.clicks import INBOUND, OUTBOUND, labelled
+from hoptally.functions.columns import ONE_PERCENT, labelled, reaches_share, sum_where
+from hoptally.operators.clicks import INBOUND, OUTBOUND
 from hoptally.operators.groups import broadcast_if_small, top_rows
 from hoptally.session import materialize
 

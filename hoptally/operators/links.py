@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import most_frequent, sum_where
+from hoptally.functions.columns import labelled, most_frequent, sum_where
 from hoptally.functions.epoch import DAY_MS
 from hoptally.functions.urls import form_decoded, query_parameter
-from hoptally.operators.clicks import labelled
 from hoptally.operators.groups import group_min, group_sum, scan_groups, sum_before
 from hoptally.operators.traffic import click_counts, summed_counts
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import labelled
 from hoptally.functions.epoch import utc_day
-from hoptally.operators.clicks import INBOUND, OUTBOUND, labelled
+from hoptally.operators.clicks import DIRECTIONS
 from hoptally.operators.groups import max_before, position, scan_groups
 
-DIRECTIONS = (INBOUND, OUTBOUND)
-
 
 def versioned_writes(writes: DataFrame) -> DataFrame:
     """Give logged writes the shape of the snapshot tables.

@@ -1,8 +1,11 @@
 """Statistics over sliding windows of clicks: leading hosts and distinct counts.
 
-With a five-minute window that slides by four seconds, each click lies in 75 windows. To avoid
-copying it 75 times, clicks are first tallied per *pane*, the longest stretch of time that no
-window edge cuts. Only a bounded number of rows per pane is ever handed to the pane's windows.
+With a five-minute window that slides by four seconds, each click lies in 75 windows. Two units of
+time keep it from being copied 75 times:
+
+* A *pane* is the longest stretch that no window edge cuts. Clicks are tallied per pane, once.
+* A *block* is one window length, aligned to the epoch. A window is the tail of one block and the
+  head of the next, so a pane concerns only the windows that end in two blocks.
 """
 
 from __future__ import annotations
@@ -15,10 +18,10 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import ONE_PERCENT, as_column, reaches_share, sum_where
+from hoptally.functions.columns import ONE_PERCENT, as_column, labelled, reaches_share, sum_where
 from hoptally.functions.distinct import distinct_sketch, merged_estimate
 from hoptally.functions.epoch import MINUTE_MS, SECOND_MS, floor_to, periods_between, utc_day
-from hoptally.operators.clicks import INBOUND, OUTBOUND, labelled
+from hoptally.operators.clicks import DIRECTIONS, INBOUND, OUTBOUND
 from hoptally.operators.counters import sum_by_host_and_minute
 from hoptally.operators.groups import lookup
 from hoptally.session import shuffle_width
@@ -29,8 +32,11 @@ LEADERS = 10
 # What is tallied per pane, and the click column that each facet counts.
 FACETS = {INBOUND: "source_host", OUTBOUND: "dest_host", COUNTRY: "country_code"}
 
-# Snapshot keys are ordered within stretches of this many window lengths.
-_STRETCH_LENGTHS = 12
+# How the columns of pane summaries combine.
+_MERGES = {"pane_clicks": F.sum, "host_sketch": F.hll_union_agg, "country_sketch": F.hll_union_agg}
+
+# One task works through the panes of this many blocks in a row.
+_STRETCH_BLOCKS = 6
 
 
 @dataclass(frozen=True)
@@ -81,27 +87,19 @@ def tally_panes(
     )
 
 
-def _host_tallies(tallies: DataFrame) -> DataFrame:
+def pane_hosts(tallies: DataFrame) -> DataFrame:
+    """The tallies of hosts, under the names ``direction`` and ``hostname``."""
     hosts = tallies.where(F.col("facet") != COUNTRY)
     return hosts.withColumnsRenamed({"facet": "direction", "value": "hostname"})
 
 
 def minute_counters(tallies: DataFrame) -> DataFrame:
     """The per-minute host counters of the tallied clicks."""
-    return sum_by_host_and_minute(_host_tallies(tallies))
-
-
-def pane_totals(tallies: DataFrame) -> DataFrame:
-    """One row per pane: its number of clicks and the time of the newest."""
-    return (
-        tallies.where(F.col("facet") == OUTBOUND)
-        .groupBy("pane_ms")
-        .agg(F.sum("clicks").alias("pane_clicks"), F.max("ts_ms").alias("ts_ms"))
-    )
+    return sum_by_host_and_minute(pane_hosts(tallies))
 
 
 def pane_summaries(tallies: DataFrame) -> DataFrame:
-    """``pane_totals`` with mergeable sketches of each pane's destinations and countries."""
+    """Per pane: its clicks, its newest click's time, and sketches of destinations and countries."""
     facet, value = F.col("facet"), F.col("value")
     return (
         tallies.where(facet != INBOUND)
@@ -115,108 +113,102 @@ def pane_summaries(tallies: DataFrame) -> DataFrame:
     )
 
 
-def pane_hosts(tallies: DataFrame) -> DataFrame:
-    """Each host's clicks per pane and direction, next to all the clicks of the pane."""
-    hosts = _host_tallies(tallies).select("pane_ms", "direction", "hostname", "clicks")
-    return lookup(hosts, pane_totals(tallies).drop("ts_ms"), ["pane_ms"])
-
-
-def window_totals(totals: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """From pane totals, every non-empty window with its clicks and its newest click's time."""
-    ends = F.sequence(
-        windows.first_end("pane_ms"), windows.last_end("pane_ms"), F.lit(windows.slide_ms)
-    )
-    # Neighbouring panes share a task, so most of their copies are summed before the shuffle.
+def all_windows(tallies: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Every non-empty window, with its clicks and its newest click's time."""
+    first, last = windows.first_end("pane_ms"), windows.last_end("pane_ms")
     return (
-        totals.repartition(floor_to("pane_ms", _STRETCH_LENGTHS * windows.length_ms))
-        .withColumn("window_end_ms", F.explode(ends))
+        tallies.where(F.col("facet") == OUTBOUND)
+        .groupBy("pane_ms")
+        .agg(F.sum("clicks").alias("clicks"), F.max("ts_ms").alias("ts_ms"))
+        # Neighbouring panes share a task, so most of their copies are summed before the shuffle.
+        .repartition(floor_to("pane_ms", _STRETCH_BLOCKS * windows.length_ms))
+        .withColumn("window_end_ms", periods_between(first, last, windows.slide_ms))
         .groupBy("window_end_ms")
-        .agg(F.max("ts_ms").alias("ts_ms"), F.sum("pane_clicks").alias("window_clicks"))
-    )
-
-
-def _join_panes(chosen: DataFrame, panes: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Pair each chosen window with the rows of its panes, as an equi-join on blocks of time."""
-    end, pane = F.col("window_end_ms"), F.col("pane_ms")
-    start = end - windows.length_ms
-    blocks = chosen.withColumn("block", periods_between(start, end - 1, windows.length_ms))
-    return (
-        panes.withColumn("block", floor_to(pane, windows.length_ms))
-        .join(blocks, "block")
-        .where((pane >= start) & (pane < end))
+        .agg(F.max("ts_ms").alias("ts_ms"), F.sum("clicks").alias("window_clicks"))
     )
 
 
-def snapshot_ends(
-    totals: DataFrame, windows: SlidingWindows, changed: Column | None = None
+def snapshot_windows(
+    summaries: DataFrame, windows: SlidingWindows, is_new: Column | None = None
 ) -> DataFrame:
-    """From pane totals, the ``ts_ms`` and ``window_end_ms`` of the snapshots that stay stored.
+    """The windows whose snapshots stay stored, with clicks and estimated hosts and countries.
 
     A snapshot is keyed by its window's newest click, and a later window with the same key
     replaces it. So one snapshot stays per slide with a click: that of the last window which holds
     the slide's newest click and no later one.
 
-    If ``changed`` marks some pane rows as new, only the snapshots they bear on are returned.
+    A pane may come in several parts that differ in some further column; repeats of a part count
+    once. If ``is_new`` marks some parts, only the windows that they bear on are returned, and
+    ``former_ts_ms`` is the key that the same slide had without them.
     """
-    length, slide_start = windows.length_ms, F.col("slide_start")
-    width = _STRETCH_LENGTHS * length
-    is_new = F.lit(True) if changed is None else changed
-    slides = (
-        totals.withColumn("slide_start", floor_to("pane_ms", windows.slide_ms))
-        .withColumn("stretch", periods_between(slide_start - length, slide_start + length, width))
-        .repartition("stretch")
-        .groupBy("stretch", "slide_start")
-        .agg(F.max("ts_ms").alias("ts_ms"), F.max(is_new).alias("changed"))
-    )
-    in_order = Window.partitionBy("stretch").orderBy("slide_start")
-    next_start, last_end = F.lead(slide_start).over(in_order), windows.last_end("ts_ms")
-    end = F.least(next_start, last_end)
-    last_change = F.max(F.when(F.col("changed"), slide_start)).over(in_order)
-    holds_change = last_change + windows.slide_ms > end - length
-    cut_by_change = F.lead("changed").over(in_order) & (next_start <= last_end)
-    return (
-        slides.withColumns({"window_end_ms": end, "stale": holds_change | cut_by_change})
-        .where(F.col("stale") & (floor_to(slide_start, width) == F.col("stretch")))
-        .select("ts_ms", "window_end_ms")
+    length, pane = windows.length_ms, F.col("pane_ms")
+    part = [name for name in summaries.columns if name not in _MERGES]
+    margin = length + windows.slide_ms
+    parts = (
+        summaries.withColumn(
+            "stretch", periods_between(pane - margin, pane + margin, _STRETCH_BLOCKS * length)
+        )
+        # With their margins the stretches are self-contained: this is the only shuffle.
+        .repartition(shuffle_width(summaries.sparkSession), "stretch")
+        .groupBy("stretch", *part)
+        .agg(*[F.first(name).alias(name) for name in _MERGES])
+        .withColumn("is_new", F.lit(True) if is_new is None else is_new)
     )
+    return _merge_into_windows(_with_snapshot_ends(parts, windows), windows)
 
 
-def summarize_windows(summaries: DataFrame, ends: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Merge pane summaries into the given windows: clicks, and estimated hosts and countries."""
-    panes = summaries.drop("ts_ms").repartition(
-        shuffle_width(summaries.sparkSession), floor_to("pane_ms", windows.length_ms)
+def _with_snapshot_ends(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Give the newest part of each slide the ``window_end_ms`` of its snapshot, if that changed."""
+    slide_start, is_new = floor_to("pane_ms", windows.slide_ms), F.col("is_new")
+    forwards = Window.partitionBy("stretch").orderBy("ts_ms")
+    backwards = Window.partitionBy("stretch").orderBy(F.desc("ts_ms"))
+    marked = parts.withColumns(
+        {
+            "end": F.least(F.lead(slide_start).over(forwards), windows.last_end("pane_ms")),
+            "change_before": F.max(F.when(is_new, F.col("pane_ms"))).over(forwards),
+            "change_after": F.min(F.when(is_new, slide_start)).over(backwards),
+            "former_ts_ms": F.max(F.when(~is_new, F.col("ts_ms"))).over(forwards),
+        }
     )
-    return (
-        _join_panes(ends, panes, windows)
-        .groupBy("window_end_ms", "ts_ms")
-        .agg(
-            F.sum("pane_clicks").alias("window_clicks"),
-            merged_estimate("host_sketch").alias("dest_hosts"),
-            merged_estimate("country_sketch").alias("countries"),
-        )
+    end, former = F.col("end"), F.col("former_ts_ms")
+    is_own = floor_to("pane_ms", _STRETCH_BLOCKS * windows.length_ms) == F.col("stretch")
+    has_changed = (F.col("change_before") >= end - windows.length_ms) | (F.col("change_after") == end)
+    return marked.withColumns(
+        {
+            "window_end_ms": F.when(is_own & (end > slide_start) & has_changed, end),
+            "former_ts_ms": F.when(former >= slide_start, former),
+        }
     )
 
 
-def contenders(
-    hosts: DataFrame, windows: SlidingWindows, share: Fraction = ONE_PERCENT
-) -> DataFrame:
-    """Drop the ``pane_hosts`` rows of hosts that cannot reach ``share`` of any nearby window.
+def _merge_into_windows(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Merge the parts of each marked window, at a cost that doesn't grow with its panes.
 
-    A host below the share in each part of a window is below it in the whole. At most
-    ``1 / share`` hosts reach it in one part, so what remains doesn't grow with the traffic or
-    with the long tail of hosts, and no heavy hitter is lost.
+    Each block is merged once from its start and once from its end. A window reads its head and
+    its tail off these running merges, by way of two empty rows placed at its edges.
     """
-    length, pane = windows.length_ms, F.col("pane_ms")
-    nearby = periods_between(pane - length, pane + length, length).alias("near")
-    heavy = (
-        hosts.where(reaches_share("clicks", "pane_clicks", share))
-        .select("direction", "hostname", nearby)
-        .distinct()
-    )
+    length, end, role = windows.length_ms, F.col("window_end_ms"), F.col("role")
+    places = {"part": "pane_ms", "head": end - 1, "tail": F.when(end % length != 0, end - length)}
+    block = Window.partitionBy("stretch", "block")
+    halves = {}
+    for name, merge in _MERGES.items():
+        running = merge(F.when(role == "part", F.col(name)))
+        halves[name] = F.when(role == "head", running.over(block.orderBy("at_ms"))).otherwise(
+            running.over(block.orderBy(F.desc("at_ms")))
+        )
     return (
-        hosts.withColumn("near", floor_to(pane, length))
-        .join(heavy, ["direction", "hostname", "near"], "left_semi")
-        .repartition(shuffle_width(hosts.sparkSession), "direction", "hostname", "near")
+        parts.select("*", labelled("role", "at_ms", places))
+        .where(F.col("at_ms").isNotNull())
+        .withColumn("block", floor_to("at_ms", length))
+        .withColumns(halves)
+        .where(role != "part")
+        .groupBy("stretch", "window_end_ms", "ts_ms", "former_ts_ms")
+        .agg(
+            F.sum("pane_clicks").alias("window_clicks"),
+            merged_estimate("host_sketch").alias("dest_hosts"),
+            merged_estimate("country_sketch").alias("countries"),
+        )
+        .drop("stretch")
     )
 
 
@@ -225,11 +217,32 @@ def heavy_hitters(
 ) -> DataFrame:
     """The exact clicks of every host that has at least ``share`` of a chosen window's clicks.
 
-    ``hosts`` comes from ``contenders``; ``chosen`` has ``window_end_ms`` and ``window_clicks``.
+    ``hosts`` comes from ``pane_hosts``, and repeats of a row count once. ``chosen`` has
+    ``window_end_ms`` and ``window_clicks``.
+
+    A host's clicks in all the windows of a block together are a ceiling for each of them. That
+    rules out the long tail of hosts before any row is copied per window, and loses no hitter.
     """
+    length, pane, end = windows.length_ms, F.col("pane_ms"), F.col("window_end_ms")
+    host = ["direction", "hostname", "block"]
+    ends = chosen.select(floor_to(end, length).alias("block"), "window_end_ms", "window_clicks")
+    quietest = ends.groupBy("block").agg(F.min("window_clicks").alias("fewest_clicks"))
+    near = hosts.withColumn(
+        "block", periods_between(windows.first_end(pane), windows.last_end(pane), length)
+    )
+    ceilings = near.groupBy(*host).agg(F.sum("clicks").alias("ceiling"))
+    contenders = lookup(ceilings, quietest, ["block"]).where(
+        reaches_share("ceiling", "fewest_clicks", share)
+    )
     return (
-        _join_panes(chosen.select("window_end_ms", "window_clicks"), hosts, windows)
-        .groupBy("window_end_ms", "direction", "hostname", "window_clicks")
+        near.join(contenders, host, "left_semi")
+        .repartition(shuffle_width(hosts.sparkSession), "block")
+        .distinct()
+        .withColumn("ceiling", F.sum("clicks").over(Window.partitionBy(*host)))
+        .join(ends, "block")
+        .where((pane >= end - length) & (pane < end))
+        .where(reaches_share("ceiling", "window_clicks", share))
+        .groupBy(*host, "window_end_ms", "window_clicks")
         .agg(F.sum("clicks").alias("clicks"))
         .where(reaches_share("clicks", "window_clicks", share))
         .select("window_end_ms", "direction", "hostname", "clicks", "window_clicks")
@@ -244,16 +257,10 @@ def with_leaders(chosen: DataFrame, hitters: DataFrame, k: int = LEADERS) -> Dat
     """
     entry = F.struct((-F.col("clicks")).alias("lead"), F.struct("hostname", "clicks").alias("host"))
     boards = hitters.groupBy("window_end_ms").agg(
-        *[
-            F.collect_list(F.when(F.col("direction") == direction, entry)).alias(direction)
-            for direction in (INBOUND, OUTBOUND)
-        ]
+        *[F.collect_list(F.when(F.col("direction") == d, entry)).alias(d) for d in DIRECTIONS]
     )
     return chosen.join(boards, "window_end_ms", "left").withColumns(
-        {
-            direction: F.coalesce(F.slice(F.sort_array(direction), 1, k)["host"], F.array())
-            for direction in (INBOUND, OUTBOUND)
-        }
+        {d: F.coalesce(F.slice(F.sort_array(d), 1, k)["host"], F.array()) for d in DIRECTIONS}
     )
 
 
@@ -263,10 +270,9 @@ def as_snapshots(chosen: DataFrame) -> DataFrame:
     As clicks come in, the window behind a key can only move earlier or fill up. That orders the
     versions of a snapshot without regard to when they were computed.
     """
-    maps = {name: F.map_from_entries(name) for name in (INBOUND, OUTBOUND) if name in chosen.columns}
     return chosen.withColumns(
         {
-            **maps,
+            **{name: F.map_from_entries(name) for name in DIRECTIONS if name in chosen.columns},
             "day": utc_day("ts_ms"),
             "write_id": F.lit(None).cast("long"),
             "version": F.array(-F.col("window_end_ms"), F.col("window_clicks")),
@@ -277,9 +283,9 @@ def as_snapshots(chosen: DataFrame) -> DataFrame:
 def exact_distinct_counts(tallies: DataFrame, windows: SlidingWindows) -> DataFrame:
     """Every non-empty window's exact numbers of distinct ``dest_hosts`` and ``countries``.
 
-    Window ends are taken in blocks no longer than a window. The windows that hold a pane then
-    form a head or a tail of each block, so two numbers say where in a block a value is present.
-    Values that share the two numbers are counted together before windows are listed.
+    Of the windows that end in one block, those that hold a pane are the first few or the last
+    few. Two numbers therefore say where in a block a value is present, and values that share
+    the two numbers are counted together before any window is listed.
     """
     slide = windows.slide_ms
     width = windows.length_ms // slide * slide

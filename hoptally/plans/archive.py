@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptally.jobs.archive import backfill_archive, check_archive, consolidate_archive
+from hoptally.jobs.archive import (
+    backfill_archive,
+    check_archive,
+    consolidate_archive,
+    publish_archive,
+)
 from hoptally.jobs.publishing import stored_numbers
 from hoptally.operators.clicks import decode_clicks
 from hoptally.operators.feed_health import uncovered_hours
@@ -33,8 +38,7 @@ def archive_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every archived line to a topic, and count how often the topic holds each text."""
     topics = FolderTopics(work_folder(spark, "topics"))
-    lines = archive_lines(read_dataset(spark, data_dir, "archive_files"))
-    topics.publish(lines.withColumnRenamed("line", "value"), "rawdata")
+    publish_archive(read_dataset(spark, data_dir, "archive_files"), topics, "rawdata")
     return topics.read(spark, "rawdata").groupBy("value").agg(F.count("*").alias("messages"))
 
 

@@ -49,8 +49,7 @@ FROM (SELECT unnest([r, u]) AS url FROM redirect_log) WHERE url IS NOT NULL GROU
 def click_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history into a validated, day-partitioned click table, and read it back."""
     log = spread(read_dataset(spark, data_dir, "redirect_log"))
-    table = load_click_table(log, work_folder(spark, "clicks"))
-    return table.read().select(table.schema.fieldNames())
+    return load_click_table(log, work_folder(spark, "clicks")).read()
 
 
 CLICK_TABLE_LOAD_SQL = f"""

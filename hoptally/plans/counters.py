@@ -62,8 +62,7 @@ SELECT * EXCLUDE (day) FROM counted
 def counter_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the logged increments to one stored row per host and minute."""
     writes = read_dataset(spark, data_dir, "counter_writes")
-    table = compact_counter_writes(writes, work_folder(spark, "compacted"))
-    return table.read().select(*COUNTER_COLUMNS, "writes")
+    return compact_counter_writes(writes, work_folder(spark, "compacted")).read()
 
 
 COUNTER_COMPACTION_SQL = f"WITH {inputs.STORED_COUNTERS} SELECT * FROM counters"

@@ -11,13 +11,14 @@ from hoptally.functions.epoch import midnight_ms
 from hoptally.graph.edges import referral_edges
 from hoptally.models.automation import score_clients
 from hoptally.models.country import guess_countries
-from hoptally.models.first_visit import score_first_visits
+from hoptally.models.first_visit import train_and_score
 from hoptally.models.forecast import forecast_week
 from hoptally.models.popularity import predict_first_days
 from hoptally.models.recommendations import recommend_referrers
 from hoptally.models.rhythms import cluster_rhythms
 from hoptally.operators.clicks import logged_visits
 from hoptally.plans.inputs import history_clicks
+from hoptally.session import work_folder
 from hoptally.sources.datasets import read_dataset
 
 CUTOFF = date(2024, 2, 26)
@@ -25,7 +26,9 @@ CUTOFF = date(2024, 2, 26)
 
 def first_visit_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The chance that each click from the cut-off on is a first visit."""
-    return score_first_visits(history_clicks(spark, data_dir), cutoff)
+    model_path = work_folder(spark, "first-visit-model")
+    scored = train_and_score(history_clicks(spark, data_dir), cutoff, model_path)
+    return scored.select("line_id", "first_visit", "probability")
 
 
 def missing_country_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

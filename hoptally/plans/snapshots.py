@@ -122,10 +122,10 @@ def snapshot_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SNAPSHOT_TABLE_AUDIT_SQL = f"""
+WITH t AS ({inputs.snapshots_sql("topk_writes")}), g AS ({inputs.snapshots_sql("gen_stats_writes")})
 SELECT ts_ms, t.window_end_ms AS topk_window_end_ms, g.window_end_ms AS general_window_end_ms, CASE
     WHEN g.window_end_ms IS NULL THEN 'topk_only' WHEN t.window_end_ms IS NULL THEN 'general_only'
     ELSE 'different_window' END AS finding
-FROM ({inputs.snapshots_sql("topk_writes")}) t
-FULL JOIN ({inputs.snapshots_sql("gen_stats_writes")}) g USING (ts_ms)
+FROM t FULL JOIN g USING (ts_ms)
 WHERE t.window_end_ms IS DISTINCT FROM g.window_end_ms
 """

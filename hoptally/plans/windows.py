@@ -45,9 +45,8 @@ def _windows_and_hitters(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     windows = SlidingWindows()
     clicks = inputs.feed_clicks(spark, data_dir)
     tallies = materialize(sliding.tally_panes(clicks, windows, [INBOUND, OUTBOUND]))
-    totals = materialize(sliding.window_totals(sliding.pane_totals(tallies), windows))
-    hosts = sliding.contenders(sliding.pane_hosts(tallies), windows)
-    return totals, sliding.heavy_hitters(hosts, totals, windows)
+    totals = materialize(sliding.all_windows(tallies, windows))
+    return totals, sliding.heavy_hitters(sliding.pane_hosts(tallies), totals, windows)
 
 
 def sliding_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def sliding_general_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = inputs.feed_clicks(spark, data_dir)
     tallies = materialize(sliding.tally_panes(clicks, windows, [OUTBOUND, COUNTRY]))
     return (
-        sliding.window_totals(sliding.pane_totals(tallies), windows)
+        sliding.all_windows(tallies, windows)
         .join(sliding.exact_distinct_counts(tallies, windows), "window_end_ms")
         .select(
             "window_end_ms",

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,12 +19,17 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column adds noticeably to each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs more generated classes than the default of 100, and repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "hoptally",
@@ -81,9 +88,43 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """While a table is opened, list its folders with one task per core, not one per folder.
+
+    A session that has made its own choice keeps it.
+    """
+    with _listing_lock:
+        is_unset = spark.conf.get(_LISTING_TASKS, None) is None
+        if is_unset:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_LISTING_TASKS)
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Yield a function that starts a Spark action alongside the caller's own work.
+
+    Leaving the block waits for all of them, and raises if one has failed.
+    """
+    futures = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable[[], Any]) -> Future:
+            futures.append(pool.submit(inheritable_thread_target(spark)(action)))
+            return futures[-1]
+
+        yield start
+    for future in futures:
+        future.result()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+    with in_background(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

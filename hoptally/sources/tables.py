@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoptally.session import shuffle_width
+from hoptally.session import batched_listing, shuffle_width
 
 PartitionValue = date | int
 
@@ -69,12 +69,11 @@ class PartitionedTable:
 
     def stored(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The rows as they were written. If partitions are named, no other folder is listed."""
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         if partitions is None:
-            return reader.parquet(self.path)
+            return self._open(self.path)
         values = ",".join(str(value) for value in sorted(set(partitions)))
         try:
-            return reader.parquet(f"{self.path}/{self.partition}={{{values}}}")
+            return self._open(f"{self.path}/{self.partition}={{{values}}}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -92,6 +91,11 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` has rows for, and leave all others untouched."""
         self._write(self._rebalanced(rows), "overwrite")
 
+    def _open(self, folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        with batched_listing(self.spark):
+            return reader.parquet(folders).select(self.schema.names)
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, while Spark still splits a partition that is too large."""
         return self._conformed(rows).hint("rebalance", self.partition)
@@ -115,9 +119,13 @@ class LogTable(PartitionedTable):
         super().__init__(spark, path, f"{schema}, load string", partition)
         self._folders = [partition, "load"]
 
-    def add(self, rows: DataFrame, batch: Batch) -> None:
-        """Store the rows of a batch exactly once, however often this is called."""
-        self.replace(rows.withColumn("load", F.lit(f"{batch.writer}-{batch.number}")))
+    def add(self, rows: DataFrame, batch: Batch, clustered: bool = False) -> None:
+        """Store the rows of a batch exactly once, however often this is called.
+
+        ``clustered`` says that each task holds only a few partitions, which saves the shuffle.
+        """
+        rows = rows.withColumn("load", F.lit(f"{batch.writer}-{batch.number}"))
+        self._write(self._conformed(rows) if clustered else self._rebalanced(rows), "overwrite")
 
     def merged(self, stored: DataFrame) -> DataFrame:
         return stored.drop("load")

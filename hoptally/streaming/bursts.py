@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hoptally.functions.epoch import HOUR_MS, MINUTE_MS, floor_to
 from hoptally.operators.traffic import click_counts, summed_counts
 from hoptally.sources.tables import Batch, UpsertTable
-from hoptally.streaming.runner import StreamRun, cached
+from hoptally.streaming.runner import StreamRun, cached, periods_in
 
 _PAIR = ("source_host", "dest_host")
 _BURST = ("first_ms", "last_ms", "clicks", "first_visits")
@@ -68,9 +68,8 @@ class ReferralBursts:
             .select(*key, *_BURST)
         )
         with cached(fragments) as new:
-            hours = [hour for (hour,) in new.select("hour_ms").distinct().collect()]
             # A failed attempt at this batch may have stored its result already.
-            before = self._table.stored(hours).where(~batch.wrote_row())
+            before = self._table.stored(periods_in(new, "hour_ms")).where(~batch.wrote_row())
             old = self._table.merged(before.join(new, key, "left_semi"))
             merged = merge_bursts(new.unionByName(old.select(*key, F.inline("bursts"))), key, self._gap_ms)
             rows = merged.groupBy(*key).agg(

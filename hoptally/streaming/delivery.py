@@ -16,7 +16,7 @@ from hoptally.functions.epoch import MINUTE_MS, floor_to, periods_between, utc_d
 from hoptally.functions.json_text import keep_json_objects
 from hoptally.operators.groups import lookup
 from hoptally.sources.tables import Batch, PartitionedTable, UpsertTable
-from hoptally.streaming.runner import StreamRun, cached
+from hoptally.streaming.runner import StreamRun, cached, periods_in
 
 # The log of sightings has one folder per slot of this many deadlines.
 _SLOT_DEADLINES = 3
@@ -65,11 +65,8 @@ class DeliveryAudit:
         """Log one batch of sightings, and judge again the lines that they can concern."""
         with cached(sightings.withColumn("slot", floor_to("at_ms", self._slot_ms))) as new:
             self._sightings.append(new)
-            slots = {
-                slot + step * self._slot_ms
-                for (slot,) in new.select("slot").distinct().collect()
-                for step in (-1, 0, 1)
-            }
+            touched = periods_in(new, "slot")
+            slots = {slot + step * self._slot_ms for slot in touched for step in (-1, 0, 1)}
             group = ["digest", "slot"]
             logged = self._by_line_slot(self._sightings.stored(slots))
             concerned = lookup(logged, self._by_line_slot(new).select(group).distinct(), group)

@@ -58,7 +58,7 @@ class ArchiveIngest:
         """Load one batch of files. A file enters the ledger only after its clicks are stored."""
         decoded = decode_clicks(archive_lines(files, self._name_pattern), "line")
         with cached(decoded.select("file_name", "line_no", *_CLICK_COLUMNS)) as clicks:
-            self.clicks.add(clicks.withColumn("day", utc_day("ts_ms")), batch)
+            self.clicks.add(clicks.withColumn("day", utc_day("ts_ms")), batch, clustered=True)
             yields = clicks.groupBy("file_name").agg(
                 F.count("*").alias("clicks"),
                 F.min("ts_ms").alias("first_ms"),

@@ -74,6 +74,19 @@ class RealtimeSettings:
         return cls(**{**given, **numbers})
 
 
+def window_stats(spark: SparkSession, settings: RealtimeSettings) -> WindowStats:
+    """The job's state and output tables, without a feed attached."""
+    tables = StatsTables(spark, settings.output)
+    return WindowStats(
+        spark,
+        f"{settings.checkpoint}/panes",
+        host_counts=tables.host_counts,
+        top_hosts=tables.top_hosts,
+        general_stats=tables.general_stats,
+        windows=SlidingWindows(slide_ms=2 * settings.batch_interval * SECOND_MS),
+    )
+
+
 def start_realtime_stats(
     spark: SparkSession, settings: RealtimeSettings, drain: bool = False
 ) -> StreamingQuery:
@@ -85,15 +98,5 @@ def start_realtime_stats(
         clicks = stamped_on_arrival(clicks)
     elif settings.clock == "processing":
         clicks = stamped_on_arrival(clicks, F.current_timestamp())
-
-    tables = StatsTables(spark, settings.output)
-    stats = WindowStats(
-        spark,
-        f"{settings.checkpoint}/panes",
-        host_counts=tables.host_counts,
-        top_hosts=tables.top_hosts,
-        general_stats=tables.general_stats,
-        windows=SlidingWindows(slide_ms=2 * settings.batch_interval * SECOND_MS),
-    )
-    interval = None if drain else settings.batch_interval
-    return stats.start(clicks, StreamRun(f"{settings.checkpoint}/stream", interval))
+    run = StreamRun(f"{settings.checkpoint}/stream", None if drain else settings.batch_interval)
+    return window_stats(spark, settings).start(clicks, run)

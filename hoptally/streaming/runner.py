@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoptally.sources.tables import Batch
@@ -59,3 +60,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def periods_in(rows: DataFrame, period: Column | str) -> list[int]:
+    """The periods of time that a micro-batch touches, to choose which stored state to read."""
+    return rows.agg(F.collect_set(period)).collect()[0][0]

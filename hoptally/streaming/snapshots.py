@@ -2,7 +2,7 @@
 
 Spark's windowed aggregations need a watermark, which drops late clicks and holds back the last
 windows. Here the state is instead a pair of tables of per-pane counts. Each micro-batch adds its
-own, reads back only the stretches of time near them, and rewrites the snapshots they bear on.
+own, reads back only the blocks of time near them, and rewrites the snapshots that they bear on.
 """
 
 from __future__ import annotations
@@ -20,15 +20,12 @@ from hoptally.operators import windows as sliding
 from hoptally.operators.clicks import INBOUND, OUTBOUND
 from hoptally.operators.snapshots import versioned_writes
 from hoptally.operators.windows import COUNTRY, FACETS, LEADERS, SlidingWindows
-from hoptally.session import run_together
+from hoptally.session import in_background, materialize, run_together
 from hoptally.sources.tables import Batch, CounterTable, PartitionedTable, UpsertTable
-from hoptally.streaming.runner import StreamRun, cached
-
-# The pane tables have one folder per slot of this many window lengths.
-_SLOT_LENGTHS = 3
+from hoptally.streaming.runner import StreamRun, cached, periods_in
 
 _SUMMARY_SCHEMA = "pane_clicks bigint, ts_ms bigint, host_sketch binary, country_sketch binary"
-_HOSTS_SCHEMA = "direction string, hostname string, clicks bigint, pane_clicks bigint"
+_HOSTS_SCHEMA = "direction string, hostname string, clicks bigint"
 
 
 def start_snapshot_upserts(writes: DataFrame, table: UpsertTable, run: StreamRun) -> StreamingQuery:
@@ -63,13 +60,12 @@ class WindowStats:
         self._windows = windows
         self._k = k
         self._share = share
-        self._slot_ms = _SLOT_LENGTHS * windows.length_ms
-        common = f"slot bigint, pane_ms bigint, {Batch.SCHEMA}"
+        part = f"block bigint, pane_ms bigint, {Batch.SCHEMA}"
         self._summaries = PartitionedTable(
-            spark, f"{state_path}/pane_summaries", f"{common}, {_SUMMARY_SCHEMA}", "slot"
+            spark, f"{state_path}/summaries", f"{part}, {_SUMMARY_SCHEMA}", "block"
         )
         self._hosts = PartitionedTable(
-            spark, f"{state_path}/pane_hosts", f"{common}, {_HOSTS_SCHEMA}", "slot"
+            spark, f"{state_path}/hosts", f"{part}, {_HOSTS_SCHEMA}", "block"
         )
 
     def start(self, clicks: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -81,59 +77,47 @@ class WindowStats:
 
     def apply(self, clicks: DataFrame, batch: Batch) -> None:
         """Fold one batch of clicks into the tables. Doing so again changes nothing."""
-        with cached(sliding.tally_panes(clicks, self._windows, self._facets())) as tallies:
-            steps = [partial(self._store, self._summaries, sliding.pane_summaries(tallies), batch)]
-            if self._top_hosts:
-                steps.append(partial(self._store, self._hosts, sliding.pane_hosts(tallies), batch))
-            if self._host_counts:
-                steps.append(partial(self._host_counts.add, sliding.minute_counters(tallies), batch))
-            slots = self._slots_near(tallies)
-            if not slots:
+        with (
+            cached(sliding.tally_panes(clicks, self._windows, self._facets())) as tallies,
+            in_background(self._spark) as meanwhile,
+        ):
+            blocks = self._blocks_near(tallies)
+            if not blocks:
                 return
-            run_together(self._spark, *steps)
-        self._refresh(slots, batch)
+
+            def with_earlier(table: PartitionedTable, panes: DataFrame) -> DataFrame:
+                """Store this batch's parts of panes, and return them with those stored nearby."""
+                block = floor_to("pane_ms", self._windows.length_ms)
+                parts = panes.withColumns({"block": block, **batch.columns()})
+                earlier = table.stored(blocks)
+                meanwhile(partial(table.append, parts))
+                return earlier.union(parts.select(earlier.columns))
+
+            if self._host_counts:
+                meanwhile(lambda: self._host_counts.add(sliding.minute_counters(tallies), batch))
+            hosts = self._top_hosts and with_earlier(self._hosts, sliding.pane_hosts(tallies))
+            self._refresh(with_earlier(self._summaries, sliding.pane_summaries(tallies)), hosts, batch)
 
     def _facets(self) -> list[str]:
         needs = {INBOUND: self._top_hosts or self._host_counts, COUNTRY: self._general_stats}
         return [OUTBOUND, *(facet for facet, needed in needs.items() if needed)]
 
-    def _store(self, table: PartitionedTable, panes: DataFrame, batch: Batch) -> None:
-        slot = floor_to("pane_ms", self._slot_ms)
-        table.append(panes.withColumns({"slot": slot, **batch.columns()}))
-
-    def _slots_near(self, tallies: DataFrame) -> set[int]:
-        """The slots that hold the panes of every window these tallies can change, or cut short."""
+    def _blocks_near(self, tallies: DataFrame) -> set[int]:
+        """The blocks that hold the panes of every window these tallies can change or cut short."""
         length = self._windows.length_ms
-        blocks = tallies.select(floor_to("pane_ms", length)).distinct().collect()
-        moments = {block + step * length for (block,) in blocks for step in (-1, 0, 1, 2)}
-        return {moment - moment % self._slot_ms for moment in moments}
-
-    def _refresh(self, slots: set[int], batch: Batch) -> None:
-        # An attempt that failed after storing its panes has left them there twice.
-        summaries = self._summaries.stored(slots).dropDuplicates(["pane_ms", "writer", "batch"])
-        ends = sliding.snapshot_ends(summaries, self._windows, changed=batch.wrote_row())
-        overtaken = self._overtaken_keys(summaries, batch)
-        with cached(sliding.summarize_windows(summaries, ends, self._windows)) as chosen:
-            chosen.count()
-            steps = []
+        touched = periods_in(tallies, floor_to("pane_ms", length))
+        return {block + step * length for block in touched for step in (-1, 0, 1, 2)}
+
+    def _refresh(self, summaries: DataFrame, hosts: DataFrame | None, batch: Batch) -> None:
+        changed = materialize(sliding.snapshot_windows(summaries, self._windows, batch.wrote_row()))
+        # A newer click in the same slide gives a snapshot a new key, so the old one must go.
+        overtaken = changed.where("former_ts_ms < ts_ms").select(
+            utc_day("former_ts_ms").alias("day"), F.col("former_ts_ms").alias("ts_ms")
+        )
+        with in_background(self._spark) as meanwhile:
             if self._general_stats:
-                steps.append(partial(self._general_stats.upsert, sliding.as_snapshots(chosen), overtaken))
+                meanwhile(lambda: self._general_stats.upsert(sliding.as_snapshots(changed), overtaken))
             if self._top_hosts:
-                leaders = sliding.as_snapshots(self._with_leaders(chosen, slots))
-                steps.append(partial(self._top_hosts.upsert, leaders, overtaken))
-            run_together(self._spark, *steps)
-
-    def _with_leaders(self, chosen: DataFrame, slots: set[int]) -> DataFrame:
-        hosts = sliding.contenders(self._hosts.stored(slots), self._windows, self._share).distinct()
-        hitters = sliding.heavy_hitters(hosts, chosen, self._windows, self._share)
-        return sliding.with_leaders(chosen, hitters, self._k)
-
-    def _overtaken_keys(self, summaries: DataFrame, batch: Batch) -> DataFrame:
-        """Keys of stored snapshots whose slide got a newer click, and so a new key, in this batch."""
-        is_new, ts_ms = batch.wrote_row(), F.col("ts_ms")
-        return (
-            summaries.groupBy(floor_to("pane_ms", self._windows.slide_ms))
-            .agg(F.max(F.when(~is_new, ts_ms)).alias("ts_ms"), F.max(ts_ms).alias("newest_ms"))
-            .where("ts_ms < newest_ms")
-            .withColumn("day", utc_day("ts_ms"))
-        )
+                hitters = sliding.heavy_hitters(hosts, changed, self._windows, self._share)
+                leaders = sliding.with_leaders(changed, hitters, self._k)
+                self._top_hosts.upsert(sliding.as_snapshots(leaders), overtaken)

@@ -13,7 +13,7 @@ from hoptally.functions.columns import ONE_PERCENT, reaches_share, sum_where
 from hoptally.functions.epoch import HOUR_MS, MINUTE_MS, floor_to, periods_between, utc_day
 from hoptally.operators.groups import lookup
 from hoptally.sources.tables import Batch, CounterTable, UpsertTable
-from hoptally.streaming.runner import StreamRun, cached
+from hoptally.streaming.runner import StreamRun, cached, periods_in
 
 
 @dataclass(frozen=True)
@@ -109,8 +109,8 @@ class SurgeAlerts:
         with cached(increments) as new:
             self._counts.add(new, batch)
             touched = new.select("minute_ms").distinct()
-            near = touched.select(periods_between(minute - reach_ms, minute + reach_ms, HOUR_MS))
-            hours = [hour for (hour,) in near.distinct().collect()]
+            near = periods_between(minute - reach_ms, minute + reach_ms, HOUR_MS)
+            hours = periods_in(touched.select(near.alias("hour_ms")), "hour_ms")
             affected = touched.select(
                 periods_between(minute, minute + reach_ms, MINUTE_MS).alias("minute_ms")
             )
