@@ -12,7 +12,7 @@ from hoptally.functions.json_text import compact_json, keep_json_objects
 from hoptally.operators import windows as sliding
 from hoptally.operators.clicks import decode_clicks
 from hoptally.operators.windows import SlidingWindows
-from hoptally.session import materialize, run_together
+from hoptally.session import in_background, materialize, run_together
 from hoptally.sources.archive import FILE_NAME_PATTERN, archive_ledger, archive_lines
 from hoptally.sources.stats_tables import StatsTables
 from hoptally.sources.tables import PartitionedTable
@@ -98,14 +98,12 @@ def backfill_stats(
     """Compute the three statistics from clicks in one pass, and replace the days they cover."""
     tallies = materialize(sliding.tally_panes(clicks, windows))
     chosen = materialize(sliding.snapshot_windows(sliding.pane_summaries(tallies), windows))
-    hitters = sliding.heavy_hitters(sliding.pane_hosts(tallies), chosen, windows)
-    leaders = sliding.with_leaders(chosen, hitters)
-    run_together(
-        tables.spark,
-        partial(tables.host_counts.replace, sliding.minute_counters(tallies)),
-        partial(tables.top_hosts.replace, sliding.as_snapshots(leaders)),
-        partial(tables.general_stats.replace, sliding.as_snapshots(chosen)),
-    )
+    with in_background(tables.spark) as meanwhile:
+        meanwhile(partial(tables.host_counts.replace, sliding.minute_counters(tallies)))
+        meanwhile(partial(tables.general_stats.replace, sliding.as_snapshots(chosen)))
+        hosts = sliding.contenders(sliding.pane_hosts(tallies), windows)
+        leaders = sliding.with_leaders(chosen, sliding.heavy_hitters(hosts, chosen, windows))
+        tables.top_hosts.replace(sliding.as_snapshots(leaders))
 
 
 def backfill_archive(

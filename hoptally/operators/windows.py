@@ -23,8 +23,8 @@ from hoptally.functions.distinct import distinct_sketch, merged_estimate
 from hoptally.functions.epoch import MINUTE_MS, SECOND_MS, floor_to, periods_between, utc_day
 from hoptally.operators.clicks import DIRECTIONS, INBOUND, OUTBOUND
 from hoptally.operators.counters import sum_by_host_and_minute
-from hoptally.operators.groups import lookup
-from hoptally.session import shuffle_width
+from hoptally.operators.groups import broadcast_if_small, with_total
+from hoptally.session import materialize, shuffle_width
 
 COUNTRY = "country"
 LEADERS = 10
@@ -35,6 +35,8 @@ FACETS = {INBOUND: "source_host", OUTBOUND: "dest_host", COUNTRY: "country_code"
 # How the columns of pane summaries combine.
 _MERGES = {"pane_clicks": F.sum, "host_sketch": F.hll_union_agg, "country_sketch": F.hll_union_agg}
 
+_HOST_IN_BLOCK = ["direction", "hostname", "block"]
+
 # One task works through the panes of this many blocks in a row.
 _STRETCH_BLOCKS = 6
 
@@ -87,15 +89,20 @@ def tally_panes(
     )
 
 
-def pane_hosts(tallies: DataFrame) -> DataFrame:
-    """The tallies of hosts, under the names ``direction`` and ``hostname``."""
+def _host_tallies(tallies: DataFrame) -> DataFrame:
     hosts = tallies.where(F.col("facet") != COUNTRY)
     return hosts.withColumnsRenamed({"facet": "direction", "value": "hostname"})
 
 
 def minute_counters(tallies: DataFrame) -> DataFrame:
     """The per-minute host counters of the tallied clicks."""
-    return sum_by_host_and_minute(pane_hosts(tallies))
+    return sum_by_host_and_minute(_host_tallies(tallies))
+
+
+def pane_hosts(tallies: DataFrame) -> DataFrame:
+    """Each host's clicks per pane and direction, next to all the clicks of the pane."""
+    hosts = _host_tallies(tallies).select("pane_ms", "direction", "hostname", "clicks")
+    return with_total(hosts, ["pane_ms", "direction"], "clicks", "pane_clicks")
 
 
 def pane_summaries(tallies: DataFrame) -> DataFrame:
@@ -212,37 +219,44 @@ def _merge_into_windows(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
     )
 
 
+def contenders(
+    hosts: DataFrame, windows: SlidingWindows, share: Fraction = ONE_PERCENT
+) -> DataFrame:
+    """The ``pane_hosts`` rows of the hosts that may reach ``share`` of a window, by ``block``.
+
+    A host below the share in each pane of a window is below it in the whole. At most
+    ``1 / share`` hosts reach it in one pane, so what remains doesn't grow with the traffic or
+    with the long tail of hosts, and no heavy hitter is lost. Repeats of a row count once.
+
+    ``ceiling`` is the host's clicks in all the windows that end in the block.
+    """
+    first, last = windows.first_end("pane_ms"), windows.last_end("pane_ms")
+    near = hosts.withColumn("block", periods_between(first, last, windows.length_ms))
+    standing_out = materialize(
+        near.where(reaches_share("clicks", "pane_clicks", share)).select(_HOST_IN_BLOCK).distinct()
+    )
+    return (
+        near.join(broadcast_if_small(standing_out, standing_out.count()), _HOST_IN_BLOCK, "left_semi")
+        .repartition(shuffle_width(hosts.sparkSession), *_HOST_IN_BLOCK)
+        .distinct()
+        .withColumn("ceiling", F.sum("clicks").over(Window.partitionBy(_HOST_IN_BLOCK)))
+        .select(*_HOST_IN_BLOCK, "pane_ms", "clicks", "ceiling")
+    )
+
+
 def heavy_hitters(
     hosts: DataFrame, chosen: DataFrame, windows: SlidingWindows, share: Fraction = ONE_PERCENT
 ) -> DataFrame:
     """The exact clicks of every host that has at least ``share`` of a chosen window's clicks.
 
-    ``hosts`` comes from ``pane_hosts``, and repeats of a row count once. ``chosen`` has
-    ``window_end_ms`` and ``window_clicks``.
-
-    A host's clicks in all the windows of a block together are a ceiling for each of them. That
-    rules out the long tail of hosts before any row is copied per window, and loses no hitter.
+    ``hosts`` comes from ``contenders``; ``chosen`` has ``window_end_ms`` and ``window_clicks``.
     """
     length, pane, end = windows.length_ms, F.col("pane_ms"), F.col("window_end_ms")
-    host = ["direction", "hostname", "block"]
     ends = chosen.select(floor_to(end, length).alias("block"), "window_end_ms", "window_clicks")
-    quietest = ends.groupBy("block").agg(F.min("window_clicks").alias("fewest_clicks"))
-    near = hosts.withColumn(
-        "block", periods_between(windows.first_end(pane), windows.last_end(pane), length)
-    )
-    ceilings = near.groupBy(*host).agg(F.sum("clicks").alias("ceiling"))
-    contenders = lookup(ceilings, quietest, ["block"]).where(
-        reaches_share("ceiling", "fewest_clicks", share)
-    )
     return (
-        near.join(contenders, host, "left_semi")
-        .repartition(shuffle_width(hosts.sparkSession), "block")
-        .distinct()
-        .withColumn("ceiling", F.sum("clicks").over(Window.partitionBy(*host)))
-        .join(ends, "block")
-        .where((pane >= end - length) & (pane < end))
-        .where(reaches_share("ceiling", "window_clicks", share))
-        .groupBy(*host, "window_end_ms", "window_clicks")
+        hosts.join(ends, "block")
+        .where(reaches_share("ceiling", "window_clicks", share) & pane.between(end - length, end - 1))
+        .groupBy(*_HOST_IN_BLOCK, "window_end_ms", "window_clicks")
         .agg(F.sum("clicks").alias("clicks"))
         .where(reaches_share("clicks", "window_clicks", share))
         .select("window_end_ms", "direction", "hostname", "clicks", "window_clicks")

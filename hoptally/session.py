@@ -119,8 +119,9 @@ def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]],
             return futures[-1]
 
         yield start
-    for future in futures:
-        future.result()
+        # Actions may start further actions, which lengthen the list as it is worked through.
+        for future in futures:
+            future.result()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

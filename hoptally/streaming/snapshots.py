@@ -25,7 +25,7 @@ from hoptally.sources.tables import Batch, CounterTable, PartitionedTable, Upser
 from hoptally.streaming.runner import StreamRun, cached, periods_in
 
 _SUMMARY_SCHEMA = "pane_clicks bigint, ts_ms bigint, host_sketch binary, country_sketch binary"
-_HOSTS_SCHEMA = "direction string, hostname string, clicks bigint"
+_HOSTS_SCHEMA = "direction string, hostname string, clicks bigint, pane_clicks bigint"
 
 
 def start_snapshot_upserts(writes: DataFrame, table: UpsertTable, run: StreamRun) -> StreamingQuery:
@@ -76,27 +76,40 @@ class WindowStats:
         return run.for_each_batch(clicks.select("ts_ms", "first_visit", *counted), self.apply)
 
     def apply(self, clicks: DataFrame, batch: Batch) -> None:
-        """Fold one batch of clicks into the tables. Doing so again changes nothing."""
+        """Fold one batch of clicks into the tables. Doing so again changes nothing.
+
+        The steps are small next to the time it takes to launch them, so those that don't depend
+        on each other run side by side.
+        """
         with (
             cached(sliding.tally_panes(clicks, self._windows, self._facets())) as tallies,
             in_background(self._spark) as meanwhile,
         ):
-            blocks = self._blocks_near(tallies)
-            if not blocks:
-                return
+            blocks = meanwhile(partial(self._blocks_near, tallies))
 
             def with_earlier(table: PartitionedTable, panes: DataFrame) -> DataFrame:
                 """Store this batch's parts of panes, and return them with those stored nearby."""
                 block = floor_to("pane_ms", self._windows.length_ms)
                 parts = panes.withColumns({"block": block, **batch.columns()})
-                earlier = table.stored(blocks)
+                earlier = table.stored(blocks.result())
                 meanwhile(partial(table.append, parts))
-                return earlier.union(parts.select(earlier.columns))
+                return earlier.unionByName(parts)
+
+            def changed_windows() -> DataFrame:
+                summaries = with_earlier(self._summaries, sliding.pane_summaries(tallies))
+                changed = sliding.snapshot_windows(summaries, self._windows, batch.wrote_row())
+                return materialize(changed)
 
+            changed = meanwhile(changed_windows)
             if self._host_counts:
                 meanwhile(lambda: self._host_counts.add(sliding.minute_counters(tallies), batch))
-            hosts = self._top_hosts and with_earlier(self._hosts, sliding.pane_hosts(tallies))
-            self._refresh(with_earlier(self._summaries, sliding.pane_summaries(tallies)), hosts, batch)
+            if self._general_stats:
+                meanwhile(lambda: _upsert_snapshots(self._general_stats, changed.result()))
+            if self._top_hosts:
+                hosts = with_earlier(self._hosts, sliding.pane_hosts(tallies))
+                hosts = sliding.contenders(hosts, self._windows, self._share)
+                hitters = sliding.heavy_hitters(hosts, changed.result(), self._windows, self._share)
+                _upsert_snapshots(self._top_hosts, sliding.with_leaders(changed.result(), hitters, self._k))
 
     def _facets(self) -> list[str]:
         needs = {INBOUND: self._top_hosts or self._host_counts, COUNTRY: self._general_stats}
@@ -108,16 +121,10 @@ class WindowStats:
         touched = periods_in(tallies, floor_to("pane_ms", length))
         return {block + step * length for block in touched for step in (-1, 0, 1, 2)}
 
-    def _refresh(self, summaries: DataFrame, hosts: DataFrame | None, batch: Batch) -> None:
-        changed = materialize(sliding.snapshot_windows(summaries, self._windows, batch.wrote_row()))
-        # A newer click in the same slide gives a snapshot a new key, so the old one must go.
-        overtaken = changed.where("former_ts_ms < ts_ms").select(
-            utc_day("former_ts_ms").alias("day"), F.col("former_ts_ms").alias("ts_ms")
-        )
-        with in_background(self._spark) as meanwhile:
-            if self._general_stats:
-                meanwhile(lambda: self._general_stats.upsert(sliding.as_snapshots(changed), overtaken))
-            if self._top_hosts:
-                hitters = sliding.heavy_hitters(hosts, changed, self._windows, self._share)
-                leaders = sliding.with_leaders(changed, hitters, self._k)
-                self._top_hosts.upsert(sliding.as_snapshots(leaders), overtaken)
+
+def _upsert_snapshots(table: UpsertTable, changed: DataFrame) -> None:
+    """A newer click in the same slide gives a snapshot a new key, so the former one must go."""
+    overtaken = changed.where("former_ts_ms < ts_ms").select(
+        utc_day("former_ts_ms").alias("day"), F.col("former_ts_ms").alias("ts_ms")
+    )
+    table.upsert(sliding.as_snapshots(changed), overtaken)

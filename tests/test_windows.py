@@ -37,7 +37,9 @@ def test_every_window_in_batch(spark, shape):
     windows, clicks = SlidingWindows(*shape), scattered_clicks(shape[0])
     tallies = sliding.tally_panes(frame(spark, CLICK_SCHEMA, clicks), windows)
     totals = sliding.all_windows(tallies, windows)
-    hitters = sliding.heavy_hitters(sliding.pane_hosts(tallies), totals, windows, Fraction(PERCENT, 100))
+    share = Fraction(PERCENT, 100)
+    hosts = sliding.contenders(sliding.pane_hosts(tallies), windows, share)
+    hitters = sliding.heavy_hitters(hosts, totals, windows, share)
     result = sliding.with_leaders(totals, hitters, K).join(
         sliding.exact_distinct_counts(tallies, windows), "window_end_ms", "full"
     )
@@ -85,7 +87,9 @@ def test_a_window_without_a_heavy_hitter_keeps_its_row(spark):
     windows = SlidingWindows(4000, 4000)
     tallies = sliding.tally_panes(frame(spark, CLICK_SCHEMA, clicks), windows)
     totals = sliding.all_windows(tallies, windows)
-    hitters = sliding.heavy_hitters(sliding.pane_hosts(tallies), totals, windows)
+    hosts = sliding.contenders(sliding.pane_hosts(tallies), windows)
+    assert bag(hosts.select("hostname")) == bag([("park",)])
+    hitters = sliding.heavy_hitters(hosts, totals, windows)
     assert bag(sliding.with_leaders(totals, hitters)) == bag([(4000, 0, 101, [], [("park", 101)])])
 
 
