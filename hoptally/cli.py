@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoptally.jobs import archive, clicks, maintenance, publishing
 from hoptally.operators.clicks import logged_clicks
+from hoptally.operators.serving import DEFAULT_HOSTS, DEFAULT_SPAN_MINUTES
 from hoptally.plans.catalog import all_queries
 from hoptally.session import build_session
 from hoptally.sources.archive import FILE_NAME_PATTERN, read_archive_folder
@@ -111,6 +113,15 @@ def answer(spark: SparkSession, args: Arguments) -> None:
     publishing.answer_calls(calls, StatsTables(spark, args.stats), args.output)
 
 
+def dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Print, as JSON lines, what the dashboard shows at one moment: by default now."""
+    now_ms = time.time_ns() // 1_000_000 if args.at_ms is None else args.at_ms
+    tables = StatsTables(spark, args.stats)
+    view = publishing.dashboard_view(tables, now_ms, args.hosts.split(","), args.minutes)
+    for (line,) in view.toLocalIterator():
+        print(line)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Export the statistics tables as JSON lines, per kind and day."""
     publishing.export_stats(StatsTables(spark, args.stats), args.output, args.first, args.last)
@@ -153,8 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
         *paths: str,
         parents: Sequence[argparse.ArgumentParser] = (),
     ) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path)
@@ -162,7 +173,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(realtime).add_argument("--drain", action="store_true", help="stop when caught up")
     command(backfill, "output", parents=[from_archive])
-    command(consolidate, "output", parents=[from_archive]).add_argument("--year", type=int, nargs="+")
+    years = command(consolidate, "output", parents=[from_archive])
+    years.add_argument("--year", type=int, nargs="+", help="redo only these years")
     command(ingest, "output", parents=[from_archive, as_stream])
     command(publish_bulk, parents=[from_archive, in_bulk])
     command(publish_lines, "source", parents=[in_bulk])
@@ -173,6 +185,10 @@ def build_parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--day", type=date.fromisoformat, nargs="+")
     command(compact, "stats", "output")
     command(answer, "calls", "stats", "output")
+    view = command(dashboard, "stats")
+    view.add_argument("--at-ms", type=int, help="the moment, in epoch milliseconds")
+    view.add_argument("--hosts", default=",".join(DEFAULT_HOSTS), help="comma-separated hosts")
+    view.add_argument("--minutes", type=int, default=DEFAULT_SPAN_MINUTES)
     days = command(export, "stats", "output")
     days.add_argument("--first", type=date.fromisoformat)
     days.add_argument("--last", type=date.fromisoformat)

@@ -31,7 +31,7 @@ def floor_to(value: Column | str, width: Column | int) -> Column:
     return value - F.pmod(value, F.lit(width))
 
 
-def periods_between(first: Column, last: Column, width: int) -> Column:
+def periods_between(first: Column | str, last: Column | str, width: Column | int) -> Column:
     """A generator of the starts of all periods of this width that ``[first, last]`` touches."""
     return F.explode(F.sequence(floor_to(first, width), floor_to(last, width), F.lit(width)))
 

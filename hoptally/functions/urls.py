@@ -51,6 +51,6 @@ def form_decoded(value: Column | str) -> Column:
     value = as_column(value)
     bad_escape = value.rlike("%(?![0-9A-Fa-f]{2})")
     # Spark decodes bad UTF-8 to U+FFFD, so look for one that the value doesn't spell out.
-    masked = F.regexp_replace(value, "(?i)%EF%BF%BD|�", "_")
-    bad_text = F.try_url_decode(masked).contains("�")
+    masked = F.regexp_replace(value, "(?i)%EF%BF%BD|\ufffd", "_")
+    bad_text = F.try_url_decode(masked).contains("\ufffd")
     return F.when(bad_escape | bad_text, value).otherwise(F.try_url_decode(value))

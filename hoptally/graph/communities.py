@@ -55,7 +55,8 @@ def _summed(links: DataFrame) -> DataFrame:
 def _modularity(links: DataFrame, total: int) -> float:
     """The modularity of a graph whose nodes are whole communities."""
     inside = sum_where(F.col("source") == F.col("dest"), "clicks")
-    terms = links.groupBy("source").agg((inside / total - (F.sum("clicks") / total) ** 2).alias("q"))
+    by_chance = (F.sum("clicks") / total) ** 2
+    terms = links.groupBy("source").agg((inside / total - by_chance).alias("q"))
     return terms.agg(F.sum("q")).first()[0] or 0.0
 
 
@@ -81,7 +82,9 @@ def _move_nodes(links: DataFrame, total: int, sweeps: int) -> DataFrame:
     for sweep in range(sweeps):
         volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
         placed = lookup(state, volumes, ["label"])
-        offers = placed.selectExpr("hostname AS source", "label AS choice", "volume AS choice_volume")
+        offers = placed.selectExpr(
+            "hostname AS source", "label AS choice", "volume AS choice_volume"
+        )
         ties = (
             lookup(neighbours, offers, ["source"])
             .groupBy(F.col("dest").alias("hostname"), "choice", "choice_volume")

@@ -57,7 +57,8 @@ def components(edges: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = wiring.step(state, F.min("lot").alias("lot"))
         levels.append(materialize(state.select("hostname", F.col("lot.hostname").alias("label"))))
-        links = materialize_as_table(relabelled(links, levels[-1]).where("source <> dest").distinct())
+        contracted = relabelled(links, levels[-1]).where("source <> dest").distinct()
+        links = materialize_as_table(contracted)
     return named_groups(composed(levels), "component")
 
 

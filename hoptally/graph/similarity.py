@@ -76,7 +76,8 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
             rest.alias(f"{name}_rest"),
         )
 
-    small = side("small", _is_enough(rest, 2 * size, threshold), F.explode(F.sequence(F.lit(0), tasks - 1)))
+    every_task = F.explode(F.sequence(F.lit(0), tasks - 1))
+    small = side("small", _is_enough(rest, 2 * size, threshold), every_task)
     large = side("large", reaches_share(rest, size, threshold), F.pmod(F.xxhash64("dest"), tasks))
     both_sizes = F.col("small_size") + F.col("large_size")
     return (

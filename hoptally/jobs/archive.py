@@ -14,6 +14,7 @@ from hoptally.operators.clicks import decode_clicks
 from hoptally.operators.windows import SlidingWindows
 from hoptally.session import in_background, materialize, run_together
 from hoptally.sources.archive import FILE_NAME_PATTERN, archive_ledger, archive_lines
+from hoptally.sources.lines import replace_lines
 from hoptally.sources.stats_tables import StatsTables
 from hoptally.sources.tables import PartitionedTable
 from hoptally.sources.topics import DEFAULT_SEND_BATCH, Topics
@@ -21,7 +22,9 @@ from hoptally.sources.topics import DEFAULT_SEND_BATCH, Topics
 log = logging.getLogger(__name__)
 
 
-def check_archive(files: DataFrame, report: str, name_pattern: str = FILE_NAME_PATTERN) -> DataFrame:
+def check_archive(
+    files: DataFrame, report: str, name_pattern: str = FILE_NAME_PATTERN
+) -> DataFrame:
     """Write a report that names each file as skipped, damaged or loaded, and return its rows.
 
     The report is partitioned by year, and a run replaces only the years that it sees.
@@ -51,21 +54,16 @@ def consolidate_archive(
 
     Returns, per year, the files, damaged files and lines read, and the dataset's records and bytes.
     """
-    spark, records = files.sparkSession, f"{output}/records"
-    objects = keep_json_objects(archive_lines(files, name_pattern), "line").select(
+    records = keep_json_objects(archive_lines(files, name_pattern), "line").select(
         compact_json("line").alias("value"), "archive_year"
     )
-    writer = objects.write.partitionBy("archive_year").option("partitionOverwriteMode", "dynamic")
-    _, report = run_together(
-        spark,
-        partial(writer.mode("overwrite").text, records),
+    dataset, report = run_together(
+        files.sparkSession,
+        partial(replace_lines, records, f"{output}/records"),
         partial(check_archive, files, f"{output}/files", name_pattern),
     )
-    written = (
-        spark.read.schema(objects.schema)
-        .text(records, lineSep="\n")
-        .groupBy("archive_year")
-        .agg(F.count("*").alias("records"), F.sum(F.octet_length("value") + 1).alias("size_bytes"))
+    written = dataset.groupBy("archive_year").agg(
+        F.count("*").alias("records"), F.sum(F.octet_length("value") + 1).alias("size_bytes")
     )
     return (
         report.where(F.col("status") != "skipped")

@@ -35,7 +35,11 @@ def write_first_copies(log: DataFrame, output: str) -> DataFrame:
 
 
 def quarantine_messages(messages: DataFrame, output: str) -> PartitionedTable:
-    """Store the undecodable messages, text included, by day of arrival, each with its reason."""
+    """Store the undecodable messages, text included, each with its reason.
+
+    The table is partitioned by day of arrival, and a run replaces the days that it writes.
+    """
     table = PartitionedTable(messages.sparkSession, output, QUARANTINE_SCHEMA)
-    table.replace(rejected_messages(messages).withColumn("day", utc_day(F.unix_millis("received_at"))))
+    arrival_day = utc_day(F.unix_millis("received_at"))
+    table.replace(rejected_messages(messages).withColumn("day", arrival_day))
     return table

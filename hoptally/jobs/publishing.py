@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -18,23 +19,24 @@ from hoptally.functions.public_json import (
 )
 from hoptally.operators import serving
 from hoptally.operators.clicks import DIRECTIONS
+from hoptally.sources.lines import replace_lines
 from hoptally.sources.stats_tables import StatsTables
 
 
 def answer_count_calls(calls: DataFrame, counters: DataFrame, output: str) -> DataFrame:
-    """Write one JSON line, ``{"call_id":..,"body":[..]}``, per counts call to a new folder.
+    """Write one JSON line, ``{"call_id":..,"page":0,"body":[..]}``, per counts call.
 
-    Returns the responses as they were written.
+    ``output`` must not exist yet. Returns the responses as they were written.
     """
     matches = serving.match_counters(serving.count_requests(calls), counters)
     serving.count_responses(calls, matches).write.json(output)
     return calls.sparkSession.read.json(
-        output, schema=f"call_id bigint, body array<{COUNTER_SCHEMA}>", mode="FAILFAST"
+        output, schema=f"call_id bigint, page bigint, body array<{COUNTER_SCHEMA}>", mode="FAILFAST"
     )
 
 
 def answer_calls(calls: DataFrame, tables: StatsTables, output: str) -> None:
-    """Answer the calls of all three routes, into ``counts``, ``topk`` and ``general`` of ``output``.
+    """Answer the calls of the three routes into ``counts``, ``topk`` and ``general`` of ``output``.
 
     Only the days that some call can see are read.
     """
@@ -48,6 +50,20 @@ def answer_calls(calls: DataFrame, tables: StatsTables, output: str) -> None:
     general.write.json(f"{output}/general")
 
 
+def dashboard_view(
+    tables: StatsTables, now_ms: int, hosts: Sequence[str], span_minutes: int
+) -> DataFrame:
+    """JSON lines of the latest general statistics and top hosts, and the hosts' recent counters."""
+    general = serving.latest_general_stats(tables.general_stats.read(), now_ms)
+    leaders = serving.latest_top_hosts(tables.top_hosts.read(), now_ms)
+    counts = serving.recent_counts(tables.host_counts.read(), now_ms, hosts, span_minutes)
+    return (
+        general.select(general_stats_json().alias("body"))
+        .union(leaders.select(top_hosts_json()))
+        .union(counts.select(counter_json()))
+    )
+
+
 def export_stats(
     tables: StatsTables, output: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -65,16 +81,8 @@ def export_stats(
         table.read(first, last).select(body.alias("body"), F.lit(kind).alias("kind"), "day")
         for kind, (table, body) in kinds.items()
     ]
-    (
-        reduce(DataFrame.unionByName, lines)
-        .hint("rebalance", "kind", "day")
-        .write.partitionBy("kind", "day")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(output)
-    )
-    exported = tables.spark.read.schema("body string, kind string, day date").text(output)
-    return exported.select("kind", "day", "body")
+    united = reduce(DataFrame.unionByName, lines).hint("rebalance", "kind", "day")
+    return replace_lines(united, output).select("kind", "day", "body")
 
 
 def stored_numbers(tables: StatsTables) -> DataFrame:

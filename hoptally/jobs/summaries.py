@@ -37,7 +37,9 @@ class HostFrequencyStore:
         counts = materialize(by_direction(clicks).groupBy(*keys, "hostname").count())
         cells = self._sketch.build(counts, keys, "hostname", F.col("count"))
         run_together(
-            clicks.sparkSession, partial(self.cells.replace, cells), partial(self.names.replace, counts)
+            clicks.sparkSession,
+            partial(self.cells.replace, cells),
+            partial(self.names.replace, counts),
         )
 
     def estimates(self, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -46,7 +48,8 @@ class HostFrequencyStore:
         merged = sketch.with_total(sketch.merge(self.cells.read(first, last), keys), keys)
         hosts = self.names.read(first, last).select("direction", "hostname").distinct()
         cells = broadcast_if_small(merged, 2 * sketch.depth * sketch.width)
-        return sketch.estimate(hosts, cells, keys, "hostname").withColumnRenamed("total", "all_clicks")
+        estimates = sketch.estimate(hosts, cells, keys, "hostname")
+        return estimates.withColumnRenamed("total", "all_clicks")
 
 
 class DistinctCountStore:

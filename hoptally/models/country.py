@@ -47,10 +47,10 @@ def guess_countries(visits: DataFrame, cutoff: date, smoothing: float = 2.0) ->
         .agg(F.sum("count").alias("visits"))
     )
     seen = evidence.groupBy(*clue).agg(F.sum("visits").alias("seen"))
-    sharper = Window.partitionBy("header").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
-    weight_left = F.coalesce(F.product(smoothing / (F.col("seen") + smoothing)).over(sharper), F.lit(1.0))
+    by_sharpness = Window.partitionBy("header").orderBy("level")
+    weight = F.product(smoothing / (F.col("seen") + smoothing)).over(by_sharpness) / smoothing
     asked = headers.where(F.col("code").isNull()).select("header", _clues())
-    weighted = lookup(asked, seen, clue).withColumn("weight", weight_left / (F.col("seen") + smoothing))
+    weighted = lookup(asked, seen, clue).withColumn("weight", weight)
     guesses = (
         lookup(weighted, evidence, clue)
         .groupBy("header", "code")
@@ -59,5 +59,6 @@ def guess_countries(visits: DataFrame, cutoff: date, smoothing: float = 2.0) ->
         .agg(most_frequent("code", "chance").alias("predicted_code"))
     )
     guesses = materialize(guesses)
-    scored = lookup(rows.where(~is_example), broadcast_if_small(guesses, guesses.count()), ["header"], "left")
+    guesses = broadcast_if_small(guesses, guesses.count())
+    scored = lookup(rows.where(~is_example), guesses, ["header"], "left")
     return scored.select("line_id", "country_code", "predicted_code")

@@ -7,7 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.epoch import DAY_MS, HOUR_MS, WEEK_MS, floor_to, hour_of_day, midnight_ms
+from hoptally.functions.epoch import (
+    DAY_MS,
+    HOUR_MS,
+    WEEK_MS,
+    floor_to,
+    hour_of_day,
+    midnight_ms,
+    periods_between,
+)
 from hoptally.operators.groups import grand_total
 from hoptally.session import materialize
 
@@ -29,8 +37,9 @@ def forecast_week(
     sums per host, so all hosts are fitted at once.
     """
     start_ms, hour_ms = midnight_ms(start), F.col("hour_ms")
+    first_ms, end_ms = start_ms - HISTORY_WEEKS * WEEK_MS, start_ms + WEEK_MS
     hourly = materialize(
-        clicks.where(F.col("ts_ms").between(start_ms - HISTORY_WEEKS * WEEK_MS, start_ms + WEEK_MS - 1))
+        clicks.where(F.col("ts_ms").between(first_ms, end_ms - 1))
         .groupBy("dest_host", floor_to("ts_ms", HOUR_MS).alias("hour_ms"))
         .agg(F.count("*").alias("actual"))
     )
@@ -39,22 +48,20 @@ def forecast_week(
     phases = {name: phase for name, (phase, _) in seasons.items()}
 
     weeks_ago = F.floor((start_ms - 1 - hour_ms) / WEEK_MS)
-    history = (
-        hourly.where(hour_ms < start_ms)
-        .repartition("dest_host")
-        .withColumns({**phases, "activity": F.log1p("actual") * F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)})
-    )
+    activity = F.log1p("actual") * F.pow(_WEEKLY_DECAY, weeks_ago)
+    history = hourly.where(hour_ms < start_ms).withColumns({**phases, "activity": activity})
     weighted_hours = 168 * sum(_WEEKLY_DECAY**week for week in range(HISTORY_WEEKS))
     week = (
         history.groupBy("dest_host")
         .agg(F.sum("activity").alias("host_activity"), F.count_distinct(day).alias("active_days"))
         .where(F.col("active_days") >= min_active_days)
-        .withColumn("hour_ms", F.explode(F.lit(list(range(start_ms, start_ms + WEEK_MS, HOUR_MS)))))
+        .withColumn("hour_ms", periods_between(F.lit(start_ms), F.lit(end_ms - 1), HOUR_MS))
         .withColumns({**phases, "expected": F.col("host_activity") / weighted_hours})
     )
     for name, (_, length) in seasons.items():
         own = history.groupBy("dest_host", name).agg(F.sum("activity").alias("own"))
-        usual = history.groupBy(name).agg((F.sum("activity") / grand_total(history, "activity")).alias("usual"))
+        overall_share = F.sum("activity") / grand_total(history, "activity")
+        usual = history.groupBy(name).agg(overall_share.alias("usual"))
         share = (F.zeroifnull("own") + prior_strength * F.zeroifnull("usual")) / (
             F.col("host_activity") + prior_strength
         )
@@ -65,5 +72,8 @@ def forecast_week(
             .drop("own", "usual")
         )
     return week.join(hourly, ["dest_host", "hour_ms"], "left").select(
-        "dest_host", "hour_ms", F.zeroifnull("actual").alias("actual"), F.expm1("expected").alias("forecast")
+        "dest_host",
+        "hour_ms",
+        F.zeroifnull("actual").alias("actual"),
+        F.expm1("expected").alias("forecast"),
     )

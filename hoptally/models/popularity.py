@@ -63,4 +63,6 @@ def predict_first_days(clicks: DataFrame, first: date, last: date) -> DataFrame:
     else:
         scored = LinearRegression(solver="normal", regParam=0.05).fit(examples).transform(new)
     predicted = F.greatest(F.expm1(F.col("size") + F.col("prediction")), hour_clicks.cast("double"))
-    return scored.select("link", "first_hour_clicks", "first_day_clicks", predicted.alias("predicted"))
+    return scored.select(
+        "link", "first_hour_clicks", "first_day_clicks", predicted.alias("predicted")
+    )

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.operators.groups import lookup, position, scan_groups, top_rows
-from hoptally.session import materialize
+from hoptally.session import materialize, shuffle_width
 
 _EDGES_PER_BLOCK = 500_000
 
+# A destination with very many referrers has its places listed by several tasks, this many each.
+_PLACES_PER_ROW = 10_000
+
 
 def recommend_referrers(
     edges: DataFrame,
@@ -42,9 +45,12 @@ def recommend_referrers(
         .agg(F.round(F.sum(weight * F.col("count")), 6).alias("score"))
     )
     lists = scan_groups(scores, ["audience"], [F.desc("score"), "source"], place=position())
+    last_place, last_in_row = F.col("referrers") + k + 1, F.col("start") + _PLACES_PER_ROW - 1
     candidates = (
         destinations.where(F.col("referrers") >= min_referrers)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("referrers") + k + 1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_ROW))))
+        .repartition(shuffle_width(edges.sparkSession), "dest", "start")
+        .withColumn("place", F.explode(F.sequence("start", F.least(last_in_row, last_place))))
         .join(lists, ["audience", "place"])
         .where("source <> dest")
         .join(links, ["source", "dest"], "left_anti")
@@ -76,7 +82,7 @@ def _with_audiences(links: DataFrame, audiences: int) -> DataFrame:
     ).fit(links.selectExpr("hash(dest) AS user", "hash(source) AS item", "1 AS rating"))
     vectors = factors.userFactors.select("id", array_to_vector("features").alias("factors"))
     points = materialize(Normalizer(inputCol="factors", outputCol="features").transform(vectors))
-    clusters = KMeans(k=audiences, maxIter=10, seed=0, predictionCol="audience").fit(points)
-    return destinations.withColumn("id", F.hash("dest")).join(
-        clusters.transform(points).select("id", "audience"), "id"
-    ).drop("id")
+    # The default solver fails if it finds fewer centres than were asked for.
+    clusters = KMeans(k=audiences, maxIter=10, seed=0, solver="row").fit(points)
+    assigned = clusters.transform(points).select("id", F.col("prediction").alias("audience"))
+    return destinations.withColumn("id", F.hash("dest")).join(assigned, "id").drop("id")

@@ -20,15 +20,12 @@ def cluster_rhythms(clicks: DataFrame, k: int = 4, min_clicks: int = 20) -> Data
     Returns each host's ``clicks``, its ``cluster_name`` (the cluster's smallest host) and its
     ``distance`` from the mean profile of the cluster.
     """
+    shares = [F.expr(f"sum(if(hour = {hour}, count, 0)) / sum(count)") for hour in _HOURS]
     profiles = materialize(
-        clicks.select("dest_host", hour_of_day("ts_ms").alias("hour"))
-        .groupBy("dest_host", "hour")
+        clicks.groupBy("dest_host", hour_of_day("ts_ms").alias("hour"))
         .count()
         .groupBy("dest_host")
-        .agg(
-            F.sum("count").alias("clicks"),
-            F.array(*[F.expr(f"sum(if(hour = {h}, count, 0)) / sum(count)") for h in _HOURS]).alias("profile"),
-        )
+        .agg(F.sum("count").alias("clicks"), F.array(*shares).alias("profile"))
         .where(F.col("clicks") >= min_clicks)
     )
     members = _assign_clusters(profiles, k)
@@ -44,12 +41,12 @@ def cluster_rhythms(clicks: DataFrame, k: int = 4, min_clicks: int = 20) -> Data
 
 
 def _assign_clusters(profiles: DataFrame, k: int) -> DataFrame:
-    """Add a ``cluster`` column with ``k`` different values, or one per profile if those are fewer."""
+    """Add a ``cluster`` column with ``k`` different values, or one per profile if that is less."""
     if profiles.select("profile").distinct().count() <= k:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=200, predictionCol="cluster").fit(points)
+        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=200, solver="row").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model.transform(points).drop("features")
+            return model.transform(points).withColumnRenamed("prediction", "cluster")
     raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

@@ -55,7 +55,9 @@ def local_hours(clicks: DataFrame) -> DataFrame:
             hour_of_day("local_ms").alias("local_hour"),
         )
         .agg(F.count("*").alias("clicks"))
-        .withColumn("share", F.col("clicks") / F.sum("clicks").over(Window.partitionBy("country_code")))
+        .withColumn("country_clicks", F.sum("clicks").over(Window.partitionBy("country_code")))
+        .withColumn("share", share_of("country_clicks"))
+        .drop("country_clicks")
     )
 
 
@@ -75,12 +77,13 @@ def language_shares(clicks: DataFrame) -> DataFrame:
 def agent_breakdown(clicks: DataFrame) -> DataFrame:
     """Daily clicks by device and browser, with subtotals per device and per day."""
     detail = F.when(F.col("device").isNull(), "day").when(F.col("browser").isNull(), "device")
+    levels = ["day", "device", "browser"]
+    agent = {"device": device_of("user_agent"), "browser": browser_of("user_agent")}
     return (
-        clicks.groupBy(
-            "day", device_of("user_agent").alias("device"), browser_of("user_agent").alias("browser")
-        )
+        clicks.withColumns(agent)
+        .groupBy(levels)
         .agg(*click_counts())
-        .groupingSets([["day", "device", "browser"], ["day", "device"], ["day"]], "day", "device", "browser")
+        .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(*summed_counts())
         .withColumn("detail", detail.otherwise("browser"))
         .fillna("", ["device", "browser"])

@@ -64,7 +64,7 @@ def rolling_reach(clicks: DataFrame, days: int = 7) -> DataFrame:
             "dest_host",
             "day",
             F.sum("clicks").over(span).alias("clicks"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name).over(span)).alias(name) for name in counted],
+            *[F.hll_sketch_estimate(F.hll_union_agg(n).over(span)).alias(n) for n in counted],
         )
     )
 

@@ -149,6 +149,19 @@ def stamped_on_arrival(clicks: DataFrame, clock: Column | str = "received_at") -
     return clicks.withColumn("ts_ms", F.unix_millis(clock))
 
 
+def click_fingerprint() -> Column:
+    """A digest that is equal for the deliveries of one click among decoded messages.
+
+    They agree in their event id and all five required keys. A click without an id is only ever
+    itself.
+    """
+    no_id = F.when(F.col("click_id").isNull(), F.col("message_id")).alias("message_id")
+    identity = F.struct(
+        no_id, "click_id", "ts_ms", "source_url", "dest_url", "known_user", "country_code"
+    )
+    return F.unhex(F.sha2(F.to_json(identity), 224)).alias("fingerprint")
+
+
 def by_direction(clicks: DataFrame) -> DataFrame:
     """Two rows per click: its referrer as inbound ``hostname`` and its destination as outbound."""
     hosts = {INBOUND: "source_host", OUTBOUND: "dest_host"}

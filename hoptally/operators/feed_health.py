@@ -17,6 +17,7 @@ from hoptally.functions.epoch import (
     utc_day,
 )
 from hoptally.functions.json_text import with_json_members
+from hoptally.operators.clicks import click_fingerprint
 from hoptally.operators.groups import max_before, scan_groups
 from hoptally.session import materialize
 
@@ -57,7 +58,8 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame
     Numbers are packed into 64-bit words before the shuffle, which shrinks a dense sequence
     64-fold and removes repeats. Nothing counts as missing outside a group's own range.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(_WORD_BITS)).cast("int"))
+    place = F.pmod(number, F.lit(_WORD_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     start = F.col("start")
     words = rows.groupBy(*keys, floor_to(number, _WORD_BITS).alias("start")).agg(
         F.bit_or(bit).alias("bits"), F.max(number).alias("greatest")
@@ -76,7 +78,9 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame
         .select("*", F.posexplode("present").alias("index", "number"))
         .where(previous + 1 < F.col("number"))
         .select(
-            *keys, (previous + 1).alias("first_missing"), (F.col("number") - 1).alias("last_missing")
+            *keys,
+            (previous + 1).alias("first_missing"),
+            (F.col("number") - 1).alias("last_missing"),
         )
         .withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
     )
@@ -87,12 +91,43 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return find_gaps(messages, ["topic", "shard"], F.col("msg_offset"))
 
 
+def _as_stretches(gaps: DataFrame, unit_ms: int, length: str) -> DataFrame:
+    return gaps.select(
+        (F.col("first_missing") * unit_ms).alias("start_ms"),
+        ((F.col("last_missing") + 1) * unit_ms).alias("end_ms"),
+        F.col("missing").alias(length),
+    )
+
+
 def uncovered_hours(clicks: DataFrame) -> DataFrame:
     """The stretches ``[start_ms, end_ms)`` of whole hours without a click, between two clicks."""
-    return find_gaps(clicks, [], F.floor(F.col("ts_ms") / HOUR_MS)).select(
-        (F.col("first_missing") * HOUR_MS).alias("start_ms"),
-        ((F.col("last_missing") + 1) * HOUR_MS).alias("end_ms"),
-        F.col("missing").alias("gap_hours"),
+    gaps = find_gaps(clicks, [], F.floor(F.col("ts_ms") / HOUR_MS))
+    return _as_stretches(gaps, HOUR_MS, "gap_hours")
+
+
+def silent_minutes(writes: DataFrame, min_minutes: int = 5) -> DataFrame:
+    """The stretches ``[start_ms, end_ms)`` of at least ``min_minutes`` with no counter write."""
+    gaps = find_gaps(writes, [], F.floor(F.unix_millis("minute") / MINUTE_MS))
+    return _as_stretches(gaps.where(F.col("missing") >= min_minutes), MINUTE_MS, "silent_minutes")
+
+
+def redeliveries(clicks: DataFrame) -> DataFrame:
+    """Per topic, the clicks that it delivered more than once and how far apart at most.
+
+    ``max_spread_ms`` is how long a consumer must remember a click to catch all its repeats.
+    """
+    arrival_ms = F.unix_millis("received_at")
+    return (
+        clicks.groupBy("topic", click_fingerprint())
+        .agg(F.count("*").alias("copies"), (F.max(arrival_ms) - F.min(arrival_ms)).alias("spread"))
+        .groupBy("topic")
+        .agg(
+            F.sum("copies").alias("deliveries"),
+            F.count("*").alias("clicks"),
+            F.count_if(F.col("copies") > 1).alias("repeated_clicks"),
+            F.max("copies").alias("max_copies"),
+            F.max("spread").alias("max_spread_ms"),
+        )
     )
 
 

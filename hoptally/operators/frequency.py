@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import ONE_PERCENT, labelled, reaches_share, sum_where
+from hoptally.functions.epoch import floor_to
 from hoptally.operators.clicks import INBOUND, OUTBOUND
 from hoptally.operators.groups import broadcast_if_small, top_rows
+from hoptally.operators.windows import SlidingWindows, contenders, heavy_hitters, standing_out
 from hoptally.session import materialize
 
 
@@ -48,13 +50,14 @@ class CountMin:
         hashed = F.xxhash64(F.xxhash64(item), F.lit(self.seed), F.lit(layer))
         return (F.pmod(hashed, F.lit(self.width)) + layer * self.width).cast("int")
 
-    def _with_cells(self, rows: DataFrame, item: str) -> DataFrame:
+    def with_cells(self, rows: DataFrame, item: str) -> DataFrame:
+        """Each row once for every ``cell`` of its item."""
         cells = [self.cell(item, layer) for layer in range(self.depth)]
         return rows.withColumn("cell", F.explode(F.array(*cells)))
 
     def build(self, rows: DataFrame, keys: Sequence[str], item: str, count: Column) -> DataFrame:
         """One sketch per group of ``keys``, as rows of the keys, ``cell`` and ``tally``."""
-        return self._with_cells(rows, item).groupBy(*keys, "cell").agg(F.sum(count).alias("tally"))
+        return self.with_cells(rows, item).groupBy(*keys, "cell").agg(F.sum(count).alias("tally"))
 
     def merge(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Merge all sketches that agree in ``keys``."""
@@ -73,7 +76,7 @@ class CountMin:
         An item that misses any of its cells was never counted, and gives no row.
         """
         return (
-            self._with_cells(items, item)
+            self.with_cells(items, item)
             .join(cells, [*keys, "cell"])
             .groupBy(*keys, item)
             .agg(
@@ -109,3 +112,32 @@ def top_urls(
     return top_rows(estimates, keys, [F.desc("estimate"), "url"], k).select(
         *keys, "url", "rank", "estimate", F.col("total").alias("day_clicks")
     )
+
+
+def estimated_heavy_hitters(
+    hosts: DataFrame,
+    chosen: DataFrame,
+    windows: SlidingWindows,
+    sketch: CountMin = CountMin(),
+    share: Fraction = ONE_PERCENT,
+) -> DataFrame:
+    """``heavy_hitters`` of ``pane_hosts`` rows, with clicks estimated from one sketch per pane.
+
+    A host reaches the share only if all its cells do. So the panes' sketches are merged into
+    windows just as hosts would be, which keeps the heavy cells alone, and the hosts that stand
+    out in some pane are looked up in those. No true heavy hitter is missed.
+    """
+    cells = materialize(
+        sketch.build(hosts, ["pane_ms", "direction", "pane_clicks"], "hostname", F.col("clicks"))
+    ).withColumnsRenamed({"cell": "hostname", "tally": "clicks"})
+    heavy_cells = heavy_hitters(contenders(cells, windows, share), chosen, windows, share).select(
+        "*", floor_to("window_end_ms", windows.length_ms).alias("block")
+    )
+    return (
+        sketch.with_cells(standing_out(hosts, windows, share), "hostname")
+        .join(heavy_cells.withColumnRenamed("hostname", "cell"), ["direction", "block", "cell"])
+        .groupBy("window_end_ms", "direction", "hostname", "window_clicks")
+        .agg(F.min("clicks").alias("clicks"), F.count("*").alias("cells"))
+        .where(F.col("cells") == sketch.depth)
+        .select("window_end_ms", "direction", "hostname", "clicks", "window_clicks")
+    )

@@ -40,7 +40,8 @@ def link_lives(clicks: DataFrame) -> DataFrame:
         F.sum(on_first_day.cast("int") * F.col("clicks")).alias("first_day_clicks"),
     )
     short_links = linked.groupBy("link").agg(F.count_distinct("short_link").alias("short_links"))
-    return lives.join(short_links, "link").select("link", "clicks", "short_links", *lives.columns[2:])
+    columns = ["link", "clicks", "short_links", *lives.columns[2:]]
+    return lives.join(short_links, "link").select(columns)
 
 
 def creator_reach(clicks: DataFrame) -> DataFrame:
@@ -88,5 +89,9 @@ def campaigns(clicks: DataFrame) -> DataFrame:
         .agg(*click_counts(), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
         .withColumns({name: form_decoded(name) for name in tags})
         .groupBy("dest_host", *tags)
-        .agg(*summed_counts(), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .agg(
+            *summed_counts(),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
     )

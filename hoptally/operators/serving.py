@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.epoch import MINUTE_MS, floor_to, utc_day
+from hoptally.functions.epoch import MINUTE_MS, floor_to, periods_between, utc_day
 from hoptally.functions.public_json import counter_record, general_stats_json, top_hosts_json
-from hoptally.operators.groups import max_before, scan_groups
+from hoptally.operators.groups import lookup, max_before, position, scan_groups
 
 COUNTS_ROUTE = "/stats/counts"
 TOP_HOSTS_ROUTE = "/stats/topk"
@@ -22,6 +22,9 @@ GENERAL_ROUTE = "/stats/general"
 DEFAULT_HOSTS = ("alerts.stormdesk.example", "lab.orbitworks.example", "civichall.example")
 DEFAULT_SPAN_MINUTES = 30
 
+# The most counters that one response holds: about 100 MB of JSON.
+PAGE_COUNTERS = 1_000_000
+
 _BUCKET_GROWTH = 8
 
 
@@ -59,21 +62,26 @@ def latest_general_stats(snapshots: DataFrame, now_ms: int) -> DataFrame:
     return _newest_of_day(snapshots, F.col("window_end_ms"), now_ms)
 
 
-def count_requests(calls: DataFrame, default_hosts: Sequence[str] = DEFAULT_HOSTS) -> DataFrame:
+def count_requests(
+    calls: DataFrame, default_hosts: Sequence[str] = DEFAULT_HOSTS, page_size: int = PAGE_COUNTERS
+) -> DataFrame:
     """One row per counts call and host that it asks for, with its span ``(after_ms, now_ms]``.
 
-    Missing or unreadable parameters take their defaults. Empty spans give no rows.
+    Missing or unreadable parameters take their defaults. Empty spans give no rows. ``page_ms`` is
+    the longest stretch of time whose counters, for all the call's hosts, fit one page.
     """
     is_number = F.col("n").rlike(r"^[+-]?[0-9]{1,9}\z")
     minutes = F.when(is_number, F.col("n").try_cast("long")).otherwise(DEFAULT_SPAN_MINUTES)
-    hosts = F.coalesce(F.split("hostnames", ","), F.lit(list(default_hosts)))
+    hosts = F.array_distinct(F.coalesce(F.split("hostnames", ","), F.lit(list(default_hosts))))
     now_ms = F.unix_millis("asked_at")
-    return calls.where((F.col("route") == COUNTS_ROUTE) & (minutes > 0)).select(
+    spans = calls.where((F.col("route") == COUNTS_ROUTE) & (minutes > 0)).select(
         "call_id",
-        F.explode(F.array_distinct(hosts)).alias("hostname"),
+        hosts.alias("hosts"),
         (now_ms - minutes * MINUTE_MS).alias("after_ms"),
         now_ms.alias("now_ms"),
+        (F.ceil(page_size / F.size(hosts)) * MINUTE_MS).alias("page_ms"),
     )
+    return spans.withColumn("hostname", F.explode("hosts")).drop("hosts")
 
 
 def match_counters(requests: DataFrame, counters: DataFrame) -> DataFrame:
@@ -83,31 +91,33 @@ def match_counters(requests: DataFrame, counters: DataFrame) -> DataFrame:
     centuries, so each request picks the bucket width that suits it, a power of eight minutes,
     and names at most nine buckets. A host's counters are bucketed once per width asked of it.
     """
-    span_minutes = (F.col("now_ms") - F.col("after_ms")) / MINUTE_MS
-    level = F.floor(F.log(float(_BUCKET_GROWTH), span_minutes))
+    level = F.floor(F.log(float(_BUCKET_GROWTH), (F.col("now_ms") - F.col("after_ms")) / MINUTE_MS))
+    sized = requests.withColumn("width", F.pow(_BUCKET_GROWTH, level).cast("long") * MINUTE_MS)
     width = F.col("width")
-    sized = requests.withColumn("width", F.pow(F.lit(_BUCKET_GROWTH), level).cast("long") * MINUTE_MS)
-    buckets = F.sequence(floor_to("after_ms", width), floor_to("now_ms", width), width)
-    offered = counters.join(sized.select("hostname", "width").distinct(), "hostname")
+    wanted = sized.withColumn("bucket", periods_between("after_ms", "now_ms", width))
+    offered = lookup(counters, sized.select("hostname", "width").distinct(), ["hostname"])
     return (
-        sized.withColumn("bucket", F.explode(buckets))
-        .join(offered.withColumn("bucket", floor_to("minute_ms", width)), ["hostname", "width", "bucket"])
+        offered.withColumn("bucket", floor_to("minute_ms", width))
+        # Spark would judge the exploded requests by the size of the calls, and broadcast them.
+        .join(wanted.hint("merge"), ["hostname", "width", "bucket"])
         .where("minute_ms > after_ms AND minute_ms <= now_ms")
-        .select("call_id", "hostname", "minute_ms", "total", "first_visits")
+        .withColumn("page", F.expr("(now_ms - minute_ms) DIV page_ms"))
+        .select("call_id", "page", "hostname", "minute_ms", "total", "first_visits")
     )
 
 
 def count_responses(calls: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per counts call, whose ``body`` lists its counters by time and host.
+    """One response per counts call, whose ``body`` lists its counters by time and host.
 
-    A body is as long as its call asks for: at most the number of hosts times that of minutes.
+    That is ``page`` 0. Only a call that asks for more than a page can hold gets further ones, going
+    back in time, so that no call is cut short and none has to be gathered in one task.
     """
-    records = matches.select("call_id", counter_record().alias("record"))
+    records = matches.select("call_id", "page", counter_record().alias("record"))
     return (
         calls.where(F.col("route") == COUNTS_ROUTE)
-        .select("call_id")
+        .select("call_id", F.lit(0).alias("page"))
         .unionByName(records, allowMissingColumns=True)
-        .groupBy("call_id")
+        .groupBy("call_id", "page")
         .agg(F.sort_array(F.collect_list("record")).alias("body"))
     )
 
@@ -115,24 +125,29 @@ def count_responses(calls: DataFrame, matches: DataFrame) -> DataFrame:
 def zero_filled(matches: DataFrame) -> DataFrame:
     """Align each call's hosts on the minutes found for any of them, with 0 for absent counters.
 
-    All steps work within a call, so one shuffle by call serves them all.
+    Nothing is collected but a call's hosts, which the call itself lists. The axis of a call that
+    spans years is shared by many tasks.
     """
-    by_call = Window.partitionBy("call_id")
-    minutes = (
-        matches.repartition("call_id")
-        .groupBy("call_id", "minute_ms")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hostname", "total"))).alias("totals"))
-        .withColumn("axis_position", F.row_number().over(by_call.orderBy("minute_ms")))
+    totals = F.map_from_entries(F.collect_list(F.struct("hostname", "total"))).alias("totals")
+    axis = scan_groups(
+        matches.groupBy("call_id", "minute_ms").agg(totals),
+        ["call_id"],
+        ["minute_ms"],
+        axis_position=position(),
+    )
+    series = (
+        axis.select("call_id", F.explode(F.map_keys("totals")).alias("hostname"))
+        .groupBy("call_id")
+        .agg(F.collect_set("hostname").alias("hosts"))
     )
-    series = matches.groupBy("call_id").agg(F.collect_set("hostname").alias("hosts"))
     return (
-        minutes.join(series, "call_id")
+        lookup(axis, series, ["call_id"])
         .withColumn("hostname", F.explode("hosts"))
         .select(
             "call_id",
             "hostname",
             "minute_ms",
-            "axis_position",
+            F.col("axis_position").cast("int"),
             F.zeroifnull(F.try_element_at("totals", "hostname")).alias("total"),
         )
     )
@@ -172,3 +187,22 @@ def general_stats_responses(calls: DataFrame, snapshots: DataFrame) -> DataFrame
     """``latest_general_stats`` for every general call: status, ``ts_ms`` and JSON ``body``."""
     asked = calls.where(F.col("route") == GENERAL_ROUTE)
     return _answer_with_newest(asked, snapshots, F.col("window_end_ms"), general_stats_json())
+
+
+def freshness(
+    calls: DataFrame, responses: DataFrame, stale_after_ms: int = MINUTE_MS
+) -> DataFrame:
+    """Per day and route, how many snapshot calls got nothing or something old, and how old."""
+    asked_ms = F.unix_millis("asked_at")
+    age_ms = asked_ms - F.col("ts_ms")
+    return (
+        calls.join(responses, "call_id")
+        .groupBy(utc_day(asked_ms).alias("day"), "route")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.col("status") == 404).alias("unanswered_calls"),
+            F.count_if(age_ms > stale_after_ms).alias("stale_calls"),
+            F.avg(age_ms).alias("mean_age_ms"),
+            F.max(age_ms).alias("max_age_ms"),
+        )
+    )

@@ -72,9 +72,8 @@ def leaderboards(snapshots: DataFrame) -> DataFrame:
     return (
         snapshots.select(*others, labelled("direction", "board", boards))
         .select(*others, "direction", F.posexplode("board").alias("index", "entry"))
-        .select(
-            *others, "direction", (F.col("index") + 1).alias("rank"), "entry.hostname", "entry.clicks"
-        )
+        .withColumn("rank", F.col("index") + 1)
+        .select(*others, "direction", "rank", "entry.hostname", "entry.clicks")
     )
 
 
@@ -142,7 +141,7 @@ def snapshot_disagreements(top_hosts: DataFrame, general_stats: DataFrame) -> Da
     finding = F.when(general.isNull(), "topk_only").when(topk.isNull(), "general_only")
     return (
         ends.groupBy("ts_ms")
-        .agg(F.max("topk").alias("topk_window_end_ms"), F.max("general").alias("general_window_end_ms"))
+        .agg(*[F.max(table).alias(f"{table}_window_end_ms") for table in ("topk", "general")])
         .where(~topk.eqNullSafe(general))
         .withColumn("finding", finding.otherwise("different_window"))
     )

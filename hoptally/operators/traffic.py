@@ -203,7 +203,8 @@ def hourly_spikes(
     return (
         clicks.groupBy("dest_host", floor_to("ts_ms", HOUR_MS).alias("hour_ms"))
         .agg(F.count("*").alias("clicks"))
-        .withColumns({"total": F.sum(exact).over(before), "squares": F.sum(exact * exact).over(before)})
+        .withColumn("total", F.sum(exact).over(before))
+        .withColumn("squares", F.sum(exact * exact).over(before))
         .where(F.col("clicks") >= min_clicks)
         .where((excess > 0) & (excess * excess > variation * deviations**2))
         .select(

@@ -179,7 +179,8 @@ def _with_snapshot_ends(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
     )
     end, former = F.col("end"), F.col("former_ts_ms")
     is_own = floor_to("pane_ms", _STRETCH_BLOCKS * windows.length_ms) == F.col("stretch")
-    has_changed = (F.col("change_before") >= end - windows.length_ms) | (F.col("change_after") == end)
+    holds_change = F.col("change_before") >= end - windows.length_ms
+    has_changed = holds_change | (F.col("change_after") == end)
     return marked.withColumns(
         {
             "window_end_ms": F.when(is_own & (end > slide_start) & has_changed, end),
@@ -219,24 +220,33 @@ def _merge_into_windows(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
     )
 
 
+def _by_block_of_window_ends(panes: DataFrame, windows: SlidingWindows) -> DataFrame:
+    first, last = windows.first_end("pane_ms"), windows.last_end("pane_ms")
+    return panes.withColumn("block", periods_between(first, last, windows.length_ms))
+
+
+def standing_out(hosts: DataFrame, windows: SlidingWindows, share: Fraction) -> DataFrame:
+    """Per direction and ``block``, the hosts that may reach ``share`` of a window ending in it.
+
+    A host below the share in each pane of a window is below it in the whole. At most
+    ``1 / share`` hosts reach it in one pane, so the result doesn't grow with the traffic or with
+    the long tail of hosts, and yet no heavy hitter is lost.
+    """
+    heavy = hosts.where(reaches_share("clicks", "pane_clicks", share))
+    return _by_block_of_window_ends(heavy, windows).select(_HOST_IN_BLOCK).distinct()
+
+
 def contenders(
     hosts: DataFrame, windows: SlidingWindows, share: Fraction = ONE_PERCENT
 ) -> DataFrame:
-    """The ``pane_hosts`` rows of the hosts that may reach ``share`` of a window, by ``block``.
-
-    A host below the share in each pane of a window is below it in the whole. At most
-    ``1 / share`` hosts reach it in one pane, so what remains doesn't grow with the traffic or
-    with the long tail of hosts, and no heavy hitter is lost. Repeats of a row count once.
+    """The ``pane_hosts`` rows of the hosts that stand out, by block. Repeated rows count once.
 
     ``ceiling`` is the host's clicks in all the windows that end in the block.
     """
-    first, last = windows.first_end("pane_ms"), windows.last_end("pane_ms")
-    near = hosts.withColumn("block", periods_between(first, last, windows.length_ms))
-    standing_out = materialize(
-        near.where(reaches_share("clicks", "pane_clicks", share)).select(_HOST_IN_BLOCK).distinct()
-    )
+    names = materialize(standing_out(hosts, windows, share))
     return (
-        near.join(broadcast_if_small(standing_out, standing_out.count()), _HOST_IN_BLOCK, "left_semi")
+        _by_block_of_window_ends(hosts, windows)
+        .join(broadcast_if_small(names, names.count()), _HOST_IN_BLOCK, "left_semi")
         .repartition(shuffle_width(hosts.sparkSession), *_HOST_IN_BLOCK)
         .distinct()
         .withColumn("ceiling", F.sum("clicks").over(Window.partitionBy(_HOST_IN_BLOCK)))
@@ -255,7 +265,8 @@ def heavy_hitters(
     ends = chosen.select(floor_to(end, length).alias("block"), "window_end_ms", "window_clicks")
     return (
         hosts.join(ends, "block")
-        .where(reaches_share("ceiling", "window_clicks", share) & pane.between(end - length, end - 1))
+        .where(reaches_share("ceiling", "window_clicks", share))
+        .where(pane.between(end - length, end - 1))
         .groupBy(*_HOST_IN_BLOCK, "window_end_ms", "window_clicks")
         .agg(F.sum("clicks").alias("clicks"))
         .where(reaches_share("clicks", "window_clicks", share))

@@ -1,4 +1,4 @@
-"""Queries that check the feed: its keys, lost messages, disorder, lag and peak load."""
+"""Queries that check the feed: its keys, lost and repeated messages, lag, load and outages."""
 
 from __future__ import annotations
 
@@ -67,6 +67,36 @@ GROUP BY topic, allowance_s
 """
 
 
+def feed_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks each topic delivered more than once, and how far apart."""
+    return feed_health.redeliveries(inputs.feed_clicks(spark, data_dir))
+
+
+FEED_REDELIVERY_REPORT_SQL = f"""
+WITH {inputs.FEED_CLICKS},
+copies AS (
+    SELECT topic, count(*) AS n, epoch_ms(max(received_at)) - epoch_ms(min(received_at)) AS spread
+    FROM clicks GROUP BY topic, _id, t, r, u, nk, c, if(_id <> '', NULL, message_id))
+SELECT topic, sum(n)::BIGINT AS deliveries, count(*) AS clicks,
+       count(*) FILTER (n > 1) AS repeated_clicks, max(n) AS max_copies,
+       max(spread) AS max_spread_ms
+FROM copies GROUP BY topic
+"""
+
+
+def counter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of five minutes or more for which no host has a stored counter."""
+    return feed_health.silent_minutes(read_dataset(spark, data_dir, "counter_writes"))
+
+
+COUNTER_OUTAGES_SQL = """
+SELECT lag(end_ms) OVER (ORDER BY end_ms) + 60000 AS start_ms, end_ms,
+       (end_ms - start_ms) // 60000 AS silent_minutes
+FROM (SELECT DISTINCT epoch_ms(minute) // 60000 * 60000 AS end_ms FROM counter_writes)
+QUALIFY silent_minutes >= 5
+"""
+
+
 def feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the delay from click to arrival, per topic and five minutes."""
     return feed_health.lag_quantiles(inputs.feed_clicks(spark, data_dir))

@@ -49,7 +49,8 @@ _URI = (
 def host_sql(url: str) -> str:
     """SQL for the host of a URL column."""
     host = f"nullif(regexp_extract(split_part({url}, ' ', 1), '{_URI}', 1), '')"
-    return f"if({url} = 'direct', 'DIRECT', ifnull(regexp_replace({host}, '^www[.]', ''), 'INVALID'))"
+    bare_host = f"regexp_replace({host}, '^www[.]', '')"
+    return f"if({url} = 'direct', 'DIRECT', ifnull({bare_host}, 'INVALID'))"
 
 
 def day_sql(ms: str) -> str:
@@ -91,14 +92,15 @@ def _clicks_sql(records: str) -> str:
 def decoded_sql(relation: str, text: str) -> str:
     """SQL for the clicks in a relation of JSON text."""
     integers = [
-        f"try_cast(if(regexp_full_match(raw_{key}, '-?[0-9]+'), raw_{key}, NULL) AS {kind}) AS {key}"
+        f"try_cast(if(raw_{key} SIMILAR TO '-?[0-9]+', raw_{key}, NULL) AS {kind}) AS {key}"
         for key, kind in (("t", "BIGINT"), ("nk", "INTEGER"))
     ]
     strings = [
         f"""if(raw_{key} LIKE '"%', raw_{key}::JSON ->> '$', NULL) AS {key}"""
         for key in ("r", "u", "c", "_id")
     ]
-    return _clicks_sql(f"(SELECT *, {', '.join(integers + strings)} FROM ({parsed_sql(relation, text)}))")
+    typed = ", ".join(integers + strings)
+    return _clicks_sql(f"(SELECT *, {typed} FROM ({parsed_sql(relation, text)}))")
 
 
 HISTORY_CLICKS = f"clicks AS MATERIALIZED ({_clicks_sql('redirect_log')})"

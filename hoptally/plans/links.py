@@ -53,7 +53,8 @@ def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tag_sql(name: str) -> str:
     raw = f"list_filter(pieces, lambda piece: starts_with(piece, '{name}='))[1][{len(name) + 2}:]"
     well_formed = f"regexp_full_match({raw}, '([^%]|%[0-9A-Fa-f]{{2}})*')"
-    return f"coalesce(if({well_formed}, try(url_decode(replace({raw}, '+', ' '))), NULL), {raw}, '')"
+    decoded = f"try(url_decode(replace({raw}, '+', ' ')))"
+    return f"coalesce(if({well_formed}, {decoded}, NULL), {raw}, '')"
 
 
 CAMPAIGN_REPORT_SQL = f"""

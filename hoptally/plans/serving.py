@@ -103,6 +103,22 @@ SERVE_GENERAL_STATS_SQL = _responses_sql(
 )
 
 
+def serving_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the two snapshot routes had no answer, or one that was over a minute old."""
+    responses = serve_top_hosts(spark, data_dir).union(serve_general_stats(spark, data_dir))
+    return serving.freshness(read_dataset(spark, data_dir, "api_calls"), responses)
+
+
+SERVING_FRESHNESS_SQL = f"""
+WITH responses AS (({SERVE_TOP_HOSTS_SQL}) UNION ALL ({SERVE_GENERAL_STATS_SQL}))
+SELECT {inputs.day_sql("epoch_ms(asked_at)")} AS day, route, count(*) AS calls,
+       count(*) - count(age) AS unanswered_calls, count(*) FILTER (age > 60000) AS stale_calls,
+       avg(age) AS mean_age_ms, max(age) AS max_age_ms
+FROM (SELECT *, epoch_ms(asked_at) - ts_ms AS age FROM api_calls JOIN responses USING (call_id))
+GROUP BY ALL
+"""
+
+
 def stats_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three statistics tables from the logged writes, and export them as JSON lines."""
     root = work_folder(spark, "export")

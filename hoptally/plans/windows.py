@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hoptally.functions.epoch import SECOND_MS, utc_day
 from hoptally.jobs.publishing import stored_numbers
 from hoptally.operators import windows as sliding
-from hoptally.operators.clicks import INBOUND, OUTBOUND
+from hoptally.operators.clicks import DIRECTIONS, OUTBOUND
+from hoptally.operators.frequency import estimated_heavy_hitters
 from hoptally.operators.snapshots import leaderboards
 from hoptally.operators.windows import COUNTRY, SlidingWindows
 from hoptally.plans import inputs
@@ -19,6 +20,8 @@ from hoptally.streaming.realtime import RealtimeSettings, start_realtime_stats
 from hoptally.streaming.runner import StreamRun
 from hoptally.streaming.snapshots import WindowStats
 
+_WINDOWS = SlidingWindows()
+
 
 def _windowed_sql(slide_seconds: int) -> str:
     """The feed's clicks, each once for every window that holds it."""
@@ -41,13 +44,15 @@ hitters AS (
     JOIN windows USING (window_end_ms) WHERE clicks * 100 >= window_clicks)"""
 
 
-def _windows_and_hitters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    windows = SlidingWindows()
+def _windows_and_hosts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     clicks = inputs.feed_clicks(spark, data_dir)
-    tallies = materialize(sliding.tally_panes(clicks, windows, [INBOUND, OUTBOUND]))
-    totals = materialize(sliding.all_windows(tallies, windows))
-    hosts = sliding.contenders(sliding.pane_hosts(tallies), windows)
-    return totals, sliding.heavy_hitters(hosts, totals, windows)
+    tallies = materialize(sliding.tally_panes(clicks, _WINDOWS, DIRECTIONS))
+    return materialize(sliding.all_windows(tallies, _WINDOWS)), sliding.pane_hosts(tallies)
+
+
+def _windows_and_hitters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    totals, hosts = _windows_and_hosts(spark, data_dir)
+    return totals, sliding.heavy_hitters(sliding.contenders(hosts, _WINDOWS), totals, _WINDOWS)
 
 
 def sliding_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ WITH {_HITTERS} SELECT window_end_ms, direction, hostname, clicks, window_clicks
 def sliding_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact top ten referrers and destinations of every window, in one row per window."""
     return sliding.with_leaders(*_windows_and_hitters(spark, data_dir)).select(
-        "window_end_ms", utc_day("ts_ms").alias("day"), "ts_ms", "window_clicks", INBOUND, OUTBOUND
+        "window_end_ms", utc_day("ts_ms").alias("day"), "ts_ms", "window_clicks", *DIRECTIONS
     )
 
 
@@ -79,6 +84,12 @@ LEFT JOIN boards o ON o.window_end_ms = w.window_end_ms AND o.direction = 'outbo
 """
 
 
+def sliding_sketch_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``sliding_top_hosts``, but ranked by estimates from merged Count-Min sketches."""
+    totals, hosts = _windows_and_hosts(spark, data_dir)
+    return sliding.with_leaders(totals, estimated_heavy_hitters(hosts, totals, _WINDOWS))
+
+
 def sliding_general_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click rate and exact distinct destinations and countries, for windows eight seconds apart."""
     windows = SlidingWindows(slide_ms=8 * SECOND_MS)

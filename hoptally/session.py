@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -21,15 +20,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch runs more generated classes than the default of 100, and repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
-
 
 def build_session(
     app_name: str = "hoptally",
@@ -89,20 +82,16 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """While a table is opened, list its folders with one task per core, not one per folder.
-
-    A session that has made its own choice keeps it.
-    """
-    with _listing_lock:
-        is_unset = spark.conf.get(_LISTING_TASKS, None) is None
-        if is_unset:
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+def preferring(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Give a tuning setting a value for the length of a block, unless the session has its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(_LISTING_TASKS)
+        spark.conf.unset(setting)
 
 
 @contextmanager

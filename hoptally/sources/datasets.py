@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptally.sources.files import is_file
+
 SCHEMAS = {
     "redirect_log": (
         "line_id bigint, click_id string, t bigint, r string, u string, nk int, c string, "
@@ -56,10 +58,9 @@ def stream_parquet(
     """Stream a Parquet file or folder, about ``batch_bytes`` of whole files per micro-batch."""
     path = path.rstrip("/")
     present = spark.read.schema(schema).parquet(path)
-    folder, slash, name = path.rpartition("/")
-    files = present.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}"):
+    if is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain name of a file.
+        folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     cap = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", cap).parquet(path)
@@ -74,6 +75,6 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     scan = rows if like is None else like
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or not 0 < len(scan.inputFiles()) < cores:
-        return rows
-    return rows.repartition(cores) if scan.rdd.getNumPartitions() <= cores else rows
+    if scan.rdd.getNumPartitions() <= cores and 0 < len(scan.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows

@@ -52,6 +52,8 @@ class StatsTables:
 
     def compact_into(self, target: StatsTables) -> None:
         """Copy the tables to a new root in compact form; a stopped stream can resume there."""
+        if target.root == self.root:
+            raise ValueError("compacting in place could lose data in a crash; name a new folder")
         self.host_counts.compact_into(target.host_counts)
         self.top_hosts.compact_into(target.top_hosts)
         self.general_stats.compact_into(target.general_stats)

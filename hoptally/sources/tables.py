@@ -11,15 +11,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoptally.session import batched_listing, shuffle_width
+from hoptally.session import preferring, shuffle_width
+from hoptally.sources.files import any_match
 
 PartitionValue = date | int
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -72,12 +74,8 @@ class PartitionedTable:
         if partitions is None:
             return self._open(self.path)
         values = ",".join(str(value) for value in sorted(set(partitions)))
-        try:
-            return self._open(f"{self.path}/{self.partition}={{{values}}}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self._empty()
+        folders = f"{self.path}/{self.partition}={{{values}}}"
+        return self._open(folders) if any_match(self.spark, folders) else self._empty()
 
     def merged(self, stored: DataFrame) -> DataFrame:
         """What readers see of some stored rows."""
@@ -93,7 +91,8 @@ class PartitionedTable:
 
     def _open(self, folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        with batched_listing(self.spark):
+        # Left to itself, Spark lists a table with one task per folder.
+        with preferring(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             return reader.parquet(folders).select(self.schema.names)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ class ReferralBursts:
             # A failed attempt at this batch may have stored its result already.
             before = self._table.stored(periods_in(new, "hour_ms")).where(~batch.wrote_row())
             old = self._table.merged(before.join(new, key, "left_semi"))
-            merged = merge_bursts(new.unionByName(old.select(*key, F.inline("bursts"))), key, self._gap_ms)
+            pieces = new.unionByName(old.select(*key, F.inline("bursts")))
+            merged = merge_bursts(pieces, key, self._gap_ms)
             rows = merged.groupBy(*key).agg(
                 F.collect_list(F.struct(*_BURST)).alias("bursts"),
                 F.array(F.sum("clicks")).alias("version"),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoptally.functions.columns import sum_where
 from hoptally.functions.epoch import MINUTE_MS, floor_to, utc_day
-from hoptally.operators.clicks import decode_messages
+from hoptally.operators.clicks import click_fingerprint, decode_messages
 from hoptally.operators.counters import count_hosts_by_minute
 from hoptally.sources.tables import Batch, CounterTable
 from hoptally.streaming.runner import StreamRun
@@ -31,20 +31,13 @@ def start_deduplicated_host_counts(
 ) -> StreamingQuery:
     """Like ``start_host_counts``, but a click that is delivered again, however late, counts once.
 
-    Deliveries are one click if they agree in their event id and all five required keys; a click
-    without an id is only ever itself. Spark's state store remembers the first and the last batch
-    that saw each click, and the click is counted while the two are the same. This is done by an
-    aggregation and not by ``dropDuplicates``, which would shuffle every copy of a click to one
-    task.
+    Spark's state store remembers the first and the last batch that saw each click, and the click
+    is counted while the two are the same. This is done by an aggregation and not by
+    ``dropDuplicates``, which would shuffle every copy of a click to one task.
     """
-    no_id = F.when(F.col("click_id").isNull(), F.col("message_id")).alias("message_id")
-    identity = F.struct(
-        no_id, "click_id", "ts_ms", "source_url", "dest_url", "known_user", "country_code"
-    )
-    fingerprint = F.unhex(F.sha2(F.to_json(identity), 224)).alias("fingerprint")
     first_deliveries = (
         clicks.withColumn("batch_time", F.current_timestamp())
-        .groupBy(fingerprint, "ts_ms", "source_host", "dest_host", "first_visit")
+        .groupBy(click_fingerprint(), "ts_ms", "source_host", "dest_host", "first_visit")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )

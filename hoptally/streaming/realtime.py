@@ -20,6 +20,9 @@ from hoptally.streaming.snapshots import WindowStats
 
 CLOCKS = ("arrival", "click", "processing")
 
+_REQUIRED = ("source", "checkpoint", "output")
+_NUMERIC = ("batch_interval", "max_rate")
+
 
 @dataclass(frozen=True)
 class RealtimeSettings:
@@ -67,10 +70,9 @@ class RealtimeSettings:
         """Read the settings; those without a default must be present."""
         variables = {name: f"HOPTALLY_{name.upper()}" for name in cls.__dataclass_fields__}
         given = {name: environment[var] for name, var in variables.items() if var in environment}
-        missing = [variables[name] for name in ("source", "checkpoint", "output") if name not in given]
-        if missing:
+        if missing := [variables[name] for name in _REQUIRED if name not in given]:
             raise ValueError(f"set {', '.join(missing)}")
-        numbers = {name: int(given[name]) for name in ("batch_interval", "max_rate") if name in given}
+        numbers = {name: int(given[name]) for name in _NUMERIC if name in given}
         return cls(**{**given, **numbers})
 
 

@@ -10,8 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hoptally.session import preferring
 from hoptally.sources.tables import Batch
 
+# State without a watermark outgrows the heap, where Spark keeps it by default.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -47,10 +52,11 @@ class StreamRun:
         def identify(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if stream_id is None:
-                raise RuntimeError("streams need PySpark's pinned thread mode, which is its default")
+                raise RuntimeError("streams need PySpark's default, pinned thread mode")
             handle(rows, Batch(stream_id, number))
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(identify))
+        with preferring(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+            return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(identify))
 
 
 @contextmanager

@@ -109,7 +109,8 @@ class WindowStats:
                 hosts = with_earlier(self._hosts, sliding.pane_hosts(tallies))
                 hosts = sliding.contenders(hosts, self._windows, self._share)
                 hitters = sliding.heavy_hitters(hosts, changed.result(), self._windows, self._share)
-                _upsert_snapshots(self._top_hosts, sliding.with_leaders(changed.result(), hitters, self._k))
+                leaders = sliding.with_leaders(changed.result(), hitters, self._k)
+                _upsert_snapshots(self._top_hosts, leaders)
 
     def _facets(self) -> list[str]:
         needs = {INBOUND: self._top_hosts or self._host_counts, COUNTRY: self._general_stats}

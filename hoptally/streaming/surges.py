@@ -81,7 +81,10 @@ class SurgeAlerts:
     def __init__(self, spark: SparkSession, root: str, rule: SurgeRule = SurgeRule()):
         self._rule = rule
         self._counts = CounterTable(
-            spark, f"{root}/counts", "hour_ms bigint, minute_ms bigint, dest_host string", ["clicks"]
+            spark,
+            f"{root}/counts",
+            key="hour_ms bigint, minute_ms bigint, dest_host string",
+            counters=["clicks"],
         )
         self._alerts = UpsertTable(
             spark,
@@ -116,13 +119,12 @@ class SurgeAlerts:
             )
             with cached(self._counts.merged(self._counts.stored(hours))) as counts:
                 version = F.array(F.col("all_clicks") + F.col("prior_all_clicks"))
-                judged = judge_minutes(counts, affected, self._rule)
-                self._alerts.upsert(judged.withColumns({"day": utc_day(minute), "version": version}))
+                judged = judge_minutes(counts, affected, self._rule).withColumn("version", version)
+                self._alerts.upsert(judged.withColumn("day", utc_day(minute)))
 
     def read(self) -> DataFrame:
         """One row per standing alert."""
-        return (
-            self._alerts.read()
-            .select("*", F.inline("alerts"))
-            .select("dest_host", "minute_ms", "clicks", "all_clicks", "prior_clicks", "prior_all_clicks")
+        alerts = self._alerts.read().select("*", F.inline("alerts"))
+        return alerts.select(
+            "dest_host", "minute_ms", "clicks", "all_clicks", "prior_clicks", "prior_all_clicks"
         )

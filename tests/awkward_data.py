@@ -76,6 +76,15 @@ ODD_LINES = [
     click_json(c='say "hi" \\'),
     click_json(_id=7),
 ]
+# The last two sort differently by UTF-8 bytes and by UTF-16 units.
+NON_ASCII = ["É", "\uff21", "\U0001f30d"]
+SKIPPED_NAMES = [
+    "redirect_data.gz",
+    "REDIRECT_DATA1.gz",
+    "redirect_data1.gz\n",
+    "redirect_data1.gz.tmp",
+    "xredirect_data1.gz",
+]
 ODD_HEADERS = [None, "", "*", "en_US", "de;q=0", "fr;q=0.5, IT-ch;q=0.50", "es;q=1.,pt-BR", "x\n"]
 ODD_AGENTS = [None, "", "plain", "/1", "A/1 Mobile TABLET", "RoBOT/2 Mobile", "B/3 mobile"]
 ODD_ZONES = [None, "", "UTC", "+01:00", "europe/paris", "No/Where", "Asia/Kathmandu", "Etc/GMT+5"]
@@ -95,20 +104,21 @@ def _history(chance: random.Random) -> list[dict]:
     rows = []
     for line_id in chance.sample(range(-(2**40), 2**40), 1200):
         t = MIDNIGHT + chance.choice([0, 0, 0, -86400, -8 * 86400]) + chance.randrange(-400, 400)
+        click_id, created = f"id{chance.randrange(900)}", t - chance.choice([0, 86399, 86400, -5])
         rows.append(
             {
                 "line_id": line_id,
-                "click_id": _sometimes(chance, f"id{chance.randrange(900)}", [None, "", "same"], 0.4),
+                "click_id": _sometimes(chance, click_id, [None, "", "same"], 0.4),
                 "t": _sometimes(chance, t, [None, -1, 0, 2**32 - 1, 2**32, 2**63 - 1], 0.05),
                 "r": _sometimes(chance, _url(chance, 25), [None], 0.02),
                 "u": _sometimes(chance, _url(chance, 12), [None], 0.02),
                 "nk": _sometimes(chance, 1, [0, 0, 2, -1, None], 0.4),
-                "c": _sometimes(chance, "US", [None, "", "us", " US", "É", "Ａ", "\U0001f30d"], 0.4),
+                "c": _sometimes(chance, "US", [None, "", "us", " US", *NON_ASCII], 0.4),
                 "h": chance.choice([None, "a", "A", "b"]),
                 "g": chance.choice([None, "", "x", "x", "X", f"g{chance.randrange(90)}"]),
                 "l": chance.choice([None, "", "desk", f"l{chance.randrange(90)}"]),
                 "hh": "go.example",
-                "hc": _sometimes(chance, t - chance.choice([0, 86399, 86400, -5]), [None, -1, 2**62], 0.5),
+                "hc": _sometimes(chance, created, [None, -1, 2**62], 0.5),
                 "a": _sometimes(chance, "A/1", ODD_AGENTS, 0.6),
                 "al": _sometimes(chance, "en-US,en;q=0.9", ODD_HEADERS, 0.6),
                 "tz": _sometimes(chance, "America/Denver", ODD_ZONES, 0.6),
@@ -125,7 +135,8 @@ def _feeds(chance: random.Random) -> tuple[list[dict], list[dict]]:
     messages, lines = [], []
     ids = iter(chance.sample(range(2**40), 3000))
     for _ in range(450):
-        t = MIDNIGHT + chance.choice([-1860, -601, -300, 0, 1, 60, 299]) + chance.choice([0, 0, 3, 4, 9])
+        t = MIDNIGHT + chance.choice([-1860, -601, -300, 0, 1, 60, 299])
+        t += chance.choice([0, 0, 3, 4, 9])
         text = click_json(
             t=t,
             r=_url(chance, 25),
@@ -168,7 +179,7 @@ def _archive() -> list[dict]:
         None,
     ]
     names = [f"redirect_data2022-01-{number}.gz" for number in range(len(bodies))]
-    for skipped in ("redirect_data.gz", "REDIRECT_DATA1.gz", "redirect_data1.gz\n", "xredirect_data1.gz"):
+    for skipped in SKIPPED_NAMES:
         names.append(skipped)
         bodies.append(gzip.compress(clicks))
     return [
@@ -212,11 +223,13 @@ def _snapshot_writes(chance: random.Random, values) -> list[dict]:
 def _calls(chance: random.Random) -> list[dict]:
     lists = [None, "", "site0.example,site0.example,", f" {DEFAULT_HOSTS[0]},{DEFAULT_HOSTS[1]}"]
     spans = [None, "", "0", "-5", "+8", "064", "1", "7.5", "9\n", "3000", "999999999", "1234567890"]
+    routes = ["/stats/counts", "/stats/topk", "/stats/general", "/stats/TOPK"]
+    moments = [(MIDNIGHT + 4 * step) * 10**6 for step in range(-15, 16)]
     return [
         {
             "call_id": call_id,
-            "asked_at": (MIDNIGHT + 4 * chance.randrange(-15, 16)) * 10**6 + chance.choice([0, 1000]),
-            "route": chance.choice(["/stats/counts", "/stats/topk", "/stats/general", "/stats/TOPK"]),
+            "asked_at": chance.choice(moments) + chance.choice([0, 1000]),
+            "route": chance.choice(routes),
             "hostnames": chance.choice(lists),
             "n": chance.choice(spans),
         }
@@ -229,8 +242,9 @@ def write_awkward_datasets(folder: Path, seed: int = 0) -> None:
     chance = random.Random(seed)
 
     def board():
-        hosts = chance.sample(["a", "B", 'q"/\\', "é", "Ａ", "\U0001f30d"], chance.randrange(7))
-        return _sometimes(chance, [(host, chance.choice([None, 1, 1, 2**31 - 1])) for host in hosts], [None])
+        hosts = chance.sample(["a", "B", 'q"/\\', *NON_ASCII], chance.randrange(7))
+        entries = [(host, chance.choice([None, 1, 1, 2**31 - 1])) for host in hosts]
+        return _sometimes(chance, entries, [None])
 
     def counts():
         return {name: chance.choice([None, 0, 5, 9]) for name in ("dest_hosts", "countries")}
@@ -247,5 +261,5 @@ def write_awkward_datasets(folder: Path, seed: int = 0) -> None:
         "api_calls": _calls(chance),
     }
     for name, rows in datasets.items():
-        columns = {key: pa.array([row[key] for row in rows], COLUMN_TYPES.get(key)) for key in rows[0]}
+        columns = {k: pa.array([row[k] for row in rows], COLUMN_TYPES.get(k)) for k in rows[0]}
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")

@@ -7,6 +7,7 @@ import json
 import re
 import zlib
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from typing import NamedTuple
 
 import duckdb
@@ -24,7 +25,13 @@ class Click(NamedTuple):
     country_code: str
 
 
-CLICK_SCHEMA = "ts_ms bigint, source_host string, dest_host string, first_visit int, country_code string"
+CLICK_SCHEMA = (
+    "ts_ms bigint, source_host string, dest_host string, first_visit int, country_code string"
+)
+
+
+def day_of(ms: int) -> date:
+    return date(1970, 1, 1) + timedelta(milliseconds=ms)
 
 
 def json_object(text: str | None) -> dict | None:
@@ -53,7 +60,9 @@ def decode(texts) -> list[Click]:
     urls = [record[key] for record in found for key in "ru"]
     query = f"SELECT url, {host_sql('url')} FROM (SELECT DISTINCT unnest($1::VARCHAR[]) AS url)"
     host = dict(duckdb.execute(query, [urls]).fetchall())
-    return [Click(r["t"] * 1000, host[r["r"]], host[r["u"]], int(r["nk"] != 1), r["c"]) for r in found]
+    return [
+        Click(r["t"] * 1000, host[r["r"]], host[r["u"]], int(r["nk"] != 1), r["c"]) for r in found
+    ]
 
 
 def archive(data_dir: str) -> list[dict]:
@@ -113,11 +122,12 @@ def assert_stored_numbers(numbers, clicks: list[Click]) -> None:
     for ts_ms, snapshot in snapshots(clicks).items():
         for stat in ("inbound", "outbound"):
             exact.update({(stat, ts_ms, host): count for host, count in snapshot[stat]})
-        estimated.update({(stat, ts_ms, ""): snapshot[stat] for stat in ("dest_hosts", "countries")})
+        for stat in ("dest_hosts", "countries"):
+            estimated[stat, ts_ms, ""] = snapshot[stat]
 
     rows = records(numbers)
     stored = {(row["stat"], row["ts_ms"], row["hostname"]): row["value"] for row in rows}
     assert len(stored) == len(rows)
-    assert all(row["day"].toordinal() - 719_163 == row["ts_ms"] // 86_400_000 for row in rows)
+    assert all(row["day"] == day_of(row["ts_ms"]) for row in rows)
     assert_estimates_are_close((stored.pop(key), truth) for key, truth in estimated.items())
     assert stored == dict(exact)

@@ -27,7 +27,7 @@ def frame(spark, schema: str, rows) -> DataFrame:
 
 def click_json(**changes) -> str:
     """The text of a made-up click record."""
-    record = {"t": MIDNIGHT, "r": "http://news.test/a", "u": "http://park.example/", "nk": 0, "c": "US"}
+    record = dict(t=MIDNIGHT, r="http://news.test/a", u="http://park.example/", nk=0, c="US")
     return json.dumps({**record, **changes})
 
 

@@ -74,8 +74,9 @@ def test_consolidation_writes_every_object_compactly(spark, data_dir, tmp_path):
         files = [file for file in selected if file["archive_year"] == year]
         lines = [line for file in files for line in file["lines"]]
         objects = [found for found in map(brute_force.json_object, lines) if found is not None]
-        written = b"".join(p.read_bytes() for p in tmp_path.glob(f"records/archive_year={year}/part*"))
-        assert sorted(repr(json.loads(line)) for line in written.splitlines()) == sorted(map(repr, objects))
+        parts = tmp_path.glob(f"records/archive_year={year}/part*")
+        written = b"".join(part.read_bytes() for part in parts)
+        assert bag(map(repr, map(json.loads, written.splitlines()))) == bag(map(repr, objects))
         assert row == {
             "files": len(files),
             "damaged_files": sum(file["status"] == "damaged" for file in files),

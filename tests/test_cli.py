@@ -25,20 +25,23 @@ def run(spark, tmp_path):
 
 
 def json_lines(folder):
-    return [json.loads(line) for file in folder.rglob("part*") for line in file.read_text().splitlines()]
+    texts = [file.read_text() for file in folder.rglob("part*")]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
-def test_from_archive_to_exports_and_answers(spark, run, tmp_path):
+def test_from_archive_to_exports_and_answers(spark, run, tmp_path, capsys):
     run("backfill @/archive @/stats")
     run("compact @/stats @/compact")
     run("export @/compact @/export --first 2024-03-07")
-    top = {"ts": MIDNIGHT * 1000 + 1000, "inbound": {"news.test": 1}, "outbound": {"park.example": 1}}
-    general = {"ts": MIDNIGHT * 1000 + 1000, "governmentHosts": 1, "countryCodes": 1}
+    ts = MIDNIGHT * 1000 + 1000
+    top = {"ts": ts, "inbound": {"news.test": 1}, "outbound": {"park.example": 1}}
+    general = {"ts": ts, "governmentHosts": 1, "countryCodes": 1}
     assert json_lines(tmp_path / "export/kind=topk") == [top]
     assert json_lines(tmp_path / "export/kind=general") == [general]
 
     asks = [("counts", "news.test"), ("counts", "unknown"), ("topk", None), ("general", None)]
-    calls = [(n, (MIDNIGHT + 600) * 10**6, f"/stats/{r}", hosts, None) for n, (r, hosts) in enumerate(asks)]
+    now = (MIDNIGHT + 600) * 10**6
+    calls = [(n, now, f"/stats/{route}", hosts, None) for n, (route, hosts) in enumerate(asks)]
     frame(spark, SCHEMAS["api_calls"], calls).write.parquet(str(tmp_path / "calls"))
     run("answer @/calls @/compact @/answers")
     counters = [
@@ -49,6 +52,10 @@ def test_from_archive_to_exports_and_answers(spark, run, tmp_path):
     assert [bodies[0], bodies[1]] == [counters, []]
     assert [json.loads(bodies[2]), json.loads(bodies[3])] == [top, general]
 
+    run(f"dashboard @/compact --at-ms {(MIDNIGHT + 600) * 1000} --hosts news.test --minutes 11")
+    shown = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert shown == [general, top, counters[1]]
+
 
 @pytest.mark.parametrize("clock", ["arrival", "processing"])
 def test_from_both_publishers_to_live_statistics(spark, run, tmp_path, monkeypatch, clock):
@@ -82,8 +89,10 @@ def test_consolidate_and_ingest_a_folder_of_downloads(spark, run, tmp_path):
     assert len(json_lines(tmp_path / "years/records/archive_year=2024")) == 2
     for _ in range(2):
         run("ingest @/archive @/loaded --checkpoint @/checkpoint")
-    ledger = spark.read.parquet(str(tmp_path / "loaded/ledger")).select("file_name", "status", "clicks")
-    assert bag(ledger) == bag([("notes.txt", "skipped", 0), ("redirect_data1.gz", "loaded", 2)])
+    ledger = spark.read.parquet(str(tmp_path / "loaded/ledger"))
+    assert bag(ledger.select("file_name", "status", "clicks")) == bag(
+        [("notes.txt", "skipped", 0), ("redirect_data1.gz", "loaded", 2)]
+    )
 
 
 def test_history_commands_agree_with_each_other(spark, run, tmp_path, awkward_data):

@@ -15,7 +15,8 @@ from tests.awkward_data import ODD_LINES
 from tests.support import bag, click_json, frame
 
 JSON_TYPES = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
-SPLINTERS = [*'"\\{}[],: \t\n\x00-+.0e\'/é﻿', "\\u0022 ", '\\"', "null", '"t":1,', '{"end":""}']
+CHARACTERS = '"\\{}[],: \t\n\x00-+.0e\'/é\ufeff'
+SPLINTERS = [*CHARACTERS, "\\u0022 ", '\\"', "null", '"t":1,', '{"end":""}']
 WRAPPER_ESCAPES = [
     click_json() + ',{"end":""}]}',
     click_json() + '],"items":[' + click_json(),
@@ -65,7 +66,8 @@ def test_any_text_survives_decoding(spark, codes):
 
 def test_object_filter_agrees_with_python(spark, texts):
     kept = keep_json_objects(messages(spark, texts), "value")
-    assert bag(kept) == bag(row for row in enumerate(texts) if brute_force.json_object(row[1]) is not None)
+    objects = [row for row in enumerate(texts) if brute_force.json_object(row[1]) is not None]
+    assert bag(kept) == bag(objects)
 
 
 def test_members_agree_with_python(spark, texts):
@@ -83,7 +85,7 @@ def test_compacting_keeps_the_value_and_the_spaces_inside_strings(spark):
 def test_every_message_is_either_decoded_or_rejected_with_a_reason(spark, texts):
     rows = messages(spark, texts)
     rejected = rejected_messages(rows).where("reason IS NOT NULL")
-    assert bag(rejected.select("id").union(decode_clicks(rows).select("id"))) == bag(rows.select("id"))
+    assert bag(rejected.select("id")) + bag(decode_clicks(rows).select("id")) == bag(rows[["id"]])
 
 
 def test_the_first_faulty_key_is_reported(spark):

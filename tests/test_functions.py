@@ -63,7 +63,7 @@ def test_form_decoding_leaves_bad_values_as_written(spark):
     cases = {
         "a+b%20c%2Bd": "a b c+d",
         "%C3%A9%2541": "é%41",
-        "%EF%BF%BD": "�",
+        "%EF%BF%BD": "\ufffd",
         "a+%C3": "a+%C3",
         "a+%+1": "a+%+1",
         "100%": "100%",

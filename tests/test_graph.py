@@ -15,9 +15,9 @@ from tests.support import bag, frame
 EDGES = "source string, dest string, clicks bigint"
 
 
-@pytest.fixture(scope="module")
-def sample_edges(spark, sample_data):
-    return referral_edges(history_clicks(spark, sample_data))
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data"])
+def edges(spark, request):
+    return referral_edges(history_clicks(spark, request.getfixturevalue(request.param)))
 
 
 def adjacency(edges):
@@ -34,13 +34,14 @@ def assert_pagerank_solves_its_equation(edges):
     hosts, weights = adjacency(edges)
     weights[weights.sum(axis=1) == 0] = 1
     steps = weights / weights.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(len(hosts)) - 0.85 * steps.T, np.full(len(hosts), 0.15 / len(hosts)))
+    jumps = np.full(len(hosts), 0.15 / len(hosts))
+    exact = np.linalg.solve(np.eye(len(hosts)) - 0.85 * steps.T, jumps)
     scores = dict(ranking.pagerank(edges).collect())
     assert scores == pytest.approx(dict(zip(hosts, exact)), rel=1e-8)
 
 
-def test_pagerank(sample_edges):
-    assert_pagerank_solves_its_equation(sample_edges)
+def test_pagerank(edges):
+    assert_pagerank_solves_its_equation(edges)
 
 
 def test_pagerank_of_a_closed_ring_with_shuffled_joins(spark, as_if_large):
@@ -52,13 +53,13 @@ def test_pagerank_when_no_host_both_sends_and_receives(spark):
     assert_pagerank_solves_its_equation(frame(spark, EDGES, [("a", "x", 1), ("a", "y", 2)]))
 
 
-def test_hubs_and_authorities(sample_edges):
-    hosts, weights = adjacency(sample_edges)
+def test_hubs_and_authorities(edges):
+    hosts, weights = adjacency(edges)
     links, hubs = weights > 0, np.ones(len(hosts))
     for _ in range(10):
         authorities = links.T @ hubs / (links.T @ hubs).sum()
         hubs = links @ authorities / (links @ authorities).sum()
-    result = sorted(ranking.hubs_and_authorities(sample_edges).collect())
+    result = sorted(ranking.hubs_and_authorities(edges).collect())
     assert [row.hostname for row in result] == hosts
     assert [row.hub for row in result] == pytest.approx(hubs, rel=1e-9, abs=0)
     assert [row.authority for row in result] == pytest.approx(authorities, rel=1e-9, abs=0)
@@ -66,7 +67,7 @@ def test_hubs_and_authorities(sample_edges):
 
 def test_components_of_long_chains(spark, as_if_large):
     chains = {"a": 400, "b": 30, "C": 2}
-    rows = [(f"{c}{i:03}", f"{c}{i + 1:03}", 1) for c, size in chains.items() for i in range(size - 1)]
+    rows = [(f"{c}{i - 1:03}", f"{c}{i:03}", 1) for c in chains for i in range(1, chains[c])]
     expected = [(f"{c}{i:03}", f"{c}000", size) for c, size in chains.items() for i in range(size)]
     assert bag(reach.components(frame(spark, EDGES, rows))) == bag(expected)
 
@@ -103,7 +104,8 @@ def test_planted_communities_are_found(spark):
         topic = chance.randrange(5)
         other = topic if chance.random() < 0.85 else chance.randrange(5)
         clicks[f"{topic}-news{chance.randrange(20)}", f"{other}-site{chance.randrange(10)}"] += 1
-    result = communities.communities(frame(spark, EDGES, [(*pair, n) for pair, n in clicks.items()]))
+    edges = frame(spark, EDGES, [(*pair, count) for pair, count in clicks.items()])
+    result = communities.communities(edges)
 
     members = defaultdict(list)
     for row in result.collect():
@@ -114,13 +116,14 @@ def test_planted_communities_are_found(spark):
         assert all(row.inside_share > 0.5 for row in rows)
 
 
-def test_most_sample_clicks_stay_inside_their_community(sample_edges):
-    rows = communities.communities(sample_edges).collect()
+def test_most_sample_clicks_stay_inside_their_community(spark, sample_data):
+    edges = referral_edges(history_clicks(spark, sample_data))
+    rows = communities.communities(edges).collect()
     total = sum(row.clicks for row in rows)
     volumes = Counter()
     for row in rows:
         volumes[row.community] += row.clicks / total
     inside = sum(row.clicks * row.inside_share for row in rows) / total
-    assert sorted(row.hostname for row in rows) == adjacency(sample_edges)[0]
+    assert sorted(row.hostname for row in rows) == adjacency(edges)[0]
     assert inside > 0.5
     assert inside - sum(volume**2 for volume in volumes.values()) > 0.3

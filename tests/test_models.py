@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoptally.functions.epoch import DAY_MS, HOUR_MS, WEEK_MS, midnight_ms
+from hoptally.models import recommendations
 from hoptally.models.automation import score_clients
 from hoptally.models.country import guess_countries
 from hoptally.models.first_visit import train_and_score
 from hoptally.models.forecast import forecast_week
+from hoptally.models.popularity import predict_first_days
 from hoptally.models.rhythms import cluster_rhythms
 from hoptally.plans import models
 from hoptally.plans.inputs import HISTORY_CLICKS, history_clicks
@@ -54,13 +56,21 @@ def test_first_visits_beat_the_referrer_rate(spark, data_dir, clicks):
 
 def test_first_visit_scores_ignore_the_scored_labels(spark, tiny_data, tmp_path):
     honest = history_clicks(spark, tiny_data)
-    flag = F.col("first_visit")
-    flipped = honest.withColumn("first_visit", F.when(F.col("ts_ms") < CUTOFF_MS, flag).otherwise(1 - flag))
-    first, second = (
-        dict(train_and_score(rows, models.CUTOFF, str(tmp_path / name))["line_id", "probability"].collect())
-        for name, rows in (("honest", honest), ("flipped", flipped))
-    )
-    assert first == pytest.approx(second, abs=1e-6)
+    is_later = F.col("ts_ms") >= CUTOFF_MS
+    flipped = honest.withColumn("first_visit", (F.col("first_visit") + is_later.cast("int")) % 2)
+
+    def chances(rows, name):
+        scored = train_and_score(rows, models.CUTOFF, str(tmp_path / name))
+        return dict(scored.select("line_id", "probability").collect())
+
+    assert chances(honest, "honest") == pytest.approx(chances(flipped, "flipped"), abs=1e-6)
+
+
+def test_first_visit_chances_are_never_certain_even_on_awkward_data(spark, awkward_data, tmp_path):
+    all_known = history_clicks(spark, awkward_data).withColumn("first_visit", F.lit(0))
+    scored = table(train_and_score(all_known, date(2024, 3, 7), str(tmp_path / "model")))
+    assert len(scored) == all_known.where("day >= '2024-03-07'").count()
+    assert scored.probability.between(0, 0.01, inclusive="neither").all()
 
 
 def test_countries_are_guessed_about_as_well_as_by_the_exact_header(spark, data_dir):
@@ -118,11 +128,37 @@ def test_the_forecast_ignores_the_week_it_forecasts(spark, sample_data):
     assert forecasts[0] == forecasts[1]
 
 
+def test_a_steady_rhythm_is_forecast_as_it_is_and_an_irregular_host_not_at_all(spark):
+    def mornings(host, days):
+        return [(host, CUTOFF_MS - day * DAY_MS + 9 * HOUR_MS) for day in days] * 3
+
+    rows = mornings("steady", range(1, 29)) + mornings("rare", [*range(1, 8), *range(29, 40)])
+    result = forecast_week(frame(spark, "dest_host string, ts_ms bigint", rows), models.CUTOFF)
+    assert bag(result) == bag(
+        ("steady", CUTOFF_MS + hour * HOUR_MS, 0, 3.0 * (hour % 24 == 9)) for hour in range(168)
+    )
+
+
+def test_links_with_equal_first_hours_get_equal_predictions(spark):
+    def life(link, created, first_hour, later):
+        ages = [0] * first_hour + [HOUR_MS] * later + [-1, DAY_MS]
+        return [(link, created + age, created) for age in ages] + [(link, created - 1, None)]
+
+    rows = [row for n in range(1, 30) for row in life(f"old{n}", n * HOUR_MS, n, 4 * n)]
+    rows += life("fades", CUTOFF_MS, 10, 0) + life("soars", CUTOFF_MS, 10, 500)
+    rows += life("slow", CUTOFF_MS, 0, 5) + life(None, CUTOFF_MS, 5, 5) + [("undated", 0, None)]
+    clicks = frame(spark, "link string, ts_ms bigint, created_ms bigint", rows)
+    fades, soars = sorted(predict_first_days(clicks, models.CUTOFF, models.CUTOFF).collect())
+    assert (fades[:3], soars[:3]) == (("fades", 10, 10), ("soars", 10, 510))
+    assert fades.predicted == soars.predicted == pytest.approx(50, rel=0.1)
+
+
 def test_link_predictions_match_a_constant_growth_factor(spark, data_dir, clicks):
-    created = (clicks.hc.where(clicks.hc.between(0, 2**32 - 1)) * 1000).groupby(clicks.g).transform("min")
-    age = clicks.ts_ms - created
+    claimed = clicks.hc.where(clicks.hc.between(0, 2**32 - 1)) * 1000
+    age = clicks.ts_ms - claimed.groupby(clicks.g).transform("min")
     links = pd.DataFrame({"hour": age.between(0, HOUR_MS - 1), "day": age.between(0, DAY_MS - 1)})
-    links = links.groupby(clicks.g).sum().assign(created=created.groupby(clicks.g).min()).query("hour > 0")
+    links = links.groupby(clicks.g).sum().assign(created=claimed.groupby(clicks.g).min())
+    links = links[links.hour > 0]
     earlier = links[links.created < CUTOFF_MS - DAY_MS]
     new = links[links.created.between(CUTOFF_MS, CUTOFF_MS + 6 * DAY_MS - 1)]
 
@@ -146,8 +182,9 @@ def test_each_host_is_nearest_to_its_own_rhythm(spark, data_dir, clicks):
     assert result.clicks.to_dict() == counts.sum(axis=1).to_dict()
 
     centres = profiles.groupby(result.cluster_name).mean()
-    distances = pd.DataFrame({name: np.linalg.norm(profiles - centre, axis=1) for name, centre in centres.iterrows()})
-    assert list(centres.index) == [min(hosts) for hosts in result.groupby("cluster_name").groups.values()]
+    distances = centres.apply(lambda centre: ((profiles - centre) ** 2).sum(axis=1), axis=1).T**0.5
+    members = result.groupby("cluster_name").groups.values()
+    assert list(centres.index) == [min(hosts) for hosts in members]
     assert len(centres) == 4
     assert list(distances.idxmin(axis=1)) == list(result.cluster_name)
     assert list(distances.min(axis=1)) == pytest.approx(list(result.distance))
@@ -172,7 +209,7 @@ def test_recommendations_beat_the_most_connected_referrers(spark, data_dir, clic
     popular = sorted(degrees, key=lambda source: (-degrees[source], source))
 
     lists = defaultdict(list)
-    for row in sorted(records(models.referrer_recommendations(spark, data_dir)), key=lambda r: r["rank"]):
+    for row in records(models.referrer_recommendations(spark, data_dir).orderBy("rank")):
         lists[row["dest_host"]].append(row)
     assert set(lists) == {dest for dest, sources in known.items() if len(sources) >= 5}
 
@@ -188,6 +225,20 @@ def test_recommendations_beat_the_most_connected_referrers(spark, data_dir, clic
     assert hits > baseline_hits
 
 
+def test_recommendations_stop_when_the_candidates_run_out(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PLACES_PER_ROW", 3)
+    rows = [(f"known{n}", "park") for n in range(5)]
+    rows += [("park", "zoo"), ("busy", "zoo"), ("busy", "lab"), ("quiet", "lab")]
+    result = recommendations.recommend_referrers(frame(spark, "source string, dest string", rows))
+    assert bag(result.drop("score")) == bag([("park", 1, "busy"), ("park", 2, "quiet")])
+
+
+def test_every_awkward_click_belongs_to_one_scored_client(spark, awkward_data):
+    clients = table(models.automated_traffic_detection(spark, awkward_data))
+    assert clients.clicks.sum() == history_clicks(spark, awkward_data).count()
+    assert clients.score.between(0, 1).all()
+
+
 def test_planted_automation_is_flagged_and_ordinary_visitors_are_not(spark, sample_data):
     ordinary = history_clicks(spark, sample_data)
     # Made-up abuse for the test: one client hammers a single site, another replays a single click.

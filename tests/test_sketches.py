@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hoptally.functions.distinct import distinct_sketch, merged_estimate
 from hoptally.jobs.summaries import HostFrequencyStore
+from hoptally.operators import windows as sliding
 from hoptally.operators.cardinality import referrer_overlap
-from hoptally.operators.frequency import CountMin
-from hoptally.plans import feed, sketches
-from hoptally.plans.inputs import DIRECTED, FEED_CLICKS, HISTORY_CLICKS, history_clicks
+from hoptally.operators.frequency import CountMin, estimated_heavy_hitters
+from hoptally.plans import feed, sketches, windows
+from hoptally.plans.inputs import DIRECTED, FEED_CLICKS, HISTORY_CLICKS, feed_clicks, history_clicks
 from tests.support import assert_estimates_are_close, bag, records, run_sql
 
 
@@ -84,6 +85,24 @@ def test_top_urls_equal_the_exact_ones_while_the_sketch_is_sparse(spark, data_di
     assert bag(sketches.sketch_top_urls(spark, data_dir)) == bag(run_sql(data_dir, sql))
 
 
+def test_window_leaders_equal_the_exact_ones_while_the_sketch_is_sparse(spark, sample_data):
+    exact = run_sql(sample_data, f"SELECT * EXCLUDE (day) FROM ({windows.SLIDING_TOP_HOSTS_SQL})")
+    assert bag(windows.sliding_sketch_leaders(spark, sample_data)) == bag(exact)
+
+
+def test_crowded_window_sketches_miss_no_heavy_hitter(spark, awkward_data):
+    shape = sliding.SlidingWindows()
+    tallies = sliding.tally_panes(feed_clicks(spark, awkward_data), shape)
+    hosts, totals = sliding.pane_hosts(tallies), sliding.all_windows(tallies, shape)
+    hitters = estimated_heavy_hitters(hosts, totals, shape, CountMin(error=0.3)).collect()
+    estimates = {row[:3]: row.clicks for row in hitters}
+    excesses = [
+        estimates[row["window_end_ms"], row["direction"], row["hostname"]] - row["clicks"]
+        for row in run_sql(awkward_data, windows.SLIDING_HEAVY_HITTERS_SQL)
+    ]
+    assert 0 <= min(excesses) < max(excesses)
+
+
 def test_distinct_rollup(spark, data_dir):
     sql = f"""WITH {HISTORY_CLICKS}
         SELECT grain, period_ms, count(*) AS clicks, max(ts_ms) AS ts_ms,

@@ -1,7 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and survive stops and retries."""
 
 import random
-from datetime import date
 from functools import cache
 from pathlib import Path
 
@@ -90,7 +89,8 @@ def clicks_in(data_dir: str, time: str):
 def test_host_counts(spark, feed):
     table = StatsTables(spark, feed.output).host_counts
     feed.drive(lambda: start_host_counts(feed.clicks(), table, feed.run))
-    assert bag(table.read().select(*COUNTER_COLUMNS)) == feed.expect(counters.STREAM_HOST_COUNTS_SQL)
+    counts = table.read().select(*COUNTER_COLUMNS)
+    assert bag(counts) == feed.expect(counters.STREAM_HOST_COUNTS_SQL)
 
 
 def test_a_stream_with_a_new_checkpoint_adds_to_the_counts_of_the_old(spark, feed, tmp_path):
@@ -176,7 +176,7 @@ def test_archive_ingest(spark, feed):
         times = [click.ts_ms for click in brute_force.decode(file["lines"])]
         span = min(times, default=None), max(times, default=None)
         ledger.append((file["file_name"], file["status"], len(file["lines"]), len(times), *span))
-        clicks += [(file["file_name"], ms, date.fromordinal(719_163 + ms // 86_400_000)) for ms in times]
+        clicks += [(file["file_name"], ms, brute_force.day_of(ms)) for ms in times]
     assert bag(ingest.ledger.read().drop("archive_year")) == bag(ledger)
     assert bag(ingest.clicks.read().select("file_name", "ts_ms", "day")) == bag(clicks)
 

@@ -92,7 +92,8 @@ def test_the_greatest_version_wins_whatever_the_order(spark, tmp_path):
 
 def test_a_withdrawal_outlasts_compaction_and_retries(spark, tmp_path):
     table, compacted = upserts(spark, tmp_path / "a"), upserts(spark, tmp_path / "b")
-    rows = frame(spark, f"{ROWS}, version array<bigint>", [(MONDAY, "a", 1, [1]), (MONDAY, "b", 2, [1])])
+    schema = f"{ROWS}, version array<bigint>"
+    rows = frame(spark, schema, [(MONDAY, "a", 1, [1]), (MONDAY, "b", 2, [1])])
     table.upsert(rows, withdrawn=rows.where("name = 'a'"))
     table.compact_into(compacted)
     compacted.upsert(rows)

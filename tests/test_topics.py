@@ -7,12 +7,13 @@ from hoptally.streaming.realtime import RealtimeSettings
 from hoptally.streaming.runner import StreamRun
 from tests.support import bag, frame
 
-PLACES = {"HOPTALLY_SOURCE": "broker.test:9092", "HOPTALLY_CHECKPOINT": "/c", "HOPTALLY_OUTPUT": "/o"}
+PLACES = {"HOPTALLY_SOURCE": "broker.test", "HOPTALLY_CHECKPOINT": "/c", "HOPTALLY_OUTPUT": "/o"}
 
 
 def test_kafka_options():
     kafka = KafkaTopics("broker.test:9092")
-    assert kafka.source_options(["a", "b"], 30_000).items() >= {("subscribe", "a,b"), ("maxOffsetsPerTrigger", "30000")}
+    capped = kafka.source_options(["a", "b"], 30_000)
+    assert capped.items() >= {("subscribe", "a,b"), ("maxOffsetsPerTrigger", "30000")}
     assert "maxOffsetsPerTrigger" not in kafka.source_options(["a"], None)
     assert kafka.bulk_options("a", 10).items() >= {("topic", "a"), ("kafka.acks", "1")}
     assert kafka.live_options("a").items() >= {("kafka.acks", "all"), ("kafka.retries", "10")}
@@ -20,15 +21,18 @@ def test_kafka_options():
 
 def test_kafka_records_become_messages(spark):
     schema = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = kafka_messages(frame(spark, schema, [(b"a\xff", "t", 0, 7, 0), (None, "t", 1, 7, 0)]))
-    assert bag(messages.select("shard", "msg_offset", "value")) == bag([(0, 7, "a�"), (1, 7, None)])
+    fetched = frame(spark, schema, [(b"a\xff", "t", 0, 7, 0), (None, "t", 1, 7, 0)])
+    messages = kafka_messages(fetched)
+    expected = [(0, 7, "a\N{REPLACEMENT CHARACTER}"), (1, 7, None)]
+    assert bag(messages.select("shard", "msg_offset", "value")) == bag(expected)
     assert messages.select("message_id").distinct().count() == 2
 
 
 def test_a_subscriber_gets_each_message_of_its_topics_once_under_the_cap(spark, tmp_path):
     topics = FolderTopics(str(tmp_path / "topics"))
+    lines = frame(spark, "value string", [("same",)] * 4).coalesce(1)
     for topic in "abc":
-        topics.publish(frame(spark, "value string", [("same",)] * 4).coalesce(1), topic, batch_size=2)
+        topics.publish(lines, topic, batch_size=2)
     batches = []
     StreamRun(str(tmp_path / "checkpoint")).for_each_batch(
         topics.subscribe(spark, ["a", "b"], batch_messages=4),
@@ -39,10 +43,11 @@ def test_a_subscriber_gets_each_message_of_its_topics_once_under_the_cap(spark,
 
 
 def test_settings_have_defaults_and_read_the_environment():
-    assert RealtimeSettings.from_environment(PLACES) == RealtimeSettings("broker.test:9092", "/c", "/o")
-    changes = {"HOPTALLY_TOPICS": "a, b,a", "HOPTALLY_BATCH_INTERVAL": "4", "HOPTALLY_CLOCK": "click"}
-    settings = RealtimeSettings.from_environment({**PLACES, **changes})
-    assert (settings.topic_names, settings.batch_interval, settings.clock) == (["a", "b"], 4, "click")
+    assert RealtimeSettings.from_environment(PLACES) == RealtimeSettings("broker.test", "/c", "/o")
+    changes = {"HOPTALLY_TOPICS": "a, b,a", "HOPTALLY_BATCH_INTERVAL": "4"}
+    settings = RealtimeSettings.from_environment({**PLACES, **changes, "HOPTALLY_CLOCK": "click"})
+    assert settings.topic_names == ["a", "b"]
+    assert (settings.batch_interval, settings.clock) == (4, "click")
 
 
 @pytest.mark.parametrize(

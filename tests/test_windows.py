@@ -28,7 +28,8 @@ def scattered_clicks(length_ms: int, count: int = 200) -> list[Click]:
         ts_ms += chance.choice([0, 1, 999, 1000, 1000, 4000, length_ms // 10, length_ms // 5])
         ts_ms += chance.choice([0] * 20 + [length_ms - 1000, length_ms, 3 * length_ms])
         source, dest = chance.choice("abcdefG"), chance.choice("aaabcd")
-        clicks.append(Click(ts_ms, source, dest, chance.randrange(2), chance.choice(["", "US", "us"])))
+        country = chance.choice(["", "US", "us"])
+        clicks.append(Click(ts_ms, source, dest, chance.randrange(2), country))
     return clicks
 
 
