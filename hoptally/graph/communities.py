@@ -11,10 +11,10 @@ from hoptally.graph.reach import composed, named_groups, relabelled
 from hoptally.operators.groups import lookup
 from hoptally.session import materialize, materialize_as_table
 
-_MIN_GAIN = 0.005
+_MIN_GAIN = 0.01
 
 
-def communities(edges: DataFrame, sweeps: int = 4, max_levels: int = 5) -> DataFrame:
+def communities(edges: DataFrame, sweeps: int = 2, max_levels: int = 8) -> DataFrame:
     """Group the hosts so as to raise modularity, after Blondel et al. (2008).
 
     For a few sweeps hosts move to the neighbouring community that suits them best. Then each
@@ -63,8 +63,8 @@ def _modularity(links: DataFrame, total: int) -> float:
 def _move_nodes(links: DataFrame, total: int, sweeps: int) -> DataFrame:
     """Start with each node alone, and let all nodes choose a community ``sweeps`` times.
 
-    Two nodes that move at once could swap places for ever. So a sweep allows moves only towards
-    bigger communities or only towards smaller ones, by turns.
+    Two nodes that move at once could swap places for ever. So a node moves only if the community
+    that suits it best is bigger than its own, and otherwise waits to be joined.
     """
     nodes = links.groupBy(F.col("source").alias("hostname")).agg(F.sum("clicks").alias("degree"))
     state = nodes.withColumn("label", F.col("hostname"))
@@ -79,7 +79,8 @@ def _move_nodes(links: DataFrame, total: int, sweeps: int) -> DataFrame:
     is_bigger = F.struct("choice_volume", "choice") > F.struct(
         F.col("volume").alias("choice_volume"), F.col("label").alias("choice")
     )
-    for sweep in range(sweeps):
+    outcome = F.when(is_bigger, choice).otherwise(F.col("label")).alias("outcome")
+    for _ in range(sweeps):
         volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
         placed = lookup(state, volumes, ["label"])
         offers = placed.selectExpr(
@@ -92,8 +93,7 @@ def _move_nodes(links: DataFrame, total: int, sweeps: int) -> DataFrame:
         )
         state = materialize_as_table(
             lookup(ties, placed, ["hostname"])
-            .where(stays | (is_bigger == (sweep % 3 != 2)))
             .groupBy("hostname", "degree")
-            .agg(F.max(F.struct(benefit, stays, choice))["choice"].alias("label"))
+            .agg(F.max(F.struct(benefit, stays, outcome))["outcome"].alias("label"))
         )
     return state

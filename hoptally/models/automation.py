@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from hoptally.functions.columns import labelled, most_frequent, sum_where
 from hoptally.functions.epoch import MINUTE_MS, floor_to
 from hoptally.functions.headers import device_of
+from hoptally.operators.groups import lookup
 from hoptally.operators.traffic import click_counts
 from hoptally.session import materialize
 
 CLIENT = ("user_agent", "country_code", "city", "source_host")
 
-# Behaviour that is normal in small doses. Each sign counts some of a client's clicks:
-# those without a cookie, to its favourite destination, in its busiest minute, under a reused id.
-SIGNS = ("cookieless", "one_target", "burst", "replayed")
+# Behaviour that is normal in small doses. Each sign counts some of a client's clicks: those without
+# a cookie, to its favourite destination, in its busiest minute, and under a reused id. The numbers
+# are the shares that are assumed to be normal where a client has few peers.
+SIGNS = {"cookieless": 0.5, "one_target": 0.5, "burst": 0.05, "replayed": 0.02}
 
+_ASSUMED_PEER_CLICKS = 10
 _DECLARED_ROBOT = 0.9
 _CONFIDENCE = 3.0
 
@@ -59,22 +62,30 @@ def _client_behaviour(clicks: DataFrame) -> DataFrame:
 def score_clients(clicks: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Give each client a ``score`` from 0 to 1, and flag those that reach ``threshold``.
 
-    Each sign says how far the client's rate, at its lowest plausible value, lies on the way from
-    the rate of all traffic to 100%. A user agent that calls itself a bot is a further sign. The
-    score is the chance that any sign is right, were they independent. ``top_dest_host`` is the
-    destination that the client inflates most.
+    A client is compared with its peers, the other clients of the same referrer, because a site
+    may well send all its readers to one place, or nothing but new visitors. Each sign says how far
+    the client's rate, at its lowest plausible value, lies on the way from the peers' rate to 100%.
+    A user agent that calls itself a bot is a further sign. The score is the chance that any sign
+    is right, were they independent. ``top_dest_host`` is the destination it inflates most.
     """
     clients = materialize(_client_behaviour(clicks))
-    # Adding one keeps a rate below 100% even if all traffic shows the sign.
-    usual = clients.agg(*[(F.sum(s) / (F.sum("clicks") + 1)).alias(s) for s in SIGNS]).first()
+    summed = [name for name in ("clicks", *SIGNS) if name != "one_target"]
+    referrers = clients.groupBy("source_host").agg(*[F.sum(n).alias(f"all_{n}") for n in summed])
+    targets = clicks.groupBy("source_host", F.col("dest_host").alias("top_dest_host")).agg(
+        F.count("*").alias("all_one_target")
+    )
+    compared = lookup(clients, referrers, ["source_host"])
+    compared = lookup(compared, targets, ["source_host", "top_dest_host"])
+
     signs = {"declared": F.when(device_of("user_agent") == "robot", _DECLARED_ROBOT).otherwise(0.0)}
-    for sign in SIGNS:
-        rate = usual[sign] or 0.0
-        excess = (_least_plausible_share(F.col(sign), F.col("clicks")) - rate) / (1 - rate)
+    peer_clicks = F.col("all_clicks") - F.col("clicks") + _ASSUMED_PEER_CLICKS
+    for sign, assumed in SIGNS.items():
+        usual = (F.col(f"all_{sign}") - F.col(sign) + assumed * _ASSUMED_PEER_CLICKS) / peer_clicks
+        excess = (_least_plausible_share(F.col(sign), F.col("clicks")) - usual) / (1 - usual)
         signs[sign] = F.greatest(excess, F.lit(0.0))
-    score = 1 - reduce(mul, [1 - F.col(sign) for sign in signs])
     return (
-        clients.withColumns(signs)
-        .withColumn("score", score)
+        compared.withColumns(signs)
+        .withColumn("score", 1 - reduce(mul, [1 - F.col(sign) for sign in signs]))
         .withColumn("flagged", F.col("score") >= threshold)
+        .select(*CLIENT, "clicks", "top_dest_host", *signs, "score", "flagged")
     )

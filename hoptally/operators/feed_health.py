@@ -163,7 +163,7 @@ def lag_quantiles(clicks: DataFrame, bucket_ms: int = 5 * MINUTE_MS) -> DataFram
     """
     arrival_ms = F.unix_millis("received_at")
     lag_ms = arrival_ms - F.col("ts_ms")
-    quantiles = F.percentile_approx(lag_ms, [0.5, 0.95, 0.99], 10_000)
+    quantiles = F.percentile_approx(lag_ms, [0.5, 0.95, 0.99], 2000)
     return clicks.groupBy("topic", floor_to(arrival_ms, bucket_ms).alias("bucket_ms")).agg(
         F.count("*").alias("clicks"),
         *[quantiles[i].alias(name) for i, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])],

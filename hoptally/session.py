@@ -20,7 +20,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch runs more generated classes than the default of 100, and repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a stream share generated code and Python workers with the session that starts it.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -73,25 +74,26 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions.
+    """The session's number of shuffle partitions if it has chosen one, else its number of cores.
 
-    Naming it in ``repartition`` keeps Spark from merging partitions that are small now but are
-    about to be multiplied by a join or an explode.
+    Naming it in ``repartition`` keeps Spark from merging partitions that are small in bytes but
+    costly to work through.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
 @contextmanager
-def preferring(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Give a tuning setting a value for the length of a block, unless the session has its own."""
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, value)
+def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply tuning settings for the length of a block, except where the session has its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Two questions about paths, put to whichever file system Spark would read them from."""
+"""Paths, on whichever file system Spark would read them from."""
 
 from __future__ import annotations
 
@@ -20,3 +20,10 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     system, location = _resolve(spark, pattern)
     return bool(system.globStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, location = _resolve(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {path}")

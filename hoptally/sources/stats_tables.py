@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from hoptally.session import run_together
 from hoptally.sources.tables import CounterTable, UpsertTable
 
 _SNAPSHOT_KEY = "day date, ts_ms bigint"
@@ -46,9 +45,8 @@ class StatsTables:
 
     def create(self) -> None:
         """Create whichever of the tables is missing."""
-        run_together(
-            self.spark, self.host_counts.create, self.top_hosts.create, self.general_stats.create
-        )
+        for table in (self.host_counts, self.top_hosts, self.general_stats):
+            table.create()
 
     def compact_into(self, target: StatsTables) -> None:
         """Copy the tables to a new root in compact form; a stopped stream can resume there."""

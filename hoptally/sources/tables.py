@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoptally.session import preferring, shuffle_width
-from hoptally.sources.files import any_match
+from hoptally.sources.files import any_match, make_folder
 
 PartitionValue = date | int
 
@@ -53,7 +53,7 @@ class PartitionedTable:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        self._empty().write.partitionBy(*self._folders).mode("ignore").parquet(self.path)
+        make_folder(self.spark, self.path)
 
     def read(
         self, first: PartitionValue | None = None, last: PartitionValue | None = None
@@ -92,7 +92,7 @@ class PartitionedTable:
     def _open(self, folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         # Left to itself, Spark lists a table with one task per folder.
-        with preferring(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+        with preferring(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
             return reader.parquet(folders).select(self.schema.names)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:

@@ -36,7 +36,6 @@ class ArchiveIngest:
     """Loads archive files into a click table as they arrive, and keeps a ledger of the files."""
 
     def __init__(self, spark: SparkSession, root: str, name_pattern: str = FILE_NAME_PATTERN):
-        self._spark = spark
         self._name_pattern = name_pattern
         self.clicks = LogTable(
             spark, f"{root}/clicks", f"{_CLICK_SCHEMA}, file_name string, line_no bigint"
@@ -51,7 +50,8 @@ class ArchiveIngest:
 
     def start(self, files: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start loading. The checkpoint remembers the files, so none is loaded twice."""
-        run_together(self._spark, self.clicks.create, self.ledger.create)
+        self.clicks.create()
+        self.ledger.create()
         return run.for_each_batch(files, self.load)
 
     def load(self, files: DataFrame, batch: Batch) -> None:
@@ -85,7 +85,8 @@ class LatenessRouter:
 
     def start(self, clicks: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start routing a stream of decoded messages."""
-        run_together(self._spark, *[table.create for table in self.tables.values()])
+        for table in self.tables.values():
+            table.create()
         lag_us = F.unix_micros("received_at") - F.col("ts_ms") * 1000
         route = F.when(lag_us < 0, "early").when(lag_us > self._allowance_ms * 1000, "late")
         routed = clicks.select(

@@ -13,9 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hoptally.session import preferring
 from hoptally.sources.tables import Batch
 
-# State without a watermark outgrows the heap, where Spark keeps it by default.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_SETTINGS = {
+    # State without a watermark outgrows the heap, where Spark keeps it by default.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A small batch is then cached in few partitions, however wide the session's shuffles are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class StreamRun:
                 raise RuntimeError("streams need PySpark's default, pinned thread mode")
             handle(rows, Batch(stream_id, number))
 
-        with preferring(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+        with preferring(stream.sparkSession, _STREAM_SETTINGS):
             return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(identify))
 
 

@@ -20,7 +20,7 @@ from hoptally.operators import windows as sliding
 from hoptally.operators.clicks import INBOUND, OUTBOUND
 from hoptally.operators.snapshots import versioned_writes
 from hoptally.operators.windows import COUNTRY, FACETS, LEADERS, SlidingWindows
-from hoptally.session import in_background, materialize, run_together
+from hoptally.session import in_background, materialize
 from hoptally.sources.tables import Batch, CounterTable, PartitionedTable, UpsertTable
 from hoptally.streaming.runner import StreamRun, cached, periods_in
 
@@ -70,8 +70,8 @@ class WindowStats:
 
     def start(self, clicks: DataFrame, run: StreamRun) -> StreamingQuery:
         """Create the output tables that are missing and start the stream."""
-        outputs = [self._host_counts, self._top_hosts, self._general_stats]
-        run_together(self._spark, *[table.create for table in outputs if table])
+        for table in filter(None, [self._host_counts, self._top_hosts, self._general_stats]):
+            table.create()
         counted = [FACETS[facet] for facet in self._facets()]
         return run.for_each_batch(clicks.select("ts_ms", "first_visit", *counted), self.apply)
 

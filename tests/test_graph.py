@@ -126,4 +126,4 @@ def test_most_sample_clicks_stay_inside_their_community(spark, sample_data):
     inside = sum(row.clicks * row.inside_share for row in rows) / total
     assert sorted(row.hostname for row in rows) == adjacency(edges)[0]
     assert inside > 0.5
-    assert inside - sum(volume**2 for volume in volumes.values()) > 0.3
+    assert inside - sum(volume**2 for volume in volumes.values()) > 0.5

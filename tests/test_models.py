@@ -261,3 +261,17 @@ def test_planted_automation_is_flagged_and_ordinary_visitors_are_not(spark, samp
     assert set(clients.top_dest_host[is_planted]) == {"inflated.example"}
     assert clients.flagged[is_planted | is_declared].all()
     assert clients.flagged[~is_planted & ~is_declared].mean() < 0.002
+
+
+def test_a_client_that_behaves_like_its_referrers_other_readers_is_not_flagged(spark):
+    readers = spark.range(5000).selectExpr(
+        "'Skiffer/1.0' AS user_agent",
+        "'US' AS country_code",
+        "string(id % 10) AS city",
+        "'newsletter.test' AS source_host",
+        "'park.example' AS dest_host",
+        "id * 60000 AS ts_ms",
+        "string(id) AS click_id",
+        "1 AS first_visit",
+    )
+    assert bag(score_clients(readers).select("clicks", "flagged")) == bag([(500, False)] * 10)

@@ -22,11 +22,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_preference_is_temporary_and_yields_to_the_session(spark, configure):
     setting = "spark.sql.files.maxRecordsPerFile"
-    with preferring(spark, setting, 7):
+    with preferring(spark, {setting: 7}):
         assert spark.conf.get(setting) == "7"
     assert spark.conf.get(setting, None) is None
     configure({setting: "9"})
-    with preferring(spark, setting, 7):
+    with preferring(spark, {setting: 7}):
         assert spark.conf.get(setting) == "9"
 
 
