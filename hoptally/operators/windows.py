@@ -165,7 +165,11 @@ def snapshot_windows(
 
 
 def _with_snapshot_ends(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Give the newest part of each slide the ``window_end_ms`` of its snapshot, if that changed."""
+    """Give the newest part of each slide the ``window_end_ms`` of its snapshot, if that changed.
+
+    A part's last window ends where the slide of the next part starts, or else when the part drops
+    out. It has changed if it holds a new part, or if a new part is what cuts it short.
+    """
     slide_start, is_new = floor_to("pane_ms", windows.slide_ms), F.col("is_new")
     forwards = Window.partitionBy("stretch").orderBy("ts_ms")
     backwards = Window.partitionBy("stretch").orderBy(F.desc("ts_ms"))
@@ -181,9 +185,10 @@ def _with_snapshot_ends(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
     is_own = floor_to("pane_ms", _STRETCH_BLOCKS * windows.length_ms) == F.col("stretch")
     holds_change = F.col("change_before") >= end - windows.length_ms
     has_changed = holds_change | (F.col("change_after") == end)
+    is_newest_of_slide = end > slide_start
     return marked.withColumns(
         {
-            "window_end_ms": F.when(is_own & (end > slide_start) & has_changed, end),
+            "window_end_ms": F.when(is_own & is_newest_of_slide & has_changed, end),
             "former_ts_ms": F.when(former >= slide_start, former),
         }
     )

@@ -16,10 +16,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
     system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hoptally.sources.files import any_match
+from hoptally.sources.files import matching
 
 
 def replace_lines(rows: DataFrame, path: str) -> DataFrame:
@@ -15,6 +15,6 @@ def replace_lines(rows: DataFrame, path: str) -> DataFrame:
     spark, partitions = rows.sparkSession, rows.columns[1:]
     writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").text(path)
-    if not any_match(spark, f"{path}/{partitions[0]}=*"):
+    if not matching(spark, f"{path}/{partitions[0]}=*"):
         return rows.limit(0)
     return spark.read.schema(rows.schema).text(path, lineSep="\n")

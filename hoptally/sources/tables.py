@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoptally.session import preferring, shuffle_width
-from hoptally.sources.files import any_match, make_folder
+from hoptally.sources.files import make_folder, matching
 
 PartitionValue = date | int
 
@@ -74,8 +74,8 @@ class PartitionedTable:
         if partitions is None:
             return self._open(self.path)
         values = ",".join(str(value) for value in sorted(set(partitions)))
-        folders = f"{self.path}/{self.partition}={{{values}}}"
-        return self._open(folders) if any_match(self.spark, folders) else self._empty()
+        folders = matching(self.spark, f"{self.path}/{self.partition}={{{values}}}")
+        return self._open(*folders) if folders else self._empty()
 
     def merged(self, stored: DataFrame) -> DataFrame:
         """What readers see of some stored rows."""
@@ -89,11 +89,11 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` has rows for, and leave all others untouched."""
         self._write(self._rebalanced(rows), "overwrite")
 
-    def _open(self, folders: str) -> DataFrame:
+    def _open(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         # Left to itself, Spark lists a table with one task per folder.
         with preferring(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            return reader.parquet(folders).select(self.schema.names)
+            return reader.parquet(*folders).select(self.schema.names)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, while Spark still splits a partition that is too large."""

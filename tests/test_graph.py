@@ -72,7 +72,7 @@ def test_components_of_long_chains(spark, as_if_large):
     assert bag(reach.components(frame(spark, EDGES, rows))) == bag(expected)
 
 
-def test_distances_round_a_long_ring_with_tied_origins(spark):
+def test_distances_along_a_long_ring_with_tied_origins(spark):
     ring = [(f"r{i}", f"r{(i + 1) % 18}", 1) for i in range(18)]
     rows = [*ring, ("b", "r0", 9), ("a", "r0", 9), ("b", "r11", 1), ("cut off", "a", 1)]
     expected = [("a", 0, "a"), ("b", 0, "b"), ("cut off", None, None)]
