@@ -111,26 +111,26 @@ def keep_json_objects(rows: DataFrame, text: str) -> DataFrame:
     return record.parse(rows).where(record.is_object()).drop(record.COLUMN)
 
 
-def with_json_members(rows: DataFrame, text: str) -> DataFrame:
-    """Keep the rows that hold one JSON object and add its ``members``.
+def explode_json_members(rows: DataFrame, text: str) -> DataFrame:
+    """One row per distinct top-level key of each JSON object, with ``json_key`` and ``json_type``.
 
-    That is an array of ``(json_key, json_type)`` with one entry per distinct top-level key.
+    ``is_last`` marks one row of every object. An empty object gives a row whose key is null.
     """
-    parsed = _with_sole_object(rows, text, MapType(StringType(), StringType()), "members")
-    keys, entries = F.map_keys("members"), F.map_entries("members")
-
-    def describe(entry: Column, index: Column) -> Column:
-        key = F.when(entry["key"].contains('"'), F.get(F.json_object_keys(text), index))
-        key = key.otherwise(F.substr(entry["key"], F.lit(2)))
-        return F.struct(key.alias("json_key"), _type_of(entry["value"]).alias("json_type"))
-
-    def is_last_use(_: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(keys), F.get(keys, index)) == F.size(keys) - index
-
-    members = F.transform(entries, describe)
-    repeats_keys = F.size(F.array_distinct(keys)) < F.size(keys)
-    return parsed.where(F.col("members").isNotNull()).withColumn(
-        "members", F.when(repeats_keys, F.filter(members, is_last_use)).otherwise(members)
+    index, keys, key = F.col("index"), F.map_keys("members"), F.col("padded_key")
+    last_use = F.size(keys) - F.array_position(F.reverse(keys), key)
+    reread_key = F.when(key.contains('"'), F.get(F.json_object_keys(text), index))
+    return (
+        _with_sole_object(rows, text, MapType(StringType(), StringType()), "members")
+        .where(F.col("members").isNotNull())
+        .withColumn("repeats_keys", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode_outer("members").alias("index", "padded_key", "token"))
+        .where(~F.col("repeats_keys") | (index == last_use))
+        .select(
+            *rows.columns,
+            reread_key.otherwise(F.substr(key, F.lit(2))).alias("json_key"),
+            _type_of(F.col("token")).alias("json_type"),
+            (index.isNull() | (index == F.size(keys) - 1)).alias("is_last"),
+        )
     )
 
 

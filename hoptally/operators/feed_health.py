@@ -16,9 +16,9 @@ from hoptally.functions.epoch import (
     periods_between,
     utc_day,
 )
-from hoptally.functions.json_text import with_json_members
+from hoptally.functions.json_text import explode_json_members
 from hoptally.operators.clicks import click_fingerprint
-from hoptally.operators.groups import max_before, scan_groups
+from hoptally.operators.groups import max_before, scan_groups, with_total
 from hoptally.session import materialize
 
 # Lateness allowances, in seconds, that a click-time watermark might be given.
@@ -29,18 +29,18 @@ _WORD_BITS = 64
 
 def profile_keys(messages: DataFrame) -> DataFrame:
     """Per topic, how often each top-level JSON key comes with each type, and since when."""
-    # Each object adds one null member, whose row then counts the topic's objects.
-    members = F.inline(F.array_append("members", None))
     counts = materialize(
-        with_json_members(messages, "value")
-        .select("topic", "received_at", members)
+        explode_json_members(messages, "value")
         .groupBy("topic", "json_key", "json_type")
-        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if("is_last").alias("last_in"),
+            F.min("received_at").alias("first_seen"),
+        )
     )
-    objects = counts.where("json_key IS NULL").select("topic", F.col("messages").alias("objects"))
     return (
-        counts.where("json_key IS NOT NULL")
-        .join(objects, "topic")
+        with_total(counts, ["topic"], "last_in", "objects")
+        .where("json_key IS NOT NULL")
         .select(
             "topic",
             "json_key",

@@ -12,6 +12,7 @@ from hoptally.session import materialize_as_table
 from hoptally.sources.tables import Batch, UpsertTable
 from hoptally.streaming.runner import StreamRun
 
+# A late click can move a host's first day, so the register is partitioned by a hash of its name.
 _BUCKETS = 4
 
 

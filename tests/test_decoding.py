@@ -1,13 +1,12 @@
 """Strict JSON reading, checked against Python's parser on made-up, deliberately corrupted text."""
 
-import json
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoptally.functions.json_text import compact_json, keep_json_objects, with_json_members
+from hoptally.functions.json_text import compact_json, explode_json_members, keep_json_objects
 from hoptally.operators.clicks import decode_clicks, first_copies, rejected_messages
 from hoptally.sources.datasets import read_dataset
 from tests import brute_force
@@ -71,9 +70,14 @@ def test_object_filter_agrees_with_python(spark, texts):
 
 
 def test_members_agree_with_python(spark, texts):
-    for row in with_json_members(messages(spark, texts), "value").collect():
-        members = json.loads(row.value).items()
-        assert bag(row.members) == bag((k, JSON_TYPES.get(type(v), "number")) for k, v in members)
+    objects = {n: o for n, o in enumerate(map(brute_force.json_object, texts)) if o is not None}
+    members = explode_json_members(messages(spark, texts), "value")
+    assert bag(members.where("is_last").select("id")) == bag((n,) for n in objects)
+    assert bag(members.select("id", "json_key", "json_type").dropna()) == bag(
+        (n, key, JSON_TYPES.get(type(value), "number"))
+        for n, found in objects.items()
+        for key, value in found.items()
+    )
 
 
 def test_compacting_keeps_the_value_and_the_spaces_inside_strings(spark):
