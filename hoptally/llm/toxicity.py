@@ -8,7 +8,6 @@ root of its share of the text, so neither length nor repetition moves a score.
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,12 +15,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from hoptally.llm.batches import (
     MIXER,
@@ -37,25 +32,36 @@ from hoptally.llm.batches import (
     top_bits,
 )
 from hoptally.llm.corpus import whole_text
-from hoptally.session import materialize, materialize_as_table
+from hoptally.llm.logistic import fit_logistic
+from hoptally.session import materialize_as_table
 
 NGRAM_SIZES = range(3, 9)
 BUCKET_BITS = 20
 THRESHOLD = 0.5
 
 _BUCKETS = 1 << BUCKET_BITS
+_PSEUDO_COUNTS = 10
+# In characters. A text's size is measured in usual words, with their two spaces.
+_USUAL_WORD, _LONGEST_WORD = 8, 16
 
 
 def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one size of n-gram after the other: the word that each lies in, and its bucket."""
+    """In several lots: the word that each n-gram lies in, and its bucket."""
     points = code_points("".join([f" {word} " for word in python_values(words)]))
-    owners = owners_of(bounds_of(pc.utf8_length(words).to_numpy() + 2))
+    lengths = pc.utf8_length(words).to_numpy()
+    owners = owners_of(bounds_of(lengths + 2))
+    overlong = (lengths > _LONGEST_WORD)[owners]
     hashes = points * MIXER
     for size in range(2, NGRAM_SIZES.stop):
         hashes = (hashes[:-1] + points[size - 1 :]) * MIXER
         if size in NGRAM_SIZES:
-            inside = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
-            yield owners[inside], top_bits(hashes[inside], BUCKET_BITS)
+            inside = owners[: len(hashes)] == owners[size - 1 :]
+            usual = np.flatnonzero(inside & ~overlong[size - 1 :])
+            yield owners[usual], top_bits(hashes[usual], BUCKET_BITS)
+            # An overlong word counts each n-gram once, or one key held down would outweigh a text.
+            others = np.flatnonzero(inside & overlong[size - 1 :])
+            pairs = owners[others] * _BUCKETS + top_bits(hashes[others], BUCKET_BITS)
+            yield np.divmod(np.unique(pairs), _BUCKETS)
 
 
 def _bags(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +70,8 @@ def _bags(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray
     width = max(len(words.distinct), 1)
     keys, repeats = np.unique(owners_of(words.bounds) * width + words.numbers, return_counts=True)
     text, word = np.divmod(keys, width)
-    return words.distinct, text, word, np.sqrt(repeats / np.diff(words.bounds)[text])
+    sizes = words.totals((pc.utf8_length(words.distinct).to_numpy() + 2) / _USUAL_WORD)
+    return words.distinct, text, word, np.sqrt(repeats / sizes[text])
 
 
 @dataclass(frozen=True)
@@ -114,18 +121,18 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
         .sort_by("bucket")
     )
     buckets, clean, toxic = (column.to_numpy() for column in counts.columns)
-    # Two pseudo-counts are split as the classes split all n-grams, so a rare bucket is neutral.
+    # The pseudo-counts are split as the classes split all n-grams, so a rare bucket is neutral.
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    ratios = np.log((toxic / share + 2) / (clean / (1 - share) + 2))
-    chi_squared = (toxic - share * (toxic + clean)) ** 2 / (toxic + clean + 2)
+    ratios = np.log((toxic / share + _PSEUDO_COUNTS) / (clean / (1 - share) + _PSEUDO_COUNTS))
+    chi_squared = (toxic - share * (toxic + clean)) ** 2 / (toxic + clean + _PSEUDO_COUNTS)
     telling = np.flatnonzero(np.abs(ratios) >= 1)
     best = np.sort(telling[np.argsort(-chi_squared[telling], kind="stable")[:max_features]])
     return buckets[best], ratios[best]
 
 
 def _scaled_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """``label`` and a sparse vector of ``features``: the chosen buckets' sums times their ratios."""
-    size, vector_fields = len(buckets), list(to_arrow_type(VectorUDT.sqlType()))
+    """Each example's non-zero ``features`` and ``values``: buckets' sums times their ratios."""
+    size = len(buckets)
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         feature_of = np.full(_BUCKETS, -1, np.int32)
@@ -141,64 +148,77 @@ def _scaled_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
             cells, cell = np.unique(cells, return_inverse=True)
             rows, columns = np.divmod(cells, size)
             values = np.bincount(cell, np.repeat(weight, held), len(cells)) * ratios[columns]
-            offsets = pa.array(np.searchsorted(rows, np.arange(len(some) + 1)), pa.int32())
-            sparse = [
-                pa.array(np.zeros(len(some), np.int8)),
-                pa.array(np.full(len(some), size, np.int32)),
-                pa.ListArray.from_arrays(offsets, columns.astype(np.int32), vector_fields[2].type),
-                pa.ListArray.from_arrays(offsets, values, vector_fields[3].type),
-            ]
-            vector = pa.StructArray.from_arrays(sparse, fields=vector_fields)
-            yield pa.record_batch({"label": some["label"], "features": vector})
-
-    return examples.mapInArrow(vectors, StructType().add("label", "integer").add("features", VectorUDT()))
+            offsets = np.searchsorted(rows, np.arange(len(some) + 1))
+            yield pa.record_batch(
+                {
+                    "lot": some["lot"],
+                    "label": some["label"],
+                    "features": pa.ListArray.from_arrays(offsets, columns),
+                    "values": pa.ListArray.from_arrays(offsets, values),
+                }
+            )
+
+    schema = "lot bigint, label int, features array<bigint>, values array<double>"
+    return examples.withColumn("lot", F.xxhash64("text")).mapInArrow(vectors, schema)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``text, label`` for the labelled documents with the lowest hashes."""
+    sample = (
+        labels.where(F.col("toxic").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_examples)
+    )
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    distinct = labelled.groupBy(whole_text()).agg(F.max("label").alias("label"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return materialize_as_table(distinct).coalesce(cores)
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_features: int = 4096,
-    regularization: float = 1.0,
-    max_iterations: int = 200,
+    max_entries: int = 5_000_000,
+    max_features: int = 2048,
+    regularization: float = 0.1,
+    max_iterations: int = 100,
 ) -> ToxicityModel:
     """Fit a model on the texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks.
 
-    The fit sees the ``max_examples`` labelled documents with the lowest hashes. That bound lets
-    their labels be broadcast, so the corpus is never shuffled. Labels with a null are ignored, any
-    value but 0 is toxic, and equal texts count once, as toxic if any label says so. Without both
-    classes there is nothing to tell apart, and every text gets the smoothed share of toxic
-    examples, which is 1/4 if there are no examples. A fit that doesn't converge gives a warning.
+    The fit sees a sample of at most ``max_examples`` labelled documents. That bound lets their
+    labels be broadcast, so the corpus is never shuffled. Spark counts their n-grams and builds
+    vectors of the ``max_features`` most telling ones. The weights are then solved for in one
+    process, on as many of the examples as have about ``max_entries`` non-zero features together.
+
+    Labels with a null are ignored, any value but 0 is toxic, and equal texts count once, as toxic
+    if any label says so. Without both classes there is nothing to tell apart, and every text gets
+    the smoothed share of toxic examples, which is 1/4 if there are no examples.
     """
-    sample = (
-        labels.where(F.col("toxic").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = materialize_as_table(labelled.groupBy(whole_text()).agg(F.max("label").alias("label")))
-    examples = examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    examples = _examples(docs, labels, max_examples)
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
     buckets, ratios = np.zeros(0, np.int64), np.zeros(0)
     if 0 < toxic < total:
         buckets, ratios = _log_count_ratios(examples, max_features)
     if not len(buckets):
         return ToxicityModel(buckets, ratios, math.log((toxic + 0.5) / (total - toxic + 1.5)))
 
-    # Standardizing the features would undo their scaling.
-    fitted = LogisticRegression(
-        regParam=regularization / total, standardization=False, maxIter=max_iterations, tol=1e-4
-    ).fit(materialize(_scaled_features(examples, buckets, ratios)))
-    if fitted.summary.totalIterations >= max_iterations:
-        warnings.warn(f"the toxicity model has not converged in {max_iterations} iterations")
-    return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    vectors = materialize_as_table(_scaled_features(examples, buckets, ratios))
+    thinning = math.ceil(vectors.agg(F.sum(F.size("features"))).first()[0] / max_entries)
+    sample = vectors.where(F.pmod("lot", F.lit(thinning)) == 0).toArrow().sort_by("lot")
+    features, values = (sample[name].combine_chunks() for name in ("features", "values"))
+    rows = owners_of(bounds_of(features.value_lengths().to_numpy()))
+    entries = rows, features.flatten().to_numpy(), values.flatten().to_numpy()
+    weights, intercept = fit_logistic(
+        entries, sample["label"].to_numpy(), len(buckets), regularization, max_iterations
+    )
+    return ToxicityModel(buckets, weights * ratios, intercept)
 
 
-def _score(docs: DataFrame, model: ToxicityModel):
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(lambda texts: shared.value.score(texts), whole_text(), "double")
 
