@@ -45,13 +45,15 @@ def _traits(token: str) -> tuple[int, int, int, int]:
     """Hashes of the token, of its detailed shape and of its rough form, and its count of digits."""
     digits = sum(map(str.isdigit, token))
     case = "X" if token.isupper() else "x" if token.islower() else "Xx" if token.istitle() else "xX"
+    # Keys tend to start with their issuer's mark.
+    prefix = token[:3] if len(token) >= 20 else ""
     if digits == len(token):
         form, shape = "9", f"9{min(digits, 20)}"
     elif digits:
-        size = "s" if len(token) < 8 else "m" if len(token) < 16 else "l"
-        form, shape = f"x9{size}", f"{case}9{size}{token[:3] if size == 'l' else ''}"
+        size = min(len(token) // 8, 2)
+        form, shape = f"x9{size}", f"{case}9{size}{prefix}"
     elif token[0].isalpha():
-        form, shape = case, f"{case}{min(len(token), 3)}"
+        form, shape = case, f"{case}{min(len(token), 3)}{prefix}"
     else:
         form = shape = token
     return *(zlib.crc32(text.encode()) + 1 for text in (token.lower(), shape, form)), digits
@@ -236,7 +238,7 @@ def _gradient(model: SpanModel, examples: Sequence[tuple[str, Sequence[Span]]]):
 
 
 def train(
-    examples: Sequence[tuple[str, Sequence[Span]]], epochs: int, rate: float = 0.3, batch: int = 32
+    examples: Sequence[tuple[str, Sequence[Span]]], epochs: int, rate: float = 0.8, batch: int = 32
 ) -> SpanModel:
     """Maximise the conditional likelihood of the examples' segmentations with AdaGrad."""
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))

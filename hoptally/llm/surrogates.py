@@ -47,7 +47,7 @@ PATTERNS: tuple[tuple[str | None, tuple[str, ...], tuple[str, ...]], ...] = (
         ("#" * 16, "#### #### #### ####", "^^## #### #### #### #### ##", "####-####-####-####"),
     ),
     ("secret", (f'{_SECRET} = "', f"{_SECRET} = '", f"{_SECRET}{{=|: | = }}", "Bearer "), _KEYS),
-    ("secret", ("",), ("AKIA{u15}#", "AKIA{u16}", "ghp_{m36}", "sk_live_{m24}")),
+    ("secret", ("",), ("AKIA{u16}", "AKIA" + "^" * 16, "ghp_{m36}", "sk_live_{m24}")),
     (
         "mailbox",
         ("",),
@@ -78,7 +78,7 @@ def _fill(pattern: str, words: list[str], dice: random.Random) -> str:
     def value(match: re.Match) -> str:
         symbol, alphabet, size, options = match.groups()
         if options:
-            return dice.choice(options.split("|"))
+            return _fill(dice.choice(options.split("|")), words, dice)
         if symbol in ("~", "`"):
             return dice.choice(words).capitalize() if symbol == "~" else dice.choice(words).lower()
         return "".join(dice.choices(_ALPHABETS[symbol or alphabet], k=int(size or 1)))
@@ -101,8 +101,8 @@ def _example(prose: str, seed: int) -> dict:
     return {"text": text, "spans": [span] if kind else []}
 
 
-def surrogate_examples(docs: DataFrame, count: int) -> DataFrame:
-    """About ``count`` rows of ``text, spans``, in the prose of at most that many documents.
+def surrogate_examples(docs: DataFrame, count: int, first_seed: int = 0) -> DataFrame:
+    """``count`` rows of ``text, spans``, in the prose of at most that many documents.
 
     The documents are those with the lowest hashes, so equal corpora give equal examples. Null and
     empty texts give examples without prose, and no documents give no examples.
@@ -117,7 +117,7 @@ def surrogate_examples(docs: DataFrame, count: int) -> DataFrame:
 
     def plant(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = [prose for batch in batches for prose in batch["prose"].to_pylist()]
-        seeds = range(count if stretches else 0)
+        seeds = range(first_seed, first_seed + count) if stretches else ()
         examples = [_example(stretches[seed % len(stretches)], seed) for seed in seeds]
         yield pa.RecordBatch.from_pylist(examples, arrow_schema)
 
