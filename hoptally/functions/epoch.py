@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
 
 from pyspark.sql import Column, SparkSession
@@ -56,6 +56,12 @@ def midnight_ms(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
+def date_of(ms: int) -> date:
+    """The UTC date of an epoch time in milliseconds, or the nearest one that the calendar has."""
+    ms = min(max(ms, midnight_ms(date.min)), midnight_ms(date.max))
+    return date(1970, 1, 1) + timedelta(ms // DAY_MS)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday at or before a date."""
     return F.trunc(day, "week")

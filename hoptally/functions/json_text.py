@@ -13,6 +13,7 @@ field. Two changes to the text let a single parse tell these cases apart:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +25,27 @@ from hoptally.functions.columns import as_column, evaluated_once
 _STANDARD_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": "100000",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
 }
 
+# Spark's parser refuses keys of over 50,000 bytes, and has no option to change that.
+_LONG_KEY = 12_000
+_STRING_CHARACTER = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}'
+_LONG_KEY_OR_STRING = (
+    rf'"(?:(?:{_STRING_CHARACTER}){{{_LONG_KEY},}}+(?="[ \t\r\n]*+:)|((?:[^"\\]++|\\.)*+))("|\\?\z)'
+)
+
+
+def _without_long_keys(text: Column) -> Column:
+    """The text with each very long key made empty, which changes nothing about its validity."""
+    shortened = F.regexp_replace(text, f"(?s){_LONG_KEY_OR_STRING}", '"$1$2')
+    return F.when(F.octet_length(text) > _LONG_KEY, shortened).otherwise(text)
+
 
 def _with_sole_object(rows: DataFrame, text: str, shape: DataType, name: str) -> DataFrame:
     """Add the column ``name``: the object in ``text``, or null unless it is exactly one."""
-    padded = F.replace(F.col(text), F.lit('"'), F.lit('" '))
+    padded = F.replace(_without_long_keys(F.col(text)), F.lit('"'), F.lit('" '))
     wrapped = F.concat(F.lit('{"items":['), padded, F.lit(',{"end":""}]}'))
     schema = StructType().add("items", ArrayType(shape)).add("corrupt", StringType())
     parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, schema, _STANDARD_SYNTAX)))
@@ -97,10 +111,19 @@ class JsonRecord:
         """The key's value if it is a string, else null."""
         token = self._token(key)
         # A string that holds a quote was padded inside too, and is read again from the text.
-        reread = F.from_json(self._text, StructType().add(key, StringType()), _STANDARD_SYNTAX)
+        text = _without_long_keys(F.col(self._text))
+        reread = F.from_json(text, StructType().add(key, StringType()), _STANDARD_SYNTAX)
         value = F.when(token.contains('"'), reread[key]).otherwise(F.substr(token, F.lit(2)))
         return F.when(self.is_string(key), value)
 
+    def numbers(self, key: str) -> Column:
+        """The key's value if it is an array of nulls and numbers that fit a double, else null."""
+        token = self._token(key)
+        items = F.regexp_extract_all(token, F.lit(r"[^\[\],\s]++"), 0)
+        numbers = F.transform(items, lambda item: item.try_cast("double"))
+        overflows = F.exists(numbers, lambda number: F.abs(number).eqNullSafe(math.inf))
+        return F.when(token.rlike(r"^\[(?:[-+.0-9eE,\s]++|null)*+\]\z") & ~overflows, numbers)
+
     def _token(self, key: str) -> Column:
         return F.col(self.COLUMN)[f" {key}"]
 
@@ -114,7 +137,8 @@ def keep_json_objects(rows: DataFrame, text: str) -> DataFrame:
 def explode_json_members(rows: DataFrame, text: str) -> DataFrame:
     """One row per distinct top-level key of each JSON object, with ``json_key`` and ``json_type``.
 
-    ``is_last`` marks one row of every object. An empty object gives a row whose key is null.
+    ``is_last`` marks one row of every object. An empty object gives a row whose key is null. A
+    key of 12,000 characters or more is listed as empty.
     """
     index, keys, key = F.col("index"), F.map_keys("members"), F.col("padded_key")
     last_use = F.size(keys) - F.array_position(F.reverse(keys), key)

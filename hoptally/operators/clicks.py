@@ -7,16 +7,25 @@ five keys these come from is left out of every statistic.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoptally.functions.columns import labelled
-from hoptally.functions.epoch import MAX_EPOCH_SECONDS, SECOND_MS, is_epoch_seconds, utc_day
+from hoptally.functions.epoch import (
+    MAX_EPOCH_SECONDS,
+    SECOND_MS,
+    is_epoch_seconds,
+    midnight_ms,
+    utc_day,
+)
 from hoptally.functions.json_text import JsonRecord
 from hoptally.functions.urls import host_of
+from hoptally.sources.datasets import SCHEMAS
 
 INBOUND = "inbound"
 OUTBOUND = "outbound"
@@ -73,7 +82,7 @@ def logged_visits(log: DataFrame) -> DataFrame:
                 "created_ms": F.when(is_epoch_seconds("hc"), F.col("hc") * SECOND_MS),
             }
         )
-        .drop("t", "hc")
+        .drop("hc")
     )
     return _with_hosts_and_flag(visits)
 
@@ -83,6 +92,14 @@ def logged_clicks(log: DataFrame) -> DataFrame:
     return logged_visits(log).where(F.col("country_code").isNotNull())
 
 
+def logged_before(day: date) -> Column:
+    """Whether a row of the click history precedes a UTC day.
+
+    This tests the stored ``t``, so unlike a test of ``ts_ms`` or ``day`` it reaches the scan.
+    """
+    return F.col("t") < midnight_ms(day) // SECOND_MS
+
+
 def _is_usable(record: JsonRecord, key: str) -> Column:
     if key in _INTEGER_RANGES:
         return record.integer(key).between(*_INTEGER_RANGES[key]).eqNullSafe(True)
@@ -141,6 +158,30 @@ def rejected_messages(messages: DataFrame, text: str = "value") -> DataFrame:
     return rejected.select(*messages.columns, "fault.*")
 
 
+def typed_records(lines: DataFrame, text: str) -> DataFrame:
+    """Give each line that is one JSON object the columns of the click history, but ``line_id``.
+
+    No key is required and nothing is cleaned. A value that doesn't fit its column's type becomes
+    null, and ``misfits`` counts those.
+    """
+    fields = [f for f in StructType.fromDDL(SCHEMAS["redirect_log"]) if f.name != "line_id"]
+    keys = ["_id" if field.name == "click_id" else field.name for field in fields]
+    record = JsonRecord(text, keys)
+    readers = {"string": record.string, "array": record.numbers}
+    columns = {
+        field.name: readers.get(field.dataType.typeName(), record.integer)(key).try_cast(field.dataType)
+        for field, key in zip(fields, keys)
+    }
+    misfits = [F.col(name).isNull() & ~record.is_missing(key) for name, key in zip(columns, keys)]
+    return (
+        record.parse(lines)
+        .where(record.is_object())
+        .withColumns(columns)
+        .withColumn("misfits", sum(misfit.cast("int") for misfit in misfits))
+        .drop(record.COLUMN, text)
+    )
+
+
 def stamped_on_arrival(clicks: DataFrame, clock: Column | str = "received_at") -> DataFrame:
     """Replace each click's own time by a timestamp, so that replayed data counts as new.
 

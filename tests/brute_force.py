@@ -41,7 +41,8 @@ def json_object(text: str | None) -> dict | None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(text, parse_constant=refuse)
+        # Python refuses very long integers; cut short, they still fit no column.
+        value = json.loads(text, parse_constant=refuse, parse_int=lambda digits: int(digits[:400]))
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None

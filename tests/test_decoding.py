@@ -57,6 +57,15 @@ def test_corrupted_clicks_decode_as_in_python(spark, configure, texts, ansi):
     assert_decodes_like_python(spark, texts)
 
 
+def test_no_size_of_an_ignored_member_loses_a_click(spark):
+    members = ['"x":' + "[" * 5000 + "]" * 5000, f'"x":{"9" * 200_000}', f'"x":"{"k" * 60_000}"']
+    members += [f'"{name * 60_000}" : 1' for name in ("k", "é", '\\"', "\\u0041")]
+    members += [f'"{"k" * 60_000}{flaw}":1' for flaw in ("\\x", "\t", '"')]
+    texts = [f"{{{member},{click_json(c=code)[1:]}" for member in members for code in ("US", '"')]
+    assert sum(map(bool, map(brute_force.click_record, texts))) == 14
+    assert_decodes_like_python(spark, [*texts, '{"' + '\\"' * 200_000])
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from('" \\')), min_size=40))
 def test_any_text_survives_decoding(spark, codes):
