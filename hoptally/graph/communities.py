@@ -11,31 +11,27 @@ from hoptally.graph.reach import composed, named_groups, relabelled
 from hoptally.operators.groups import lookup
 from hoptally.session import materialize, materialize_as_table
 
-_MIN_GAIN = 0.01
 
-
-def communities(edges: DataFrame, sweeps: int = 2, max_levels: int = 8) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Group the hosts so as to raise modularity, after Blondel et al. (2008).
 
-    For a few sweeps hosts move to the neighbouring community that suits them best. Then each
-    community becomes one node and the same is done again, for as long as it pays.
+    Sweep after sweep, hosts move to the neighbouring community that suits them best. Then each
+    community becomes one node and the same is done again. Both loops go on for as long as a turn
+    raises the measured modularity by ``min_gain``.
 
     Returns each host's ``community`` (named after its smallest host), ``community_hosts``, the
     host's ``clicks`` in both directions, and the ``inside_share`` of them that stay within it.
     """
     host_links = edges.unionByName(reversed_edges(edges))
     links = materialize_as_table(_summed(host_links))
-    levels, quality = [], -1.0
     total = links.agg(F.sum("clicks")).first()[0] or 1
-    for _ in range(max_levels):
-        labels = _move_nodes(links, total, sweeps)
-        merged = materialize_as_table(_summed(relabelled(links, labels)))
-        gain = _modularity(merged, total) - quality
-        if gain > 0:
-            levels.append(labels)
-        if gain < _MIN_GAIN:
+    levels, quality = [], _modularity(links, total)
+    while True:
+        labels, links, reached = _move_nodes(links, total, quality, min_gain)
+        levels.append(labels)
+        if reached - quality < min_gain:
             break
-        links, quality = merged, quality + gain
+        quality = reached
 
     members = materialize(named_groups(composed(levels), "community"))
     labels = members.select("hostname", F.col("community").alias("label"))
@@ -60,11 +56,15 @@ def _modularity(links: DataFrame, total: int) -> float:
     return terms.agg(F.sum("q")).first()[0] or 0.0
 
 
-def _move_nodes(links: DataFrame, total: int, sweeps: int) -> DataFrame:
-    """Start with each node alone, and let all nodes choose a community ``sweeps`` times.
+def _move_nodes(
+    links: DataFrame, total: int, quality: float, min_gain: float
+) -> tuple[DataFrame, DataFrame, float]:
+    """Start with each node alone, at modularity ``quality``, and let all nodes choose a community.
 
     Two nodes that move at once could swap places for ever. So a node moves only if the community
     that suits it best is bigger than its own, and otherwise waits to be joined.
+
+    Returns the best labels found, the graph of their communities and its modularity.
     """
     nodes = links.groupBy(F.col("source").alias("hostname")).agg(F.sum("clicks").alias("degree"))
     state = nodes.withColumn("label", F.col("hostname"))
@@ -80,7 +80,8 @@ def _move_nodes(links: DataFrame, total: int, sweeps: int) -> DataFrame:
         F.col("volume").alias("choice_volume"), F.col("label").alias("choice")
     )
     outcome = F.when(is_bigger, choice).otherwise(F.col("label")).alias("outcome")
-    for _ in range(sweeps):
+    merged, gain = links, min_gain
+    while gain >= min_gain:
         volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
         placed = lookup(state, volumes, ["label"])
         offers = placed.selectExpr(
@@ -91,9 +92,13 @@ def _move_nodes(links: DataFrame, total: int, sweeps: int) -> DataFrame:
             .groupBy(F.col("dest").alias("hostname"), "choice", "choice_volume")
             .agg(F.sum("clicks").alias("clicks"))
         )
-        state = materialize_as_table(
+        moved = materialize_as_table(
             lookup(ties, placed, ["hostname"])
             .groupBy("hostname", "degree")
             .agg(F.max(F.struct(benefit, stays, outcome))["outcome"].alias("label"))
         )
-    return state
+        coarser = materialize_as_table(_summed(relabelled(links, moved)))
+        gain = _modularity(coarser, total) - quality
+        if gain > 0:
+            state, merged, quality = moved, coarser, quality + gain
+    return state, merged, quality

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from hoptally.functions.columns import most_frequent
 from hoptally.functions.epoch import midnight_ms
-from hoptally.operators.groups import broadcast_if_small, lookup
+from hoptally.operators.groups import counted_for_join, grand_total, lookup
 from hoptally.session import materialize
 
 
 def _clues() -> Column:
-    """A generator of ever vaguer readings of a header: whole, first tag, language, nothing."""
+    """A generator of ever vaguer readings of a header: whole, first tag, language."""
     tag = F.lower(F.regexp_extract("header", r"^\s*([A-Za-z0-9_-]*)", 1))
-    readings = F.array("header", tag, F.regexp_extract(tag, "^[a-z]*", 0), F.lit(""))
+    readings = F.array("header", tag, F.regexp_extract(tag, "^[a-z]*", 0))
     return F.posexplode(readings).alias("level", "clue")
 
 
@@ -27,6 +27,9 @@ def guess_countries(visits: DataFrame, cutoff: date, smoothing: float = 2.0) ->
     A reading seen ``n`` times takes ``n / (n + smoothing)`` of the weight left to it, so a common
     header speaks for itself and a new one is judged by its language. Each distinct header is
     scored once. The later labelled visits keep their ``country_code``, to measure accuracy with.
+
+    The weight that is left in the end goes to the countries' overall shares. Of the countries that
+    none of its readings was seen with, only the commonest can win, so the others aren't scored.
     """
     rows = visits.select(
         "line_id",
@@ -39,26 +42,36 @@ def guess_countries(visits: DataFrame, cutoff: date, smoothing: float = 2.0) ->
         rows.groupBy("header", F.when(is_example, F.col("country_code")).alias("code")).count()
     )
 
-    clue = ["level", "clue"]
+    clue, examples = ["level", "clue"], headers.where(F.col("code").isNotNull())
     evidence = materialize(
-        headers.where(F.col("code").isNotNull())
-        .select("*", _clues())
-        .groupBy(*clue, "code")
-        .agg(F.sum("count").alias("visits"))
+        examples.select("*", _clues()).groupBy(*clue, "code").agg(F.sum("count").alias("visits"))
     )
+    share = (F.sum("count") / grand_total(examples, "count")).alias("share")
+    overall = examples.groupBy("code").agg(share)
+    favourite = overall.agg(most_frequent("code", "share")).scalar().alias("code")
+
     seen = evidence.groupBy(*clue).agg(F.sum("visits").alias("seen"))
-    by_sharpness = Window.partitionBy("header").orderBy("level")
-    weight = F.product(smoothing / (F.col("seen") + smoothing)).over(by_sharpness) / smoothing
+    of_header = Window.partitionBy("header")
+    passed_on = F.product(smoothing / (F.zeroifnull("seen") + smoothing))
     asked = headers.where(F.col("code").isNull()).select("header", _clues())
-    weighted = lookup(asked, seen, clue).withColumn("weight", weight)
-    guesses = (
+    weighted = lookup(asked, seen, clue, "left").withColumns(
+        {
+            "weight": passed_on.over(of_header.orderBy("level")) / smoothing,
+            "left_over": passed_on.over(of_header),
+        }
+    )
+    fallbacks = weighted.where("level = 0").select("header", "left_over", favourite)
+    candidates = (
         lookup(weighted, evidence, clue)
-        .groupBy("header", "code")
-        .agg(F.round(F.sum(F.col("weight") * F.col("visits")), 12).alias("chance"))
+        .unionByName(fallbacks, allowMissingColumns=True)
+        .groupBy("header", "code", "left_over")
+        .agg(F.zeroifnull(F.sum(F.col("weight") * F.col("visits"))).alias("chance"))
+    )
+    chance = F.round(F.col("chance") + F.col("left_over") * F.col("share"), 12)
+    guesses = counted_for_join(
+        lookup(candidates, overall, ["code"])
         .groupBy("header")
-        .agg(most_frequent("code", "chance").alias("predicted_code"))
+        .agg(most_frequent("code", chance).alias("predicted_code"))
     )
-    guesses = materialize(guesses)
-    guesses = broadcast_if_small(guesses, guesses.count())
     scored = lookup(rows.where(~is_example), guesses, ["header"], "left")
     return scored.select("line_id", "country_code", "predicted_code")

@@ -14,8 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.epoch import HOUR_MS, midnight_ms
+from hoptally.functions.epoch import HOUR_MS
 from hoptally.functions.headers import device_of
+from hoptally.models.convergence import report_unless_converged
+from hoptally.operators.clicks import logged_before
 from hoptally.session import materialize
 
 _CERTAINTY_MARGIN = 1e-6
@@ -38,27 +40,35 @@ def _hashed(rows: DataFrame, size: int) -> DataFrame:
 
 
 def train(
-    clicks: DataFrame, model_path: str, penalty: float = 4.0, hashed_features: int = 2**16
+    clicks: DataFrame,
+    model_path: str,
+    penalty: float = 4.0,
+    hashed_features: int = 2**16,
+    tolerance: float = 1e-4,
+    max_iterations: int = 500,
 ) -> int:
     """Fit the model and save it to a new folder. Returns the number of clicks it learnt from.
 
     ``penalty`` weighs against the summed loss, not the mean: it holds back the weights of rare
-    values, and matters less and less as the data grows. Without clicks nothing is saved.
+    values, and matters less and less as the data grows. The fit ends when the loss has settled
+    to within ``tolerance``, or with a warning at ``max_iterations``. Without clicks nothing is saved.
     """
     features = _features()
     examples = materialize(clicks.withColumns(features).groupBy("first_visit", *features).count())
     training_clicks = examples.agg(F.sum("count")).first()[0]
     if not training_clicks:
         return 0
-    LogisticRegression(
+    model = LogisticRegression(
         labelCol="first_visit",
         weightCol="count",
         family="binomial",
         regParam=penalty / training_clicks,
         standardization=False,
-        maxIter=30,
-        tol=1e-5,
-    ).fit(_hashed(examples, hashed_features)).save(model_path)
+        maxIter=max_iterations,
+        tol=tolerance,
+    ).fit(_hashed(examples, hashed_features))
+    report_unless_converged("the first-visit model", model.summary.totalIterations, max_iterations)
+    model.save(model_path)
     return training_clicks
 
 
@@ -72,7 +82,7 @@ def score(clicks: DataFrame, model_path: str) -> DataFrame:
 
 def train_and_score(clicks: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Train on the clicks before ``cutoff`` and score the rest; untrained, all get one half."""
-    is_earlier = F.col("ts_ms") < midnight_ms(cutoff)
+    is_earlier = logged_before(cutoff)
     if train(clicks.where(is_earlier), model_path):
         return score(clicks.where(~is_earlier), model_path)
     return clicks.where(~is_earlier).withColumn("probability", F.lit(0.5))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from hoptally.functions.epoch import (
     midnight_ms,
     periods_between,
 )
+from hoptally.operators.clicks import logged_before
 from hoptally.operators.groups import grand_total
 from hoptally.session import materialize
 
@@ -37,9 +38,10 @@ def forecast_week(
     sums per host, so all hosts are fitted at once.
     """
     start_ms, hour_ms = midnight_ms(start), F.col("hour_ms")
-    first_ms, end_ms = start_ms - HISTORY_WEEKS * WEEK_MS, start_ms + WEEK_MS
+    first, end = start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(weeks=1)
+    end_ms = midnight_ms(end)
     hourly = materialize(
-        clicks.where(F.col("ts_ms").between(first_ms, end_ms - 1))
+        clicks.where(~logged_before(first) & logged_before(end))
         .groupBy("dest_host", floor_to("ts_ms", HOUR_MS).alias("hour_ms"))
         .agg(F.count("*").alias("actual"))
     )

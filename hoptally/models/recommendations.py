@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.models.convergence import report_unless_converged
 from hoptally.operators.groups import lookup, position, scan_groups, top_rows
 from hoptally.session import materialize, shuffle_width
 
@@ -24,6 +25,8 @@ def recommend_referrers(
     min_referrers: int = 5,
     audiences: int = 12,
     elsewhere_weight: float = 0.05,
+    factor_passes: int = 6,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """The ``k`` most promising new referrers of each destination with enough known ones.
 
@@ -32,9 +35,12 @@ def recommend_referrers(
     Each audience thus has one ranked list, and a destination with ``n`` known referrers finds its
     exact top ``k`` among the first ``n + k + 1`` entries. No destination is scored against all
     referrers, and the work stays proportional to the number of edges.
+
+    Spark's ALS has no tolerance to stop on, and makes ``factor_passes`` passes. The clustering
+    ends when its centres have settled, or with a warning at ``max_iterations``.
     """
     links = edges.select("source", "dest")
-    destinations = materialize(_with_audiences(links, audiences))
+    destinations = materialize(_with_audiences(links, audiences, factor_passes, max_iterations))
     weight = F.when(F.col("fed") == F.col("audience"), 1.0).otherwise(elsewhere_weight)
     scores = (
         lookup(links, destinations, ["dest"])
@@ -60,7 +66,9 @@ def recommend_referrers(
     )
 
 
-def _with_audiences(links: DataFrame, audiences: int) -> DataFrame:
+def _with_audiences(
+    links: DataFrame, audiences: int, factor_passes: int, max_iterations: int
+) -> DataFrame:
     """Each destination's number of ``referrers``, and its ``audience``.
 
     Audiences are k-means clusters of the factors that implicit-feedback ALS finds in the referral
@@ -73,7 +81,7 @@ def _with_audiences(links: DataFrame, audiences: int) -> DataFrame:
     blocks = 1 + size // _EDGES_PER_BLOCK
     factors = ALS(
         rank=audiences,
-        maxIter=6,
+        maxIter=factor_passes,
         implicitPrefs=True,
         alpha=5.0,
         numUserBlocks=blocks,
@@ -83,6 +91,7 @@ def _with_audiences(links: DataFrame, audiences: int) -> DataFrame:
     vectors = factors.userFactors.select("id", array_to_vector("features").alias("factors"))
     points = materialize(Normalizer(inputCol="factors", outputCol="features").transform(vectors))
     # The default solver fails if it finds fewer centres than were asked for.
-    clusters = KMeans(k=audiences, maxIter=10, seed=0, solver="row").fit(points)
+    clusters = KMeans(k=audiences, maxIter=max_iterations, seed=0, solver="row").fit(points)
+    report_unless_converged("the audience clustering", clusters.summary.numIter, max_iterations)
     assigned = clusters.transform(points).select("id", F.col("prediction").alias("audience"))
     return destinations.withColumn("id", F.hash("dest")).join(assigned, "id").drop("id")

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.epoch import hour_of_day
+from hoptally.models.convergence import report_unless_converged
 from hoptally.session import materialize
 
 _HOURS = range(24)
 _ATTEMPTS = 10
 
 
-def cluster_rhythms(clicks: DataFrame, k: int = 4, min_clicks: int = 20) -> DataFrame:
+def cluster_rhythms(
+    clicks: DataFrame, k: int = 4, min_clicks: int = 20, max_iterations: int = 1000
+) -> DataFrame:
     """Group the destinations by their 24 shares of clicks per UTC hour, with k-means.
 
     Returns each host's ``clicks``, its ``cluster_name`` (the cluster's smallest host) and its
-    ``distance`` from the mean profile of the cluster.
+    ``distance`` from the mean profile of the cluster. The fit ends when no host changes its
+    cluster any more, or with a warning at ``max_iterations``.
     """
     shares = [F.expr(f"sum(if(hour = {hour}, count, 0)) / sum(count)") for hour in _HOURS]
     profiles = materialize(
@@ -28,7 +32,7 @@ def cluster_rhythms(clicks: DataFrame, k: int = 4, min_clicks: int = 20) -> Data
         .agg(F.sum("count").alias("clicks"), F.array(*shares).alias("profile"))
         .where(F.col("clicks") >= min_clicks)
     )
-    members = _assign_clusters(profiles, k)
+    members = _assign_clusters(profiles, k, max_iterations)
     clusters = members.groupBy("cluster").agg(
         F.min("dest_host").alias("cluster_name"),
         F.array(*[F.expr(f"avg(profile[{h}])") for h in _HOURS]).alias("centre"),
@@ -40,13 +44,14 @@ def cluster_rhythms(clicks: DataFrame, k: int = 4, min_clicks: int = 20) -> Data
     )
 
 
-def _assign_clusters(profiles: DataFrame, k: int) -> DataFrame:
+def _assign_clusters(profiles: DataFrame, k: int, max_iterations: int) -> DataFrame:
     """Add a ``cluster`` column with ``k`` different values, or one per profile if that is less."""
     if profiles.select("profile").distinct().count() <= k:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=200, solver="row").fit(points)
+        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=max_iterations, solver="row").fit(points)
+        report_unless_converged("the rhythm clustering", model.summary.numIter, max_iterations)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model.transform(points).withColumnRenamed("prediction", "cluster")
     raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

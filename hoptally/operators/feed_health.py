@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoptally.functions.epoch import (
@@ -24,6 +24,8 @@ from hoptally.session import materialize
 # Lateness allowances, in seconds, that a click-time watermark might be given.
 ALLOWANCES = (0, 4, 60, 300, 3600)
 
+_STRETCH_OFFSETS = 1 << 16
+
 _WORD_BITS = 64
 
 
@@ -132,12 +134,23 @@ def redeliveries(clicks: DataFrame) -> DataFrame:
 
 
 def disorder_report(clicks: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
-    """Per topic and allowance, the clicks that trail their shard's newest click by more."""
-    scanned = scan_groups(
-        clicks.select("topic", "shard", "msg_offset", "message_id", "ts_ms").transform(materialize),
-        ["topic", "shard"],
-        ["msg_offset", "message_id"],
-        newest_ms=max_before("ts_ms"),
+    """Per topic and allowance, the clicks that trail their shard's newest click by more.
+
+    Shards are cut at fixed offsets. A click is compared with the earlier ones of its stretch and
+    with the newest of all stretches before, so the clicks are stored once and shuffled once.
+    """
+    stretch = F.struct("topic", "shard", floor_to("msg_offset", _STRETCH_OFFSETS).alias("offset"))
+    rows = materialize(clicks.select(stretch.alias("stretch"), "msg_offset", "message_id", "ts_ms"))
+
+    def newest_before(window: WindowSpec) -> Column:
+        return F.max("ts_ms").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    in_shard = Window.partitionBy("stretch.topic", "stretch.shard").orderBy("stretch.offset")
+    stretches = rows.groupBy("stretch").agg(F.max("ts_ms").alias("ts_ms"))
+    carried = stretches.select("stretch", newest_before(in_shard).alias("carried_ms"))
+    own_ms = newest_before(Window.partitionBy("stretch").orderBy("msg_offset", "message_id"))
+    scanned = rows.join(carried, "stretch").select(
+        "stretch.topic", "ts_ms", F.greatest("carried_ms", own_ms).alias("newest_ms")
     )
     lateness_ms = F.col("newest_ms") - F.col("ts_ms")
     late = [

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import as_column
 from hoptally.session import materialize
 
 # The most rows, of a few narrow columns each, that are sent to every executor.
-BROADCAST_ROWS = 250_000
+BROADCAST_ROWS = 300_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -24,6 +24,13 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def counted_for_join(rows: DataFrame) -> DataFrame:
+    """Store a join side, counting its rows on the way, and mark it for broadcast if they are few."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return broadcast_if_small(stored, seen.get["rows"])
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoptally.functions.epoch import midnight_ms
 from hoptally.graph.edges import referral_edges
 from hoptally.models.automation import score_clients
 from hoptally.models.country import guess_countries
@@ -16,7 +14,7 @@ from hoptally.models.forecast import forecast_week
 from hoptally.models.popularity import predict_first_days
 from hoptally.models.recommendations import recommend_referrers
 from hoptally.models.rhythms import cluster_rhythms
-from hoptally.operators.clicks import logged_visits
+from hoptally.operators.clicks import logged_before, logged_visits
 from hoptally.plans.inputs import history_clicks
 from hoptally.session import work_folder
 from hoptally.sources.datasets import read_dataset
@@ -55,7 +53,7 @@ def referrer_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Ten likely new referrers for each destination, from the referrals before the cut-off."""
-    earlier = history_clicks(spark, data_dir).where(F.col("ts_ms") < midnight_ms(cutoff))
+    earlier = history_clicks(spark, data_dir).where(logged_before(cutoff))
     return recommend_referrers(referral_edges(earlier))
 
 

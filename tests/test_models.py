@@ -12,7 +12,7 @@ from hoptally.functions.epoch import DAY_MS, HOUR_MS, WEEK_MS, midnight_ms
 from hoptally.models import recommendations
 from hoptally.models.automation import score_clients
 from hoptally.models.country import guess_countries
-from hoptally.models.first_visit import train_and_score
+from hoptally.models.first_visit import train, train_and_score
 from hoptally.models.forecast import forecast_week
 from hoptally.models.popularity import predict_first_days
 from hoptally.models.rhythms import cluster_rhythms
@@ -73,6 +73,14 @@ def test_first_visit_chances_are_never_certain_even_on_awkward_data(spark, awkwa
     assert scored.probability.between(0, 0.01, inclusive="neither").all()
 
 
+def test_fits_converge_or_say_that_they_did_not(spark, tiny_data, tmp_path, caplog):
+    clicks = history_clicks(spark, tiny_data)
+    train(clicks, str(tmp_path / "settled"))
+    assert "not converged" not in caplog.text
+    train(clicks, str(tmp_path / "hasty"), max_iterations=2)
+    assert "the first-visit model has not converged in 2 iterations" in caplog.text
+
+
 def test_countries_are_guessed_about_as_well_as_by_the_exact_header(spark, data_dir):
     sql = """SELECT line_id, t * 1000 AS ts_ms, ifnull(al, '') AS al, nullif(c, '') AS c
         FROM redirect_log
@@ -133,7 +141,8 @@ def test_a_steady_rhythm_is_forecast_as_it_is_and_an_irregular_host_not_at_all(s
         return [(host, CUTOFF_MS - day * DAY_MS + 9 * HOUR_MS) for day in days] * 3
 
     rows = mornings("steady", range(1, 29)) + mornings("rare", [*range(1, 8), *range(29, 40)])
-    result = forecast_week(frame(spark, "dest_host string, ts_ms bigint", rows), models.CUTOFF)
+    clicks = frame(spark, "dest_host string, ts_ms bigint", rows)
+    result = forecast_week(clicks.withColumn("t", F.expr("ts_ms DIV 1000")), models.CUTOFF)
     assert bag(result) == bag(
         ("steady", CUTOFF_MS + hour * HOUR_MS, 0, 3.0 * (hour % 24 == 9)) for hour in range(168)
     )
