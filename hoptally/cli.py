@@ -6,13 +6,15 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptally.jobs import archive, clicks, maintenance, publishing
-from hoptally.operators.clicks import logged_clicks
+from hoptally.operators.clicks import logged_before, logged_clicks
 from hoptally.operators.serving import DEFAULT_HOSTS, DEFAULT_SPAN_MINUTES
 from hoptally.plans.catalog import all_queries
 from hoptally.session import build_session
@@ -20,6 +22,7 @@ from hoptally.sources.archive import FILE_NAME_PATTERN, read_archive_folder
 from hoptally.sources.datasets import SCHEMAS, stream_parquet
 from hoptally.sources.stats_tables import StatsTables
 from hoptally.sources.topics import DEFAULT_SEND_BATCH, FolderTopics, KafkaTopics, Topics
+from hoptally.streaming.consumers import ConsumerGroups, Subscription
 from hoptally.streaming.ingest import ArchiveIngest, start_live_publisher
 from hoptally.streaming.realtime import RealtimeSettings, start_realtime_stats
 from hoptally.streaming.runner import StreamRun
@@ -39,6 +42,11 @@ def _archive(spark: SparkSession, args: Arguments, streaming: bool = False) -> D
     return _table(spark, args.archive, "archive_files")
 
 
+def _years(spark: SparkSession, args: Arguments) -> DataFrame:
+    files = _archive(spark, args)
+    return files.where(F.col("archive_year").isin(args.year)) if args.year else files
+
+
 def _topics(args: Arguments) -> Topics:
     return KafkaTopics(args.brokers) if args.brokers else FolderTopics(args.landing)
 
@@ -55,10 +63,13 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def consolidate(spark: SparkSession, args: Arguments) -> None:
     """Write the archive's valid records as one JSON-lines dataset per year."""
-    files = _archive(spark, args)
-    if args.year:
-        files = files.where(F.col("archive_year").isin(args.year))
-    archive.consolidate_archive(files, args.output, args.names).orderBy("archive_year").show(100)
+    report = archive.consolidate_archive(_years(spark, args), args.output, args.names)
+    report.orderBy("archive_year").show(100)
+
+
+def load_history(spark: SparkSession, args: Arguments) -> None:
+    """Load the archive's records into a typed table that can stand in for the click history."""
+    archive.load_history(_years(spark, args), args.output, args.names)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -89,6 +100,18 @@ def publish_live(spark: SparkSession, args: Arguments) -> None:
     start_live_publisher(lines, _topics(args), args.topic, run).awaitTermination()
 
 
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Put a table of recorded messages into landing folders, to be consumed under a strict cap."""
+    FolderTopics(args.landing).restore(_table(spark, args.messages, "feed_messages"))
+
+
+def consume(spark: SparkSession, args: Arguments) -> None:
+    """Store the messages of comma-separated topics for a consumer group, from its position on."""
+    wanted = Subscription(args.group, args.topic.split(","), args.batch_messages, dict(args.option))
+    groups = ConsumerGroups(spark, _topics(args), args.output)
+    groups.start(wanted, args.interval).awaitTermination()
+
+
 def load_clicks(spark: SparkSession, args: Arguments) -> None:
     """Load the click history into a validated table, partitioned by day."""
     clicks.load_click_table(_table(spark, args.history, "redirect_log"), args.output)
@@ -98,11 +121,21 @@ def rebuild_days(spark: SparkSession, args: Arguments) -> None:
     """Recount the days of the click history and replace them in the stored counters."""
     history = logged_clicks(_table(spark, args.history, "redirect_log"))
     if args.day:
-        history = history.where(F.col("day").isin(args.day))
+        days = [~logged_before(day) & logged_before(day + timedelta(1)) for day in args.day]
+        history = history.where(reduce(or_, days))
     maintenance.rebuild_counter_days(history, StatsTables(spark, args.stats).host_counts)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
+    """Compact days of the statistics tables in place, and list the folders that may now expire."""
+    tables = StatsTables(spark, args.stats)
+    tables.compact(args.first, args.last)
+    for table in tables:
+        for folder in table.superseded(args.first, args.last):
+            print(folder)
+
+
+def copy(spark: SparkSession, args: Arguments) -> None:
     """Copy the statistics tables to a new folder in compact form."""
     StatsTables(spark, args.stats).compact_into(StatsTables(spark, args.output))
 
@@ -156,6 +189,10 @@ def build_parser() -> argparse.ArgumentParser:
     as_stream.add_argument("--checkpoint", required=True)
     as_stream.add_argument("--interval", type=float, help="seconds between batches; else drain")
 
+    by_day = argparse.ArgumentParser(add_help=False)
+    by_day.add_argument("--first", type=date.fromisoformat)
+    by_day.add_argument("--last", type=date.fromisoformat)
+
     parser = argparse.ArgumentParser(prog="hoptally", description="Click-stream analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -173,25 +210,30 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(realtime).add_argument("--drain", action="store_true", help="stop when caught up")
     command(backfill, "output", parents=[from_archive])
-    years = command(consolidate, "output", parents=[from_archive])
-    years.add_argument("--year", type=int, nargs="+", help="redo only these years")
+    for job in (consolidate, load_history):
+        years = command(job, "output", parents=[from_archive])
+        years.add_argument("--year", type=int, nargs="+", help="redo only these years")
     command(ingest, "output", parents=[from_archive, as_stream])
     command(publish_bulk, parents=[from_archive, in_bulk])
     command(publish_lines, "source", parents=[in_bulk])
     live = command(publish_live, "source", parents=[to_topic, as_stream])
     live.add_argument("--parquet", action="store_true", help="the source is a table, not text")
+    command(restore, "messages", "landing")
+    group = command(consume, "group", "output", parents=[to_topic])
+    group.add_argument("--batch-messages", type=int, help="the most messages per batch")
+    group.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    group.add_argument("--interval", type=float, help="seconds between batches; else drain")
     command(load_clicks, "history", "output")
     rebuild = command(rebuild_days, "history", "stats")
     rebuild.add_argument("--day", type=date.fromisoformat, nargs="+")
-    command(compact, "stats", "output")
+    command(compact, "stats", parents=[by_day])
+    command(copy, "stats", "output")
     command(answer, "calls", "stats", "output")
     view = command(dashboard, "stats")
     view.add_argument("--at-ms", type=int, help="the moment, in epoch milliseconds")
     view.add_argument("--hosts", default=",".join(DEFAULT_HOSTS), help="comma-separated hosts")
     view.add_argument("--minutes", type=int, default=DEFAULT_SPAN_MINUTES)
-    days = command(export, "stats", "output")
-    days.add_argument("--first", type=date.fromisoformat)
-    days.add_argument("--last", type=date.fromisoformat)
+    command(export, "stats", "output", parents=[by_day])
     named = command(query)
     named.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     named.add_argument("data", help="folder of the input datasets")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COUNTER_SCHEMA = "struct<ts:bigint,hostname:string,total:bigint,unique:bigint>"
-
 
 def counter_record() -> Column:
     """A host counter under its public field names."""

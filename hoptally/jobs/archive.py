@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.functions.epoch import utc_day
 from hoptally.functions.json_text import compact_json, keep_json_objects
 from hoptally.operators import windows as sliding
-from hoptally.operators.clicks import decode_clicks
+from hoptally.operators.clicks import decode_clicks, typed_records
 from hoptally.operators.windows import SlidingWindows
 from hoptally.session import in_background, materialize, run_together
-from hoptally.sources.archive import FILE_NAME_PATTERN, archive_ledger, archive_lines
+from hoptally.sources.archive import FILE_NAME_PATTERN, archive_ledger, archive_lines, selected_years
+from hoptally.sources.datasets import SCHEMAS
+from hoptally.sources.files import exists
 from hoptally.sources.lines import replace_lines
 from hoptally.sources.stats_tables import StatsTables
 from hoptally.sources.tables import PartitionedTable
@@ -21,6 +25,12 @@ from hoptally.sources.topics import DEFAULT_SEND_BATCH, Topics
 
 log = logging.getLogger(__name__)
 
+HISTORY_SCHEMA = (
+    f"file_name string, line_no bigint, archive_year int, {SCHEMAS['redirect_log']}, misfits int"
+)
+# A line's id ends in its year, so that years which are loaded apart share no ids.
+_YEAR_CODES = 4096
+
 
 def check_archive(
     files: DataFrame, report: str, name_pattern: str = FILE_NAME_PATTERN
@@ -49,8 +59,7 @@ def consolidate_archive(
 
     The datasets go to ``<output>/records/archive_year=<year>`` and the report on the files to
     ``<output>/files``. Only the years of the selected files are replaced, so filter ``files`` to
-    redo one year. A year that now yields no record at all keeps its earlier dataset: a failed
-    download never wipes good data.
+    redo one year. A year that now yields no record at all becomes empty.
 
     Returns, per year, the files, damaged files and lines read, and the dataset's records and bytes.
     """
@@ -59,7 +68,7 @@ def consolidate_archive(
     )
     dataset, report = run_together(
         files.sparkSession,
-        partial(replace_lines, records, f"{output}/records"),
+        lambda: replace_lines(records, f"{output}/records", selected_years(files, name_pattern)),
         partial(check_archive, files, f"{output}/files", name_pattern),
     )
     written = dataset.groupBy("archive_year").agg(
@@ -78,6 +87,29 @@ def consolidate_archive(
     )
 
 
+def load_history(
+    files: DataFrame, output: str, name_pattern: str = FILE_NAME_PATTERN
+) -> PartitionedTable:
+    """Write the archive's JSON objects as typed rows that can stand in for the click history.
+
+    The table goes to ``<output>/redirect_log.parquet``, where the ready-made reports look for it,
+    and the report on the files to ``<output>/files``. The years of the selected files are
+    replaced, also by no rows, and all others stay.
+    """
+    spark = files.sparkSession
+    table = PartitionedTable(spark, f"{output}/redirect_log.parquet", HISTORY_SCHEMA, "archive_year")
+    year_code = F.pmod("archive_year", F.lit(_YEAR_CODES))
+    records = typed_records(archive_lines(files, name_pattern), "line").withColumn(
+        "line_id", F.monotonically_increasing_id() * _YEAR_CODES + year_code
+    )
+    run_together(
+        spark,
+        lambda: table.replace(records, selected_years(files, name_pattern), clustered=True),
+        partial(check_archive, files, f"{output}/files", name_pattern),
+    )
+    return table
+
+
 def publish_archive(
     files: DataFrame,
     topics: Topics,
@@ -93,15 +125,38 @@ def publish_archive(
 def backfill_stats(
     clicks: DataFrame, tables: StatsTables, windows: SlidingWindows = SlidingWindows()
 ) -> None:
-    """Compute the three statistics from clicks in one pass, and replace the days they cover."""
+    """Compute the three statistics from clicks in one pass, and replace the days they cover.
+
+    The days of the backfill before are replaced as well, by nothing if they now have no click.
+    Days that only the live job has written stay. A run notes its days before it writes any, so
+    that one which is stopped halfway is undone too.
+    """
     tallies = materialize(sliding.tally_panes(clicks, windows))
-    chosen = materialize(sliding.snapshot_windows(sliding.pane_summaries(tallies), windows))
+    noted = PartitionedTable(tables.spark, f"{tables.root}/backfilled", "day date, list int", "list")
+    days = tallies.select(utc_day("pane_ms").alias("day"), F.lit(0).alias("list")).distinct()
+
+    def note_days() -> list[date]:
+        """Returns the days that are no longer covered. Click times bound them at 50,000."""
+        stale = []
+        if exists(tables.spark, noted.path):
+            stale = [row.day for row in noted.read().subtract(days).collect()]
+        noted.append(days)
+        return stale
+
     with in_background(tables.spark) as meanwhile:
-        meanwhile(partial(tables.host_counts.replace, sliding.minute_counters(tallies)))
-        meanwhile(partial(tables.general_stats.replace, sliding.as_snapshots(chosen)))
-        hosts = sliding.contenders(sliding.pane_hosts(tallies), windows)
-        leaders = sliding.with_leaders(chosen, sliding.heavy_hitters(hosts, chosen, windows))
-        tables.top_hosts.replace(sliding.as_snapshots(leaders))
+        stale = meanwhile(note_days)
+
+        def replace(table: PartitionedTable, rows: DataFrame) -> None:
+            table.replace(rows, stale.result())
+
+        meanwhile(partial(replace, tables.host_counts, sliding.minute_counters(tallies)))
+        hosts = meanwhile(partial(sliding.contenders, sliding.pane_hosts(tallies), windows))
+        runs = materialize(sliding.window_runs(sliding.pane_summaries(tallies), windows))
+        meanwhile(partial(replace, tables.general_stats, sliding.as_snapshots(runs)))
+        leaders = sliding.with_leaders(runs, sliding.heavy_hitters(hosts.result(), runs, windows))
+        replace(tables.top_hosts, sliding.as_snapshots(leaders))
+    if stale.result():
+        noted.replace(days, [0])
 
 
 def backfill_archive(

@@ -10,29 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import labelled
-from hoptally.functions.epoch import utc_day
-from hoptally.functions.public_json import (
-    COUNTER_SCHEMA,
-    counter_json,
-    general_stats_json,
-    top_hosts_json,
-)
+from hoptally.functions.epoch import MINUTE_MS, date_of
+from hoptally.functions.public_json import counter_json, general_stats_json, top_hosts_json
 from hoptally.operators import serving
 from hoptally.operators.clicks import DIRECTIONS
+from hoptally.session import materialize
 from hoptally.sources.lines import replace_lines
 from hoptally.sources.stats_tables import StatsTables
 
 
 def answer_count_calls(calls: DataFrame, counters: DataFrame, output: str) -> DataFrame:
-    """Write one JSON line, ``{"call_id":..,"page":0,"body":[..]}``, per counts call.
+    """Write one JSON line, ``{"call_id":..,"body":[..]}``, per counts call.
 
-    ``output`` must not exist yet. Returns the responses as they were written.
+    ``output`` must not exist yet. Returns the counters in the responses, one row each.
     """
-    matches = serving.match_counters(serving.count_requests(calls), counters)
+    matches = materialize(serving.match_counters(serving.count_requests(calls), counters))
     serving.count_responses(calls, matches).write.json(output)
-    return calls.sparkSession.read.json(
-        output, schema=f"call_id bigint, page bigint, body array<{COUNTER_SCHEMA}>", mode="FAILFAST"
-    )
+    return matches
+
+
+def _days_spanned(moments: DataFrame) -> tuple[date, date]:
+    """The first and the last day of a column of epoch milliseconds."""
+    first_ms, last_ms = moments.toDF("ms").agg(F.min("ms"), F.max("ms")).first()
+    return date_of(first_ms or 0), date_of(last_ms or 0)
 
 
 def answer_calls(calls: DataFrame, tables: StatsTables, output: str) -> None:
@@ -40,23 +40,31 @@ def answer_calls(calls: DataFrame, tables: StatsTables, output: str) -> None:
 
     Only the days that some call can see are read.
     """
-    asked_ms = F.unix_millis("asked_at")
-    moments = calls.select(asked_ms).union(serving.count_requests(calls).select("after_ms"))
-    day = utc_day(F.greatest(F.col("ms"), F.lit(0)))
-    days = moments.toDF("ms").agg(F.min(day), F.max(day)).first()
-    answer_count_calls(calls, tables.host_counts.read(*days), f"{output}/counts")
-    serving.top_hosts_responses(calls, tables.top_hosts.read(*days)).write.json(f"{output}/topk")
-    general = serving.general_stats_responses(calls, tables.general_stats.read(*days))
+    asked = calls.select(F.unix_millis("asked_at"))
+    counted_days = _days_spanned(asked.union(serving.count_requests(calls).select("after_ms")))
+    answer_count_calls(calls, tables.host_counts.read(*counted_days), f"{output}/counts")
+    days = _days_spanned(asked)
+    serving.top_hosts_responses(calls, tables.top_hosts.windows(*days)).write.json(f"{output}/topk")
+    general = serving.general_stats_responses(calls, tables.general_stats.windows(*days))
     general.write.json(f"{output}/general")
 
 
+def answer_polls(polls: DataFrame, tables: StatsTables, slide_ms: int) -> DataFrame:
+    """Answer ``polls(poll_ms)`` from the live job's tables. Only the polls' days are read."""
+    days = _days_spanned(polls)
+    snapshots = tables.top_hosts.windows(*days), tables.general_stats.windows(*days)
+    return serving.poll_responses(polls, *snapshots, slide_ms)
+
+
 def dashboard_view(
     tables: StatsTables, now_ms: int, hosts: Sequence[str], span_minutes: int
 ) -> DataFrame:
     """JSON lines of the latest general statistics and top hosts, and the hosts' recent counters."""
-    general = serving.latest_general_stats(tables.general_stats.read(), now_ms)
-    leaders = serving.latest_top_hosts(tables.top_hosts.read(), now_ms)
-    counts = serving.recent_counts(tables.host_counts.read(), now_ms, hosts, span_minutes)
+    since, today = date_of(now_ms - span_minutes * MINUTE_MS), date_of(now_ms)
+    general = serving.latest_general_stats(tables.general_stats.windows(today, today), now_ms)
+    leaders = serving.latest_top_hosts(tables.top_hosts.windows(today, today), now_ms)
+    counters = tables.host_counts.read(since, today)
+    counts = serving.recent_counts(counters, now_ms, hosts, span_minutes)
     return (
         general.select(general_stats_json().alias("body"))
         .union(leaders.select(top_hosts_json()))

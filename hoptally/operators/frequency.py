@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import ONE_PERCENT, labelled, reaches_share, sum_where
-from hoptally.functions.epoch import floor_to
 from hoptally.operators.clicks import INBOUND, OUTBOUND
-from hoptally.operators.groups import broadcast_if_small, top_rows
-from hoptally.operators.windows import SlidingWindows, contenders, heavy_hitters, standing_out
-from hoptally.session import materialize
+from hoptally.operators.groups import counted_for_join, top_rows
+from hoptally.operators.windows import (
+    HOST_IN_BLOCK,
+    SlidingWindows,
+    by_block_of_window_ends,
+    heavy_hitters,
+    standing_out,
+)
 
 
 @dataclass(frozen=True)
@@ -103,8 +107,7 @@ def top_urls(
         "day", labelled("direction", "url", {INBOUND: "source_url", OUTBOUND: "dest_url"})
     )
     cells = sketch.with_total(sketch.build(urls, keys, "url", F.lit(1)), keys)
-    heavy = materialize(cells.where(reaches_share("tally", "total", share)))
-    heavy = broadcast_if_small(heavy, heavy.count())
+    heavy = counted_for_join(cells.where(reaches_share("tally", "total", share)))
     for layer in range(min(2, sketch.depth)):
         urls = urls.withColumn("cell", sketch.cell("url", layer))
         urls = urls.join(heavy, [*keys, "cell"], "left_semi").drop("cell")
@@ -123,21 +126,22 @@ def estimated_heavy_hitters(
 ) -> DataFrame:
     """``heavy_hitters`` of ``pane_hosts`` rows, with clicks estimated from one sketch per pane.
 
-    A host reaches the share only if all its cells do. So the panes' sketches are merged into
-    windows just as hosts would be, which keeps the heavy cells alone, and the hosts that stand
-    out in some pane are looked up in those. No true heavy hitter is missed.
+    The candidates are the hosts that stand out in some pane, so no true heavy hitter is missed.
+    Only the cells that they hash to are built. A candidate's cells are merged into windows side by
+    side, and the least of them is its estimate.
     """
-    cells = materialize(
-        sketch.build(hosts, ["pane_ms", "direction", "pane_clicks"], "hostname", F.col("clicks"))
-    ).withColumnsRenamed({"cell": "hostname", "tally": "clicks"})
-    heavy_cells = heavy_hitters(contenders(cells, windows, share), chosen, windows, share).select(
-        "*", floor_to("window_end_ms", windows.length_ms).alias("block")
-    )
-    return (
-        sketch.with_cells(standing_out(hosts, windows, share), "hostname")
-        .join(heavy_cells.withColumnRenamed("hostname", "cell"), ["direction", "block", "cell"])
-        .groupBy("window_end_ms", "direction", "hostname", "window_clicks")
-        .agg(F.min("clicks").alias("clicks"), F.count("*").alias("cells"))
-        .where(F.col("cells") == sketch.depth)
-        .select("window_end_ms", "direction", "hostname", "clicks", "window_clicks")
+    layers = [f"layer_{layer}" for layer in range(sketch.depth)]
+    wanted = counted_for_join(sketch.with_cells(standing_out(hosts, windows), "hostname"))
+    cells = (
+        sketch.with_cells(by_block_of_window_ends(hosts, windows), "hostname")
+        .drop("hostname")
+        .join(wanted, ["direction", "block", "cell"])
+        .groupBy(*HOST_IN_BLOCK, "pane_ms", "pane_clicks")
+        .agg(
+            *[
+                sum_where(F.floor(F.col("cell") / sketch.width) == layer, "clicks").alias(name)
+                for layer, name in enumerate(layers)
+            ]
+        )
     )
+    return heavy_hitters(cells, chosen, windows, share, layers)

@@ -10,9 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.epoch import MINUTE_MS, floor_to, periods_between, utc_day
+from hoptally.functions.epoch import (
+    HOUR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    floor_to,
+    periods_between,
+    utc_day,
+)
 from hoptally.functions.public_json import counter_record, general_stats_json, top_hosts_json
+from hoptally.operators.clicks import DIRECTIONS
 from hoptally.operators.groups import lookup, max_before, position, scan_groups
+from hoptally.operators.snapshots import in_rank_order
 
 COUNTS_ROUTE = "/stats/counts"
 TOP_HOSTS_ROUTE = "/stats/topk"
@@ -22,8 +31,7 @@ GENERAL_ROUTE = "/stats/general"
 DEFAULT_HOSTS = ("alerts.stormdesk.example", "lab.orbitworks.example", "civichall.example")
 DEFAULT_SPAN_MINUTES = 30
 
-# The most counters that one response holds: about 100 MB of JSON.
-PAGE_COUNTERS = 1_000_000
+POLL_INTERVAL_MS = 3 * SECOND_MS
 
 _BUCKET_GROWTH = 8
 
@@ -44,7 +52,7 @@ def recent_counts(
 
 
 def _top_hosts_visible_ms() -> Column:
-    return F.greatest(F.col("window_end_ms"), F.col("ts_ms") + 1)
+    return F.greatest(F.col("first_end_ms"), F.col("ts_ms") + 1)
 
 
 def _newest_of_day(snapshots: DataFrame, visible_ms: Column, now_ms: int) -> DataFrame:
@@ -59,16 +67,13 @@ def latest_top_hosts(snapshots: DataFrame, now_ms: int) -> DataFrame:
 
 def latest_general_stats(snapshots: DataFrame, now_ms: int) -> DataFrame:
     """The day's newest snapshot of an ended window; or no row."""
-    return _newest_of_day(snapshots, F.col("window_end_ms"), now_ms)
+    return _newest_of_day(snapshots, F.col("first_end_ms"), now_ms)
 
 
-def count_requests(
-    calls: DataFrame, default_hosts: Sequence[str] = DEFAULT_HOSTS, page_size: int = PAGE_COUNTERS
-) -> DataFrame:
+def count_requests(calls: DataFrame, default_hosts: Sequence[str] = DEFAULT_HOSTS) -> DataFrame:
     """One row per counts call and host that it asks for, with its span ``(after_ms, now_ms]``.
 
-    Missing or unreadable parameters take their defaults. Empty spans give no rows. ``page_ms`` is
-    the longest stretch of time whose counters, for all the call's hosts, fit one page.
+    Missing or unreadable parameters take their defaults. Empty spans give no rows.
     """
     is_number = F.col("n").rlike(r"^[+-]?[0-9]{1,9}\z")
     minutes = F.when(is_number, F.col("n").try_cast("long")).otherwise(DEFAULT_SPAN_MINUTES)
@@ -79,7 +84,6 @@ def count_requests(
         hosts.alias("hosts"),
         (now_ms - minutes * MINUTE_MS).alias("after_ms"),
         now_ms.alias("now_ms"),
-        (F.ceil(page_size / F.size(hosts)) * MINUTE_MS).alias("page_ms"),
     )
     return spans.withColumn("hostname", F.explode("hosts")).drop("hosts")
 
@@ -101,23 +105,21 @@ def match_counters(requests: DataFrame, counters: DataFrame) -> DataFrame:
         # Spark would judge the exploded requests by the size of the calls, and broadcast them.
         .join(wanted.hint("merge"), ["hostname", "width", "bucket"])
         .where("minute_ms > after_ms AND minute_ms <= now_ms")
-        .withColumn("page", F.expr("(now_ms - minute_ms) DIV page_ms"))
-        .select("call_id", "page", "hostname", "minute_ms", "total", "first_visits")
+        .select("call_id", "hostname", "minute_ms", "total", "first_visits")
     )
 
 
 def count_responses(calls: DataFrame, matches: DataFrame) -> DataFrame:
     """One response per counts call, whose ``body`` lists its counters by time and host.
 
-    That is ``page`` 0. Only a call that asks for more than a page can hold gets further ones, going
-    back in time, so that no call is cut short and none has to be gathered in one task.
+    A response is one JSON list, so it is as long as its call asks for. Nothing else is gathered.
     """
-    records = matches.select("call_id", "page", counter_record().alias("record"))
+    records = matches.select("call_id", counter_record().alias("record"))
     return (
         calls.where(F.col("route") == COUNTS_ROUTE)
-        .select("call_id", F.lit(0).alias("page"))
+        .select("call_id")
         .unionByName(records, allowMissingColumns=True)
-        .groupBy("call_id", "page")
+        .groupBy("call_id")
         .agg(F.sort_array(F.collect_list("record")).alias("body"))
     )
 
@@ -153,30 +155,61 @@ def zero_filled(matches: DataFrame) -> DataFrame:
     )
 
 
-def _answer_with_newest(
-    calls: DataFrame, snapshots: DataFrame, visible_ms: Column, body: Column
+def _newest_visible(
+    asks: DataFrame, snapshots: DataFrame, visible_ms: Column, *content: Column | str
 ) -> DataFrame:
-    """An as-of join of calls to snapshots, without pairing them.
+    """An as-of join of ``asks(call_id, at_ms)`` to snapshots, without pairing them.
 
-    Both go on one timeline per day, a snapshot at the moment it becomes visible. A call's answer
-    is then the running maximum of the snapshots before it.
+    Both go on one timeline per day, a snapshot at the moment it becomes visible. A call's
+    ``answer`` is then the running maximum of the snapshots before it.
     """
-    answer = F.struct("ts_ms", "window_end_ms", "write_id", body.alias("body"))
-    offers = snapshots.select("day", visible_ms.alias("at_ms"), answer.alias("offer")).distinct()
-    asked_ms = F.unix_millis("asked_at")
-    asks = calls.select(utc_day(asked_ms).alias("day"), asked_ms.alias("at_ms"), "call_id")
+    offer = F.struct("ts_ms", "window_end_ms", "write_id", *content).alias("offer")
+    offers = snapshots.select("day", visible_ms.alias("at_ms"), offer).distinct()
     timeline = scan_groups(
-        offers.unionByName(asks, allowMissingColumns=True),
+        offers.unionByName(asks.withColumn("day", utc_day("at_ms")), allowMissingColumns=True),
         ["day"],
         ["at_ms", F.asc_nulls_first("call_id"), "offer.ts_ms", "offer.write_id"],
         answer=max_before("offer"),
     )
-    status = F.when(F.col("answer").isNull(), 404).otherwise(200)
-    return timeline.where(F.col("call_id").isNotNull()).select(
-        "call_id", status.alias("status"), "answer.ts_ms", "answer.body"
+    status = F.when(F.col("answer").isNull(), 404).otherwise(200).alias("status")
+    return timeline.where(F.col("call_id").isNotNull()).select("call_id", status, "answer.*")
+
+
+def _answer_with_newest(
+    calls: DataFrame, snapshots: DataFrame, visible_ms: Column, body: Column
+) -> DataFrame:
+    asks = calls.select("call_id", F.unix_millis("asked_at").alias("at_ms"))
+    answers = _newest_visible(asks, snapshots, visible_ms, body.alias("body"))
+    return answers.select("call_id", "status", "ts_ms", "body")
+
+
+def dashboard_polls(counters: DataFrame, interval_ms: int = POLL_INTERVAL_MS) -> DataFrame:
+    """Each ``poll_ms`` at which an open dashboard refreshes, in the hours that have a counter."""
+    hour = F.col("hour_ms")
+    return (
+        counters.select(floor_to("minute_ms", HOUR_MS).alias("hour_ms"))
+        .distinct()
+        .select(periods_between(hour + interval_ms - 1, hour + HOUR_MS - 1, interval_ms))
+        .toDF("poll_ms")
     )
 
 
+def poll_responses(
+    polls: DataFrame, top_hosts: DataFrame, general_stats: DataFrame, slide_ms: int
+) -> DataFrame:
+    """For each poll, both snapshots of the newest window of its day that has ended by then.
+
+    The snapshots are the ``windows`` of the two tables. A window counts once both hold it.
+    """
+    run = ["day", "first_end_ms"]
+    both = top_hosts.join(general_stats.select(*run, "dest_hosts", "countries"), run)
+    content = [*(in_rank_order(name).alias(name) for name in DIRECTIONS), "dest_hosts", "countries"]
+    asks = polls.selectExpr("poll_ms AS call_id", "poll_ms AS at_ms")
+    answers = _newest_visible(asks, both, F.col("first_end_ms"), *content).drop("write_id")
+    ended_ms = F.when(F.col("status") == 200, F.least("window_end_ms", floor_to("call_id", slide_ms)))
+    return answers.withColumn("window_end_ms", ended_ms).withColumnRenamed("call_id", "poll_ms")
+
+
 def top_hosts_responses(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     """``latest_top_hosts`` for every top-hosts call: status, ``ts_ms`` and JSON ``body``."""
     asked = calls.where(F.col("route") == TOP_HOSTS_ROUTE)
@@ -186,7 +219,7 @@ def top_hosts_responses(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
 def general_stats_responses(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     """``latest_general_stats`` for every general call: status, ``ts_ms`` and JSON ``body``."""
     asked = calls.where(F.col("route") == GENERAL_ROUTE)
-    return _answer_with_newest(asked, snapshots, F.col("window_end_ms"), general_stats_json())
+    return _answer_with_newest(asked, snapshots, F.col("first_end_ms"), general_stats_json())
 
 
 def freshness(

@@ -21,6 +21,7 @@ def versioned_writes(writes: DataFrame) -> DataFrame:
         {
             "day": utc_day(ts_ms),
             "ts_ms": ts_ms,
+            "first_end_ms": window_end_ms,
             "window_end_ms": window_end_ms,
             "version": F.array(window_end_ms, F.col("write_id")),
         }
@@ -29,7 +30,7 @@ def versioned_writes(writes: DataFrame) -> DataFrame:
 
 def last_writes(writes: DataFrame) -> DataFrame:
     """The snapshots that a log of writes leaves behind. A write replaces the whole row."""
-    versioned = versioned_writes(writes)
+    versioned = versioned_writes(writes).drop("first_end_ms")
     values = [name for name in versioned.columns if name not in ("day", "ts_ms", "version")]
     return (
         versioned.groupBy("day", "ts_ms")
@@ -65,6 +66,11 @@ def _ranked(board: str) -> Column:
     return F.coalesce(F.sort_array(F.transform(F.map_entries(board), sortable)), F.array())
 
 
+def in_rank_order(board: str) -> Column:
+    """A map of leaders as a list of ``hostname, clicks``, the busiest first."""
+    return F.transform(_ranked(board), lambda entry: entry.dropFields("unknown", "lead"))
+
+
 def leaderboards(snapshots: DataFrame) -> DataFrame:
     """One row per map entry, with ``direction``, ``rank``, ``hostname`` and ``clicks``."""
     others = [name for name in snapshots.columns if name not in DIRECTIONS]

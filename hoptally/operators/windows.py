@@ -23,8 +23,8 @@ from hoptally.functions.distinct import distinct_sketch, merged_estimate
 from hoptally.functions.epoch import MINUTE_MS, SECOND_MS, floor_to, periods_between, utc_day
 from hoptally.operators.clicks import DIRECTIONS, INBOUND, OUTBOUND
 from hoptally.operators.counters import sum_by_host_and_minute
-from hoptally.operators.groups import broadcast_if_small, with_total
-from hoptally.session import materialize, shuffle_width
+from hoptally.operators.groups import counted_for_join, with_total
+from hoptally.session import shuffle_width
 
 COUNTRY = "country"
 LEADERS = 10
@@ -33,9 +33,14 @@ LEADERS = 10
 FACETS = {INBOUND: "source_host", OUTBOUND: "dest_host", COUNTRY: "country_code"}
 
 # How the columns of pane summaries combine.
-_MERGES = {"pane_clicks": F.sum, "host_sketch": F.hll_union_agg, "country_sketch": F.hll_union_agg}
+_MERGES = {
+    "pane_clicks": F.sum,
+    "ts_ms": F.max,
+    "host_sketch": F.hll_union_agg,
+    "country_sketch": F.hll_union_agg,
+}
 
-_HOST_IN_BLOCK = ["direction", "hostname", "block"]
+HOST_IN_BLOCK = ["direction", "hostname", "block"]
 
 # One task works through the panes of this many blocks in a row.
 _STRETCH_BLOCKS = 6
@@ -57,6 +62,11 @@ class SlidingWindows:
         """The width of a pane. It divides a minute too, so that panes add up to counters."""
         return gcd(self.length_ms, self.slide_ms, MINUTE_MS)
 
+    @property
+    def reach_ms(self) -> int:
+        """How far from a pane the ends lie at which windows begin and cease to hold it, at most."""
+        return self.length_ms + self.slide_ms
+
     def first_end(self, ms: Column | str) -> Column:
         """The end of the first window that holds a time."""
         return floor_to(ms, self.slide_ms) + self.slide_ms
@@ -99,10 +109,25 @@ def minute_counters(tallies: DataFrame) -> DataFrame:
     return sum_by_host_and_minute(_host_tallies(tallies))
 
 
-def pane_hosts(tallies: DataFrame) -> DataFrame:
-    """Each host's clicks per pane and direction, next to all the clicks of the pane."""
-    hosts = _host_tallies(tallies).select("pane_ms", "direction", "hostname", "clicks")
-    return with_total(hosts, ["pane_ms", "direction"], "clicks", "pane_clicks")
+def pane_hosts(tallies: DataFrame, share: Fraction = ONE_PERCENT) -> DataFrame:
+    """Each host's clicks per pane and direction, and whether it ``stands_out`` with ``share``."""
+    return _judged(_host_tallies(tallies).select("pane_ms", "direction", "hostname", "clicks"), share)
+
+
+def merged_hosts(parts: DataFrame, share: Fraction) -> DataFrame:
+    """The ``pane_hosts`` of several batches' clicks together, from those of each batch."""
+    hosts = parts.groupBy("pane_ms", "direction", "hostname").agg(F.sum("clicks").alias("clicks"))
+    return _judged(hosts, share)
+
+
+def _judged(hosts: DataFrame, share: Fraction) -> DataFrame:
+    hosts = with_total(hosts, ["pane_ms", "direction"], "clicks", "pane_clicks")
+    return hosts.withColumn("stands_out", reaches_share("clicks", "pane_clicks", share))
+
+
+def merged_summaries(parts: DataFrame) -> DataFrame:
+    """The ``pane_summaries`` of several batches' clicks together, from those of each batch."""
+    return parts.groupBy("pane_ms").agg(*[merge(n).alias(n) for n, merge in _MERGES.items()])
 
 
 def pane_summaries(tallies: DataFrame) -> DataFrame:
@@ -135,145 +160,146 @@ def all_windows(tallies: DataFrame, windows: SlidingWindows) -> DataFrame:
     )
 
 
-def snapshot_windows(
+def window_runs(
     summaries: DataFrame, windows: SlidingWindows, is_new: Column | None = None
 ) -> DataFrame:
-    """The windows whose snapshots stay stored, with clicks and estimated hosts and countries.
+    """The non-empty windows, with clicks, newest ``ts_ms`` and estimated hosts and countries.
 
-    A snapshot is keyed by its window's newest click, and a later window with the same key
-    replaces it. So one snapshot stays per slide with a click: that of the last window which holds
-    the slide's newest click and no later one.
+    Content changes only where a pane enters or leaves. So one row stands for all the windows that
+    end from ``first_end_ms`` to ``window_end_ms``, and there are at most two rows per pane.
 
-    A pane may come in several parts that differ in some further column; repeats of a part count
-    once. If ``is_new`` marks some parts, only the windows that they bear on are returned, and
-    ``former_ts_ms`` is the key that the same slide had without them.
+    A pane may come in several parts. If ``is_new`` marks some parts, only the runs that they fill,
+    begin or cut short are returned.
     """
-    length, pane = windows.length_ms, F.col("pane_ms")
-    part = [name for name in summaries.columns if name not in _MERGES]
-    margin = length + windows.slide_ms
-    parts = (
-        summaries.withColumn(
-            "stretch", periods_between(pane - margin, pane + margin, _STRETCH_BLOCKS * length)
+    first_end, stretch = F.col("first_end_ms"), F.col("stretch")
+    in_order = Window.partitionBy("stretch").orderBy("first_end_ms")
+    parts = summaries.withColumn("is_new", F.lit(True) if is_new is None else is_new)
+    return (
+        _window_halves(parts, windows)
+        .groupBy("stretch", "first_end_ms")
+        .agg(
+            F.max("ts_ms").alias("ts_ms"),
+            F.sum("pane_clicks").alias("window_clicks"),
+            merged_estimate("host_sketch").alias("dest_hosts"),
+            merged_estimate("country_sketch").alias("countries"),
+            F.max("is_new").alias("holds_new"),
+            F.max("new_edge").alias("new_edge"),
         )
-        # With their margins the stretches are self-contained: this is the only shuffle.
-        .repartition(shuffle_width(summaries.sparkSession), "stretch")
-        .groupBy("stretch", *part)
-        .agg(*[F.first(name).alias(name) for name in _MERGES])
-        .withColumn("is_new", F.lit(True) if is_new is None else is_new)
+        .withColumns(
+            {
+                "window_end_ms": F.lead(first_end).over(in_order) - windows.slide_ms,
+                "cut_short": F.lead("new_edge").over(in_order),
+            }
+        )
+        .where(floor_to(first_end, _STRETCH_BLOCKS * windows.length_ms) == stretch)
+        .where("window_clicks > 0 AND (holds_new OR new_edge OR cut_short)")
+        .drop("stretch", "holds_new", "new_edge", "cut_short")
     )
-    return _merge_into_windows(_with_snapshot_ends(parts, windows), windows)
 
 
-def _with_snapshot_ends(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Give the newest part of each slide the ``window_end_ms`` of its snapshot, if that changed.
+def _window_halves(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """The head and the tail of each window that a pane has just entered or left.
 
-    A part's last window ends where the slide of the next part starts, or else when the part drops
-    out. It has changed if it holds a new part, or if a new part is what cuts it short.
+    Each block is merged once from its start and once from its end. A window reads its halves off
+    these running merges, by way of two empty rows placed at its edges. So its cost doesn't grow
+    with its panes.
     """
-    slide_start, is_new = floor_to("pane_ms", windows.slide_ms), F.col("is_new")
-    forwards = Window.partitionBy("stretch").orderBy("ts_ms")
-    backwards = Window.partitionBy("stretch").orderBy(F.desc("ts_ms"))
-    marked = parts.withColumns(
-        {
-            "end": F.least(F.lead(slide_start).over(forwards), windows.last_end("pane_ms")),
-            "change_before": F.max(F.when(is_new, F.col("pane_ms"))).over(forwards),
-            "change_after": F.min(F.when(is_new, slide_start)).over(backwards),
-            "former_ts_ms": F.max(F.when(~is_new, F.col("ts_ms"))).over(forwards),
-        }
-    )
-    end, former = F.col("end"), F.col("former_ts_ms")
-    is_own = floor_to("pane_ms", _STRETCH_BLOCKS * windows.length_ms) == F.col("stretch")
-    holds_change = F.col("change_before") >= end - windows.length_ms
-    has_changed = holds_change | (F.col("change_after") == end)
-    is_newest_of_slide = end > slide_start
-    return marked.withColumns(
-        {
-            "window_end_ms": F.when(is_own & is_newest_of_slide & has_changed, end),
-            "former_ts_ms": F.when(former >= slide_start, former),
-        }
-    )
+    length, pane, role = windows.length_ms, F.col("pane_ms"), F.col("role")
+    merges = {**_MERGES, "is_new": F.max}
 
+    def place(name: str, at: Column, end: Column) -> Column:
+        return F.struct(F.lit(name).alias("role"), at.alias("at_ms"), end.alias("first_end_ms"))
 
-def _merge_into_windows(parts: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Merge the parts of each marked window, at a cost that doesn't grow with its panes.
+    places = [place("part", pane, pane)]
+    for end in (windows.first_end(pane), windows.last_end(pane) + windows.slide_ms):
+        places += [place("head", end - 1, end), place("tail", end - length, end)]
 
-    Each block is merged once from its start and once from its end. A window reads its head and
-    its tail off these running merges, by way of two empty rows placed at its edges.
-    """
-    length, end, role = windows.length_ms, F.col("window_end_ms"), F.col("role")
-    places = {"part": "pane_ms", "head": end - 1, "tail": F.when(end % length != 0, end - length)}
     block = Window.partitionBy("stretch", "block")
     halves = {}
-    for name, merge in _MERGES.items():
+    for name, merge in merges.items():
         running = merge(F.when(role == "part", F.col(name)))
         halves[name] = F.when(role == "head", running.over(block.orderBy("at_ms"))).otherwise(
             running.over(block.orderBy(F.desc("at_ms")))
         )
+    reach, width = windows.reach_ms, _STRETCH_BLOCKS * length
     return (
-        parts.select("*", labelled("role", "at_ms", places))
-        .where(F.col("at_ms").isNotNull())
+        parts.withColumn("stretch", periods_between(pane - reach, pane + reach, width))
+        # With their margins the stretches are self-contained: this is the only shuffle.
+        .repartition(shuffle_width(parts.sparkSession), "stretch")
+        .select("*", F.inline(F.array(*places)))
+        .where((role != "tail") | (F.col("at_ms") % length != 0))
+        .groupBy("stretch", "role", "at_ms", "first_end_ms")
+        .agg(
+            *[merge(F.when(role == "part", F.col(n))).alias(n) for n, merge in merges.items()],
+            F.max("is_new").alias("new_edge"),
+        )
         .withColumn("block", floor_to("at_ms", length))
         .withColumns(halves)
         .where(role != "part")
-        .groupBy("stretch", "window_end_ms", "ts_ms", "former_ts_ms")
-        .agg(
-            F.sum("pane_clicks").alias("window_clicks"),
-            merged_estimate("host_sketch").alias("dest_hosts"),
-            merged_estimate("country_sketch").alias("countries"),
-        )
-        .drop("stretch")
     )
 
 
-def _by_block_of_window_ends(panes: DataFrame, windows: SlidingWindows) -> DataFrame:
+def by_block_of_window_ends(panes: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Each row once for every ``block`` in which a window ends that holds its pane."""
     first, last = windows.first_end("pane_ms"), windows.last_end("pane_ms")
     return panes.withColumn("block", periods_between(first, last, windows.length_ms))
 
 
-def standing_out(hosts: DataFrame, windows: SlidingWindows, share: Fraction) -> DataFrame:
-    """Per direction and ``block``, the hosts that may reach ``share`` of a window ending in it.
+def standing_out(hosts: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Per direction and ``block``, the hosts that may be heavy in a window that ends in it.
 
     A host below the share in each pane of a window is below it in the whole. At most
     ``1 / share`` hosts reach it in one pane, so the result doesn't grow with the traffic or with
     the long tail of hosts, and yet no heavy hitter is lost.
     """
-    heavy = hosts.where(reaches_share("clicks", "pane_clicks", share))
-    return _by_block_of_window_ends(heavy, windows).select(_HOST_IN_BLOCK).distinct()
+    heavy = by_block_of_window_ends(hosts.where("stands_out"), windows)
+    return heavy.select(HOST_IN_BLOCK).distinct()
 
 
-def contenders(
-    hosts: DataFrame, windows: SlidingWindows, share: Fraction = ONE_PERCENT
-) -> DataFrame:
-    """The ``pane_hosts`` rows of the hosts that stand out, by block. Repeated rows count once.
-
-    ``ceiling`` is the host's clicks in all the windows that end in the block.
-    """
-    names = materialize(standing_out(hosts, windows, share))
-    return (
-        _by_block_of_window_ends(hosts, windows)
-        .join(broadcast_if_small(names, names.count()), _HOST_IN_BLOCK, "left_semi")
-        .repartition(shuffle_width(hosts.sparkSession), *_HOST_IN_BLOCK)
-        .distinct()
-        .withColumn("ceiling", F.sum("clicks").over(Window.partitionBy(_HOST_IN_BLOCK)))
-        .select(*_HOST_IN_BLOCK, "pane_ms", "clicks", "ceiling")
-    )
+def contenders(hosts: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """The ``pane_hosts`` rows of the hosts that stand out, by block."""
+    names = counted_for_join(standing_out(hosts, windows))
+    return by_block_of_window_ends(hosts, windows).join(names, HOST_IN_BLOCK, "left_semi")
 
 
 def heavy_hitters(
-    hosts: DataFrame, chosen: DataFrame, windows: SlidingWindows, share: Fraction = ONE_PERCENT
+    hosts: DataFrame,
+    chosen: DataFrame,
+    windows: SlidingWindows,
+    share: Fraction = ONE_PERCENT,
+    counts: Sequence[str] = ("clicks",),
 ) -> DataFrame:
-    """The exact clicks of every host that has at least ``share`` of a chosen window's clicks.
+    """The clicks of every host that has at least ``share`` of a chosen window's clicks.
 
-    ``hosts`` comes from ``contenders``; ``chosen`` has ``window_end_ms`` and ``window_clicks``.
+    ``hosts`` comes from ``contenders``; ``chosen`` has ``window_end_ms`` and ``window_clicks``. Of
+    several columns of ``counts``, the least sum is taken.
+
+    A pane's clicks are added where it enters the windows and taken off where it leaves, and a
+    running sum gives the host's clicks from each such change to the next. Those stretches are
+    listed window by window only where the host has the share at least of the panes it appears in.
     """
-    length, pane, end = windows.length_ms, F.col("pane_ms"), F.col("window_end_ms")
-    ends = chosen.select(floor_to(end, length).alias("block"), "window_end_ms", "window_clicks")
+    slide, block, at = windows.slide_ms, F.col("block"), F.col("at_ms")
+    amounts, beyond = [*counts, "pane_clicks"], block + windows.length_ms
+    enters = F.greatest(windows.first_end("pane_ms"), windows.first_end(block - 1))
+    changes = labelled("change", "at_ms", {"in": enters, "out": windows.last_end("pane_ms") + slide})
+    sign = F.when(F.col("change") == "in", 1).otherwise(-1)
+    so_far = Window.partitionBy(HOST_IN_BLOCK).orderBy("at_ms")
     return (
-        hosts.join(ends, "block")
-        .where(reaches_share("ceiling", "window_clicks", share))
-        .where(pane.between(end - length, end - 1))
-        .groupBy(*_HOST_IN_BLOCK, "window_end_ms", "window_clicks")
-        .agg(F.sum("clicks").alias("clicks"))
+        hosts.select(*HOST_IN_BLOCK, "pane_ms", *amounts)
+        .repartition(shuffle_width(hosts.sparkSession), *HOST_IN_BLOCK)
+        .select("*", changes)
+        .where(at < beyond)
+        .withColumns(
+            {
+                **{name: F.sum(sign * F.col(name)).over(so_far) for name in amounts},
+                "until_ms": F.coalesce(F.lead(at).over(so_far), beyond),
+            }
+        )
+        .withColumn("clicks", F.array_min(F.array(*counts)))
+        .where("until_ms > at_ms AND clicks > 0")
+        .where(reaches_share("clicks", "pane_clicks", share))
+        .withColumn("window_end_ms", periods_between(at, F.col("until_ms") - 1, slide))
+        .join(chosen.select("window_end_ms", "window_clicks"), "window_end_ms")
         .where(reaches_share("clicks", "window_clicks", share))
         .select("window_end_ms", "direction", "hostname", "clicks", "window_clicks")
     )
@@ -295,10 +321,10 @@ def with_leaders(chosen: DataFrame, hitters: DataFrame, k: int = LEADERS) -> Dat
 
 
 def as_snapshots(chosen: DataFrame) -> DataFrame:
-    """Give window rows the shape of the snapshot tables: a day, maps for lists, and a version.
+    """Give window runs the shape of the snapshot tables: a day, maps for lists, and a version.
 
-    As clicks come in, the window behind a key can only move earlier or fill up. That orders the
-    versions of a snapshot without regard to when they were computed.
+    As clicks come in, a run of windows can only end earlier or fill up. That orders its versions
+    without regard to when they were computed.
     """
     return chosen.withColumns(
         {

@@ -9,6 +9,7 @@ from hoptally.jobs.archive import (
     backfill_archive,
     check_archive,
     consolidate_archive,
+    load_history,
     publish_archive,
 )
 from hoptally.jobs.publishing import stored_numbers
@@ -35,6 +36,12 @@ def archive_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_archive(files, work_folder(spark, "consolidated"))
 
 
+def archive_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive's records, with all their fields, into a typed history table."""
+    files = read_dataset(spark, data_dir, "archive_files")
+    return load_history(files, work_folder(spark, "history")).read().drop("line_id")
+
+
 def bulk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every archived line to a topic, and count how often the topic holds each text."""
     topics = FolderTopics(work_folder(spark, "topics"))

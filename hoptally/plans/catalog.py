@@ -15,6 +15,7 @@ from hoptally.plans import (
     feed,
     graph,
     links,
+    live,
     models,
     monitors,
     serving,
@@ -26,7 +27,7 @@ from hoptally.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_CORE = (archive, cleaning, counters, windows, snapshots, serving)
+_CORE = (archive, cleaning, counters, windows, live, snapshots, serving)
 _ANALYSES = (feed, monitors, traffic, audience, links, sketches, graph, models)
 
 

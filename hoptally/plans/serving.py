@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoptally.jobs.maintenance import load_snapshot_writes
 from hoptally.jobs.publishing import answer_count_calls, export_stats
@@ -49,14 +48,11 @@ def _responses_sql(route: str, writes: str, condition: str, body: str) -> str:
 
 def serve_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON response to every counts call, and list the counters in the responses."""
-    responses = answer_count_calls(
+    return answer_count_calls(
         read_dataset(spark, data_dir, "api_calls"),
         inputs.stored_counters(spark, data_dir),
         work_folder(spark, "responses"),
     )
-    return responses.select("call_id", F.inline("body")).selectExpr(
-        "call_id", "hostname", "ts AS minute_ms", "total", "`unique` AS first_visits"
-    )
 
 
 SERVE_HOST_COUNTS_SQL = f"WITH {_MATCHES} SELECT * FROM matches"

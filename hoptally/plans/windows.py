@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptally.functions.epoch import SECOND_MS, utc_day
-from hoptally.jobs.publishing import stored_numbers
 from hoptally.operators import windows as sliding
 from hoptally.operators.clicks import DIRECTIONS, OUTBOUND
 from hoptally.operators.frequency import estimated_heavy_hitters
@@ -14,9 +13,7 @@ from hoptally.operators.snapshots import leaderboards
 from hoptally.operators.windows import COUNTRY, SlidingWindows
 from hoptally.plans import inputs
 from hoptally.session import materialize, work_folder
-from hoptally.sources.datasets import dataset_path
 from hoptally.sources.stats_tables import StatsTables
-from hoptally.streaming.realtime import RealtimeSettings, start_realtime_stats
 from hoptally.streaming.runner import StreamRun
 from hoptally.streaming.snapshots import WindowStats
 
@@ -144,18 +141,3 @@ def stream_general_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = inputs.streamed_clicks(spark, data_dir)
     stats.start(clicks, StreamRun(f"{root}/checkpoint")).awaitTermination()
     return table.read().drop("write_id")
-
-
-def realtime_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main application over all topics of the feed, and list every number it stored."""
-    root = work_folder(spark, "realtime")
-    settings = RealtimeSettings(
-        source=dataset_path(data_dir, "feed_messages"),
-        source_kind="recorded",
-        topics="",
-        max_rate=0,
-        checkpoint=f"{root}/checkpoint",
-        output=f"{root}/stats",
-    )
-    start_realtime_stats(spark, settings, drain=True).awaitTermination()
-    return stored_numbers(StatsTables(spark, settings.output))

@@ -47,6 +47,12 @@ def _is_selected(name_pattern: str) -> Column:
     return F.col("file_name").rlike(rf"^(?:{name_pattern})\z")
 
 
+def selected_years(files: DataFrame, name_pattern: str = FILE_NAME_PATTERN) -> list[int]:
+    """The years that have a selected file. No body is read."""
+    years = files.where(_is_selected(name_pattern)).select("archive_year").distinct()
+    return [year for (year,) in years.collect()]
+
+
 def archive_lines(files: DataFrame, name_pattern: str = FILE_NAME_PATTERN) -> DataFrame:
     """One row per line of each selected, sound file: its name, year, ``line_no`` and ``line``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.sources.files import is_file
@@ -53,7 +55,11 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    batch_bytes: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stream a Parquet file or folder, about ``batch_bytes`` of whole files per micro-batch."""
     path = path.rstrip("/")
@@ -63,8 +69,8 @@ def stream_parquet(
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     cap = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", cap).parquet(path)
-    return spread(stream, like=present)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", cap)
+    return spread(reader.options(**(options or {})).parquet(path), like=present)
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:

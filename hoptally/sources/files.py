@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     system, location = _resolve(spark, path)
@@ -19,7 +27,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    found = system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, since fetching the paths one by one takes far longer than listing them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def any_of(patterns: Iterable[str]) -> str:
+    """A glob for several alternatives. Those with a slash are looked up without listing others."""
+    return "{" + ",".join(patterns) + "}"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -27,3 +45,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {path}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is still free."""
+    system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set the time by which Spark's file streams order a file."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, epoch_ms, -1)
+    if system.getFileStatus(location).getModificationTime() != epoch_ms:
+        raise OSError(f"the file system of {path} doesn't keep the times that it is given")

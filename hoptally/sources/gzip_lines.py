@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 
 _INPUT_BYTES = 1 << 16
 _BLOCK_BYTES = 1 << 18
 _BATCH_CHARACTERS = 1 << 24
+_HELD_CHARACTERS = 1 << 26
 _GZIP_FRAMING = zlib.MAX_WBITS | 16
 
 BLOCK_SCHEMA = pa.schema(
@@ -66,22 +68,36 @@ def text_blocks(body: bytes) -> Iterator[tuple[int, str]]:
         yield line_no, buffer.decode("utf-8", "replace")
 
 
+def sound_blocks(body: bytes | None) -> Iterable[tuple[int, str]]:
+    """``text_blocks`` of a sound body, and none at all of a damaged one.
+
+    Blocks are held back until the body's end is reached. Only content too large for that is
+    inflated a second time, to check the rest before any of it is passed on.
+    """
+    blocks, held, characters = text_blocks(body or b""), [], 0
+    try:
+        for block in blocks:
+            held.append(block)
+            characters += len(block[1])
+            if characters > _HELD_CHARACTERS:
+                return chain(held, blocks) if count_lines(body) else ()
+    except zlib.error:
+        return ()
+    return held
+
+
 def line_counts(bodies: pa.Array) -> pa.Array:
     """``count_lines`` over an Arrow column."""
     return pa.array([count_lines(body.as_py()) for body in bodies], pa.int64())
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``(file_name, archive_year, body)`` batches into batches of text blocks.
-
-    A body is checked to its end before any of it is passed on, because a damaged file yields no
-    lines at all. Inflating twice keeps the memory bounded however large the content is.
-    """
+    """Turn ``(file_name, archive_year, body)`` batches into batches of text blocks."""
     blocks, characters = [], 0
     for batch in batches:
         for cells in zip(*batch.columns):
             name, year, body = (cell.as_py() for cell in cells)
-            for line_no, text in text_blocks(body) if count_lines(body) else ():
+            for line_no, text in sound_blocks(body):
                 blocks.append((name, year, line_no, text))
                 characters += len(name) + len(text)
                 if characters >= _BATCH_CHARACTERS:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from hoptally.sources.files import matching
+from hoptally.sources.tables import replacing
 
 
-def replace_lines(rows: DataFrame, path: str) -> DataFrame:
+def replace_lines(rows: DataFrame, path: str, partitions: Iterable[int] = ()) -> DataFrame:
     """Write the first column as lines, in one folder per value of the other columns.
 
-    Folders that get no rows stay as they are. Returns the whole dataset, read back.
+    Folders that get no rows stay as they are, except those of the named ``partitions``, which are
+    values of the second column. Returns the whole dataset, read back.
     """
-    spark, partitions = rows.sparkSession, rows.columns[1:]
-    writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(path)
-    if not matching(spark, f"{path}/{partitions[0]}=*"):
+    spark, folders = rows.sparkSession, rows.columns[1:]
+    with replacing(rows.limit(0), path, folders[0], partitions, "text"):
+        writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").text(path)
+    if not matching(spark, f"{path}/{folders[0]}=*"):
         return rows.limit(0)
     return spark.read.schema(rows.schema).text(path, lineSep="\n")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from datetime import date
+from functools import partial
 
-from hoptally.sources.tables import CounterTable, UpsertTable
+from pyspark.sql import SparkSession
 
-_SNAPSHOT_KEY = "day date, ts_ms bigint"
-_SNAPSHOT_ORIGIN = "window_end_ms bigint, write_id bigint"
+from hoptally.session import run_together
+from hoptally.sources.tables import CounterTable, SnapshotTable
 
 
 class StatsTables:
@@ -16,9 +18,6 @@ class StatsTables:
     * ``host_counts``: total and first-visit clicks per host and minute.
     * ``top_hosts``: snapshots of the leading referrer and destination hosts, as two maps.
     * ``general_stats``: snapshots of the numbers of distinct destination hosts and countries.
-
-    A snapshot is keyed by the time of its window's newest click. Only those that were loaded
-    from a log of writes have a ``write_id``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -30,28 +29,31 @@ class StatsTables:
             key="day date, hostname string, minute_ms bigint",
             counters=["total", "first_visits"],
         )
-        self.top_hosts = UpsertTable(
+        self.top_hosts = SnapshotTable(
             spark,
             f"{self.root}/top_hosts",
-            key=_SNAPSHOT_KEY,
-            values=f"{_SNAPSHOT_ORIGIN}, inbound map<string,bigint>, outbound map<string,bigint>",
+            "inbound map<string,bigint>, outbound map<string,bigint>",
         )
-        self.general_stats = UpsertTable(
-            spark,
-            f"{self.root}/general_stats",
-            key=_SNAPSHOT_KEY,
-            values=f"{_SNAPSHOT_ORIGIN}, dest_hosts bigint, countries bigint",
+        self.general_stats = SnapshotTable(
+            spark, f"{self.root}/general_stats", "dest_hosts bigint, countries bigint"
         )
 
+    def __iter__(self) -> Iterator[CounterTable | SnapshotTable]:
+        return iter((self.host_counts, self.top_hosts, self.general_stats))
+
     def create(self) -> None:
         """Create whichever of the tables is missing."""
-        for table in (self.host_counts, self.top_hosts, self.general_stats):
+        for table in self:
             table.create()
 
+    def compact(self, first: date | None = None, last: date | None = None) -> None:
+        """Compact some days, by default all, in place. Other days are neither read nor written.
+
+        The stream that writes the tables must be stopped, and can resume afterwards. No answer
+        changes, also not if this is interrupted or repeated.
+        """
+        run_together(self.spark, *[partial(table.compact, first, last) for table in self])
+
     def compact_into(self, target: StatsTables) -> None:
-        """Copy the tables to a new root in compact form; a stopped stream can resume there."""
-        if target.root == self.root:
-            raise ValueError("compacting in place could lose data in a crash; name a new folder")
-        self.host_counts.compact_into(target.host_counts)
-        self.top_hosts.compact_into(target.top_hosts)
-        self.general_stats.compact_into(target.general_stats)
+        """Copy the tables to another root in compact form; a stopped stream can resume there."""
+        run_together(self.spark, *[partial(old.compact_into, new) for old, new in zip(self, target)])

@@ -7,20 +7,23 @@ lose older data. Each table takes one writing job at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoptally.functions.epoch import utc_day
 from hoptally.session import preferring, shuffle_width
-from hoptally.sources.files import make_folder, matching
-
-PartitionValue = date | int
+from hoptally.sources.files import any_of, exists, make_folder, matching
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Up to so many days are looked up one by one. For more, one listing of the table is quicker.
+_DAYS_BY_NAME = 366
 
 
 @dataclass(frozen=True)
@@ -32,13 +35,33 @@ class Batch:
 
     SCHEMA = "writer string, batch bigint"
 
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number}"
+
     def columns(self) -> dict[str, Column]:
         """The columns that mark rows as written by this batch."""
         return {"writer": F.lit(self.writer), "batch": F.lit(self.number).cast("long")}
 
-    def wrote_row(self) -> Column:
-        """Whether a stored row carries this batch's mark."""
-        return (F.col("writer") == self.writer) & (F.col("batch") == self.number)
+
+@contextmanager
+def replacing(
+    no_rows: DataFrame, path: str, partition: str, values: Iterable, file_format: str = "parquet"
+) -> Iterator[None]:
+    """Extend the dynamic overwrite in the block to the partitions of ``values`` that get no rows.
+
+    Spark leaves such a partition as it was. It is known by its unchanged file names, and is
+    overwritten on its own.
+    """
+
+    def files(value) -> list[str]:
+        return matching(no_rows.sparkSession, f"{path}/{partition}={value}/part-*")
+
+    before = {value: files(value) for value in values}
+    yield
+    for value, earlier in before.items():
+        if files(value) == earlier:
+            writer = no_rows.drop(partition).write.format(file_format).mode("overwrite")
+            writer.save(f"{path}/{partition}={value}")
 
 
 class PartitionedTable:
@@ -55,27 +78,18 @@ class PartitionedTable:
         """Create the table, empty, unless it exists."""
         make_folder(self.spark, self.path)
 
-    def read(
-        self, first: PartitionValue | None = None, last: PartitionValue | None = None
-    ) -> DataFrame:
-        """The rows of the partitions from ``first`` to ``last``, by default of all of them.
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows of the days from ``first`` to ``last``, by default of the whole table.
 
         A missing table is an error, so that a failed read is never taken for an empty one.
         """
-        rows = self.stored()
-        if first is not None:
-            rows = rows.where(F.col(self.partition) >= first)
-        if last is not None:
-            rows = rows.where(F.col(self.partition) <= last)
-        return self.merged(rows)
-
-    def stored(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
-        """The rows as they were written. If partitions are named, no other folder is listed."""
-        if partitions is None:
+        return self.merged(self.stored(first, last))
+
+    def stored(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows as they were written. The files of other days are not even listed."""
+        if not exists(self.spark, self.path):
             return self._open(self.path)
-        values = ",".join(str(value) for value in sorted(set(partitions)))
-        folders = matching(self.spark, f"{self.path}/{self.partition}={{{values}}}")
-        return self._open(*folders) if folders else self._empty()
+        return self._open(*self._current_folders(first, last))
 
     def merged(self, stored: DataFrame) -> DataFrame:
         """What readers see of some stored rows."""
@@ -85,11 +99,36 @@ class PartitionedTable:
         """Add rows to the table."""
         self._write(self._rebalanced(rows), "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and leave all others untouched."""
-        self._write(self._rebalanced(rows), "overwrite")
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[date | int] = (), clustered: bool = False
+    ) -> None:
+        """Replace the partitions that ``rows`` has rows for, and leave all others untouched.
+
+        The named ``partitions`` are replaced too, even if that leaves them empty. ``clustered``
+        says that each task holds only a few partitions, which saves the shuffle.
+        """
+        with replacing(self._empty(), self.path, self.partition, partitions):
+            self._write(self._conformed(rows) if clustered else self._rebalanced(rows), "overwrite")
+
+    def _current_folders(self, first: date | None, last: date | None) -> list[str]:
+        return self._in_days(first, last) if first or last else [self.path]
+
+    def _in_days(self, first: date | None, last: date | None, inner: str = "") -> list[str]:
+        """The folders of a range of days, or those within them that match ``inner``."""
+        prefix = f"{self.partition}="
+        if first and last and (last - first).days < _DAYS_BY_NAME:
+            days = [first + timedelta(days) for days in range((last - first).days + 1)]
+        elif first or last:
+            found = (f.rpartition("=")[2] for f in matching(self.spark, f"{self.path}/{prefix}*"))
+            days = [day for day in found if str(first or day) <= day <= str(last or day)]
+        else:
+            days = ["*"]
+        patterns = [f"/{prefix}{day}{inner}" for day in days]
+        return matching(self.spark, self.path + any_of(patterns)) if days else []
 
     def _open(self, *folders: str) -> DataFrame:
+        if not folders:
+            return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         # Left to itself, Spark lists a table with one task per folder.
         with preferring(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
@@ -123,7 +162,7 @@ class LogTable(PartitionedTable):
 
         ``clustered`` says that each task holds only a few partitions, which saves the shuffle.
         """
-        rows = rows.withColumn("load", F.lit(f"{batch.writer}-{batch.number}"))
+        rows = rows.withColumn("load", F.lit(str(batch)))
         self._write(self._conformed(rows) if clustered else self._rebalanced(rows), "overwrite")
 
     def merged(self, stored: DataFrame) -> DataFrame:
@@ -131,60 +170,119 @@ class LogTable(PartitionedTable):
 
 
 class _KeyedTable(PartitionedTable):
-    """A table that shows one row per key. The first key column is the partition."""
+    """A table that shows one row per key. The first key column is the partition.
+
+    A partition's files lie in numbered ``layer`` folders. Batches add to an even layer. Replacing
+    or compacting writes the next odd one, which hides all below it once ``_layers`` marks it as
+    done. So both take effect at once or not at all, and neither removes a file.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str, others: str):
         self.key = StructType.fromDDL(key).fieldNames()
         super().__init__(spark, path, f"{key}, {others}", self.key[0])
+        self._folders = [self.partition, "layer"]
 
-    def _replace_sorted(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> None:
+        layer = max(self._layers("begun"), default=-1) + 1
+        self._write(self._rebalanced(rows).withColumn("layer", F.lit(layer)), "append")
+
+    def replace(self, rows: DataFrame, partitions: Iterable[date | int] = ()) -> None:
+        self._write_layer(rows, partitions)
+
+    def compact(self, first: date | None = None, last: date | None = None) -> None:
+        """Rewrite the days from ``first`` to ``last``, by default all, with one row per key."""
+        self._write_layer(self._compacted(self.stored(first, last)))
+
+    def compact_into(self, target: _KeyedTable) -> None:
+        """Write the whole table, with one row per key, to another location."""
+        target._write_layer(self._compacted(self.stored()))
+
+    def superseded(self, first: date | None = None, last: date | None = None) -> list[str]:
+        """The folders that no new read opens, and that may be expired once older reads are over."""
+        current = set(self._current_folders(first, last))
+        return [f for f in self._in_days(first, last, "/layer=*") if f not in current]
+
+    def _compacted(self, stored: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _layers(self, state: str) -> set[int]:
+        marks = matching(self.spark, f"{self.path}/_layers/{state}-*")
+        return {int(mark.rpartition("-")[2]) for mark in marks}
+
+    def _current_folders(self, first: date | None, last: date | None) -> list[str]:
+        done, partitions = self._layers("done"), defaultdict(set)
+        for folder in self._in_days(first, last, "/layer=*"):
+            stem, _, layer = folder.rpartition("=")
+            partitions[stem].add(int(layer))
+        folders = []
+        for stem, layers in partitions.items():
+            base = max(layers & done, default=0)
+            folders += [f"{stem}={n}" for n in layers if n == base or (n > base and n % 2 == 0)]
+        return folders
+
+    def _write_layer(self, rows: DataFrame, partitions: Iterable[date | int] = ()) -> None:
         """Write whole partitions in key order, so that readers can skip files and pages."""
+        layer = max(self._layers("begun"), default=-1) + 2
+        make_folder(self.spark, f"{self.path}/_layers/begun-{layer}")
         ranges = self._conformed(rows).repartitionByRange(shuffle_width(self.spark), *self.key)
-        self._write(ranges.sortWithinPartitions(*self.key), "overwrite")
+        ranges = ranges.withColumn("layer", F.lit(layer))
+        self._write(ranges.sortWithinPartitions(*self._folders, *self.key[1:]), "append")
+        for value in partitions:
+            make_folder(self.spark, f"{self.path}/{self.partition}={value}/layer={layer}")
+        make_folder(self.spark, f"{self.path}/_layers/done-{layer}")
 
 
 class CounterTable(_KeyedTable):
-    """Counters that batches add to. An increment that is written twice counts once."""
+    """Counters that batches add to. An increment that is written twice counts once.
+
+    A compacted row lists as ``absorbed`` each writer's newest batch that went into it, since the
+    writer may yet retry that one.
+    """
 
     _SETTLED = Batch("settled")
 
     def __init__(self, spark: SparkSession, path: str, key: str, counters: Sequence[str]):
         self.counters = list(counters)
         amounts = ", ".join(f"{name} bigint" for name in counters)
-        super().__init__(spark, path, key, f"{amounts}, {Batch.SCHEMA}")
+        origins = f"{Batch.SCHEMA}, absorbed array<struct<{Batch.SCHEMA}>>"
+        super().__init__(spark, path, key, f"{amounts}, {origins}")
 
     def add(self, increments: DataFrame, batch: Batch) -> None:
         """Add a batch's increments, at most one row per key."""
-        self.append(increments.withColumns(batch.columns()))
+        self.append(increments.withColumns({**batch.columns(), "absorbed": F.lit(None)}))
 
-    def replace(self, rows: DataFrame) -> None:
-        self._replace_sorted(rows.withColumns(self._SETTLED.columns()))
+    def replace(self, rows: DataFrame, partitions: Iterable[date | int] = ()) -> None:
+        settled = rows.withColumns({**self._SETTLED.columns(), "absorbed": F.lit(None)})
+        self._write_layer(settled, partitions)
 
     def merged(self, stored: DataFrame) -> DataFrame:
-        # One shuffle serves both steps: a key has only one row per batch and attempt.
+        return self._increments(stored).groupBy(*self.key).agg(*self._sums())
+
+    def _compacted(self, stored: DataFrame) -> DataFrame:
+        retriable = F.when(F.col("writer") != self._SETTLED.writer, F.struct("writer", "batch"))
         return (
-            stored.repartition(*self.key)
-            .distinct()
+            self._increments(stored)
+            .groupBy(*self.key, "writer")
+            .agg(*self._sums(), F.max("batch").alias("batch"))
             .groupBy(*self.key)
-            .agg(*[F.sum(name).alias(name) for name in self.counters])
+            .agg(*self._sums(), F.collect_list(retriable).alias("absorbed"))
+            .withColumns(self._SETTLED.columns())
         )
 
-    def compact_into(self, target: CounterTable) -> None:
-        """Write the same counters to another location, in few files and rows.
+    def _sums(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in self.counters]
 
-        Each writer's newest batch keeps its identity, because the writer may yet retry it.
-        """
-        stored = self.stored()
-        newest = (
-            stored.where(~self._SETTLED.wrote_row())
-            .groupBy("writer")
-            .agg(F.max("batch").alias("batch"))
+    def _increments(self, stored: DataFrame) -> DataFrame:
+        """One row per key and batch, with no amounts if another row has absorbed them."""
+        origins = F.array_prepend(F.coalesce("absorbed", F.array()), F.struct("writer", "batch"))
+        amounts = [F.when(F.max("pos") == 0, F.max(name)).alias(name) for name in self.counters]
+        # One shuffle serves all later steps: a key has only one row per batch and attempt.
+        return (
+            stored.repartition(*self.key)
+            .select(*self.key, *self.counters, F.posexplode(origins).alias("pos", "origin"))
+            .groupBy(*self.key, "origin.writer", "origin.batch")
+            .agg(*amounts)
         )
-        retriable = F.lit(False)
-        for writer, number in newest.collect():
-            retriable |= Batch(writer, number).wrote_row()
-        settled = self.merged(stored.where(~retriable)).withColumns(self._SETTLED.columns())
-        target._replace_sorted(settled.unionByName(stored.where(retriable).distinct()))
 
 
 class UpsertTable(_KeyedTable):
@@ -193,30 +291,44 @@ class UpsertTable(_KeyedTable):
     Versions are taken from the data, so neither the order of writes nor repeats matter.
     """
 
-    # No row outranks a withdrawal.
-    _WITHDRAWN = 2**63 - 1
-
     def __init__(self, spark: SparkSession, path: str, key: str, values: str):
         self.values = StructType.fromDDL(values).fieldNames()
         super().__init__(spark, path, key, f"{values}, version array<bigint>")
 
-    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
-        """Store versioned rows, and take the keys in ``withdrawn`` out of the table for good."""
-        if withdrawn is not None:
-            marks = withdrawn.select(*self.key, F.array(F.lit(self._WITHDRAWN)).alias("version"))
-            rows = self._conformed(rows).unionByName(marks, allowMissingColumns=True)
+    def upsert(self, rows: DataFrame) -> None:
+        """Store versioned rows."""
         self.append(rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._replace_sorted(rows)
-
     def merged(self, stored: DataFrame) -> DataFrame:
-        return self._winners(stored).where(F.get("version", 0) != self._WITHDRAWN).drop("version")
+        return self._compacted(stored).drop("version")
 
-    def compact_into(self, target: UpsertTable) -> None:
-        """Write the same table to another location, without the rows that have been replaced."""
-        target.replace(self._winners(self.stored()))
-
-    def _winners(self, stored: DataFrame) -> DataFrame:
+    def _compacted(self, stored: DataFrame) -> DataFrame:
         winner = F.max_by(F.struct(*self.values, "version"), "version")
         return stored.groupBy(*self.key).agg(winner.alias("row")).select(*self.key, "row.*")
+
+
+class SnapshotTable(UpsertTable):
+    """Snapshots of windows, shown by ``day`` and ``ts_ms``, the time of the window's newest click.
+
+    Of the windows that share this key, ``read`` shows the last. The earlier ones are kept as well,
+    because a call that comes before the last one has ended must be answered from them. One row
+    stands for a run of windows with equal content, ending from ``first_end_ms`` to
+    ``window_end_ms``. Only rows that were loaded from a log of writes have a ``write_id``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, figures: str):
+        key = "day date, first_end_ms bigint, write_id bigint"
+        super().__init__(spark, path, key, f"ts_ms bigint, window_end_ms bigint, {figures}")
+
+    def windows(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """Every run of windows of some days, also those that a later window replaces."""
+        return self._runs(self.stored(first, last))
+
+    def merged(self, stored: DataFrame) -> DataFrame:
+        order = ["window_end_ms", "write_id"]
+        last = F.max_by(F.struct(*order, *self.values[2:]), F.struct(*order)).alias("row")
+        return self._runs(stored).groupBy("day", "ts_ms").agg(last).select("day", "ts_ms", "row.*")
+
+    def _runs(self, stored: DataFrame) -> DataFrame:
+        # A row outside its own day only serves to outrank what was stored there before.
+        return super().merged(stored).where(utc_day("ts_ms") == F.col("day"))

@@ -6,15 +6,19 @@ Subscribers get one row per message, with ``message_id``, ``topic``, ``shard``,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import re
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hoptally.sources.datasets import SCHEMAS, stream_parquet
+from hoptally.sources.files import any_of, exists, matching, rename, set_modified
+from hoptally.sources.tables import Batch
 
 DEFAULT_SEND_BATCH = 5000
 
@@ -23,7 +27,16 @@ DEFAULT_SEND_BATCH = 5000
 MESSAGE_BYTES = 450
 STORED_MESSAGE_BYTES = 75
 
-_LANDING_SCHEMA = "received_at timestamp, value string"
+_PLAIN_NAME = "[a-z0-9][a-z0-9._-]{0,99}"
+
+
+def folder_name(name: str) -> str:
+    """A topic's or a group's name if every file system can take it, else its digest."""
+    return name if re.fullmatch(_PLAIN_NAME, name) else hashlib.sha256(name.encode()).hexdigest()
+
+
+def _folder_names(names: Column) -> Column:
+    return F.when(names.rlike(rf"^{_PLAIN_NAME}\z"), names).otherwise(F.sha2(names, 256))
 
 
 @dataclass(frozen=True)
@@ -32,15 +45,22 @@ class KafkaTopics:
 
     brokers: str
 
-    def source_options(self, topics: Sequence[str], batch_messages: int | None) -> dict[str, str]:
-        """Options of a subscription that starts at the oldest message the brokers still hold."""
-        cap = {"maxOffsetsPerTrigger": str(batch_messages)} if batch_messages else {}
-        return {
+    def source_options(
+        self,
+        topics: Sequence[str],
+        batch_messages: int | None,
+        group: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> dict[str, str]:
+        """Options of a subscription. Unless ``options`` differ, it starts at the oldest message."""
+        chosen = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
-            **cap,
+            "maxOffsetsPerTrigger": batch_messages,
+            "kafka.group.id": group,
         }
+        return {name: str(value) for name, value in chosen.items() if value} | dict(options or {})
 
     def bulk_options(self, topic: str, batch_size: int) -> dict[str, str]:
         """Options that favour throughput: large compressed batches, confirmed by the leader."""
@@ -63,10 +83,15 @@ class KafkaTopics:
         }
 
     def subscribe(
-        self, spark: SparkSession, topics: Sequence[str], batch_messages: int | None = None
+        self,
+        spark: SparkSession,
+        topics: Sequence[str],
+        batch_messages: int | None = None,
+        group: str | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Stream the topics' messages, at most ``batch_messages`` per micro-batch."""
-        options = self.source_options(topics, batch_messages)
+        options = self.source_options(topics, batch_messages, group, options)
         return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, rows: DataFrame, topic: str, batch_size: int = DEFAULT_SEND_BATCH) -> None:
@@ -74,9 +99,9 @@ class KafkaTopics:
         options = self.bulk_options(topic, batch_size)
         rows.select("value").write.format("kafka").options(**options).save()
 
-    def stream_writer(self, rows: DataFrame, topic: str) -> DataStreamWriter:
-        """A writer that sends a stream. A batch that is cut off by a crash is sent again."""
-        return rows.select("value").writeStream.format("kafka").options(**self.live_options(topic))
+    def send(self, rows: DataFrame, topic: str, batch: Batch) -> None:
+        """Send one batch of a stream. A batch that is cut off by a crash is sent again."""
+        rows.select("value").write.format("kafka").options(**self.live_options(topic)).save()
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
@@ -93,53 +118,92 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as landing folders, ``<root>/<topic>``, in which each file is one shard.
+    """Topics as landing folders, which any number of publishers and subscribers may share.
 
-    A topic takes bulk loads or one live publisher, not both: once a stream writes to a folder,
-    Spark reads only the files which that stream has committed.
+    Each bulk run and each batch of a live publisher is one folder, ``<root>/load-<id>``. It is
+    written under another name and renamed when whole, so subscribers see all of it or nothing;
+    that takes a file system which renames atomically. No file holds more than ``file_messages``,
+    which lets a subscriber's cap count files. All users of a root must agree on that number.
     """
 
     root: str
+    file_messages: int = DEFAULT_SEND_BATCH
 
     def subscribe(
-        self, spark: SparkSession, topics: Sequence[str], batch_messages: int | None = None
+        self,
+        spark: SparkSession,
+        topics: Sequence[str],
+        batch_messages: int | None = None,
+        group: str | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Stream the topics' messages, about ``batch_messages`` per micro-batch."""
-        cap = batch_messages and max(1, batch_messages * STORED_MESSAGE_BYTES // len(topics))
-        return reduce(DataFrame.unionByName, [self._stream(spark, topic, cap) for topic in topics])
+        """Stream the topics' messages, oldest file first, at most ``batch_messages`` per batch.
+
+        A ``group`` needs no registration here: its position is its stream's checkpoint.
+        """
+        reader = spark.readStream.schema(SCHEMAS["feed_messages"]).options(**(options or {}))
+        if batch_messages:
+            if batch_messages < self.file_messages:
+                raise ValueError(f"a batch must be allowed one file of {self.file_messages}")
+            reader = reader.option("maxFilesPerTrigger", batch_messages // self.file_messages)
+        # A published message gets its identity from its place: each file is one shard.
+        identity = {
+            "message_id": F.xxhash64("_metadata.file_path", "_metadata.row_index"),
+            "shard": F.hash("_metadata.file_name"),
+            "msg_offset": F.col("_metadata.row_index"),
+        }
+        messages = reader.parquet(self._folders(topics))
+        return messages.withColumns({name: F.coalesce(name, own) for name, own in identity.items()})
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All messages that a topic holds now, as ``received_at`` and ``value``."""
-        return spark.read.schema(_LANDING_SCHEMA).parquet(self._folder(topic))
+        if not exists(spark, self.root):
+            raise FileNotFoundError(self.root)
+        folders = matching(spark, self._folders([topic]))
+        return spark.read.schema("received_at timestamp, value string").parquet(*folders)
 
     def publish(self, rows: DataFrame, topic: str, batch_size: int = DEFAULT_SEND_BATCH) -> None:
         """Add all rows to the topic, in files of at most ``batch_size`` messages."""
-        writer = self._stamped(rows).write.mode("append").option("maxRecordsPerFile", batch_size)
-        writer.parquet(self._folder(topic))
-
-    def stream_writer(self, rows: DataFrame, topic: str) -> DataStreamWriter:
-        """A writer that adds each row of a stream to the topic exactly once."""
-        return self._stamped(rows).writeStream.format("parquet").option("path", self._folder(topic))
-
-    def _folder(self, topic: str) -> str:
-        return f"{self.root.rstrip('/')}/{topic}"
-
-    def _stream(self, spark: SparkSession, topic: str, batch_bytes: int | None) -> DataFrame:
-        reader = spark.readStream.schema(_LANDING_SCHEMA)
-        if batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(self._folder(topic)).select(
-            F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("message_id"),
-            F.lit(topic).alias("topic"),
-            F.hash("_metadata.file_name").alias("shard"),
-            F.col("_metadata.row_index").alias("msg_offset"),
-            "received_at",
-            "value",
-        )
+        staged = self._stage(self._stamped(rows, topic), batch_size)
+        rename(rows.sparkSession, staged, self._load(uuid.uuid4().hex))
+
+    def send(self, rows: DataFrame, topic: str, batch: Batch) -> None:
+        """Add one batch of a stream to the topic, exactly once however often this is called."""
+        if not exists(rows.sparkSession, self._load(batch)):
+            staged = self._stage(self._stamped(rows, topic).hint("rebalance"), self.file_messages)
+            rename(rows.sparkSession, staged, self._load(batch))
+
+    def restore(self, messages: DataFrame) -> None:
+        """Add recorded messages to their topics as they are, to be read in the order of offsets."""
+        spark, order = messages.sparkSession, ["folder", "msg_offset", "message_id"]
+        filed = messages.withColumn("folder", _folder_names(F.col("topic")))
+        in_order = filed.repartitionByRange(*order).sortWithinPartitions(*order)
+        staged = self._stage(in_order, self.file_messages)
+
+        def place(file: str) -> list[int]:
+            return [int(n) for n in re.search(r"/part-(\d+)-[^/]*\.c(\d+)\.[^/]*$", file).groups()]
+
+        files = sorted(matching(spark, f"{staged}/folder=*/part-*"), key=place)
+        for epoch_ms, file in enumerate(files, time.time_ns() // 1_000_000 - len(files)):
+            set_modified(spark, file, epoch_ms)
+        rename(spark, staged, self._load(uuid.uuid4().hex))
+
+    def _load(self, name: Batch | str) -> str:
+        return f"{self.root.rstrip('/')}/load-{name}"
+
+    def _folders(self, topics: Sequence[str]) -> str:
+        return f"{self._load('*')}/folder={any_of(map(folder_name, topics))}"
+
+    def _stage(self, messages: DataFrame, batch_size: int) -> str:
+        staged = f"{self.root.rstrip('/')}/staged-{uuid.uuid4().hex}"
+        writer = messages.write.option("maxRecordsPerFile", min(batch_size, self.file_messages))
+        writer.partitionBy("folder").parquet(staged)
+        return staged
 
     @staticmethod
-    def _stamped(rows: DataFrame) -> DataFrame:
-        return rows.select(F.current_timestamp().alias("received_at"), "value")
+    def _stamped(rows: DataFrame, topic: str) -> DataFrame:
+        names = {"topic": F.lit(topic), "folder": F.lit(folder_name(topic))}
+        return rows.select(F.current_timestamp().alias("received_at"), "value").withColumns(names)
 
 
 @dataclass(frozen=True)
@@ -149,11 +213,20 @@ class RecordedTopics:
     path: str
 
     def subscribe(
-        self, spark: SparkSession, topics: Sequence[str], batch_messages: int | None = None
+        self,
+        spark: SparkSession,
+        topics: Sequence[str],
+        batch_messages: int | None = None,
+        group: str | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Stream the messages of the named topics, or of all topics if none is named."""
+        """Stream the messages of the named topics, or of all topics if none is named.
+
+        The table's files are taken whole, so ``batch_messages`` is only an aim. For a strict cap,
+        ``restore`` the table into landing folders.
+        """
         cap = batch_messages and batch_messages * STORED_MESSAGE_BYTES
-        messages = stream_parquet(spark, self.path, SCHEMAS["feed_messages"], cap)
+        messages = stream_parquet(spark, self.path, SCHEMAS["feed_messages"], cap, options)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 

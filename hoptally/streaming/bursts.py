@@ -1,8 +1,9 @@
 """Bursts of clicks from one referrer to one destination, separated by quiet spells.
 
 Spark's session windows need a watermark, after which a late click can no longer join two bursts.
-Here the bursts themselves are the state. They are stored cut at the full hour, which bounds what a
-batch reads and what any task holds for one pair of hosts, even a pair that never falls silent.
+But clicks within one stretch of the gap's length always belong together. So the stream keeps one
+running piece per pair of hosts and stretch in Spark's state store, and readers join the pieces. A
+batch touches only the pieces that it changes, and reads nothing that earlier batches wrote.
 """
 
 from __future__ import annotations
@@ -13,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoptally.functions.epoch import HOUR_MS, MINUTE_MS, floor_to
+from hoptally.functions.epoch import MINUTE_MS, floor_to, utc_day
 from hoptally.operators.traffic import click_counts, summed_counts
-from hoptally.sources.tables import Batch, UpsertTable
-from hoptally.streaming.runner import StreamRun, cached, periods_in
+from hoptally.sources.tables import UpsertTable
+from hoptally.streaming.runner import StreamRun
 
 _PAIR = ("source_host", "dest_host")
-_BURST = ("first_ms", "last_ms", "clicks", "first_visits")
 
 
 def _span(first: str, last: str) -> list[Column]:
@@ -44,42 +44,23 @@ class ReferralBursts:
 
     def __init__(self, spark: SparkSession, path: str, gap_ms: int = 5 * MINUTE_MS):
         self._gap_ms = gap_ms
-        burst = ",".join(f"{name}:bigint" for name in _BURST)
-        self._table = UpsertTable(
+        self.pieces = UpsertTable(
             spark,
             path,
-            key="hour_ms bigint, source_host string, dest_host string",
-            values=f"bursts array<struct<{burst}>>, {Batch.SCHEMA}",
+            key="day date, source_host string, dest_host string, stretch_ms bigint",
+            values="first_ms bigint, last_ms bigint, clicks bigint, first_visits bigint",
         )
 
     def start(self, clicks: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start following a stream of clicks."""
-        self._table.create()
-        return run.for_each_batch(clicks.select(*_PAIR, "ts_ms", "first_visit"), self.apply)
-
-    def apply(self, clicks: DataFrame, batch: Batch) -> None:
-        """Merge one batch into the stored bursts of the pairs and hours that it touches."""
-        key = self._table.key
-        # Clicks within one stretch of the gap's length always belong together.
-        fragments = (
-            clicks.withColumn("hour_ms", floor_to("ts_ms", HOUR_MS))
-            .groupBy(*key, floor_to("ts_ms", self._gap_ms))
+        pieces = (
+            clicks.groupBy(*_PAIR, floor_to("ts_ms", self._gap_ms).alias("stretch_ms"))
             .agg(*_span("ts_ms", "ts_ms"), *click_counts())
-            .select(*key, *_BURST)
+            .withColumns({"day": utc_day("stretch_ms"), "version": F.array("clicks")})
         )
-        with cached(fragments) as new:
-            # A failed attempt at this batch may have stored its result already.
-            before = self._table.stored(periods_in(new, "hour_ms")).where(~batch.wrote_row())
-            old = self._table.merged(before.join(new, key, "left_semi"))
-            pieces = new.unionByName(old.select(*key, F.inline("bursts")))
-            merged = merge_bursts(pieces, key, self._gap_ms)
-            rows = merged.groupBy(*key).agg(
-                F.collect_list(F.struct(*_BURST)).alias("bursts"),
-                F.array(F.sum("clicks")).alias("version"),
-            )
-            self._table.upsert(rows.withColumns(batch.columns()))
+        self.pieces.create()
+        return run.for_each_batch(pieces, lambda rows, _: self.pieces.upsert(rows), "update")
 
     def read(self) -> DataFrame:
-        """One row per burst, with those that were cut at the hour joined up again."""
-        pieces = self._table.read().select(*_PAIR, F.inline("bursts"))
-        return merge_bursts(pieces, _PAIR, self._gap_ms)
+        """One row per burst."""
+        return merge_bursts(self.pieces.read(), _PAIR, self._gap_ms)

@@ -2,23 +2,32 @@
 
 A stream-to-stream join would pair every line with every equal message, which is quadratic for a
 text that keeps recurring, and its watermark would make the result depend on the reading order.
-Here both streams are logged as sightings of a text's digest, and a line's deliveries are the
-difference of two running counts.
+Here the stream only logs both inputs as sightings of a text's digest, so a batch reads nothing that
+earlier ones wrote. A reader gets a line's deliveries as the difference of two running counts.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoptally.functions.epoch import MINUTE_MS, floor_to, periods_between, utc_day
+from hoptally.functions.epoch import (
+    DAY_MS,
+    MINUTE_MS,
+    date_of,
+    midnight_ms,
+    periods_between,
+    utc_day,
+)
 from hoptally.functions.json_text import keep_json_objects
 from hoptally.operators.groups import lookup
-from hoptally.sources.tables import Batch, PartitionedTable, UpsertTable
-from hoptally.streaming.runner import StreamRun, cached, periods_in
+from hoptally.sources.tables import LogTable
+from hoptally.streaming.runner import StreamRun
 
-# The log of sightings has one folder per slot of this many deadlines.
+# A text that keeps recurring is judged in slots of this many deadlines, each by one task.
 _SLOT_DEADLINES = 3
 
 
@@ -43,40 +52,25 @@ class DeliveryAudit:
     def __init__(self, spark: SparkSession, root: str, deadline_ms: int = 5 * MINUTE_MS):
         self._deadline_ms = deadline_ms
         self._slot_ms = _SLOT_DEADLINES * deadline_ms
-        self._sightings = PartitionedTable(
+        self._sightings = LogTable(
             spark,
             f"{root}/sightings",
-            "slot bigint, digest binary, at_ms bigint, line_id bigint, message_id bigint",
-            partition="slot",
-        )
-        self._verdicts = UpsertTable(
-            spark,
-            f"{root}/verdicts",
-            key="day date, line_id bigint",
-            values="deliveries bigint, delay_ms bigint",
+            "day date, digest binary, at_ms bigint, line_id bigint, message_id bigint",
         )
 
     def start(self, lines: DataFrame, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start auditing the stream of ``lines`` against the stream of their topic's messages."""
-        self._verdicts.create()
-        return run.for_each_batch(sightings_of(lines, messages), self.apply)
-
-    def apply(self, sightings: DataFrame, _: Batch) -> None:
-        """Log one batch of sightings, and judge again the lines that they can concern."""
-        with cached(sightings.withColumn("slot", floor_to("at_ms", self._slot_ms))) as new:
-            self._sightings.append(new)
-            touched = periods_in(new, "slot")
-            slots = {slot + step * self._slot_ms for slot in touched for step in (-1, 0, 1)}
-            group = ["digest", "slot"]
-            logged = self._by_line_slot(self._sightings.stored(slots))
-            concerned = lookup(logged, self._by_line_slot(new).select(group).distinct(), group)
-            # Ids are unique, so equal rows stem from a retried batch.
-            with cached(concerned.distinct()) as evidence:
-                self._verdicts.upsert(self._judge(evidence))
-
-    def read(self) -> DataFrame:
-        """Per line, its ``deliveries`` and the ``delay_ms`` of the first, as known so far."""
-        return self._verdicts.read().drop("day")
+        self._sightings.create()
+        sightings = sightings_of(lines, messages).withColumn("day", utc_day("at_ms"))
+        return run.for_each_batch(sightings, self._sightings.add)
+
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """Per line of some days, its ``deliveries`` so far and the ``delay_ms`` of the first."""
+        until = last and date_of(midnight_ms(last) + DAY_MS + self._deadline_ms)
+        verdicts = self._judge(self._by_line_slot(self._sightings.read(first, until)))
+        if last:
+            verdicts = verdicts.where(F.col("day") <= last)
+        return verdicts.select("line_id", "deliveries", "delay_ms")
 
     def _by_line_slot(self, sightings: DataFrame) -> DataFrame:
         """File each line under its own slot, and each message under those of its possible lines."""
@@ -97,10 +91,6 @@ class DeliveryAudit:
             .agg(F.count("message_id").alias("messages"))
             .withColumns({"deliveries": deliveries, "next_ms": next_ms})
         )
-        return lookup(evidence.where(F.col("line_id").isNotNull()), moments, moment).withColumns(
-            {
-                "day": utc_day("at_ms"),
-                "delay_ms": F.when(F.col("deliveries") > 0, F.col("next_ms") - F.col("at_ms")),
-                "version": F.array("deliveries"),
-            }
-        )
+        lines = lookup(evidence.where(F.col("line_id").isNotNull()), moments, moment)
+        delay_ms = F.when(F.col("deliveries") > 0, F.col("next_ms") - F.col("at_ms"))
+        return lines.withColumn("delay_ms", delay_ms)

@@ -29,7 +29,7 @@ def start_live_publisher(
 ) -> StreamingQuery:
     """Publish each ``line`` that is exactly one JSON object, unchanged, and drop the others."""
     objects = keep_json_objects(lines.select(F.col("line").alias("value")), "value")
-    return run.start(topics.stream_writer(objects, topic))
+    return run.for_each_batch(objects, lambda rows, batch: topics.send(rows, topic, batch))
 
 
 class ArchiveIngest:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from hoptally.functions.epoch import SECOND_MS
 from hoptally.operators.clicks import decode_clicks, stamped_on_arrival
 from hoptally.operators.windows import SlidingWindows
 from hoptally.sources.stats_tables import StatsTables
-from hoptally.sources.topics import TOPIC_KINDS
+from hoptally.sources.topics import TOPIC_KINDS, folder_name
 from hoptally.streaming.runner import StreamRun
 from hoptally.streaming.snapshots import WindowStats
 
@@ -38,6 +39,8 @@ class RealtimeSettings:
         max_rate: The most messages per second that the job takes in; 0 lifts the cap.
         clock: What time a click counts at: its message's ``arrival``, the ``click`` time in the
             record, or the ``processing`` time of its batch.
+        group: The consumer group. Each has its own position, in a subfolder of the checkpoint.
+        options: Further options of the source, as a JSON object.
     """
 
     source: str
@@ -48,6 +51,8 @@ class RealtimeSettings:
     batch_interval: int = 2
     max_rate: int = 15_000
     clock: str = "arrival"
+    group: str = ""
+    options: str = "{}"
 
     def __post_init__(self) -> None:
         if self.source_kind not in TOPIC_KINDS:
@@ -58,6 +63,18 @@ class RealtimeSettings:
             raise ValueError("the batch interval must be positive and the rate cap not negative")
         if not self.topic_names and self.source_kind != "recorded":
             raise ValueError("name at least one topic")
+        if not isinstance(json.loads(self.options), dict):
+            raise ValueError("the options must be a JSON object")
+
+    @property
+    def state_folder(self) -> str:
+        """Where this consumer group keeps its position and its windows."""
+        return f"{self.checkpoint}/groups/{folder_name(self.group)}" if self.group else self.checkpoint
+
+    @property
+    def windows(self) -> SlidingWindows:
+        """Five-minute windows that slide by two batch intervals."""
+        return SlidingWindows(slide_ms=2 * self.batch_interval * SECOND_MS)
 
     @property
     def topic_names(self) -> list[str]:
@@ -81,11 +98,11 @@ def window_stats(spark: SparkSession, settings: RealtimeSettings) -> WindowStats
     tables = StatsTables(spark, settings.output)
     return WindowStats(
         spark,
-        f"{settings.checkpoint}/panes",
+        f"{settings.state_folder}/panes",
         host_counts=tables.host_counts,
         top_hosts=tables.top_hosts,
         general_stats=tables.general_stats,
-        windows=SlidingWindows(slide_ms=2 * settings.batch_interval * SECOND_MS),
+        windows=settings.windows,
     )
 
 
@@ -95,10 +112,12 @@ def start_realtime_stats(
     """Start the job. With ``drain`` it stops once the messages already waiting are done."""
     source = TOPIC_KINDS[settings.source_kind](settings.source)
     batch_messages = settings.max_rate * settings.batch_interval or None
-    clicks = decode_clicks(source.subscribe(spark, settings.topic_names, batch_messages))
+    options = json.loads(settings.options)
+    messages = source.subscribe(spark, settings.topic_names, batch_messages, settings.group, options)
+    clicks = decode_clicks(messages)
     if settings.clock == "arrival":
         clicks = stamped_on_arrival(clicks)
     elif settings.clock == "processing":
         clicks = stamped_on_arrival(clicks, F.current_timestamp())
-    run = StreamRun(f"{settings.checkpoint}/stream", None if drain else settings.batch_interval)
+    run = StreamRun(f"{settings.state_folder}/stream", None if drain else settings.batch_interval)
     return window_stats(spark, settings).start(clicks, run)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -65,6 +66,14 @@ class StreamRun:
             return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(identify))
 
 
+def stop_when_idle(query: StreamingQuery) -> None:
+    """Let a stream with an interval finish the batch it is on, and stop it before the next."""
+    while query.isActive and not query.status["message"].startswith("Waiting"):
+        time.sleep(0.05)
+    query.stop()
+    query.awaitTermination()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch's rows for several actions. Lost blocks are computed again."""

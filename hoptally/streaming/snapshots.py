@@ -2,7 +2,8 @@
 
 Spark's windowed aggregations need a watermark, which drops late clicks and holds back the last
 windows. Here the state is instead a pair of tables of per-pane counts. Each micro-batch adds its
-own, reads back only the blocks of time near them, and rewrites the snapshots that they bear on.
+own, reads back only the blocks of time near them, and rewrites the windows that they bear on, also
+those that have yet to end. So each window can be served as soon as it ends, clicks or no clicks.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,14 +22,19 @@ from hoptally.operators.clicks import INBOUND, OUTBOUND
 from hoptally.operators.snapshots import versioned_writes
 from hoptally.operators.windows import COUNTRY, FACETS, LEADERS, SlidingWindows
 from hoptally.session import in_background, materialize
-from hoptally.sources.tables import Batch, CounterTable, PartitionedTable, UpsertTable
-from hoptally.streaming.runner import StreamRun, cached, periods_in
+from hoptally.sources.tables import Batch, CounterTable, SnapshotTable
+from hoptally.streaming.runner import StreamRun, cached
+from hoptally.streaming.state import PeriodState
 
-_SUMMARY_SCHEMA = "pane_clicks bigint, ts_ms bigint, host_sketch binary, country_sketch binary"
-_HOSTS_SCHEMA = "direction string, hostname string, clicks bigint, pane_clicks bigint"
+_SUMMARY_SCHEMA = (
+    "pane_ms bigint, pane_clicks bigint, ts_ms bigint, host_sketch binary, country_sketch binary"
+)
+_HOSTS_SCHEMA = "pane_ms bigint, direction string, hostname string, clicks bigint, pane_clicks bigint"
 
 
-def start_snapshot_upserts(writes: DataFrame, table: UpsertTable, run: StreamRun) -> StreamingQuery:
+def start_snapshot_upserts(
+    writes: DataFrame, table: SnapshotTable, run: StreamRun
+) -> StreamingQuery:
     """Apply a stream of logged snapshot writes to their table."""
     table.create()
     return run.for_each_batch(versioned_writes(writes), lambda rows, _: table.upsert(rows))
@@ -38,7 +44,7 @@ class WindowStats:
     """Maintains any of the three statistics tables from one stream of clicks.
 
     ``state_path`` belongs to the stream just as its checkpoint does. It must stay the same, and so
-    must ``windows``, for as long as the output tables are continued.
+    must ``windows`` and ``share``, for as long as the output tables are continued.
     """
 
     def __init__(
@@ -47,8 +53,8 @@ class WindowStats:
         state_path: str,
         *,
         host_counts: CounterTable | None = None,
-        top_hosts: UpsertTable | None = None,
-        general_stats: UpsertTable | None = None,
+        top_hosts: SnapshotTable | None = None,
+        general_stats: SnapshotTable | None = None,
         windows: SlidingWindows = SlidingWindows(),
         k: int = LEADERS,
         share: Fraction = ONE_PERCENT,
@@ -60,12 +66,17 @@ class WindowStats:
         self._windows = windows
         self._k = k
         self._share = share
-        part = f"block bigint, pane_ms bigint, {Batch.SCHEMA}"
-        self._summaries = PartitionedTable(
-            spark, f"{state_path}/summaries", f"{part}, {_SUMMARY_SCHEMA}", "block"
+        self._summaries = PeriodState(
+            spark,
+            f"{state_path}/summaries",
+            _SUMMARY_SCHEMA,
+            lambda parts: self._by_block(sliding.merged_summaries(parts)),
         )
-        self._hosts = PartitionedTable(
-            spark, f"{state_path}/hosts", f"{part}, {_HOSTS_SCHEMA}", "block"
+        self._hosts = PeriodState(
+            spark,
+            f"{state_path}/hosts",
+            f"{_HOSTS_SCHEMA}, stands_out boolean",
+            lambda parts: self._by_block(sliding.merged_hosts(parts, share)),
         )
 
     def start(self, clicks: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -81,51 +92,57 @@ class WindowStats:
         The steps are small next to the time it takes to launch them, so those that don't depend
         on each other run side by side.
         """
+        windows = self._windows
         with (
-            cached(sliding.tally_panes(clicks, self._windows, self._facets())) as tallies,
+            cached(sliding.tally_panes(clicks, windows, self._facets())) as tallies,
             in_background(self._spark) as meanwhile,
         ):
-            blocks = meanwhile(partial(self._blocks_near, tallies))
+            spans = self._by_block(tallies).groupBy("period").agg(F.min("pane_ms"), F.max("pane_ms"))
+            touched = meanwhile(spans.collect)
 
-            def with_earlier(table: PartitionedTable, panes: DataFrame) -> DataFrame:
+            def with_earlier(state: PeriodState, panes: DataFrame, reach_ms: int, *order: str):
                 """Store this batch's parts of panes, and return them with those stored nearby."""
-                block = floor_to("pane_ms", self._windows.length_ms)
-                parts = panes.withColumns({"block": block, **batch.columns()})
-                earlier = table.stored(blocks.result())
-                meanwhile(partial(table.append, parts))
-                return earlier.unionByName(parts)
-
-            def changed_windows() -> DataFrame:
-                summaries = with_earlier(self._summaries, sliding.pane_summaries(tallies))
-                changed = sliding.snapshot_windows(summaries, self._windows, batch.wrote_row())
-                return materialize(changed)
-
-            changed = meanwhile(changed_windows)
+                parts, blocks = self._by_block(panes), [span.period for span in touched.result()]
+                earlier = state.before(batch, self._blocks_near(touched.result(), reach_ms))
+                meanwhile(partial(state.add, parts, batch, blocks, *order))
+                marked = parts.withColumn("is_new", F.lit(True))
+                return earlier.withColumn("is_new", F.lit(False)).unionByName(marked)
+
+            def changed_runs() -> DataFrame:
+                # A run's content lies within one reach, and the panes that bound it within two.
+                summaries = sliding.pane_summaries(tallies)
+                summaries = with_earlier(self._summaries, summaries, 2 * windows.reach_ms)
+                return materialize(sliding.window_runs(summaries, windows, F.col("is_new")))
+
+            changed = meanwhile(changed_runs)
             if self._host_counts:
                 meanwhile(lambda: self._host_counts.add(sliding.minute_counters(tallies), batch))
             if self._general_stats:
-                meanwhile(lambda: _upsert_snapshots(self._general_stats, changed.result()))
+                meanwhile(lambda: self._upsert(self._general_stats, changed.result()))
             if self._top_hosts:
-                hosts = with_earlier(self._hosts, sliding.pane_hosts(tallies))
-                hosts = sliding.contenders(hosts, self._windows, self._share)
-                hitters = sliding.heavy_hitters(hosts, changed.result(), self._windows, self._share)
+                hosts = sliding.pane_hosts(tallies, self._share)
+                hosts = with_earlier(self._hosts, hosts, windows.reach_ms, "stands_out")
+                hosts = sliding.contenders(hosts, windows)
+                hitters = sliding.heavy_hitters(hosts, changed.result(), windows, self._share)
                 leaders = sliding.with_leaders(changed.result(), hitters, self._k)
-                _upsert_snapshots(self._top_hosts, leaders)
+                self._upsert(self._top_hosts, leaders)
 
     def _facets(self) -> list[str]:
         needs = {INBOUND: self._top_hosts or self._host_counts, COUNTRY: self._general_stats}
         return [OUTBOUND, *(facet for facet, needed in needs.items() if needed)]
 
-    def _blocks_near(self, tallies: DataFrame) -> set[int]:
-        """The blocks that hold the panes of every window these tallies can change or cut short."""
-        length = self._windows.length_ms
-        touched = periods_in(tallies, floor_to("pane_ms", length))
-        return {block + step * length for block in touched for step in (-1, 0, 1, 2)}
-
+    def _by_block(self, panes: DataFrame) -> DataFrame:
+        return panes.withColumn("period", floor_to("pane_ms", self._windows.length_ms))
 
-def _upsert_snapshots(table: UpsertTable, changed: DataFrame) -> None:
-    """A newer click in the same slide gives a snapshot a new key, so the former one must go."""
-    overtaken = changed.where("former_ts_ms < ts_ms").select(
-        utc_day("former_ts_ms").alias("day"), F.col("former_ts_ms").alias("ts_ms")
-    )
-    table.upsert(sliding.as_snapshots(changed), overtaken)
+    def _blocks_near(self, spans: list[Row], reach_ms: int) -> set[int]:
+        length = self._windows.length_ms
+        return {
+            block * length
+            for _, first, last in spans
+            for block in range((first - reach_ms) // length, (last + reach_ms) // length + 1)
+        }
+
+    def _upsert(self, table: SnapshotTable, runs: DataFrame) -> None:
+        """A window that spans midnight may have been stored under the day before, so it goes to both."""
+        days = F.array(utc_day(F.col("first_end_ms") - self._windows.length_ms), "day")
+        table.upsert(sliding.as_snapshots(runs).withColumn("day", F.explode(F.array_distinct(days))))

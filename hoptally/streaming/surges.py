@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoptally.functions.columns import ONE_PERCENT, reaches_share, sum_where
-from hoptally.functions.epoch import HOUR_MS, MINUTE_MS, floor_to, periods_between, utc_day
+from hoptally.functions.epoch import MINUTE_MS, floor_to, periods_between, utc_day
 from hoptally.operators.groups import lookup
-from hoptally.sources.tables import Batch, CounterTable, UpsertTable
+from hoptally.session import in_background
+from hoptally.sources.tables import Batch, UpsertTable
 from hoptally.streaming.runner import StreamRun, cached, periods_in
+from hoptally.streaming.state import PeriodState
+
+_PERIOD_MS = 10 * MINUTE_MS
+_COUNTED = ("period", "minute_ms", "dest_host")
 
 
 @dataclass(frozen=True)
@@ -80,11 +85,11 @@ class SurgeAlerts:
 
     def __init__(self, spark: SparkSession, root: str, rule: SurgeRule = SurgeRule()):
         self._rule = rule
-        self._counts = CounterTable(
+        self._counts = PeriodState(
             spark,
             f"{root}/counts",
-            key="hour_ms bigint, minute_ms bigint, dest_host string",
-            counters=["clicks"],
+            "minute_ms bigint, dest_host string, clicks bigint",
+            lambda parts: parts.groupBy(*_COUNTED).agg(F.sum("clicks").alias("clicks")),
         )
         self._alerts = UpsertTable(
             spark,
@@ -105,19 +110,20 @@ class SurgeAlerts:
         """Count one batch, and judge again the minutes that it or its aftermath touches."""
         minute, reach_ms = F.col("minute_ms"), self._rule.prior_ms
         increments = (
-            clicks.groupBy(floor_to("ts_ms", MINUTE_MS).alias("minute_ms"), "dest_host")
+            clicks.withColumn("minute_ms", floor_to("ts_ms", MINUTE_MS))
+            .withColumn("period", floor_to(minute, _PERIOD_MS))
+            .groupBy(*_COUNTED)
             .agg(F.count("*").alias("clicks"))
-            .withColumn("hour_ms", floor_to(minute, HOUR_MS))
         )
-        with cached(increments) as new:
-            self._counts.add(new, batch)
+        with cached(increments) as new, in_background(clicks.sparkSession) as meanwhile:
             touched = new.select("minute_ms").distinct()
-            near = periods_between(minute - reach_ms, minute + reach_ms, HOUR_MS)
-            hours = periods_in(touched.select(near.alias("hour_ms")), "hour_ms")
+            near = periods_between(minute - reach_ms, minute + reach_ms, _PERIOD_MS).alias("period")
+            earlier = self._counts.before(batch, periods_in(touched.select(near), "period"))
+            meanwhile(lambda: self._counts.add(new, batch, periods_in(new, "period")))
             affected = touched.select(
                 periods_between(minute, minute + reach_ms, MINUTE_MS).alias("minute_ms")
             )
-            with cached(self._counts.merged(self._counts.stored(hours))) as counts:
+            with cached(self._counts.merged(earlier.unionByName(new))) as counts:
                 version = F.array(F.col("all_clicks") + F.col("prior_all_clicks"))
                 judged = judge_minutes(counts, affected, self._rule).withColumn("version", version)
                 self._alerts.upsert(judged.withColumn("day", utc_day(minute)))

@@ -2,18 +2,21 @@
 
 import gzip
 import json
+import math
 import random
 from collections import Counter
 
 import pytest
 
-from hoptally.jobs.archive import backfill_archive, check_archive, consolidate_archive
+from hoptally.jobs.archive import backfill_archive, check_archive, consolidate_archive, load_history
 from hoptally.jobs.publishing import stored_numbers
-from hoptally.plans import archive
+from hoptally.operators.counters import count_hosts_by_minute
+from hoptally.plans import archive, counters
 from hoptally.sources import gzip_lines
 from hoptally.sources.datasets import SCHEMAS, read_dataset
+from hoptally.sources.tables import Batch
 from tests import brute_force
-from tests.support import bag, frame, records
+from tests.support import MIDNIGHT, bag, click_json, frame, records
 
 
 @pytest.fixture(params=["sample_data", "awkward_data"])
@@ -44,6 +47,16 @@ def test_a_body_cut_anywhere_is_damaged():
     assert [gzip_lines.count_lines(body[:size]) for size in range(len(body))] == [None] * len(body)
 
 
+@pytest.mark.parametrize("held, passes", [(10**7, 1), (10, 2)])
+def test_only_content_too_large_to_hold_is_inflated_twice(monkeypatch, held, passes):
+    body, inflate, calls = gzip.compress(b"line\n" * 200_000), gzip_lines.inflate, []
+    monkeypatch.setattr(gzip_lines, "_HELD_CHARACTERS", held)
+    monkeypatch.setattr(gzip_lines, "inflate", lambda body: calls.append(1) or inflate(body))
+    assert sum(text.count("line") for _, text in gzip_lines.sound_blocks(body)) == 200_000
+    assert len(calls) == passes
+    assert list(gzip_lines.sound_blocks(body[:-1])) == []
+
+
 def test_scan(spark, data_dir):
     expected = [
         (file["file_name"], file["archive_year"], number, line)
@@ -86,15 +99,16 @@ def test_consolidation_writes_every_object_compactly(spark, data_dir, tmp_path):
         }
 
 
-def test_consolidating_a_year_again_replaces_only_that_year_and_never_wipes_it(spark, tmp_path):
+def test_consolidating_a_year_again_replaces_only_that_year_even_by_nothing(spark, tmp_path):
     def consolidate(contents):
         rows = [(f"redirect_data{year}.gz", year, gzip.compress(text)) for year, text in contents]
-        consolidate_archive(frame(spark, SCHEMAS["archive_files"], rows), str(tmp_path))
+        return consolidate_archive(frame(spark, SCHEMAS["archive_files"], rows), str(tmp_path))
 
     consolidate([(2021, b'{"a": 1}'), (2022, b'{"a": 2}'), (2023, b'{"a": 3}')])
-    consolidate([(2022, b'{"a": 4}'), (2023, b"nothing usable")])
+    report = consolidate([(2022, b'{"a": 4}'), (2023, b"nothing usable")])
+    assert bag(report.select("archive_year", "records")) == bag([(2022, 1), (2023, 0)])
     written = spark.read.text(str(tmp_path / "records"))
-    assert bag(written) == bag([('{"a":1}', 2021), ('{"a":4}', 2022), ('{"a":3}', 2023)])
+    assert bag(written) == bag([('{"a":1}', 2021), ('{"a":4}', 2022)])
 
 
 def test_coverage_gaps(spark, data_dir):
@@ -118,3 +132,65 @@ def test_a_second_backfill_replaces_and_never_adds(spark, awkward_data, tmp_path
     tables = backfill_archive(files, str(tmp_path))
     clicks = brute_force.decode(all_lines(awkward_data))
     brute_force.assert_stored_numbers(stored_numbers(tables), clicks)
+
+
+def archive_of(spark, lines_by_year):
+    rows = [
+        (f"redirect_data{year}.gz", year, gzip.compress("\n".join(lines).encode()))
+        for year, lines in lines_by_year.items()
+    ]
+    return frame(spark, SCHEMAS["archive_files"], rows)
+
+
+def test_a_backfill_of_a_corrected_archive_equals_a_fresh_one(spark, tmp_path):
+    wrong, right = click_json(t=MIDNIGHT), click_json(t=MIDNIGHT - 86_400)
+    backfill_archive(archive_of(spark, {2024: [wrong]}), str(tmp_path))
+    tables = backfill_archive(archive_of(spark, {2024: [right]}), str(tmp_path))
+    brute_force.assert_stored_numbers(stored_numbers(tables), brute_force.decode([right]))
+
+    live = frame(spark, brute_force.CLICK_SCHEMA, brute_force.decode([wrong]))
+    tables.host_counts.add(count_hosts_by_minute(live), Batch("stream"))
+    backfill_archive(archive_of(spark, {2024: []}), str(tmp_path))
+    assert set(bag(stored_numbers(tables).select("ts_ms"))) == {(MIDNIGHT * 1000,)}
+
+
+def typed_plainly(record):
+    def fits(value, kind):
+        if kind == "array<double>":
+            numbers = [item for item in value if item is not None] if type(value) is list else [""]
+            return all(type(item) in (int, float) and abs(item) < math.inf for item in numbers)
+        if kind == "string":
+            return type(value) is str
+        return type(value) is int and max(value, ~value).bit_length() < (32 if kind == "int" else 64)
+
+    columns = [column.split() for column in SCHEMAS["redirect_log"].split(", ")[1:]]
+    given = [(record.get(name.replace("click_id", "_id")), kind) for name, kind in columns]
+    misfits = sum(value is not None and not fits(value, kind) for value, kind in given)
+    return *(value if fits(value, kind) else None for value, kind in given), misfits
+
+
+def test_history_load(spark, data_dir):
+    assert bag(archive.archive_history_load(spark, data_dir)) == bag(
+        (file["file_name"], number, file["archive_year"], *typed_plainly(record))
+        for file in brute_force.archive(data_dir)
+        for number, record in enumerate(map(brute_force.json_object, file["lines"]), 1)
+        if record is not None
+    )
+
+
+def test_a_misfit_leaves_the_other_columns_intact(spark, tmp_path):
+    values = ["null", '"7"', "7", "-0", "7.0", "7e0", "true", "{}", '"[1]"', str(2**31), str(2**63)]
+    values += ["[]", "[ 1 , null, -2.5E+3 ]", "[1e999]", '["1"]', "[[1]]", "[true]", "[{}]"]
+    lines = [f'{{"{key}": {value}, "g": "x"}}' for key in ("t", "nk", "r", "ll") for value in values]
+    history = load_history(archive_of(spark, {2024: lines}), str(tmp_path)).read()
+    assert bag(history.drop("file_name", "archive_year", "line_id")) == bag(
+        (number, *typed_plainly(json.loads(line))) for number, line in enumerate(lines, 1)
+    )
+
+
+def test_loaded_years_stand_in_for_the_history_and_are_replaced_one_by_one(spark, tmp_path):
+    load_history(archive_of(spark, {year: [click_json()] for year in (2021, 2022, 2023)}), str(tmp_path))
+    table = load_history(archive_of(spark, {2022: [click_json()] * 2, 2023: ["junk"]}), str(tmp_path))
+    assert bag(table.read().select("archive_year")) == bag([(2021,), (2022,), (2022,)])
+    assert table.read().select("line_id").distinct().count() == 3
+    assert bag(counters.host_minute_counts(spark, str(tmp_path)).select("total")) == {(3,): 2}

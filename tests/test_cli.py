@@ -31,7 +31,9 @@ def json_lines(folder):
 
 def test_from_archive_to_exports_and_answers(spark, run, tmp_path, capsys):
     run("backfill @/archive @/stats")
-    run("compact @/stats @/compact")
+    run("compact @/stats --first 2024-03-07")
+    assert [line[-22:] for line in capsys.readouterr().out.split()] == ["day=2024-03-07/layer=1"] * 3
+    run("copy @/stats @/compact")
     run("export @/compact @/export --first 2024-03-07")
     ts = MIDNIGHT * 1000 + 1000
     top = {"ts": ts, "inbound": {"news.test": 1}, "outbound": {"park.example": 1}}
@@ -87,6 +89,8 @@ def test_from_both_publishers_to_live_statistics(spark, run, tmp_path, monkeypat
 def test_consolidate_and_ingest_a_folder_of_downloads(spark, run, tmp_path):
     run("consolidate @/archive @/years --year 2024")
     assert len(json_lines(tmp_path / "years/records/archive_year=2024")) == 2
+    run("load-history @/archive @/history")
+    assert spark.read.parquet(str(tmp_path / "history/redirect_log.parquet")).count() == 2
     for _ in range(2):
         run("ingest @/archive @/loaded --checkpoint @/checkpoint")
     ledger = spark.read.parquet(str(tmp_path / "loaded/ledger"))
@@ -95,6 +99,15 @@ def test_consolidate_and_ingest_a_folder_of_downloads(spark, run, tmp_path):
     )
 
 
+def test_restore_and_consume_a_backlog(spark, run, tmp_path, tiny_data):
+    recorded = f"{tiny_data}/feed_messages.parquet"
+    run(f"restore {recorded} @/topics")
+    run("consume audit @/groups --landing @/topics --topic live,replay --option maxFileAge 30d")
+    wanted = spark.read.parquet(recorded).where("topic IN ('live', 'replay')")
+    stored = spark.read.parquet(str(tmp_path / "groups/deliveries"))
+    assert bag(stored.select("message_id", "value")) == bag(wanted.select("message_id", "value"))
+
+
 def test_history_commands_agree_with_each_other(spark, run, tmp_path, awkward_data):
     history = f"{awkward_data}/redirect_log.parquet"
     StatsTables(spark, str(tmp_path / "stats")).create()

@@ -1,9 +1,14 @@
 """Late clicks revise what earlier batches concluded."""
 
+from datetime import date
+
+from hoptally.sources.stats_tables import StatsTables
 from hoptally.sources.tables import Batch
 from hoptally.streaming.bursts import ReferralBursts
+from hoptally.streaming.runner import StreamRun
+from hoptally.streaming.snapshots import WindowStats
 from hoptally.streaming.surges import SurgeAlerts
-from tests.brute_force import CLICK_SCHEMA
+from tests.brute_force import CLICK_SCHEMA, Click, snapshots
 from tests.support import MIDNIGHT, bag, frame
 
 
@@ -14,11 +19,16 @@ def clicks_at(spark, *visits):
 
 
 def test_a_late_click_joins_two_bursts_across_midnight(spark, tmp_path):
-    bursts = ReferralBursts(spark, str(tmp_path))
-    bursts.apply(clicks_at(spark, (-310, "park"), (290, "park"), (591, "park")), Batch("stream", 0))
-    assert bag(bursts.read().select("clicks")) == bag([(1,), (1,), (1,)])
-    bursts.apply(clicks_at(spark, (-10, "park")), Batch("stream", 1))
-    assert bag(bursts.read().select("clicks")) == bag([(3,), (1,)])
+    bursts, inbox = ReferralBursts(spark, str(tmp_path / "bursts")), str(tmp_path / "inbox")
+
+    def deliver(*seconds):
+        clicks_at(spark, *[(second, "park") for second in seconds]).write.parquet(inbox, "append")
+        clicks = spark.readStream.schema(CLICK_SCHEMA).parquet(inbox)
+        bursts.start(clicks, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+        return bag(bursts.read().select("clicks"))
+
+    assert deliver(-310, 290, 591) == bag([(1,), (1,), (1,)])
+    assert deliver(-10) == bag([(3,), (1,)])
 
 
 def test_an_alert_is_withdrawn_and_raised_again(spark, tmp_path):
@@ -33,3 +43,28 @@ def test_an_alert_is_withdrawn_and_raised_again(spark, tmp_path):
         alerts.apply(clicks_at(spark, *visits), Batch("stream", number))
         standing = alerts.read().select("dest_host", "prior_clicks", "prior_all_clicks")
         assert bag(standing) == bag(expected)
+
+
+def test_the_state_that_a_batch_opens_stays_small_however_many_came_before(spark, tmp_path):
+    tables, seen, opened = StatsTables(spark, str(tmp_path)), [], []
+    stats = WindowStats(spark, str(tmp_path / "panes"), top_hosts=tables.top_hosts)
+    for number in range(16):
+        # Each batch moves on within one block, and also adds late clicks to the same old pane.
+        clicks = clicks_at(spark, (4 * number, "park"), (-3600, "park"), (-3600, "zoo"))
+        stats.apply(clicks, Batch("stream", number))
+        seen += [Click(*row) for row in clicks.collect()]
+        old = stats._hosts.before(Batch("stream", number + 1), [(MIDNIGHT - 3600) * 1000])
+        opened.append((len(old.inputFiles()), old.count()))
+    assert opened == [(n.bit_count(), 3 * n.bit_count()) for n in range(1, 17)]
+    assert bag(tables.top_hosts.read().select("ts_ms", "outbound")) == bag(
+        (ts_ms, snapshot["outbound"]) for ts_ms, snapshot in snapshots(seen).items()
+    )
+
+
+def test_a_window_across_midnight_moves_to_the_day_of_its_newest_click(spark, tmp_path):
+    table = StatsTables(spark, str(tmp_path)).general_stats
+    stats = WindowStats(spark, str(tmp_path / "panes"), general_stats=table)
+    stats.apply(clicks_at(spark, (-200, "zoo"), (-100, "park")), Batch("stream", 0))
+    stats.apply(clicks_at(spark, (50, "lab")), Batch("stream", 1))
+    eve = date(2024, 3, 6)
+    assert max(run.window_end_ms for run in table.windows(eve, eve).collect()) == (MIDNIGHT + 48) * 1000

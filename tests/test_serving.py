@@ -1,8 +1,11 @@
-"""The dashboard's questions for a single moment, and responses too long for one page."""
+"""The dashboard's questions for a single moment, and the responses that are written."""
+
+import json
 
 import pytest
 
 from hoptally.functions.epoch import DAY_MS, MINUTE_MS, utc_day
+from hoptally.jobs.publishing import answer_count_calls
 from hoptally.operators import serving
 from hoptally.sources.datasets import SCHEMAS
 from hoptally.sources.stats_tables import StatsTables
@@ -25,16 +28,21 @@ def test_recent_counts_span_every_day_between_and_read_no_other(spark, tmp_path)
     assert "GreaterThanOrEqual(minute_ms" in plan.split("PushedFilters")[1]
 
 
-def test_an_oversized_call_is_answered_whole_in_pages(spark):
-    rows = [(NOW - age * MINUTE_MS, host, 1, 0) for age in range(5) for host in "ab"]
+def test_every_call_gets_one_complete_response(spark, tmp_path):
+    ages = (2000, 2800)
+    rows = [(NOW - age * MINUTE_MS, "a", 1, 0) for age in ages]
     counters = frame(spark, "minute_ms bigint, hostname string, total int, first_visits int", rows)
-    asks = {1: ("a,b", "999999999"), 2: ("a", "4"), 3: ("a", "0")}
+    many_hosts = ",".join(["a", *map(str, range(999))])
+    asks = {1: (many_hosts, "2880"), 2: ("a,b", "999999999"), 3: ("a", "4"), 4: ("a", "0")}
     calls = frame(
         spark, SCHEMAS["api_calls"], [(n, NOW * 1000, "/stats/counts", *asks[n]) for n in asks]
     )
-    matches = serving.match_counters(serving.count_requests(calls, page_size=4), counters)
-    sizes = {row[:2]: len(row.body) for row in serving.count_responses(calls, matches).collect()}
-    assert sizes == {(1, 0): 4, (1, 1): 4, (1, 2): 2, (2, 0): 4, (3, 0): 0}
+    answer_count_calls(calls, counters, str(tmp_path / "out"))
+    lines = [line for file in tmp_path.glob("out/part*") for line in file.read_text().splitlines()]
+    both = [dict(ts=minute_ms, hostname="a", total=1, unique=0) for minute_ms, *_ in sorted(rows)]
+    assert sorted(map(json.loads, lines), key=lambda response: response["call_id"]) == [
+        {"call_id": n, "body": both if n < 3 else []} for n in asks
+    ]
 
 
 @pytest.mark.parametrize(
@@ -50,7 +58,9 @@ def test_an_oversized_call_is_answered_whole_in_pages(spark):
 def test_the_latest_snapshot_is_of_today_and_of_an_ended_window(spark, now, top_hosts, general):
     rows = [(NOW - DAY_MS, NOW - DAY_MS, 1), (NOW - 5000, NOW - 4000, 2), (NOW + 2, NOW, 3)]
     snapshots = frame(spark, "ts_ms bigint, window_end_ms bigint, write_id bigint", rows)
-    snapshots = snapshots.withColumn("day", utc_day("ts_ms"))
+    snapshots = snapshots.withColumns(
+        {"day": utc_day("ts_ms"), "first_end_ms": snapshots.window_end_ms}
+    )
     expected = {serving.latest_top_hosts: top_hosts, serving.latest_general_stats: general}
     for latest, ts_ms in expected.items():
         assert [row.ts_ms for row in latest(snapshots, now).collect()] == [ts_ms] * bool(ts_ms)

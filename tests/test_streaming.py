@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoptally.jobs.publishing import stored_numbers
 from hoptally.operators.counters import COUNTER_COLUMNS
 from hoptally.operators.snapshots import board_sizes
-from hoptally.plans import cleaning, counters, inputs, monitors, snapshots, windows
+from hoptally.plans import cleaning, counters, inputs, live, monitors, snapshots, windows
 from hoptally.sources.datasets import dataset_path, read_dataset, stream_dataset
 from hoptally.sources.stats_tables import StatsTables
 from hoptally.sources.tables import UpsertTable
@@ -218,7 +218,7 @@ def test_realtime_job_recovers_from_a_batch_that_was_half_written(spark, feed, m
 
 def test_realtime_job_on_the_sample_feed(spark, sample_data):
     clicks = clicks_in(sample_data, "epoch_ms(received_at)")
-    brute_force.assert_stored_numbers(windows.realtime_stats_job(spark, sample_data), clicks)
+    brute_force.assert_stored_numbers(live.realtime_stats_job(spark, sample_data), clicks)
 
 
 def test_general_stats_on_the_sample_feed(spark, sample_data):

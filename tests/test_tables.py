@@ -21,7 +21,7 @@ def upserts(spark, path):
 
 
 def files_of(path, day):
-    return {file: file.stat().st_mtime_ns for file in (path / f"day={day}").iterdir()}
+    return {file: file.stat().st_mtime_ns for file in (path / f"day={day}").rglob("*")}
 
 
 def test_a_missing_table_is_an_error_and_a_created_one_is_empty(spark, tmp_path):
@@ -40,15 +40,27 @@ def test_replace_touches_only_its_own_days_and_create_none(spark, tmp_path):
     table.create()
     assert files_of(tmp_path, MONDAY) == monday
     assert bag(table.read()) == bag([(MONDAY, "a", 1), (TUESDAY, "c", 3)])
-    assert bag(table.stored([TUESDAY, WEDNESDAY])) == bag([(TUESDAY, "c", 3)])
-    assert table.stored([WEDNESDAY]).count() == table.stored([]).count() == 0
+    assert bag(table.stored(TUESDAY, WEDNESDAY)) == bag([(TUESDAY, "c", 3)])
+    assert table.stored(WEDNESDAY).count() == table.stored(TUESDAY, MONDAY).count() == 0
 
 
 def test_reading_a_range_of_days_opens_no_other_day(spark, tmp_path):
     table = counters(spark, tmp_path)
     table.replace(frame(spark, ROWS, [(MONDAY, "a", 1), (TUESDAY, "b", 2)]))
-    (tmp_path / f"day={MONDAY}" / "broken.parquet").write_text("corrupted for the test")
-    assert bag(table.read(TUESDAY, WEDNESDAY)) == bag([(TUESDAY, "b", 2)])
+    for file in tmp_path.glob(f"day={MONDAY}/*/*.parquet"):
+        file.write_text("corrupted for the test")
+    for last in (TUESDAY, WEDNESDAY, date.max, None):
+        rows = table.read(TUESDAY, last)
+        assert all(f"day={TUESDAY}" in file for file in rows.inputFiles())
+        assert bag(rows) == bag([(TUESDAY, "b", 2)])
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_a_named_day_is_replaced_even_by_nothing(spark, tmp_path, keyed):
+    table = counters(spark, tmp_path) if keyed else PartitionedTable(spark, str(tmp_path), ROWS)
+    table.replace(frame(spark, ROWS, [(day, "a", 1) for day in (MONDAY, TUESDAY, WEDNESDAY)]))
+    table.replace(frame(spark, ROWS, [(TUESDAY, "b", 2)]), [TUESDAY, WEDNESDAY])
+    assert bag(table.read()) == bag([(MONDAY, "a", 1), (TUESDAY, "b", 2)])
 
 
 def test_a_log_keeps_repeated_rows_but_not_repeated_batches(spark, tmp_path):
@@ -75,7 +87,7 @@ def test_a_batch_retried_after_compactions_still_counts_once(spark, tmp_path):
     second.add(rows, Batch("stream", 3))
     second.add(rows, Batch("stream", 4))
     second.compact_into(third)
-    assert third.stored().count() == 2
+    assert third.stored().count() == 1
     assert bag(third.read()) == bag([(MONDAY, "a", 5)])
 
 
@@ -90,11 +102,36 @@ def test_the_greatest_version_wins_whatever_the_order(spark, tmp_path):
     assert files_of(tmp_path, TUESDAY) == tuesday
 
 
-def test_a_withdrawal_outlasts_compaction_and_retries(spark, tmp_path):
-    table, compacted = upserts(spark, tmp_path / "a"), upserts(spark, tmp_path / "b")
-    schema = f"{ROWS}, version array<bigint>"
-    rows = frame(spark, schema, [(MONDAY, "a", 1, [1]), (MONDAY, "b", 2, [1])])
-    table.upsert(rows, withdrawn=rows.where("name = 'a'"))
-    table.compact_into(compacted)
-    compacted.upsert(rows)
-    assert bag(compacted.read()) == bag([(MONDAY, "b", 2)])
+def test_compacting_one_day_leaves_one_row_per_key_and_touches_no_other_day(spark, tmp_path):
+    table = counters(spark, tmp_path)
+    rows = frame(spark, ROWS, [(MONDAY, "a", 1), (TUESDAY, "a", 1), (TUESDAY, "b", 1)])
+    table.add(rows, Batch("stream", 0))
+    table.add(rows.where("name = 'a'"), Batch("stream", 1))
+    monday = files_of(tmp_path, MONDAY)
+    for _ in range(2):
+        table.compact(TUESDAY, TUESDAY)
+    assert files_of(tmp_path, MONDAY) == monday
+    assert table.stored(TUESDAY, TUESDAY).count() == 2
+    assert sorted(folder[-7:] for folder in table.superseded()) == ["layer=0", "layer=1"]
+
+    # The last batch had been stored only in part, and is now run again in full.
+    table.add(rows, Batch("stream", 1))
+    assert bag(table.read()) == bag([(MONDAY, "a", 2), (TUESDAY, "a", 2), (TUESDAY, "b", 2)])
+
+
+def test_an_interrupted_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+    table, rows = counters(spark, tmp_path), frame(spark, ROWS, [(MONDAY, "a", 1), (MONDAY, "b", 1)])
+    table.add(rows, Batch("stream", 0))
+    write = table._write
+
+    def write_half(rows, mode):
+        write(rows.where("name = 'a'"), mode)
+        raise OSError("storage failure, made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "_write", write_half)
+        table.compact()
+    table.add(rows, Batch("stream", 1))
+    for _ in range(2):
+        assert bag(table.read()) == bag([(MONDAY, "a", 2), (MONDAY, "b", 2)])
+        table.compact()

@@ -3,6 +3,7 @@
 import pytest
 
 from hoptally.sources.topics import FolderTopics, KafkaTopics, kafka_messages
+from hoptally.streaming.ingest import start_live_publisher
 from hoptally.streaming.realtime import RealtimeSettings
 from hoptally.streaming.runner import StreamRun
 from tests.support import bag, frame
@@ -15,6 +16,8 @@ def test_kafka_options():
     capped = kafka.source_options(["a", "b"], 30_000)
     assert capped.items() >= {("subscribe", "a,b"), ("maxOffsetsPerTrigger", "30000")}
     assert "maxOffsetsPerTrigger" not in kafka.source_options(["a"], None)
+    chosen = kafka.source_options(["a"], None, "stats", {"startingOffsets": "latest"})
+    assert chosen.items() >= {("kafka.group.id", "stats"), ("startingOffsets", "latest")}
     assert kafka.bulk_options("a", 10).items() >= {("topic", "a"), ("kafka.acks", "1")}
     assert kafka.live_options("a").items() >= {("kafka.acks", "all"), ("kafka.retries", "10")}
 
@@ -28,18 +31,45 @@ def test_kafka_records_become_messages(spark):
     assert messages.select("message_id").distinct().count() == 2
 
 
-def test_a_subscriber_gets_each_message_of_its_topics_once_under_the_cap(spark, tmp_path):
-    topics = FolderTopics(str(tmp_path / "topics"))
-    lines = frame(spark, "value string", [("same",)] * 4).coalesce(1)
-    for topic in "abc":
-        topics.publish(lines, topic, batch_size=2)
+def drained(stream, checkpoint):
     batches = []
-    StreamRun(str(tmp_path / "checkpoint")).for_each_batch(
-        topics.subscribe(spark, ["a", "b"], batch_messages=4),
-        lambda rows, _: batches.append(rows.collect()),
-    ).awaitTermination()
-    assert [sorted(row.topic for row in rows) for rows in batches] == [list("aabb")] * 2
+    run = StreamRun(str(checkpoint))
+    run.for_each_batch(stream, lambda rows, _: batches.append(rows.collect())).awaitTermination()
+    return batches
+
+
+def test_a_subscriber_gets_each_message_of_its_topics_once_under_the_cap(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path / "topics"), file_messages=2)
+    for topic, text in (("a", ""), ("B/*", "long" * 10_000), ("c", "unwanted")):
+        topics.publish(frame(spark, "value string", [(text,)] * 4).coalesce(1), topic)
+    batches = drained(topics.subscribe(spark, ["a", "B/*"], 5), tmp_path / "checkpoint")
+    assert [[row.topic for row in rows] for rows in batches] == [["a"] * 4, ["B/*"] * 4]
     assert len({row.message_id for rows in batches for row in rows}) == 8
+    with pytest.raises(ValueError):
+        topics.subscribe(spark, ["a"], 1)
+
+
+def test_bulk_and_live_publishers_share_a_topic(spark, tmp_path):
+    topics, inbox, received = FolderTopics(str(tmp_path / "topics")), tmp_path / "inbox", []
+    inbox.mkdir()
+    (inbox / "0.txt").write_text("{}\n")
+    bulk, lines = frame(spark, "value string", [("bulk",)] * 5), spark.readStream.text(str(inbox))
+    for _ in range(2):
+        topics.publish(bulk, "shared")
+        publisher = StreamRun(str(tmp_path / "publisher"))
+        start_live_publisher(lines.toDF("line"), topics, "shared", publisher).awaitTermination()
+        received += drained(topics.subscribe(spark, ["shared"]), tmp_path / "subscriber")
+    expected = {("bulk",): 10, ("{}",): 1}
+    assert bag(topics.read(spark, "shared").select("value")) == expected
+    assert bag((row.value,) for rows in received for row in rows) == expected
+
+
+def test_a_failed_bulk_run_publishes_nothing(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path))
+    failing = spark.range(9).selectExpr("if(id < 8, 'fine', raise_error('made up')) AS value")
+    with pytest.raises(Exception, match="made up"):
+        topics.publish(failing, "a")
+    assert topics.read(spark, "a").count() == 0
 
 
 def test_settings_have_defaults_and_read_the_environment():
@@ -59,6 +89,7 @@ def test_settings_have_defaults_and_read_the_environment():
         {**PLACES, "HOPTALLY_BATCH_INTERVAL": "0"},
         {**PLACES, "HOPTALLY_MAX_RATE": "fast"},
         {**PLACES, "HOPTALLY_TOPICS": ","},
+        {**PLACES, "HOPTALLY_OPTIONS": "[]"},
     ],
 )
 def test_bad_settings_are_refused(environment):

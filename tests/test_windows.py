@@ -39,7 +39,7 @@ def test_every_window_in_batch(spark, shape):
     tallies = sliding.tally_panes(frame(spark, CLICK_SCHEMA, clicks), windows)
     totals = sliding.all_windows(tallies, windows)
     share = Fraction(PERCENT, 100)
-    hosts = sliding.contenders(sliding.pane_hosts(tallies), windows, share)
+    hosts = sliding.contenders(sliding.pane_hosts(tallies, share), windows)
     hitters = sliding.heavy_hitters(hosts, totals, windows, share)
     result = sliding.with_leaders(totals, hitters, K).join(
         sliding.exact_distinct_counts(tallies, windows), "window_end_ms", "full"
@@ -81,6 +81,14 @@ def test_snapshots_are_right_after_every_batch_in_any_order(spark, tmp_path, sha
         )
         stored = {row.pop("ts_ms"): row for row in records(both.drop("day", "write_id"))}
         assert stored == brute_force.snapshots(clicks[:end], *shape, percent=PERCENT, k=K)
+        assert bag(
+            (end, run["ts_ms"], run["inbound"])
+            for run in records(tables.top_hosts.windows())
+            for end in range(run["first_end_ms"], run["window_end_ms"] + 1, shape[1])
+        ) == bag(
+            (end, max(held).ts_ms, brute_force.leaders([c.source_host for c in held], PERCENT, K))
+            for end, held in brute_force.windows_of(clicks[:end], *shape).items()
+        )
 
 
 def test_a_window_without_a_heavy_hitter_keeps_its_row(spark):
