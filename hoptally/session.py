@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptally.sources.files import write_file
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     app_name: str = "hoptally",
@@ -56,6 +64,22 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, also on executors that haven't installed it.
+
+    A package that isn't a folder has come through ``--py-files``, and is with them already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    if package.is_dir() and context not in _SUPPLIED:
+        content, path = io.BytesIO(), work_folder(spark, package.name) + ".zip"
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        write_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _SUPPLIED.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

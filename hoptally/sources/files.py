@@ -47,6 +47,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that doesn't exist yet."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that is still free."""
     system, location = _resolve(spark, path)
