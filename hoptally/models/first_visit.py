@@ -51,7 +51,8 @@ def train(
 
     ``penalty`` weighs against the summed loss, not the mean: it holds back the weights of rare
     values, and matters less and less as the data grows. The fit ends when the loss has settled
-    to within ``tolerance``, or with a warning at ``max_iterations``. Without clicks nothing is saved.
+    to within ``tolerance``, or with a warning at ``max_iterations``. Without clicks nothing is
+    saved.
     """
     features = _features()
     examples = materialize(clicks.withColumns(features).groupBy("first_visit", *features).count())

@@ -13,6 +13,7 @@ from hoptally.models.first_visit import train_and_score
 from hoptally.models.forecast import forecast_week
 from hoptally.models.popularity import predict_first_days
 from hoptally.models.recommendations import recommend_referrers
+from hoptally.models.reviewed_visitors import judge_visitors
 from hoptally.models.rhythms import cluster_rhythms
 from hoptally.operators.clicks import logged_before, logged_visits
 from hoptally.plans.inputs import history_clicks
@@ -60,3 +61,9 @@ def referrer_recommendations(
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for signs of automation per combination of user agent, place and referrer."""
     return score_clients(history_clicks(spark, data_dir))
+
+
+def reviewed_visitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's chance of being a crawler or click inflater, learnt from analysts' reviews."""
+    log = read_dataset(spark, data_dir, "visitor_log")
+    return judge_visitors(log, read_dataset(spark, data_dir, "click_reviews"))

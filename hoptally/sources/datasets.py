@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.sources.files import is_file
 
+_RECORDS = (
+    "line_id bigint, click_id string, t bigint, r string, u string, nk int, c string, "
+    "h string, g string, l string, hh string, hc bigint, a string, al string, tz string, "
+    "gr string, cy string, mc int, ll array<double>"
+)
+
 SCHEMAS = {
-    "redirect_log": (
-        "line_id bigint, click_id string, t bigint, r string, u string, nk int, c string, "
-        "h string, g string, l string, hh string, hc bigint, a string, al string, tz string, "
-        "gr string, cy string, mc int, ll array<double>"
-    ),
+    "redirect_log": _RECORDS,
+    "visitor_log": _RECORDS,
+    "click_reviews": "review_id bigint, line_id bigint, reviewed_at timestamp, automated boolean",
     "feed_messages": (
         "message_id bigint, topic string, shard int, msg_offset bigint, "
         "received_at timestamp, value string"

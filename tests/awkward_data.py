@@ -18,7 +18,7 @@ from tests.support import MIDNIGHT, click_json
 TIMESTAMP = pa.timestamp("us", "UTC")
 BOARD = pa.map_(pa.string(), pa.int32())
 INT_COLUMNS = ("nk", "mc", "shard", "archive_year", "dest_hosts", "countries")
-TIME_COLUMNS = ("received_at", "read_at", "minute", "ts", "window_end", "asked_at")
+TIME_COLUMNS = ("reviewed_at", "received_at", "read_at", "minute", "ts", "window_end", "asked_at")
 COLUMN_TYPES = {
     **dict.fromkeys(INT_COLUMNS, pa.int32()),
     **dict.fromkeys(TIME_COLUMNS, TIMESTAMP),
@@ -238,7 +238,7 @@ def _calls(chance: random.Random) -> list[dict]:
 
 
 def write_awkward_datasets(folder: Path, seed: int = 0) -> None:
-    """Write all eight datasets into a folder."""
+    """Write all datasets into a folder."""
     chance = random.Random(seed)
 
     def board():
@@ -260,6 +260,16 @@ def write_awkward_datasets(folder: Path, seed: int = 0) -> None:
         "gen_stats_writes": _snapshot_writes(chance, counts),
         "api_calls": _calls(chance),
     }
+    datasets["visitor_log"] = datasets["redirect_log"]
+    datasets["click_reviews"] = [
+        {
+            "review_id": number,
+            "line_id": record["line_id"],
+            "reviewed_at": 0,
+            "automated": chance.choice([None, False, True]),
+        }
+        for number, record in enumerate(chance.choices(datasets["visitor_log"], k=300))
+    ]
     for name, rows in datasets.items():
         columns = {k: pa.array([row[k] for row in rows], COLUMN_TYPES.get(k)) for k in rows[0]}
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")

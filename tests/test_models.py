@@ -15,9 +15,11 @@ from hoptally.models.country import guess_countries
 from hoptally.models.first_visit import train, train_and_score
 from hoptally.models.forecast import forecast_week
 from hoptally.models.popularity import predict_first_days
+from hoptally.models.reviewed_visitors import judge_visitors
 from hoptally.models.rhythms import cluster_rhythms
 from hoptally.plans import models
 from hoptally.plans.inputs import HISTORY_CLICKS, history_clicks
+from hoptally.sources.datasets import SCHEMAS
 from tests.support import bag, frame, records, run_sql
 
 CUTOFF_MS = midnight_ms(models.CUTOFF)
@@ -284,3 +286,26 @@ def test_a_client_that_behaves_like_its_referrers_other_readers_is_not_flagged(s
         "1 AS first_visit",
     )
     assert bag(score_clients(readers).select("clicks", "flagged")) == bag([(500, False)] * 10)
+
+
+def test_held_out_visitors_are_judged_as_the_analysts_judge_them(spark, large_data):
+    visitors = table(models.reviewed_visitor_model(spark, large_data))
+    assert visitors.user_agent.is_unique and visitors.probability.between(0, 1).all()
+    checked = visitors[visitors.held_out & visitors.verdict.notna()]
+    flagged, automated = checked.probability >= 0.5, checked.verdict.astype(bool)
+    assert automated.sum() >= 30
+    assert min(flagged[automated].mean(), automated[flagged].mean()) >= 0.8
+
+
+def test_a_visitors_verdict_is_that_of_most_reviews_even_of_invalid_records(spark):
+    visit = dict(t=0, r="direct", u="http://park.example/", nk=0)
+    log = [dict(visit, line_id=1, a="split"), dict(visit, line_id=2, a="robot")]
+    log.append(dict(line_id=3, a="robot"))
+    said = [(1, True), (1, False), (1, None), (2, False), (3, True), (3, True)]
+    reviews = [dict(line_id=line_id, automated=automated) for line_id, automated in said]
+    visitors = judge_visitors(
+        frame(spark, SCHEMAS["visitor_log"], log), frame(spark, SCHEMAS["click_reviews"], reviews)
+    )
+    assert bag(visitors.drop("held_out")) == bag(
+        [("split", 1, None, None), ("robot", 1, True, None)]
+    )
