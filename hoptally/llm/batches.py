@@ -12,8 +12,11 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hoptally.session import ship_package
 
 SLICE_BYTES = 2 << 20
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
@@ -68,12 +71,23 @@ def sliced(
             yield batch[rows]
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for a function that needs this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], texts: Column, returns: str) -> Column:
     """Apply a function of many non-null texts at a time to a column."""
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[rows]) for rows in text_slices(batch)])
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(apply, returns)(texts)
 
 

@@ -77,7 +77,8 @@ def _merge_adjacent(turns: Column) -> Column:
         longer = last.withField("texts", F.array_append(last["texts"], turn["text"]))
         fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
         merged = F.array_append(F.slice(messages, 1, F.size(messages) - 1), longer)
-        return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(messages, fresh))
+        continues = last["role"] == turn["role"]
+        return F.when(continues, merged).otherwise(F.array_append(messages, fresh))
 
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
@@ -108,7 +109,9 @@ def _loss_spans(messages: Column, template: ChatTemplate, trained_role: str) ->
         start = walk(before["at"] + F.length(template.header(message["role"])), before["spans"])
         closing = len(template.end) - len(template.next_turn)
         return F.aggregate(
-            message["texts"], start, over_turn, lambda last: walk(last["at"] + closing, last["spans"])
+            message["texts"], start, over_turn, lambda last: walk(
+                last["at"] + closing, last["spans"]
+            )
         )
 
     return F.aggregate(messages, walk(F.lit(0), F.array().cast(_SPANS)), over_message)["spans"]

@@ -19,8 +19,9 @@ def connected_labels(links: DataFrame) -> DataFrame:
     levels = []
     links = materialize_as_table(links)
     while not links.isEmpty():
-        lots = [F.struct(F.xxhash64(end, F.lit(len(levels))), F.col(end).alias("end")) for end in "ab"]
-        drawn = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
+        salt = F.lit(len(levels))
+        lot = F.least(*[F.struct(F.xxhash64(end, salt), F.col(end).alias("end")) for end in "ab"])
+        drawn = links.select(F.explode(F.array("a", "b")).alias("node"), lot.alias("lot"))
         labels = materialize_as_table(drawn.groupBy("node").agg(F.min("lot")["end"].alias("label")))
         levels.append(labels)
         merged = links.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b")

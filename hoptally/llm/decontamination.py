@@ -27,6 +27,7 @@ from hoptally.llm.batches import (
     bounds_of,
     equal_runs,
     folded_words,
+    map_batches,
     owners_of,
     python_values,
     sliced,
@@ -119,7 +120,7 @@ def _weighted_items(items: DataFrame, min_words: int) -> DataFrame:
         "item bigint, item_id bigint, question_words bigint, "
         "words array<bigint>, terms array<bigint>"
     )
-    items = texts.mapInArrow(_analysed, schema).where(F.size("words") >= min_words)
+    items = map_batches(texts, _analysed, schema).where(F.size("words") >= min_words)
     items = materialize_as_table(items)
     count, mean_size = items.agg(F.count("*"), F.avg(F.size("terms"))).first()
 
@@ -131,10 +132,11 @@ def _weighted_items(items: DataFrame, min_words: int) -> DataFrame:
     rarity = F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("rarity")
     damping = K1 * (1 - B + B * F.col("size") / (mean_size or 1))
     weight = F.col("rarity") * F.col("uses") * (K1 + 1) / (F.col("uses") + damping)
+    posting = F.struct("term", weight.alias("weight"))
     weighted = (
         lookup(postings, postings.groupBy("term").agg(rarity), ["term"])
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("postings"))
+        .agg(F.sort_array(F.collect_list(posting)).alias("postings"))
     )
     return materialize_as_table(items.drop("terms").join(weighted, "item"))
 
@@ -213,7 +215,7 @@ def _keyed_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, index_words:
     def scan(some_items: pa.Table) -> DataFrame:
         searcher = _Searcher(some_items.sort_by("item"), max(longest, _SHORTEST_STRIDE), rule)
         shared = spark.sparkContext.broadcast(searcher)
-        return texts.mapInArrow(lambda batches: map(shared.value.leaks, sliced(batches)), schema)
+        return map_batches(texts, lambda batches: map(shared.value.leaks, sliced(batches)), schema)
 
     count = math.ceil((total or 0) / index_words)
     shards = (items.where(F.pmod("item", F.lit(count)) == nth).toArrow() for nth in range(count))

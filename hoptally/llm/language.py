@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.llm.batches import SLICE_BYTES, Fragments, map_texts, owners_of, sliced, text_slices
+from hoptally.llm.batches import (
+    SLICE_BYTES,
+    Fragments,
+    map_batches,
+    map_texts,
+    owners_of,
+    sliced,
+    text_slices,
+)
 from hoptally.llm.corpus import whole_text
 from hoptally.llm.lattice import Lattice, PieceTrie
 from hoptally.llm.vocabulary import Vocabulary
@@ -90,7 +98,7 @@ def _fragment_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             )
 
     schema = "lang string, fragment string, repeats bigint"
-    tallies = docs.select("lang", _text()).mapInArrow(tally, schema)
+    tallies = docs.select("lang", _text()).transform(map_batches, tally, schema)
     return tallies.groupBy("lang", "fragment").agg(F.sum("repeats").alias("repeats"))
 
 
@@ -112,7 +120,7 @@ def _expected_uses(counts: DataFrame, model: LanguageModel) -> tuple[np.ndarray,
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "amount": sums[cells]})
 
-    partial = counts.mapInArrow(expect, "cell bigint, amount double")
+    partial = map_batches(counts, expect, "cell bigint, amount double")
     found = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
     shared.destroy()
     sums = np.zeros(model.log_probabilities.size + 1)
@@ -142,7 +150,9 @@ def fit_language_model(
     uniform = np.full((len(trie.pieces), len(sizes)), 1 / len(trie.pieces))
     priors = np.array([size for _, size in sizes], float)
     model = LanguageModel(
-        vocabulary, trie, [lang for lang, _ in sizes], np.log(priors / priors.sum()), np.log(uniform)
+        vocabulary, trie, [lang for lang, _ in sizes], np.log(priors / priors.sum()), np.log(
+            uniform
+        )
     )
     if not sizes:
         return model

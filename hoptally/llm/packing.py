@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.llm.batches import binary_array, bounds_of, owners_of, sliced
+from hoptally.llm.batches import binary_array, bounds_of, map_batches, owners_of, sliced
 from hoptally.llm.corpus import document_id, whole_text
 from hoptally.llm.tokens import Encoder
 from hoptally.operators.groups import broadcast_if_small, position, scan_groups
@@ -56,7 +56,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
             )
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return docs.select(document_id(), whole_text()).mapInArrow(cut, schema)
+    return docs.select(document_id(), whole_text()).transform(map_batches, cut, schema)
 
 
 class Slots(NamedTuple):

@@ -135,7 +135,9 @@ def _masked(texts: pa.Array, model: SpanModel) -> pa.Array:
         marks = [f"[{span.kind.upper()}]" for span in spans] + [""]
         kept = zip(_gaps(spans, len(text)), marks)
         if spans:
-            masked[row] = "".join(text[low:high] + mark for (low, high), mark in kept if low <= high)
+            masked[row] = "".join(
+                text[low:high] + mark for (low, high), mark in kept if low <= high
+            )
     return pa.array(masked, pa.string())
 
 
@@ -179,7 +181,15 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Replace what ``find_personal_data`` finds in ``text`` by marks such as ``[EMAIL]``.
 
-    Spans that overlap become one mark, that of the first. Every row stays, and a text without
-    personal data is left exactly as it is, also if it is null.
+    Spans that overlap become one mark, that of the first. If there is a column ``n_chars``, it gets
+    the new length. A row without personal data is left exactly as it is, also if its text is null.
     """
-    return docs.withColumn("text", F.coalesce(_with_model(_masked, docs, model, "string"), "text"))
+    masked = _with_model(_masked, docs, model, "string")
+    changes = {"text": masked, "n_chars": F.length(masked)}
+    return docs.withColumns(
+        {
+            field.name: F.coalesce(changes[field.name].cast(field.dataType), field.name)
+            for field in docs.schema
+            if field.name in changes
+        }
+    )

@@ -48,13 +48,16 @@ def grammar_compressed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, length and checksum."""
     store = TokenStore(spark, work_folder(spark, "tokens"))
     store.write(_documents(spark, data_dir), standard_encoder())
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that hasn't seen the ``held_out`` ones' labels."""
     docs = _documents(spark, data_dir)
-    scored = score_toxicity(spread(docs), fit_toxicity_model(docs, training_labels(spark, data_dir)))
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir))
+    scored = score_toxicity(spread(docs), model)
     return scored.select("doc_id", in_fold(5, 0).alias("held_out"), "score", "predicted")
 
 
@@ -66,7 +69,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its checksum and its place in a training sequence."""
-    pieces = cut_into_pieces(spread(_documents(spark, data_dir)), standard_encoder(), SEQUENCE_TOKENS)
+    docs = spread(_documents(spark, data_dir))
+    pieces = cut_into_pieces(docs, standard_encoder(), SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

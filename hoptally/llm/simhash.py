@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hoptally.llm.batches import equal_runs, map_texts, owners_of, python_values, ranges, slices
+from hoptally.llm.batches import equal_runs, map_batches, map_texts, python_values, ranges, slices
 from hoptally.llm.components import connected_labels
 from hoptally.llm.corpus import document_key
 from hoptally.operators.groups import lookup, top_rows
@@ -93,7 +93,7 @@ class ByteIndex:
             self._cells(fingerprints)
             .repartition("section", "low", "high")
             .sortWithinPartitions("section", "low", "high")
-            .mapInArrow(self._search, "a bigint, b bigint")
+            .transform(map_batches, self._search, "a bigint, b bigint")
             .distinct()
         )
 
@@ -138,7 +138,9 @@ class ByteIndex:
                 rows = rows[:, whole:]
         yield self._forest(cells_of(rows), rows[0], rows[3])
 
-    def _forest(self, cells: np.ndarray, sections: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    def _forest(
+        self, cells: np.ndarray, sections: np.ndarray, prints: np.ndarray
+    ) -> pa.RecordBatch:
         """Verify the candidates, and reduce the links of each cell to one per fingerprint."""
         order = np.lexsort((prints, cells))
         sections, prints = sections[order], prints[order]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hoptally.llm.batches import map_batches
 from hoptally.llm.corpus import whole_text
 
 # In a pattern, # is a digit, ^ a capital, ~ a capitalised word of the prose and ` one in lower
@@ -31,7 +32,11 @@ _DOMAIN = "{com|org|net}"
 
 # Each entry is a kind, what may precede a value, and the values. Without a kind, it is harmless.
 PATTERNS: tuple[tuple[str | None, tuple[str, ...], tuple[str, ...]], ...] = (
-    ("name", ("{Mr|Mrs|Ms|Dr|Prof}{.|} ", "{My|my} name is ", "Name: ", "Dear "), ("~ ~", "~ ^. ~")),
+    (
+        "name",
+        ("{Mr|Mrs|Ms|Dr|Prof}{.|} ", "{My|my} name is ", "Name: ", "Dear "),
+        ("~ ~", "~ ^. ~"),
+    ),
     ("name", ("{Mr|Mrs|Ms|Dr|Prof}. ", "{My|my} name is "), ("~", "~ ~")),
     ("address", ("", "{at|to} ", "Address: "), (f"{{#|##|###|####}} ~ {_STREET}",)),
     ("birthday", ("{born|Born} {on |}", "DOB: ", "{Date|date} of birth: "), _DATES),
@@ -61,7 +66,11 @@ PATTERNS: tuple[tuple[str | None, tuple[str, ...], tuple[str, ...]], ...] = (
         ("#", "##", "###", "20##", "#.#", "#.#.", "#.#.##", "#,###", "##:##", "##-##", "19##-20##"),
     ),
     (None, ("",), ("## ~ ~", "### `", "######", "#####", "## ## ###", "ISBN 978-#-###-#####-#")),
-    (None, ("",), ("Dear {reader|all|`}", "the name is `", f"{_SECRET} = `", "~ ~", f"~ {_STREET}")),
+    (
+        None,
+        ("",),
+        ("Dear {reader|all|`}", "the name is `", f"{_SECRET} = `", "~ ~", f"~ {_STREET}"),
+    ),
 )
 
 _ALPHABETS = {
@@ -121,4 +130,4 @@ def surrogate_examples(docs: DataFrame, count: int, first_seed: int = 0) -> Data
         examples = [_example(stretches[seed % len(stretches)], seed) for seed in seeds]
         yield pa.RecordBatch.from_pylist(examples, arrow_schema)
 
-    return sample.coalesce(1).mapInArrow(plant, schema)
+    return sample.coalesce(1).transform(map_batches, plant, schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoptally.llm.batches import SLICE_BYTES, binary_array, bounds_of, sliced
+from hoptally.llm.batches import SLICE_BYTES, binary_array, bounds_of, map_batches, sliced
 from hoptally.llm.corpus import document_id, whole_text
 from hoptally.llm.grammar import Grammar, compress
 from hoptally.llm.tokens import ID_TYPE, Encoder
@@ -99,7 +99,7 @@ class TokenStore:
             .repartitionByRange("doc_id", F.substring("text", 1, 64))
             .sortWithinPartitions("doc_id", "text")
             .select(F.spark_partition_id().alias("part"), "doc_id", whole_text())
-            .mapInArrow(shards, _SHARDS)
+            .transform(map_batches, shards, _SHARDS)
             .write.options(**_PARQUET_OPTIONS)
             .parquet(f"{self.path}/shards")
         )
@@ -149,7 +149,9 @@ class TokenStore:
                         }
                     )
 
-        return shards.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        return map_batches(
+            shards, decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+        )
 
     def tokens(self, start: int, stop: int) -> DataFrame:
         """The stream from position ``start`` up to ``stop``, as ``start, ids`` per shard."""
@@ -162,4 +164,4 @@ class TokenStore:
 
         end = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
         overlapping = self.shards().where(F.greatest("start", F.lit(start)) < end)
-        return overlapping.mapInArrow(decode, "start bigint, ids binary")
+        return map_batches(overlapping, decode, "start bigint, ids binary")

@@ -100,7 +100,9 @@ class Encoder:
         return marks
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(python_values(texts), add_special_tokens=False)
+        encodings = self._tokenizer.encode_batch_fast(
+            python_values(texts), add_special_tokens=False
+        )
         ids = chain.from_iterable(encoding.ids for encoding in encodings)
         return np.fromiter(ids, ID_TYPE), bounds_of(list(map(len, encodings)))
 

@@ -24,6 +24,7 @@ from hoptally.llm.batches import (
     bounds_of,
     code_points,
     folded_words,
+    map_batches,
     map_texts,
     owners_of,
     python_values,
@@ -114,7 +115,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
 
     # At most one row for each of the buckets.
     counts = (
-        examples.mapInArrow(count, "bucket bigint, clean double, toxic double")
+        map_batches(examples, count, "bucket bigint, clean double, toxic double")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .toArrow()
@@ -159,7 +160,7 @@ def _scaled_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
             )
 
     schema = "lot bigint, label int, features array<bigint>, values array<double>"
-    return examples.withColumn("lot", F.xxhash64("text")).mapInArrow(vectors, schema)
+    return examples.withColumn("lot", F.xxhash64("text")).transform(map_batches, vectors, schema)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -72,7 +72,7 @@ class BlockMaxIndex:
             cursors = sorted(ahead)
 
     def _blocks_at(self, cursors: list[tuple[int, int, int]], item: int) -> tuple[float, float]:
-        """The sum of the ceilings of the blocks that could hold an item, and where it may change."""
+        """The summed ceilings of the blocks that could hold an item, and where the first ends."""
         items, total, end = memoryview(self._items), 0.0, math.inf
         for _, number, place in cursors:
             start, stop = self._lists.item(number), self._lists.item(number + 1)

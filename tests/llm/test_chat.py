@@ -66,7 +66,9 @@ def test_hostile_texts_and_roles_survive_a_round_trip_in_parts(spark, template,
         return "".join(dice.choices(bits, k=dice.randint(0, 6)))
 
     roles = ["user", "assistant", "assistant", noise(), noise()]
-    rows = [(int(dice.paretovariate(0.3)) % 99, n, dice.choice(roles), noise()) for n in range(1500)]
+    rows = [
+        (int(dice.paretovariate(0.3)) % 99, n, dice.choice(roles), noise()) for n in range(1500)
+    ]
     parts = format_conversations(turns(spark, rows), template, turns_per_part=16)
     parts = parts.withColumn("turns", parse_turns(parts.text, template))
     parts = parts.withColumn("loss", masked_text(parts.text, parts.loss_spans, template))

@@ -14,10 +14,18 @@ from hoptally.llm.decontamination import drop_contaminated, find_leaks, question
 from hoptally.llm.queries import benchmark_leaks
 from hoptally.llm.wand import BlockMaxIndex
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashes
-from tests.support import bag, frame, records
+from tests.support import bag, frame
 
-ITEMS = [(n, f"which of these is {prose(n, 20 + n % 7)}?", prose(-n - 50, 6)) for n in range(100, 130)]
-ODD_ITEMS = [ITEMS[0], (None, prose(90, 8), None), (1, None, None), (2, "ba do", ""), (3, "", prose(91, 15))]
+ITEMS = [
+    (n, f"which of these is {prose(n, 20 + n % 7)}?", prose(-n - 50, 6)) for n in range(100, 130)
+]
+ODD_ITEMS = [
+    ITEMS[0],
+    (None, prose(90, 8), None),
+    (1, None, None),
+    (2, "ba do", ""),
+    (3, "", prose(91, 15)),
+]
 
 
 def items(spark, rows):
@@ -85,7 +93,9 @@ def test_leaks_are_found_at_any_place_and_in_disguise(spark, index_words):
     docs, tests = documents(spark, leaky + others + clean), items(spark, ITEMS + ODD_ITEMS)
     leaks = find_leaks(docs, tests, index_words=index_words).select("doc_id", "item_id")
     assert bag(leaks) == bag([(n, 100) for n, _ in leaky] + [(21, None), (22, 3)])
-    assert bag(drop_contaminated(docs, tests, index_words=index_words)) == bag(documents(spark, clean))
+    assert bag(drop_contaminated(docs, tests, index_words=index_words)) == bag(
+        documents(spark, clean)
+    )
 
 
 def test_the_sample_corpus(spark, sample_data, sample_documents):

@@ -35,7 +35,9 @@ def labelled(spark, rows):
 @settings(deadline=None)
 @given(TEXTS)
 def test_the_likelihood_sums_over_all_segmentations(texts):
-    model = LanguageModel(Vocabulary(dict.fromkeys(PIECES, 0.0)), TRIE, ["x", "y"], np.zeros(2), LOGS)
+    model = LanguageModel(
+        Vocabulary(dict.fromkeys(PIECES, 0.0)), TRIE, ["x", "y"], np.zeros(2), LOGS
+    )
     expected = [
         np.log(sum(np.exp(LOGS[path].sum(axis=0)) for path in segmentations(text.encode())))
         for text in texts

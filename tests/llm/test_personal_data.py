@@ -92,7 +92,9 @@ def test_decoding_and_marginals_agree_with_listing_every_segmentation(seed):
 
 
 def test_held_out_spans_are_found_exactly(spark, model):
-    unseen = surrogate_examples(documents(spark, [(n, prose(n, 40)) for n in range(300)]), 1000, 10**6)
+    unseen = surrogate_examples(
+        documents(spark, [(n, prose(n, 40)) for n in range(300)]), 1000, 10**6
+    )
     true = found = right = 0
     for row in records(find_personal_data(unseen.withColumnRenamed("spans", "truth"), model)):
         truth, guess = (bag(list(s.values())[:3] for s in row[name]) for name in ("truth", "spans"))
@@ -142,7 +144,8 @@ def test_the_sample_corpus(spark, sample_data, sample_documents):
 def test_without_usable_examples_only_the_patterns_apply(spark):
     schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
     rows = [(None, None), ("a", [None]), ("", [{"kind": "name", "start": None, "end": 1}])]
-    for empty in fit_on_surrogates(documents(spark, [])), fit_span_model(frame(spark, schema, rows)):
+    models = fit_on_surrogates(documents(spark, [])), fit_span_model(frame(spark, schema, rows))
+    for empty in models:
         masked = mask_personal_data(documents(spark, [(1, "Dr. Quill, 1.2.3.4")]), empty)
         assert masked.first().text == "Dr. Quill, [IP]"
         assert find_personal_data(documents(spark, []), empty).collect() == []

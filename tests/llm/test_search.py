@@ -15,7 +15,9 @@ from tests.support import bag, frame
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(x * y for x, y in zip(query, v)), n) for n, v in candidates if n != query_id]
+        scores = [
+            (-sum(x * y for x, y in zip(query, v)), n) for n, v in candidates if n != query_id
+        ]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -57,7 +59,9 @@ def test_clustered_vectors_need_few_exact_products(monkeypatch):
 def test_any_blocks_give_the_exact_result_with_ties(spark, spread, block_rows):
     vectors = np.random.default_rng(1).integers(-spread, spread, (300, 6)).tolist()
     rows = list(enumerate(vectors + [vectors[0]] * 150, -20))
-    assert run(spark, rows[::7], rows, 5, block_rows=block_rows) == bag(brute_force(rows[::7], rows, 5))
+    assert run(spark, rows[::7], rows, 5, block_rows=block_rows) == bag(
+        brute_force(rows[::7], rows, 5)
+    )
 
 
 def test_odd_vectors(spark):

@@ -83,8 +83,8 @@ def test_components_of_a_long_chain_and_a_star(spark, as_if_large):
 
 def test_the_hash_is_sparks_own_xxh64(spark):
     text = spark.range(1).select(F.lit("One\tTWO  É").alias("text"))
-    ours, theirs = text.select(simhash.fingerprint(text.text), F.xxhash64(F.lit("one two É"))).first()
-    assert ours == theirs
+    both = text.select(simhash.fingerprint(text.text), F.xxhash64(F.lit("one two É"))).first()
+    assert both[0] == both[1]
 
 
 def test_the_sample_corpus(spark, sample_data, sample_documents):

@@ -38,7 +38,10 @@ def test_encoding_by_words_equals_encoding_whole_texts(warm_encoder, plain_ids,
 def test_other_kinds_of_tokenizer_see_whole_texts():
     path, text = tokenizer_file("word_bpe_49k.json"), "Hello,  World! It's me"
     ids, _ = Encoder(path, 9).encode(pa.array([text]))
-    assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 9]
+    assert ids.tolist() == [
+        *Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids,
+        9,
+    ]
 
 
 @settings(deadline=None)
@@ -75,7 +78,9 @@ def test_the_sample_corpus_comes_back_in_order(spark, sample_data, sample_docume
     encoded = [plain_ids(doc["text"]) for doc in sample_documents]
     expected = [
         (doc["doc_id"], start, len(ids), zlib.crc32(as_bytes(ids)))
-        for doc, ids, start in zip(sample_documents, encoded, accumulate(map(len, encoded), initial=0))
+        for doc, ids, start in zip(
+            sample_documents, encoded, accumulate(map(len, encoded), initial=0)
+        )
     ]
     assert bag(grammar_compressed_tokens(spark, sample_data)) == bag(expected)
 
@@ -99,7 +104,9 @@ def test_reading_by_id_and_by_position(spark, tmp_path, encoder, plain_ids, as_i
     store.write(documents(spark, rows[::-1]), encoder, shard_bytes=2000)
 
     files = sorted(Path(tmp_path, "shards").glob("*.parquet"))
-    stored = [n for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for n in ids]
+    stored = [
+        n for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for n in ids
+    ]
     assert len(files) > 1 and stored == [doc_id for doc_id, _ in rows]
     assert bag(store.documents((101, 140)).select("doc_id", "ids")) == bag(
         (doc_id, as_bytes(plain_ids(text))) for doc_id, text in rows if 101 <= doc_id <= 140

@@ -24,7 +24,9 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     odd_labels = [(None, 1), (7, None), (3, 0), (4, 0), (11, 0), (11, 0), (999, 1)]
-    return fit_toxicity_model(documents(spark, TEXTS + ODD_DOCUMENTS), labels(spark, LABELS + odd_labels))
+    return fit_toxicity_model(
+        documents(spark, TEXTS + ODD_DOCUMENTS), labels(spark, LABELS + odd_labels)
+    )
 
 
 def test_held_out_precision_and_recall(spark, large_data):
@@ -66,7 +68,12 @@ def test_odd_documents_are_scored_and_kept(spark, model):
 
 @pytest.mark.parametrize(
     "texts, marks, score",
-    [([], LABELS, 1 / 4), (TEXTS, [], 1 / 4), (TEXTS, [(101, 0)], 1 / 6), (TEXTS, LABELS[:9:4], 0.7)],
+    [
+        ([], LABELS, 1 / 4),
+        (TEXTS, [], 1 / 4),
+        (TEXTS, [(101, 0)], 1 / 6),
+        (TEXTS, LABELS[:9:4], 0.7),
+    ],
 )
 def test_without_both_classes_every_text_gets_the_prior(spark, texts, marks, score):
     model = fit_toxicity_model(documents(spark, texts), labels(spark, marks))
@@ -82,7 +89,10 @@ def test_a_thinned_sample_still_learns(spark):
     model = fit_toxicity_model(
         documents(spark, TEXTS), labels(spark, LABELS), max_examples=150, max_entries=800
     )
-    assert [round(score) for score in model.score(pa.array(["ba do", INSULT])).to_pylist()] == [0, 1]
+    assert [round(score) for score in model.score(pa.array(["ba do", INSULT])).to_pylist()] == [
+        0,
+        1,
+    ]
 
 
 def test_the_regression_finds_the_log_odds_of_two_groups():
