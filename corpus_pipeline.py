@@ -7,7 +7,6 @@ and the benchmark. Its result is written as Parquet and read again by the next o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoptally.llm.corpus import read_table
 from hoptally.llm.decontamination import drop_contaminated, questions_and_answers
@@ -20,7 +19,7 @@ from hoptally.session import materialize_as_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the labelled documents, rejects; without labels, nothing."""
+    """Drop what a classifier fitted on the labelled documents rejects; without labels, nothing."""
     return drop_toxic(docs, fit_toxicity_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -35,9 +34,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every text, and set ``n_chars`` to its length. Every row stays."""
-    masked = mask_personal_data(docs, fit_on_surrogates(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask personal data in every text. Every row stays, and those without any are unchanged."""
+    return mask_personal_data(docs, fit_on_surrogates(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
