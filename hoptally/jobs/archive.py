@@ -15,7 +15,12 @@ from hoptally.operators import windows as sliding
 from hoptally.operators.clicks import decode_clicks, typed_records
 from hoptally.operators.windows import SlidingWindows
 from hoptally.session import in_background, materialize, run_together
-from hoptally.sources.archive import FILE_NAME_PATTERN, archive_ledger, archive_lines, selected_years
+from hoptally.sources.archive import (
+    FILE_NAME_PATTERN,
+    archive_ledger,
+    archive_lines,
+    selected_years,
+)
 from hoptally.sources.datasets import SCHEMAS
 from hoptally.sources.files import exists
 from hoptally.sources.lines import replace_lines
@@ -97,7 +102,9 @@ def load_history(
     replaced, also by no rows, and all others stay.
     """
     spark = files.sparkSession
-    table = PartitionedTable(spark, f"{output}/redirect_log.parquet", HISTORY_SCHEMA, "archive_year")
+    table = PartitionedTable(
+        spark, f"{output}/redirect_log.parquet", HISTORY_SCHEMA, "archive_year"
+    )
     year_code = F.pmod("archive_year", F.lit(_YEAR_CODES))
     records = typed_records(archive_lines(files, name_pattern), "line").withColumn(
         "line_id", F.monotonically_increasing_id() * _YEAR_CODES + year_code
@@ -132,7 +139,9 @@ def backfill_stats(
     that one which is stopped halfway is undone too.
     """
     tallies = materialize(sliding.tally_panes(clicks, windows))
-    noted = PartitionedTable(tables.spark, f"{tables.root}/backfilled", "day date, list int", "list")
+    noted = PartitionedTable(
+        tables.spark, f"{tables.root}/backfilled", "day date, list int", "list"
+    )
     days = tallies.select(utc_day("pane_ms").alias("day"), F.lit(0).alias("list")).distinct()
 
     def note_days() -> list[date]:

@@ -168,10 +168,10 @@ def typed_records(lines: DataFrame, text: str) -> DataFrame:
     keys = ["_id" if field.name == "click_id" else field.name for field in fields]
     record = JsonRecord(text, keys)
     readers = {"string": record.string, "array": record.numbers}
-    columns = {
-        field.name: readers.get(field.dataType.typeName(), record.integer)(key).try_cast(field.dataType)
-        for field, key in zip(fields, keys)
-    }
+    columns = {}
+    for field, key in zip(fields, keys):
+        read = readers.get(field.dataType.typeName(), record.integer)
+        columns[field.name] = read(key).try_cast(field.dataType)
     misfits = [F.col(name).isNull() & ~record.is_missing(key) for name, key in zip(columns, keys)]
     return (
         record.parse(lines)

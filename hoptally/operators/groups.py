@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import as_column
@@ -25,10 +25,9 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def counted_for_join(rows: DataFrame) -> DataFrame:
-    """Store a join side, counting its rows on the way, and mark it for broadcast if they are few."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return broadcast_if_small(stored, seen.get["rows"])
+    """Store a join side and count its rows, and mark it for broadcast if they are few."""
+    stored = materialize(rows)
+    return broadcast_if_small(stored, stored.count())
 
 
 def top_rows(

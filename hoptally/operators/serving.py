@@ -206,7 +206,9 @@ def poll_responses(
     content = [*(in_rank_order(name).alias(name) for name in DIRECTIONS), "dest_hosts", "countries"]
     asks = polls.selectExpr("poll_ms AS call_id", "poll_ms AS at_ms")
     answers = _newest_visible(asks, both, F.col("first_end_ms"), *content).drop("write_id")
-    ended_ms = F.when(F.col("status") == 200, F.least("window_end_ms", floor_to("call_id", slide_ms)))
+    ended_ms = F.when(
+        F.col("status") == 200, F.least("window_end_ms", floor_to("call_id", slide_ms))
+    )
     return answers.withColumn("window_end_ms", ended_ms).withColumnRenamed("call_id", "poll_ms")
 
 

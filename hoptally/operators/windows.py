@@ -111,7 +111,9 @@ def minute_counters(tallies: DataFrame) -> DataFrame:
 
 def pane_hosts(tallies: DataFrame, share: Fraction = ONE_PERCENT) -> DataFrame:
     """Each host's clicks per pane and direction, and whether it ``stands_out`` with ``share``."""
-    return _judged(_host_tallies(tallies).select("pane_ms", "direction", "hostname", "clicks"), share)
+    return _judged(
+        _host_tallies(tallies).select("pane_ms", "direction", "hostname", "clicks"), share
+    )
 
 
 def merged_hosts(parts: DataFrame, share: Fraction) -> DataFrame:
@@ -281,7 +283,9 @@ def heavy_hitters(
     slide, block, at = windows.slide_ms, F.col("block"), F.col("at_ms")
     amounts, beyond = [*counts, "pane_clicks"], block + windows.length_ms
     enters = F.greatest(windows.first_end("pane_ms"), windows.first_end(block - 1))
-    changes = labelled("change", "at_ms", {"in": enters, "out": windows.last_end("pane_ms") + slide})
+    changes = labelled(
+        "change", "at_ms", {"in": enters, "out": windows.last_end("pane_ms") + slide}
+    )
     sign = F.when(F.col("change") == "in", 1).otherwise(-1)
     so_far = Window.partitionBy(HOST_IN_BLOCK).orderBy("at_ms")
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ _CENTURY_SECONDS = 100 * 365 * 86_400
 def _settings(root: str, source: str, **changes: str) -> RealtimeSettings:
     """The main job without a rate cap, by default over all topics of a recorded table."""
     places = {"source": source, "checkpoint": f"{root}/checkpoint", "output": f"{root}/stats"}
-    return RealtimeSettings(**places, max_rate=0, **{"source_kind": "recorded", "topics": ""} | changes)
+    recorded = RealtimeSettings(**places, source_kind="recorded", topics="", max_rate=0)
+    return replace(recorded, **changes)
 
 
 def _drained(spark: SparkSession, settings: RealtimeSettings) -> StatsTables:
@@ -56,9 +58,10 @@ def stats_table_compaction(
 ) -> DataFrame:
     """Stop the main job, compact its tables and resume it, listing their numbers at each stage."""
     root = work_folder(spark, "compaction")
-    settings, messages = _settings(root, f"{root}/inbox"), read_dataset(spark, data_dir, "feed_messages")
-    arrival_ms, stages = F.unix_millis("received_at"), []
-    delivery = F.when(arrival_ms >= stop_ms, 2).otherwise((arrival_ms >= stop_ms - 90_000).cast("int"))
+    settings, stages = _settings(root, f"{root}/inbox"), []
+    messages = read_dataset(spark, data_dir, "feed_messages")
+    arrival_ms = F.unix_millis("received_at")
+    delivery = F.when(arrival_ms < stop_ms - 90_000, 0).when(arrival_ms < stop_ms, 1).otherwise(2)
 
     def deliver(number: int) -> StatsTables:
         messages.where(delivery == number).write.mode("append").parquet(settings.source)
@@ -103,7 +106,9 @@ def shared_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish archive and live feed to one topic, and total what the main job counts from it."""
     root, files = work_folder(spark, "replay"), read_dataset(spark, data_dir, "archive_files")
     topics, is_early = FolderTopics(f"{root}/topics"), F.hash("file_name") < 0
-    settings = _settings(root, topics.root, source_kind="folder", topics="clicks", clock="processing")
+    settings = _settings(
+        root, topics.root, source_kind="folder", topics="clicks", clock="processing"
+    )
     lines, run = stream_dataset(spark, data_dir, "live_lines"), StreamRun(f"{root}/publisher")
 
     publish_archive(files.where(is_early), topics, "clicks")

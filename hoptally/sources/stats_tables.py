@@ -56,4 +56,6 @@ class StatsTables:
 
     def compact_into(self, target: StatsTables) -> None:
         """Copy the tables to another root in compact form; a stopped stream can resume there."""
-        run_together(self.spark, *[partial(old.compact_into, new) for old, new in zip(self, target)])
+        run_together(
+            self.spark, *[partial(old.compact_into, new) for old, new in zip(self, target)]
+        )

@@ -53,7 +53,7 @@ class ConsumerGroups:
         return run.for_each_batch(messages, store)
 
     def read(self) -> DataFrame:
-        """Every delivered message, with the ``batch_no``, from 1, of its group's non-empty batch."""
+        """Every delivered message; ``batch_no`` numbers a group's non-empty batches from 1."""
         deliveries, batch = self._deliveries.read(), ["consumer_group", "batch"]
         number = F.row_number().over(Window.partitionBy("consumer_group").orderBy("batch"))
         batches = deliveries.select(batch).distinct().withColumn("batch_no", number.cast("bigint"))

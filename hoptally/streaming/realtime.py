@@ -69,7 +69,7 @@ class RealtimeSettings:
     @property
     def state_folder(self) -> str:
         """Where this consumer group keeps its position and its windows."""
-        return f"{self.checkpoint}/groups/{folder_name(self.group)}" if self.group else self.checkpoint
+        return self.checkpoint + (f"/groups/{folder_name(self.group)}" if self.group else "")
 
     @property
     def windows(self) -> SlidingWindows:
@@ -113,7 +113,9 @@ def start_realtime_stats(
     source = TOPIC_KINDS[settings.source_kind](settings.source)
     batch_messages = settings.max_rate * settings.batch_interval or None
     options = json.loads(settings.options)
-    messages = source.subscribe(spark, settings.topic_names, batch_messages, settings.group, options)
+    messages = source.subscribe(
+        spark, settings.topic_names, batch_messages, settings.group, options
+    )
     clicks = decode_clicks(messages)
     if settings.clock == "arrival":
         clicks = stamped_on_arrival(clicks)

@@ -29,7 +29,10 @@ from hoptally.streaming.state import PeriodState
 _SUMMARY_SCHEMA = (
     "pane_ms bigint, pane_clicks bigint, ts_ms bigint, host_sketch binary, country_sketch binary"
 )
-_HOSTS_SCHEMA = "pane_ms bigint, direction string, hostname string, clicks bigint, pane_clicks bigint"
+_HOSTS_SCHEMA = (
+    "pane_ms bigint, direction string, hostname string, clicks bigint, pane_clicks bigint, "
+    "stands_out boolean"
+)
 
 
 def start_snapshot_upserts(
@@ -75,7 +78,7 @@ class WindowStats:
         self._hosts = PeriodState(
             spark,
             f"{state_path}/hosts",
-            f"{_HOSTS_SCHEMA}, stands_out boolean",
+            _HOSTS_SCHEMA,
             lambda parts: self._by_block(sliding.merged_hosts(parts, share)),
         )
 
@@ -97,8 +100,8 @@ class WindowStats:
             cached(sliding.tally_panes(clicks, windows, self._facets())) as tallies,
             in_background(self._spark) as meanwhile,
         ):
-            spans = self._by_block(tallies).groupBy("period").agg(F.min("pane_ms"), F.max("pane_ms"))
-            touched = meanwhile(spans.collect)
+            per_block = self._by_block(tallies).groupBy("period")
+            touched = meanwhile(per_block.agg(F.min("pane_ms"), F.max("pane_ms")).collect)
 
             def with_earlier(state: PeriodState, panes: DataFrame, reach_ms: int, *order: str):
                 """Store this batch's parts of panes, and return them with those stored nearby."""
@@ -143,6 +146,8 @@ class WindowStats:
         }
 
     def _upsert(self, table: SnapshotTable, runs: DataFrame) -> None:
-        """A window that spans midnight may have been stored under the day before, so it goes to both."""
+        """A window across midnight may be stored under the day before, so it goes to both."""
         days = F.array(utc_day(F.col("first_end_ms") - self._windows.length_ms), "day")
-        table.upsert(sliding.as_snapshots(runs).withColumn("day", F.explode(F.array_distinct(days))))
+        table.upsert(
+            sliding.as_snapshots(runs).withColumn("day", F.explode(F.array_distinct(days)))
+        )

@@ -79,7 +79,5 @@ class PeriodState(PartitionedTable):
                 period, number = (int(name.partition("=")[2]) for name in folder.split("/")[-2:])
                 unlisted.get(period, set()).add(number)
             self._batches.update(unlisted)
-        return [
-            [f"{self.path}/period={p}/batch={n}" for n in sorted(self._batches[p]) if n < batch.number]
-            for p in periods
-        ]
+        earlier = {p: sorted(n for n in self._batches[p] if n < batch.number) for p in periods}
+        return [[f"{self.path}/period={p}/batch={n}" for n in earlier[p]] for p in periods]

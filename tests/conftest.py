@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -28,19 +29,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +85,33 @@ def as_if_large(configure, monkeypatch):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def executed_steps(spark, tmp_path_factory):
+    """A function that lists the steps of all plans run during the test, as an event log has them.
+
+    That includes the work before checkpoints and writes, and inside the batches of streams.
+    """
+    folder, context, jvm = tmp_path_factory.mktemp("events"), spark._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+
+    def steps_of(plan):
+        return [plan["simpleString"], *(s for child in plan["children"] for s in steps_of(child))]
+
+    def steps():
+        context.listenerBus().waitUntilEmpty()
+        with (folder / "log.inprogress").open() as log:
+            events = [json.loads(line) for line in log if '"sparkPlanInfo"' in line]
+        return [step for event in events for step in steps_of(event["sparkPlanInfo"])]
+
+    logger.start()
+    context.addSparkListener(logger)
+    yield steps
+    context.removeSparkListener(logger)
+    logger.stop()

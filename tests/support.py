@@ -66,6 +66,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(steps: list[str]) -> None:
+    """No step pairs all rows with all, or calls Python row by row."""
+    unscalable = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+    assert steps and [step for step in steps if step.startswith(unscalable)] == []
+
+
 def assert_estimates_are_close(pairs) -> None:
     """Of ``(estimate, truth)`` pairs, 95% are within 5% plus 2 and all within 10% plus 2."""
     pairs = list(pairs)

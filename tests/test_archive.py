@@ -161,7 +161,8 @@ def typed_plainly(record):
             return all(type(item) in (int, float) and abs(item) < math.inf for item in numbers)
         if kind == "string":
             return type(value) is str
-        return type(value) is int and max(value, ~value).bit_length() < (32 if kind == "int" else 64)
+        limit = 2**31 if kind == "int" else 2**63
+        return type(value) is int and -limit <= value < limit
 
     columns = [column.split() for column in SCHEMAS["redirect_log"].split(", ")[1:]]
     given = [(record.get(name.replace("click_id", "_id")), kind) for name, kind in columns]
@@ -181,7 +182,9 @@ def test_history_load(spark, data_dir):
 def test_a_misfit_leaves_the_other_columns_intact(spark, tmp_path):
     values = ["null", '"7"', "7", "-0", "7.0", "7e0", "true", "{}", '"[1]"', str(2**31), str(2**63)]
     values += ["[]", "[ 1 , null, -2.5E+3 ]", "[1e999]", '["1"]', "[[1]]", "[true]", "[{}]"]
-    lines = [f'{{"{key}": {value}, "g": "x"}}' for key in ("t", "nk", "r", "ll") for value in values]
+    lines = [
+        f'{{"{key}": {value}, "g": "x"}}' for key in ("t", "nk", "r", "ll") for value in values
+    ]
     history = load_history(archive_of(spark, {2024: lines}), str(tmp_path)).read()
     assert bag(history.drop("file_name", "archive_year", "line_id")) == bag(
         (number, *typed_plainly(json.loads(line))) for number, line in enumerate(lines, 1)
@@ -189,8 +192,12 @@ def test_a_misfit_leaves_the_other_columns_intact(spark, tmp_path):
 
 
 def test_loaded_years_stand_in_for_the_history_and_are_replaced_one_by_one(spark, tmp_path):
-    load_history(archive_of(spark, {year: [click_json()] for year in (2021, 2022, 2023)}), str(tmp_path))
-    table = load_history(archive_of(spark, {2022: [click_json()] * 2, 2023: ["junk"]}), str(tmp_path))
+    load_history(
+        archive_of(spark, {year: [click_json()] for year in (2021, 2022, 2023)}), str(tmp_path)
+    )
+    table = load_history(
+        archive_of(spark, {2022: [click_json()] * 2, 2023: ["junk"]}), str(tmp_path)
+    )
     assert bag(table.read().select("archive_year")) == bag([(2021,), (2022,), (2022,)])
     assert table.read().select("line_id").distinct().count() == 3
     assert bag(counters.host_minute_counts(spark, str(tmp_path)).select("total")) == {(3,): 2}

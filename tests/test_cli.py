@@ -32,7 +32,8 @@ def json_lines(folder):
 def test_from_archive_to_exports_and_answers(spark, run, tmp_path, capsys):
     run("backfill @/archive @/stats")
     run("compact @/stats --first 2024-03-07")
-    assert [line[-22:] for line in capsys.readouterr().out.split()] == ["day=2024-03-07/layer=1"] * 3
+    expirable = capsys.readouterr().out.split()
+    assert [folder[-22:] for folder in expirable] == ["day=2024-03-07/layer=1"] * 3
     run("copy @/stats @/compact")
     run("export @/compact @/export --first 2024-03-07")
     ts = MIDNIGHT * 1000 + 1000

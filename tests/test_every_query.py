@@ -5,12 +5,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from hoptally.plans import cleaning, counters
-from hoptally.plans.catalog import all_queries
+from hoptally.plans import cleaning, counters, models, sketches
+from hoptally.plans.catalog import all_queries, sql_definition
+from hoptally.session import materialize
 from hoptally.sources.datasets import SCHEMAS, dataset_path, spread
-from tests.support import executed_plan
-
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tests.support import assert_scalable, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -23,12 +22,43 @@ def no_data(tiny_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_no_input_gives_no_rows(spark, no_data, as_if_large, capsys, name):
-    result = all_queries()[name](spark, no_data)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [step for step in UNSCALABLE if step in plan] == []
-    assert result.collect() == []
+def test_no_input_gives_no_rows(spark, no_data, as_if_large, name):
+    assert all_queries()[name](spark, no_data).collect() == []
+
+
+# The plans of the other queries are checked where their results are compared with SQL.
+@pytest.mark.parametrize("name", [n for n, q in all_queries().items() if not sql_definition(q)])
+def test_every_plan_that_a_query_runs_can_scale(
+    spark, tiny_data, as_if_large, executed_steps, name
+):
+    all_queries()[name](spark, tiny_data).collect()
+    assert_scalable(executed_steps())
+
+
+def test_the_check_of_plans_sees_behind_a_checkpoint(spark, executed_steps):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    with pytest.raises(AssertionError):
+        assert_scalable(executed_steps())
+
+
+@pytest.mark.parametrize(
+    "query, pushed",
+    [
+        (models.first_visit_model, "LessThan(t,1708905600)"),
+        (models.referrer_recommendations, "LessThan(t,1708905600)"),
+        (models.host_traffic_forecast, "GreaterThanOrEqual(t,1706486400)"),
+    ],
+)
+def test_cut_offs_reach_the_scan(spark, no_data, configure, executed_steps, query, pushed):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    query(spark, no_data)
+    scans = [step for step in executed_steps() if "redirect_log" in step]
+    assert scans and all(pushed in scan for scan in scans)
+
+
+def test_a_merged_sketch_is_broadcast_to_the_hosts(spark, tiny_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "BroadcastHashJoin" in executed_plan(sketches.sketch_host_frequencies(spark, tiny_data))
 
 
 def test_counting_reads_five_columns_and_filters_in_the_scan(spark, tiny_data, configure):

@@ -66,5 +66,5 @@ def test_a_window_across_midnight_moves_to_the_day_of_its_newest_click(spark, tm
     stats = WindowStats(spark, str(tmp_path / "panes"), general_stats=table)
     stats.apply(clicks_at(spark, (-200, "zoo"), (-100, "park")), Batch("stream", 0))
     stats.apply(clicks_at(spark, (50, "lab")), Batch("stream", 1))
-    eve = date(2024, 3, 6)
-    assert max(run.window_end_ms for run in table.windows(eve, eve).collect()) == (MIDNIGHT + 48) * 1000
+    on_the_eve = table.windows(last=date(2024, 3, 6)).collect()
+    assert max(run.window_end_ms for run in on_the_eve) == (MIDNIGHT + 48) * 1000

@@ -3,7 +3,7 @@
 import pytest
 
 from hoptally.plans.catalog import all_queries, sql_definition
-from tests.support import bag, run_sql
+from tests.support import assert_scalable, bag, run_sql
 
 QUERIES = [pytest.param(q, id=name) for name, q in all_queries().items() if sql_definition(q)]
 
@@ -22,5 +22,6 @@ def test_on_sample_data(spark, sample_data, query):
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_awkward_data_without_broadcasts(spark, awkward_data, as_if_large, query):
+def test_on_awkward_data_as_if_large(spark, awkward_data, as_if_large, executed_steps, query):
     assert_matches_sql(spark, query, awkward_data)
+    assert_scalable(executed_steps())

@@ -120,7 +120,8 @@ def test_compacting_one_day_leaves_one_row_per_key_and_touches_no_other_day(spar
 
 
 def test_an_interrupted_compaction_changes_nothing(spark, tmp_path, monkeypatch):
-    table, rows = counters(spark, tmp_path), frame(spark, ROWS, [(MONDAY, "a", 1), (MONDAY, "b", 1)])
+    table = counters(spark, tmp_path)
+    rows = frame(spark, ROWS, [(MONDAY, "a", 1), (MONDAY, "b", 1)])
     table.add(rows, Batch("stream", 0))
     write = table._write
 
