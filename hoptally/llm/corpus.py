@@ -49,3 +49,12 @@ def document_key() -> Column:
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most ``size`` distinct rows: those with the lowest ``lot``, a 64-bit hash of the row.
+
+    The rows are counted first, so that only a few times ``size`` of them ever leave their tasks.
+    """
+    share = min(4 * size / max(rows.count(), 1), 1)
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).distinct().orderBy(lot).limit(size)

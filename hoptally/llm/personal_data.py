@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.llm.batches import map_texts, python_values, slices
-from hoptally.llm.corpus import whole_text
+from hoptally.llm.corpus import bounded_sample, whole_text
 from hoptally.llm.span_model import Span, SpanModel, train
 from hoptally.llm.surrogates import surrogate_examples
 
@@ -149,9 +149,9 @@ def fit_span_model(examples: DataFrame, max_examples: int = 6000, epochs: int =
     model finds nothing.
     """
     texts = examples.select(whole_text(), "spans")
-    sample = texts.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow().to_pylist()
+    sample = bounded_sample(texts, F.xxhash64("text", "spans"), max_examples)
     parsed = []
-    for row in sample:
+    for row in sample.toArrow().to_pylist():
         fields = [[span[name] for name in Span._fields] for span in row["spans"] or () if span]
         parsed.append((row["text"], [Span(*span) for span in fields if None not in span]))
     return train(parsed, epochs)

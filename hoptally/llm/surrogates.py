@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoptally.llm.batches import map_batches
-from hoptally.llm.corpus import whole_text
+from hoptally.llm.corpus import bounded_sample, whole_text
+from hoptally.session import materialize_as_table
 
 # In a pattern, # is a digit, ^ a capital, ~ a capitalised word of the prose and ` one in lower
 # case. {h32} is 32 hexadecimal digits, {u16} 16 capitals or digits, {m20} 20 letters or digits,
@@ -120,7 +121,9 @@ def surrogate_examples(docs: DataFrame, count: int, first_seed: int = 0) -> Data
     lot = F.xxhash64(text)
     start = F.pmod(lot, F.greatest(F.length(text) - _PROSE_CHARACTERS, F.lit(1))) + 1
     prose = F.substr(text, start.cast("int"), F.lit(_PROSE_CHARACTERS))
-    sample = docs.select(lot.alias("lot"), prose.alias("prose")).orderBy("lot").limit(count)
+    sample = bounded_sample(
+        docs.select(lot.alias("lot"), prose.alias("prose")), F.col("lot"), count
+    )
     schema = StructType.fromDDL("text string, spans array<struct<kind:string,start:int,end:int>>")
     arrow_schema = to_arrow_schema(schema)
 
@@ -130,4 +133,4 @@ def surrogate_examples(docs: DataFrame, count: int, first_seed: int = 0) -> Data
         examples = [_example(stretches[seed % len(stretches)], seed) for seed in seeds]
         yield pa.RecordBatch.from_pylist(examples, arrow_schema)
 
-    return sample.coalesce(1).transform(map_batches, plant, schema)
+    return materialize_as_table(map_batches(sample.coalesce(1), plant, schema))

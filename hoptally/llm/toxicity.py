@@ -32,7 +32,7 @@ from hoptally.llm.batches import (
     sliced,
     top_bits,
 )
-from hoptally.llm.corpus import whole_text
+from hoptally.llm.corpus import bounded_sample, whole_text
 from hoptally.llm.logistic import fit_logistic
 from hoptally.session import materialize_as_table
 
@@ -165,14 +165,13 @@ def _scaled_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text, label`` for the labelled documents with the lowest hashes."""
-    sample = (
+    usable = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    sample = bounded_sample(usable, F.xxhash64("doc_id"), max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     distinct = labelled.groupBy(whole_text()).agg(F.max("label").alias("label"))
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hoptally.llm.batches import Memo, folded_words, python_values, slices
-from hoptally.llm.corpus import whole_text
+from hoptally.llm.corpus import bounded_sample, whole_text
 
 
 @given(st.lists(st.integers(0, 30)), st.integers(1, 40))
@@ -45,3 +45,10 @@ def test_broken_utf8_is_mended(spark):
     # A deliberately invalid byte, made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     assert broken.select(whole_text()).first().text == "a�b"
+
+
+def test_a_sample_is_bounded_and_not_filled_by_copies(spark):
+    rows, lot = spark.range(30_000), F.xxhash64("id")
+    lowest = rows.orderBy(lot).limit(50).collect()
+    copies = spark.range(15_000).select(F.lit(lowest[0].id).cast("bigint"))
+    assert bounded_sample(rows.union(copies), lot, 50).collect() == lowest
