@@ -135,13 +135,23 @@ def _fragments(data: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> Fragme
     return Fragments(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> Fragments:
-    """Cut texts up. Given ``n`` bytes, ``may_cut`` marks which of the ``n - 1`` gaps to cut at."""
+def cut_texts(
+    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray], longest: int | None = None
+) -> Fragments:
+    """Cut texts up. Given ``n`` bytes, ``may_cut`` marks which of the ``n - 1`` gaps to cut at.
+
+    A fragment of more than ``longest`` bytes is cut between characters into some of that size.
+    """
     data, bounds = byte_view(texts)
     marks = np.zeros(len(data) + 1, bool)
     marks[1:-1] = may_cut(data)
     marks[bounds] = True
     cuts = np.flatnonzero(marks)
+    if longest and len(overlong := np.flatnonzero(np.diff(cuts) > longest)):
+        extra = np.concatenate([np.arange(cuts[n], cuts[n + 1], longest) for n in overlong])
+        while (inside := data[extra] >> 6 == 0b10).any():
+            extra -= inside
+        cuts = np.union1d(cuts, extra)
     return _fragments(data, cuts, np.searchsorted(cuts, bounds))
 
 

@@ -3,6 +3,9 @@
 A text's likelihood under a language is the sum over all its segmentations into pieces. The piece
 probabilities are fitted by expectation maximisation, as in Kudo, "Subword Regularization" (2018),
 on the fragment counts of all labelled documents. The vocabulary itself is never changed.
+
+A run of over 2,048 bytes in which a piece could span every gap, such as one key held down, is
+modelled as several runs of that size. All of it is scored, and memory stays bounded.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ UNDETERMINED = "und"
 # A lattice takes a few hundred bytes of memory for each byte of fragments and group of languages.
 _LATTICE_BYTES = 128 << 10
 _LANGUAGES_PER_SWEEP = 16
+_LONGEST_RUN = 2048
 
 
 def _text() -> Column:
@@ -43,7 +47,7 @@ def _text() -> Column:
 
 
 def _fragments(vocabulary: Vocabulary, texts: pa.Array) -> Fragments:
-    return vocabulary.fragments(pc.utf8_lower(texts))
+    return vocabulary.fragments(pc.utf8_lower(texts), _LONGEST_RUN)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,9 +28,9 @@ _TOKEN = re.compile(r"\w+|\S")
 _FEATURE_BITS = 17
 _STARTS_PER_BLOCK = 2048
 # The columns of a token's traits. Padding between texts is all zeros.
-_WORD, _SHAPE, _FORM, _DIGITS, _SPACED, _START, _END = range(7)
+_WORD, _SHAPE, _FORM, _DIGITS, _SPACED, _START, _END, _COLUMNS = range(8)
 _CONTEXT = 3
-_PADDING = [(0,) * 7] * _CONTEXT
+_PADDING = array("q", [0] * _COLUMNS * _CONTEXT)
 
 
 class Span(NamedTuple):
@@ -70,17 +71,17 @@ class _Tokens:
     """The tokens of several texts in one table, with padding that no segment may cross."""
 
     def __init__(self, texts: Sequence[str]):
-        rows, self.firsts = list(_PADDING), []
+        rows, self.firsts = _PADDING[:], []
         for text in texts:
-            self.firsts.append(len(rows))
+            self.firsts.append(len(rows) // _COLUMNS)
             end = -1
             for token in _TOKEN.finditer(text):
                 spaced = token.start() > end
                 start, end = token.span()
-                rows.append((*_traits(token[0][:64]), spaced, start, end))
+                rows.extend((*_traits(token[0][:64]), spaced, start, end))
             rows += _PADDING
-        self.stop = len(rows)
-        self.table = np.array(rows + _PADDING * LONGEST, np.int64).T.copy()
+        self.stop = len(rows) // _COLUMNS
+        self.table = np.reshape(rows + _PADDING * LONGEST, (-1, _COLUMNS)).T.copy()
 
     def features(self, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Buckets for the segments from these tokens, as starts × lengths, and which ones exist."""

@@ -6,6 +6,7 @@ carries just the best score and its number of pieces for each position, with no
 
 from __future__ import annotations
 
+from collections import deque
 from functools import cached_property
 
 import ahocorasick
@@ -32,6 +33,7 @@ class ViterbiCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+        self._longest = max(map(len, vocabulary.scores))
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -47,7 +49,7 @@ class ViterbiCounter:
 
     def count(self, text: str) -> int:
         """The number of tokens of one text, taken as it is."""
-        best, counts = [0.0], [0]
+        best, counts = deque([0.0], self._longest), deque([0], self._longest)
         matches, no_match = self._automaton.iter(text), (-1, (0, 0.0))
         end, (length, score) = next(matches, no_match)
         last_unknown = -2

@@ -49,6 +49,6 @@ class Vocabulary:
         table[data[:-1], data[1:]] = False
         return table
 
-    def fragments(self, texts: pa.Array) -> Fragments:
+    def fragments(self, texts: pa.Array, longest: int | None = None) -> Fragments:
         """Cut texts where no token can span the gap, so that every segmentation has the cut."""
-        return cut_texts(texts, lambda data: look_up_pairs(self._never_joined, data))
+        return cut_texts(texts, lambda data: look_up_pairs(self._never_joined, data), longest)

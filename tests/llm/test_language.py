@@ -59,6 +59,13 @@ def test_expected_uses_weigh_each_segmentation_by_its_posterior(texts):
     assert np.allclose(uses, expected)
 
 
+def test_every_byte_of_a_very_long_run_is_scored():
+    vocabulary = Vocabulary({"aé": 0.0, "éa": 0.0})
+    model = LanguageModel(vocabulary, TRIE, ["x", "y"], np.zeros(2), LOGS)
+    short, long = model.log_likelihoods(pa.array(["aé" * 500, "aé" * 500_000]))
+    assert long == pytest.approx(1000 * short, rel=0.01)
+
+
 def test_held_out_accuracy(spark, sample_data, sample_documents):
     rows = records(predicted_languages(spark, sample_data).orderBy("doc_id"))
     assert [row["held_out"] for row in rows] == [
