@@ -24,7 +24,8 @@ from hoptally.llm.batches import equal_runs
 from hoptally.operators.groups import top_rows
 from hoptally.session import materialize_as_table, shuffle_width
 
-_NO_SCORE = np.iinfo(np.int64).min
+_MAX_SCORE = 2**63 - 1
+_NO_SCORE = -_MAX_SCORE - 1
 _BLOCK_COMPONENTS = 1 << 21
 _TILE_ROWS = 512
 _COMPONENTS_PER_GATHER = 1 << 18
@@ -51,6 +52,9 @@ class _Block:
         order = np.lexsort((rows["digest"].to_numpy(), ids))
         order = order[equal_runs(ids[order])[:-1]]
         self.ids, self.vectors = ids[order], vectors[order]
+        if np.square(self.vectors, dtype=float).sum(axis=1).max() > _MAX_SCORE / 2:
+            # Their products may overflow 64 bits, so they are taken in Python's integers.
+            self.vectors = self.vectors.astype(object)
         sizes = sorted({max(width // 4, 2), max(width // 16, 2), 2}, reverse=True)
         self.levels = [self._statistics(size) for size in sizes]
 
@@ -66,11 +70,11 @@ def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np
     """``left[row] . right[column]`` for some pairs."""
     if left.dtype == float and 16 * len(rows) > len(left) * len(right):
         return (left @ right.T)[rows, columns]
-    products = np.empty(len(rows), left.dtype)
+    products = np.empty(len(rows), np.result_type(left, right))
     step = max(_COMPONENTS_PER_GATHER // left.shape[1], 1)
     for start in range(0, len(rows), step):
         some = slice(start, start + step)
-        np.einsum("ij,ij->i", left[rows[some]], right[columns[some]], out=products[some])
+        products[some] = np.einsum("ij,ij->i", left[rows[some]], right[columns[some]])
     return products
 
 
@@ -86,11 +90,12 @@ def _best(queries: _Block, asked: slice, candidates: _Block, k: int) -> tuple[np
         to_beat = scores[:, -1]
         coarsest = queries.levels[0][asked] @ candidates.levels[0][tile].T
         others = query_ids[:, None] != candidates.ids[tile]
-        rows, columns = np.nonzero(others & (coarsest >= to_beat[:, None] + 1))
+        rows, columns = np.nonzero(others & (coarsest >= to_beat[:, None] + 0.5))
         for left, right in zip(queries.levels[1:], candidates.levels[1:]):
-            hopeful = _products(left[asked], right[tile], rows, columns) >= to_beat[rows] + 1
+            hopeful = _products(left[asked], right[tile], rows, columns) >= to_beat[rows] + 0.5
             rows, columns = rows[hopeful], columns[hopeful]
         exact = _products(queries.vectors[asked], candidates.vectors[tile], rows, columns)
+        exact = exact.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
         better = exact > to_beat[rows]
 
         owners = np.concatenate([held, rows[better]])
@@ -105,12 +110,12 @@ def _best(queries: _Block, asked: slice, candidates: _Block, k: int) -> tuple[np
 
 
 def _usable(rows: DataFrame, id_column: str) -> tuple[DataFrame, int, int]:
-    """The stored rows whose products all fit into 64 bits, their number and their longest size."""
+    """The stored rows that hold no null, their number and their longest size."""
     vectors = rows.select(
         F.col(id_column).cast("bigint").alias("id"), F.col("vector").cast("array<bigint>")
     )
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = materialize_as_table(vectors.where(F.col("id").isNotNull() & (square < 9.2e18)))
+    complete = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    usable = materialize_as_table(vectors.where(complete))
     return usable, *usable.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
 
 
@@ -120,11 +125,11 @@ def top_k_products(
     """For ``queries(query_id, vector)``, the ``k`` best of ``candidates(vec_id, vector)``.
 
     Returns ``query_id, rank, vec_id, score``. Vectors hold integers, and the score is their exact
-    inner product. Ties go to the smaller ``vec_id``, and a query never finds its own id. A shorter
-    or empty vector is padded with zeros. A row takes no part if its id, its vector or a component
-    is null, or if the vector's product with itself overflows 64 bits. Rows that share an id count
-    as one, the one whose vector has the least hash. Other columns are ignored. ``block_rows``
-    overrides the size of the blocks, which never changes the result.
+    inner product, held to the range of 64 bits. Ties go to the smaller ``vec_id``, and a query
+    never finds its own id. A shorter or empty vector is padded with zeros. A row takes no part if
+    its id, its vector or a component is null. Rows that share an id count as one, the one whose
+    vector has the least hash. Other columns are ignored. If either side is empty, so is the result.
+    ``block_rows`` overrides the size of the blocks, which never changes the result.
     """
     queries, query_count, query_size = _usable(queries, "query_id")
     candidates, count, size = _usable(candidates, "vec_id")

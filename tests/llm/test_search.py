@@ -15,9 +15,8 @@ from tests.support import bag, frame
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [
-            (-sum(x * y for x, y in zip(query, v)), n) for n, v in candidates if n != query_id
-        ]
+        exact = [(sum(x * y for x, y in zip(query, v)), n) for n, v in candidates if n != query_id]
+        scores = [(-max(min(score, 2**63 - 1), 1 - 2**63), n) for score, n in exact]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -66,7 +65,8 @@ def test_any_blocks_give_the_exact_result_with_ties(spark, spread, block_rows):
 
 def test_odd_vectors(spark):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [0, 0, 5] + [1] * 70), (5, [3 * 10**9])]
-    odd = [(None, [1]), (6, None), (7, [1, None]), (8, [2**62]), usable[0]]
+    usable += [(8, [2**62 + 1, -1]), (9, [2**63 - 1])]
+    odd = [(None, [1]), (6, None), (7, [1, None]), usable[0]]
     assert run(spark, usable + odd, usable + odd, 9) == bag(brute_force(usable, usable, 9))
     assert not run(spark, [], usable, 3) and not run(spark, usable, [], 3)
     assert not run(spark, usable[:1], usable[:1], 3)
