@@ -32,8 +32,8 @@ from hoptally.session import materialize_as_table
 SEED = 42
 
 _BYTES = 8
-_ROWS_PER_SEARCH = 1 << 16
-_PAIRS_PER_TALLY = 1 << 20
+_ROWS_PER_SEARCH = 1 << 13
+_PAIRS_PER_TALLY = 1 << 19
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -71,6 +71,13 @@ def _merge(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
             roots[:] = above
 
 
+def _run_ends(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each key, where its run of equal ones ends once the keys are put in this order."""
+    runs, ends = equal_runs(keys[order]), np.empty_like(order)
+    ends[order] = np.repeat(runs[1:], np.diff(runs))
+    return ends
+
+
 @dataclass(frozen=True)
 class ByteIndex:
     """The shape of the index. It decides how the work is split, never what is found."""
@@ -144,8 +151,11 @@ class ByteIndex:
         """Verify the candidates, and reduce the links of each cell to one per fingerprint."""
         order = np.lexsort((prints, cells))
         sections, prints = sections[order], prints[order]
-        roots = np.arange(len(prints))
-        for first, second in self._candidates(cells, sections, prints):
+        rows, places = np.nonzero((sections[:, None] & 0xFF) < (1 << np.arange(_BYTES)))
+        lists = (cells[rows] * _BYTES + places) << 8 | (prints[rows] >> 8 * places) & 0xFF
+        _, number, sizes = np.unique(lists, return_inverse=True, return_counts=True)
+        shared, roots = sizes[number] > 1, np.arange(len(prints))
+        for first, second in self._candidates(rows[shared], lists[shared], roots):
             differing = (prints[first] ^ prints[second]).view(np.uint64)
             near = np.bitwise_count(differing) <= self.max_distance
             _merge(roots, first[near], second[near])
@@ -153,25 +163,28 @@ class ByteIndex:
         return pa.record_batch({"a": prints[roots[linked]], "b": prints[linked]})
 
     def _candidates(
-        self, cells: np.ndarray, sections: np.ndarray, prints: np.ndarray
+        self, rows: np.ndarray, lists: np.ndarray, roots: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The count filter: pairs of rows that meet in enough lists of their cell's index."""
-        rows, places = np.nonzero((sections[:, None] & 0xFF) < (1 << np.arange(_BYTES)))
-        keys = (cells[rows] * _BYTES + places) << 8 | (prints[rows] >> 8 * places) & 0xFF
-        order = np.argsort(keys, kind="stable")
-        postings, lists = rows[order], equal_runs(keys[order])
-        own, later = np.empty((2, len(order)), np.int64)
-        own[order] = np.arange(len(order))
-        later[order] = np.repeat(lists[1:], np.diff(lists)) - np.arange(len(order)) - 1
-
-        meetings = np.bincount(rows, later, len(prints)).astype(np.int64)
-        for some in slices(meetings, _PAIRS_PER_TALLY):
-            entries = slice(*np.searchsorted(rows, [some.start, some.stop]))
-            first = np.repeat(rows[entries], later[entries])
-            second = postings[ranges(own[entries] + 1, later[entries])]
-            pairs, shared = np.unique(first * len(prints) + second, return_counts=True)
-            enough = self.anchor_bytes + shared >= _BYTES - self.max_distance
-            yield np.divmod(pairs[enough], len(prints))
+        """The count filter: of the postings ``rows, lists``, the pairs that meet in enough lists.
+
+        Rows are tallied some at a time, those of the smallest trees first. Pairs that the caller
+        has joined in ``roots`` by then are skipped, and in a crowd of near copies that is most.
+        """
+        size = len(roots)
+        while len(rows):
+            turn = np.lexsort((rows, (np.bincount(roots)[roots] * size + roots)[rows]))
+            rows, lists = rows[turn], lists[turn]
+            order = np.argsort(lists, kind="stable")
+            after_tree = _run_ends(lists * size + roots[rows], order)
+            later = _run_ends(lists, order) - after_tree
+            bounds = equal_runs(rows)
+            due = bounds[next(slices(np.add.reduceat(later, bounds[:-1]), _PAIRS_PER_TALLY)).stop]
+
+            first = np.repeat(rows[:due], later[:due])
+            second = rows[order][ranges(after_tree[:due], later[:due])]
+            pairs, shared = np.unique(first * size + second, return_counts=True)
+            yield np.divmod(pairs[self.anchor_bytes + shared >= _BYTES - self.max_distance], size)
+            rows, lists = rows[due:], lists[due:]
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
