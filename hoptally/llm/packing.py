@@ -148,23 +148,27 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     carried along, except that the two new ones replace their namesakes. A piece whose length is
     null or not from 1 to ``capacity`` fits nowhere and gets nulls. No rows give no rows.
     """
-    pieces = materialize_as_table(pieces.drop("sequence_id", "offset"))
+    row = F.struct("*").alias("row")
+    numbered = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id())
+    stored = materialize_as_table(numbered.toDF("row", "number"))
+    # Places are found on these few columns; the others, such as the ids, join them at the end.
+    pieces = stored.select("number", "row.length", "row.doc_id", "row.piece")
     histogram = pieces.where(F.col("length").between(1, capacity)).groupBy("length").count()
     slots = lay_out(dict(histogram.collect()), capacity)
     columns = np.array(slots, np.int64).reshape(-1, len(Slots._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=Slots._fields))
     plan = broadcast_if_small(plan.withColumnRenamed("length", "slot_length"), len(slots))
 
-    rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    ranked = scan_groups(rows, ["length"], ["doc_id", "piece"], rank=position())
+    ranked = scan_groups(pieces, ["length"], ["doc_id", "piece", "number"], rank=position())
     nth = F.col("rank") - 1 - F.col("first_rank")
     fits = (F.col("length") == F.col("slot_length")) & (nth >= 0)
     placed = ranked.join(plan, fits & (nth < F.col("each") * F.col("sequences")), "left")
-    return placed.select(
-        "row.*",
+    places = placed.select(
+        "number",
         (F.col("first_sequence") + F.call_function("div", nth, F.col("each"))).alias("sequence_id"),
         (F.col("first_offset") + nth % F.col("each") * F.col("length")).alias("offset"),
     )
+    return stored.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
