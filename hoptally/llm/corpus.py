@@ -16,6 +16,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+KEY_TYPE = "struct<doc_id:bigint,text_hash:bigint>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,7 +44,8 @@ def document_id() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ``doc_id`` is null or repeated. It is never null."""
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    # With the type that it has once stored, a join to stored keys keeps the rows' partitioning.
+    return F.struct(document_id(), F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def in_fold(folds: int, fold: int) -> Column:

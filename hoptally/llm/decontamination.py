@@ -32,7 +32,7 @@ from hoptally.llm.batches import (
     python_values,
     sliced,
 )
-from hoptally.llm.corpus import document_key, whole_text
+from hoptally.llm.corpus import KEY_TYPE, document_key, whole_text
 from hoptally.llm.wand import BlockMaxIndex
 from hoptally.operators.groups import lookup
 from hoptally.session import materialize_as_table
@@ -208,7 +208,7 @@ def _keyed_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, index_words:
     total, longest = items.agg(F.sum(F.size("words")), F.max(F.size("words"))).first()
     texts = docs.select(document_key().alias("key"), whole_text())
     schema = (
-        "key struct<doc_id:bigint,text_hash:bigint>, item_id bigint, score double, "
+        f"key {KEY_TYPE}, item_id bigint, score double, "
         "question_overlap double, answer_overlap double"
     )
 

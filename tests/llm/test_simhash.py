@@ -11,7 +11,7 @@ from hoptally.llm.components import connected_labels
 from hoptally.llm.queries import simhash_groups
 from hoptally.llm.simhash import ByteIndex, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
-from tests.support import bag, frame, records
+from tests.support import bag, executed_plan, frame, records
 
 
 def plain_fingerprint(text):
@@ -106,5 +106,10 @@ def test_odd_documents(spark, as_if_large):
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large):
+    plan = executed_plan(drop_near_duplicates(documents(spark, ODD_DOCUMENTS[:3]).repartition(2)))
+    assert "Exchange" not in plan[: plan.index("Window ")]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
