@@ -13,8 +13,9 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptally.jobs import archive, clicks, maintenance, publishing
+from hoptally.jobs import archive, clicks, publishing
 from hoptally.operators.clicks import logged_before, logged_clicks
+from hoptally.operators.counters import count_hosts_by_minute
 from hoptally.operators.serving import DEFAULT_HOSTS, DEFAULT_SPAN_MINUTES
 from hoptally.plans.catalog import all_queries
 from hoptally.session import build_session
@@ -123,7 +124,7 @@ def rebuild_days(spark: SparkSession, args: Arguments) -> None:
     if args.day:
         days = [~logged_before(day) & logged_before(day + timedelta(1)) for day in args.day]
         history = history.where(reduce(or_, days))
-    maintenance.rebuild_counter_days(history, StatsTables(spark, args.stats).host_counts)
+    StatsTables(spark, args.stats).host_counts.replace(count_hosts_by_minute(history))
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:

@@ -30,16 +30,14 @@ def load_snapshot_writes(writes: DataFrame, table: UpsertTable) -> None:
 def rebuild_counter_days(clicks: DataFrame, table: CounterTable) -> DataFrame:
     """Recount every day that ``clicks`` has a click on, and replace those days of the table whole.
 
-    Returns the table's rows afterwards, each with the ``old_total`` that it had before. Only the
-    replaced days are copied aside for that.
+    Returns the table's rows afterwards, each with the ``old_total`` that it had before.
     """
     recount = materialize(count_hosts_by_minute(clicks))
     # Click times fit 32 bits, which bounds this list at 50,000 days.
     days = [day for (day,) in recount.select("day").distinct().collect()]
     replaced = F.col("day").isin(days)
-    before = materialize(
-        table.read().where(replaced).select(*table.key, F.col("total").alias("old_total"))
-    )
+    # This read stays with the files that it finds now, which replacing hides but doesn't remove.
+    before = table.read().where(replaced).select(*table.key, F.col("total").alias("old_total"))
     table.replace(recount)
     old_total = F.when(replaced, F.col("old_total")).otherwise(F.col("total"))
     return table.read().join(before, table.key, "left").withColumn("old_total", old_total)

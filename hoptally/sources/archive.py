@@ -53,18 +53,22 @@ def selected_years(files: DataFrame, name_pattern: str = FILE_NAME_PATTERN) -> l
     return [year for (year,) in years.collect()]
 
 
-def archive_lines(files: DataFrame, name_pattern: str = FILE_NAME_PATTERN) -> DataFrame:
+def archive_lines(
+    files: DataFrame, name_pattern: str = FILE_NAME_PATTERN, keep_empty: bool = False
+) -> DataFrame:
     """One row per line of each selected, sound file: its name, year, ``line_no`` and ``line``.
 
-    Python only inflates, and hands back blocks of text; Spark splits them into lines.
+    Python only inflates, and hands back blocks of text; Spark splits them into lines. With
+    ``keep_empty``, a sound file without lines gives one row with nulls in their place.
     """
     blocks = (
         files.where(_is_selected(name_pattern))
         .select("file_name", "archive_year", "body")
         .mapInArrow(gzip_lines.unpack, _BLOCK_SCHEMA)
     )
+    each = F.posexplode_outer if keep_empty else F.posexplode
     lines = spread(blocks, like=files).select(
-        "*", F.posexplode(F.split("text", "\n")).alias("offset", "line")
+        "*", each(F.split("text", "\n")).alias("offset", "line")
     )
     line_no = F.col("first_line_no") + F.col("offset")
     return lines.select("file_name", "archive_year", line_no.alias("line_no"), "line")
@@ -72,12 +76,23 @@ def archive_lines(files: DataFrame, name_pattern: str = FILE_NAME_PATTERN) -> Da
 
 def archive_ledger(files: DataFrame, name_pattern: str = FILE_NAME_PATTERN) -> DataFrame:
     """One row per file with its ``status`` (skipped, damaged or loaded) and ``lines_read``."""
-    selected = _is_selected(name_pattern)
-    lines = F.arrow_udf(gzip_lines.line_counts, "bigint")(F.when(selected, F.col("body")))
-    status = F.when(~selected, "skipped").when(F.col("lines").isNull(), "damaged")
-    return files.withColumn("lines", lines).select(
-        "file_name",
-        "archive_year",
-        status.otherwise("loaded").alias("status"),
-        F.coalesce("lines", F.lit(0)).alias("lines_read"),
+    body = F.when(_is_selected(name_pattern), F.col("body"))
+    lines = F.arrow_udf(gzip_lines.line_counts, "bigint")(body).alias("lines_read")
+    return _with_status(files.select("file_name", "archive_year", lines), name_pattern)
+
+
+def ledger_from(
+    files: DataFrame, yields: DataFrame, name_pattern: str = FILE_NAME_PATTERN
+) -> DataFrame:
+    """``archive_ledger`` without inflating again, given each sound file's ``lines_read``."""
+    names = files.select("file_name", "archive_year")
+    return _with_status(names.join(yields, "file_name", "left"), name_pattern)
+
+
+def _with_status(files: DataFrame, name_pattern: str) -> DataFrame:
+    status = (
+        F.when(~_is_selected(name_pattern), "skipped")
+        .when(F.col("lines_read").isNull(), "damaged")
+        .otherwise("loaded")
     )
+    return files.withColumns({"status": status, "lines_read": F.zeroifnull("lines_read")})

@@ -68,8 +68,8 @@ def text_blocks(body: bytes) -> Iterator[tuple[int, str]]:
         yield line_no, buffer.decode("utf-8", "replace")
 
 
-def sound_blocks(body: bytes | None) -> Iterable[tuple[int, str]]:
-    """``text_blocks`` of a sound body, and none at all of a damaged one.
+def sound_blocks(body: bytes | None) -> Iterable[tuple[int, str | None]]:
+    """``text_blocks`` of a sound body, one without text if it is empty, and none if it is damaged.
 
     Blocks are held back until the body's end is reached. Only content too large for that is
     inflated a second time, to check the rest before any of it is passed on.
@@ -83,7 +83,7 @@ def sound_blocks(body: bytes | None) -> Iterable[tuple[int, str]]:
                 return chain(held, blocks) if count_lines(body) else ()
     except zlib.error:
         return ()
-    return held
+    return held or [(1, None)]
 
 
 def line_counts(bodies: pa.Array) -> pa.Array:
@@ -99,7 +99,7 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name, year, body = (cell.as_py() for cell in cells)
             for line_no, text in sound_blocks(body):
                 blocks.append((name, year, line_no, text))
-                characters += len(name) + len(text)
+                characters += len(name) + len(text or "")
                 if characters >= _BATCH_CHARACTERS:
                     yield pa.record_batch(list(zip(*blocks)), schema=BLOCK_SCHEMA)
                     blocks, characters = [], 0

@@ -322,13 +322,14 @@ class SnapshotTable(UpsertTable):
 
     def windows(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """Every run of windows of some days, also those that a later window replaces."""
-        return self._runs(self.stored(first, last))
+        return super().merged(self.stored(first, last))
 
     def merged(self, stored: DataFrame) -> DataFrame:
         order = ["window_end_ms", "write_id"]
         last = F.max_by(F.struct(*order, *self.values[2:]), F.struct(*order)).alias("row")
-        return self._runs(stored).groupBy("day", "ts_ms").agg(last).select("day", "ts_ms", "row.*")
+        runs = super().merged(stored)
+        return runs.groupBy("day", "ts_ms").agg(last).select("day", "ts_ms", "row.*")
 
-    def _runs(self, stored: DataFrame) -> DataFrame:
+    def _compacted(self, stored: DataFrame) -> DataFrame:
         # A row outside its own day only serves to outrank what was stored there before.
-        return super().merged(stored).where(utc_day("ts_ms") == F.col("day"))
+        return super()._compacted(stored).where(utc_day("ts_ms") == F.col("day"))

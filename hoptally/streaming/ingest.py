@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoptally.functions.epoch import MINUTE_MS, floor_to, utc_day
 from hoptally.functions.json_text import keep_json_objects
-from hoptally.operators.clicks import decode_clicks
+from hoptally.operators.clicks import decode_messages
 from hoptally.session import run_together
-from hoptally.sources.archive import FILE_NAME_PATTERN, archive_ledger, archive_lines
+from hoptally.sources.archive import FILE_NAME_PATTERN, archive_lines, ledger_from
 from hoptally.sources.tables import Batch, LogTable
 from hoptally.sources.topics import Topics
 from hoptally.streaming.runner import StreamRun, cached
@@ -56,15 +56,18 @@ class ArchiveIngest:
 
     def load(self, files: DataFrame, batch: Batch) -> None:
         """Load one batch of files. A file enters the ledger only after its clicks are stored."""
-        decoded = decode_clicks(archive_lines(files, self._name_pattern), "line")
-        with cached(decoded.select("file_name", "line_no", *_CLICK_COLUMNS)) as clicks:
-            self.clicks.add(clicks.withColumn("day", utc_day("ts_ms")), batch, clustered=True)
-            yields = clicks.groupBy("file_name").agg(
-                F.count("*").alias("clicks"),
-                F.min("ts_ms").alias("first_ms"),
-                F.max("ts_ms").alias("last_ms"),
+        lines = decode_messages(archive_lines(files, self._name_pattern, keep_empty=True), "line")
+        with cached(lines.select("file_name", "line_no", "is_click", *_CLICK_COLUMNS)) as decoded:
+            clicks = decoded.where("is_click").withColumn("day", utc_day("ts_ms"))
+            self.clicks.add(clicks, batch, clustered=True)
+            click_ms = F.when(F.col("is_click"), F.col("ts_ms"))
+            yields = decoded.groupBy("file_name").agg(
+                F.count("line_no").alias("lines_read"),
+                F.count(click_ms).alias("clicks"),
+                F.min(click_ms).alias("first_ms"),
+                F.max(click_ms).alias("last_ms"),
             )
-            entries = archive_ledger(files, self._name_pattern).join(yields, "file_name", "left")
+            entries = ledger_from(files, yields, self._name_pattern)
             self.ledger.add(entries.fillna(0, ["clicks"]), batch)
 
 

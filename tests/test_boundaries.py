@@ -49,7 +49,7 @@ def test_exactly_one_percent_is_heavy_in_exactly_the_windows_that_hold_it(spark)
     assert "Join [block" not in executed_plan(hitters)
 
 
-def test_lateness_is_measured_across_stretches_of_offsets_but_not_across_shards(spark):
+def test_lateness_carries_across_far_offsets_but_not_across_shards(spark, executed_steps):
     # The clicks after the first trail it by 4, 5 and 3600 seconds.
     rows = [(0, 0, 5000), (0, 1, 4996), (0, 10**6, 4995), (0, 10**12, 1400), (1, 2, 0)]
     clicks = frame(spark, "shard int, msg_offset bigint, t bigint", rows).selectExpr(
@@ -57,6 +57,7 @@ def test_lateness_is_measured_across_stretches_of_offsets_but_not_across_shards(
     )
     late = dict(disorder_report(clicks).select("allowance_s", "late_clicks").collect())
     assert late == {0: 3, 4: 2, 60: 1, 300: 1, 3600: 0}
+    assert not any("rangepartitioning" in step for step in executed_steps())
 
 
 def test_the_peak_window_excludes_the_click_300_seconds_back(spark):

@@ -1,5 +1,6 @@
 """The models beat simple baselines on held-out data, and never look at it while learning."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -110,6 +111,26 @@ def test_an_unseen_header_is_judged_by_its_language_and_never_by_later_labels(sp
     assert bag(guesses) == bag([("AT", "DE")] * 20 + [(None, "US")] * 2)
 
 
+def test_scoring_only_likely_countries_gives_the_guess_of_scoring_all(spark):
+    chance = random.Random(0)
+    headers = [f"{lang}-{region},{n}" for lang in "abcdefgh" for region in "xyz" for n in range(3)]
+    taught = [(chance.choice(headers[:60]), chance.choice("AAAABBBCCDEFG")) for _ in range(40)]
+
+    def best_of_all(header):
+        chances, left = Counter(), 1.0
+        for size in (5, 3, 1, 0):
+            codes = [code for other, code in taught if other[:size] == header[:size]]
+            for code in codes:
+                chances[code] += left / (len(codes) + 2 * bool(size))
+            left *= 2 / (len(codes) + 2)
+        return min(chances, key=lambda code: (-round(chances[code], 12), code))
+
+    rows = [(-1, 0, *visit) for visit in taught] + [(n, 0, h, None) for n, h in enumerate(headers)]
+    schema = "line_id bigint, ts_ms bigint, accept_language string, country_code string"
+    guesses = guess_countries(frame(spark, schema, rows), date(1970, 1, 2))
+    assert bag(guesses.drop("country_code")) == bag(enumerate(map(best_of_all, headers)))
+
+
 def test_the_forecast_beats_last_week_and_zero(spark, data_dir, clicks):
     history = clicks[clicks.ts_ms.between(CUTOFF_MS - 28 * DAY_MS, CUTOFF_MS - 1)]
     days = (history.ts_ms // DAY_MS).groupby(history.dest_host).nunique()
