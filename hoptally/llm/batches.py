@@ -22,6 +22,8 @@ SLICE_BYTES = 2 << 20
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     """The best-mixed bits of unsigned 64-bit products, as indexes into a table."""
@@ -71,13 +73,20 @@ def sliced(
             yield batch[rows]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the code to the tasks, and keep batches small unless the session has its own size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -87,7 +96,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], texts: Column, returns:
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[rows]) for rows in text_slices(batch)])
 
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, returns)(texts)
 
 
