@@ -19,7 +19,6 @@ from hoptally.functions.columns import ONE_PERCENT, labelled, reaches_share, sum
 from hoptally.operators.clicks import INBOUND, OUTBOUND
 from hoptally.operators.groups import counted_for_join, top_rows
 from hoptally.operators.windows import (
-    HOST_IN_BLOCK,
     SlidingWindows,
     by_block_of_window_ends,
     heavy_hitters,
@@ -128,20 +127,20 @@ def estimated_heavy_hitters(
 
     The candidates are the hosts that stand out in some pane, so no true heavy hitter is missed.
     Only the cells that they hash to are built. A candidate's cells are merged into windows side by
-    side, and the least of them is its estimate.
+    side, and the least of them is its estimate. Its own clicks fill all of them with one row, so
+    only collisions add rows to those that an exact count needs.
     """
-    layers = [f"layer_{layer}" for layer in range(sketch.depth)]
-    wanted = counted_for_join(sketch.with_cells(standing_out(hosts, windows), "hostname"))
-    cells = (
-        sketch.with_cells(by_block_of_window_ends(hosts, windows), "hostname")
-        .drop("hostname")
-        .join(wanted, ["direction", "block", "cell"])
-        .groupBy(*HOST_IN_BLOCK, "pane_ms", "pane_clicks")
-        .agg(
-            *[
-                sum_where(F.floor(F.col("cell") / sketch.width) == layer, "clicks").alias(name)
-                for layer, name in enumerate(layers)
-            ]
-        )
+    cells = sketch.with_cells(standing_out(hosts, windows), "hostname")
+    counted = by_block_of_window_ends(hosts, windows).withColumnRenamed("hostname", "counted")
+    is_own, layer = F.col("counted") == F.col("hostname"), F.floor(F.col("cell") / sketch.width)
+    layers = {
+        f"layer_{n}": F.when(is_own | (layer == n), F.col("clicks")).otherwise(0)
+        for n in range(sketch.depth)
+    }
+    additions = (
+        sketch.with_cells(counted, "counted")
+        .join(counted_for_join(cells), ["direction", "block", "cell"])
+        .where(~is_own | (layer == 0))
+        .withColumns({**layers, "pane_clicks": F.when(is_own, F.col("pane_clicks")).otherwise(0)})
     )
-    return heavy_hitters(cells, chosen, windows, share, layers)
+    return heavy_hitters(additions, chosen, windows, share, list(layers))

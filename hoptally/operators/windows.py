@@ -40,7 +40,7 @@ _MERGES = {
     "country_sketch": F.hll_union_agg,
 }
 
-HOST_IN_BLOCK = ["direction", "hostname", "block"]
+_HOST_IN_BLOCK = ["direction", "hostname", "block"]
 
 # One task works through the panes of this many blocks in a row.
 _STRETCH_BLOCKS = 6
@@ -255,13 +255,13 @@ def standing_out(hosts: DataFrame, windows: SlidingWindows) -> DataFrame:
     the long tail of hosts, and yet no heavy hitter is lost.
     """
     heavy = by_block_of_window_ends(hosts.where("stands_out"), windows)
-    return heavy.select(HOST_IN_BLOCK).distinct()
+    return heavy.select(_HOST_IN_BLOCK).distinct()
 
 
 def contenders(hosts: DataFrame, windows: SlidingWindows) -> DataFrame:
     """The ``pane_hosts`` rows of the hosts that stand out, by block."""
     names = counted_for_join(standing_out(hosts, windows))
-    return by_block_of_window_ends(hosts, windows).join(names, HOST_IN_BLOCK, "left_semi")
+    return by_block_of_window_ends(hosts, windows).join(names, _HOST_IN_BLOCK, "left_semi")
 
 
 def heavy_hitters(
@@ -287,10 +287,10 @@ def heavy_hitters(
         "change", "at_ms", {"in": enters, "out": windows.last_end("pane_ms") + slide}
     )
     sign = F.when(F.col("change") == "in", 1).otherwise(-1)
-    so_far = Window.partitionBy(HOST_IN_BLOCK).orderBy("at_ms")
+    so_far = Window.partitionBy(_HOST_IN_BLOCK).orderBy("at_ms")
     return (
-        hosts.select(*HOST_IN_BLOCK, "pane_ms", *amounts)
-        .repartition(shuffle_width(hosts.sparkSession), *HOST_IN_BLOCK)
+        hosts.select(*_HOST_IN_BLOCK, "pane_ms", *amounts)
+        .repartition(shuffle_width(hosts.sparkSession), *_HOST_IN_BLOCK)
         .select("*", changes)
         .where(at < beyond)
         .withColumns(
