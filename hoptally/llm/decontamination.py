@@ -58,7 +58,8 @@ class LeakRule:
 
     It must reach ``min_score``. A word of the item is *shared* if it lies in a run of ``run_words``
     that the passage has too. The share ``min_overlap`` of the question's or of the answer's words
-    must be shared, and so must ``min_words`` words in all, or every word of a shorter item.
+    must be shared, and so must ``min_words`` words in all, or every word of a shorter item. That
+    many shared words in an unbroken row are a leak by themselves.
     """
 
     min_score: float = 0.15
@@ -185,8 +186,10 @@ class _Searcher:
         shared = np.convolve(found, np.ones(rule.run_words)) > 0
         parts = np.split(shared, [self._question_words[item]])
         overlaps = tuple(part.sum() / max(len(part), 1) for part in parts)
-        enough = shared.sum() >= min(rule.min_words, len(words))
-        return overlaps if enough and max(overlaps) >= rule.min_overlap else None
+        needed = min(rule.min_words, len(words))
+        mostly_shared = shared.sum() >= needed and max(overlaps) >= rule.min_overlap
+        quoted = np.convolve(shared, np.ones(needed)).max() == needed
+        return overlaps if mostly_shared or quoted else None
 
     def leaks(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """One row for each document and leaked item, with the figures of its best passage."""

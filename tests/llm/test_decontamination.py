@@ -98,6 +98,13 @@ def test_leaks_are_found_at_any_place_and_in_disguise(spark, index_words):
     )
 
 
+def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(spark):
+    question = prose(70, 50).split()
+    docs = documents(spark, [(size, " ".join(question[5 : 5 + size])) for size in (12, 13)])
+    leaks = find_leaks(docs, items(spark, [(1, " ".join(question), "yes")]))
+    assert bag(leaks.select("doc_id", "question_overlap")) == bag([(13, 13 / 50)])
+
+
 def test_the_sample_corpus(spark, sample_data, sample_documents):
     tests = read_table(spark, sample_data, "benchmark").collect()
     passages = {item_id: f" {' '.join(words(text))} " for item_id, text in tests}
