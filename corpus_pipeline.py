@@ -2,20 +2,24 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
 and the benchmark. Its result is written as Parquet and read again by the next one.
+
+    spark-submit corpus_pipeline.py CORPUS OUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.llm.corpus import read_table
 from hoptally.llm.decontamination import drop_contaminated, questions_and_answers
-from hoptally.llm.packing import cut_into_pieces, pack
+from hoptally.llm.packing import assemble, cut_into_pieces, pack
 from hoptally.llm.personal_data import fit_on_surrogates, mask_personal_data
 from hoptally.llm.queries import SEQUENCE_TOKENS, standard_encoder, training_labels
 from hoptally.llm.simhash import drop_near_duplicates
 from hoptally.llm.toxicity import drop_toxic, fit_toxicity_model
-from hoptally.session import materialize_as_table
+from hoptally.session import build_session, materialize_as_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write its training sequences to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    assemble(run(build_session("corpus pipeline"), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
