@@ -7,7 +7,7 @@ import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import pairwise
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -197,28 +197,31 @@ def folded_words(texts: pa.Array) -> Fragments:
 
 
 class Memo:
-    """Remembers a function's results for short strings, in bounded memory.
+    """Remembers a function's results for strings, in two Arrow arrays of bounded size.
 
     When it is full, it forgets the quarter that came last: frequent words tend to turn up early.
     """
 
-    CAPACITY = 690_000
-    LONGEST_KEY = 32
+    CAPACITY_BYTES = 32 << 20
 
-    def __init__(self, compute: Callable[[pa.Array], Iterable[Any]]):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
-        self._known: dict[str, Any] = {}
-
-    def __call__(self, strings: pa.Array) -> list:
-        known, keys = self._known, python_values(strings)
-        values = list(map(known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        computed = self._compute(strings.take(np.array(missing, np.int64)))
-        for place, value in zip(missing, computed):
-            values[place] = value
-            if len(keys[place]) <= self.LONGEST_KEY:
-                known[keys[place]] = value
-        if len(known) > self.CAPACITY:
-            for _ in range(len(known) - self.CAPACITY * 3 // 4):
-                known.popitem()
-        return values
+        self._keys = pa.array([], pa.string())
+        self._values = compute(self._keys)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        # Hashing the few asked strings and probing with the known ones stays in the CPU's cache.
+        asked_at = pc.index_in(self._keys, distinct)
+        sources = np.full(len(distinct), -1)
+        sources[asked_at.drop_null()] = pc.indices_nonzero(asked_at.is_valid())
+        missing = np.flatnonzero(sources < 0)
+        sources[missing] = len(self._keys) + np.arange(len(missing))
+
+        fresh = distinct.take(missing)
+        keys = pa.concat_arrays([self._keys, fresh])
+        values = pa.concat_arrays([self._values, self._compute(fresh)])
+        kept = len(keys)
+        while kept and keys[:kept].nbytes + values[:kept].nbytes > self.CAPACITY_BYTES:
+            kept = kept * 3 // 4
+        self._keys, self._values = keys[:kept], values[:kept]
+        return values.take(sources)

@@ -10,7 +10,6 @@ from collections import deque
 from functools import cached_property
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ class ViterbiCounter:
 
     @cached_property
     def _counts_of(self) -> Memo:
-        return Memo(lambda fragments: map(self.count, python_values(fragments)))
+        return Memo(lambda texts: pa.array(map(self.count, python_values(texts)), pa.int64()))
 
     def count(self, text: str) -> int:
         """The number of tokens of one text, taken as it is."""
@@ -76,7 +75,7 @@ class ViterbiCounter:
     def count_all(self, texts: pa.Array) -> pa.Array:
         """``count`` for many texts, which is run once for each of their distinct fragments."""
         fragments = self._vocabulary.fragments(texts)
-        return pa.array(fragments.totals(np.array(self._counts_of(fragments.distinct), np.int64)))
+        return pa.array(fragments.totals(self._counts_of(fragments.distinct).to_numpy()))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, leading_space: bool = True) -> DataFrame:

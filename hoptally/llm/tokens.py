@@ -106,9 +106,9 @@ class Encoder:
         ids = chain.from_iterable(encoding.ids for encoding in encodings)
         return np.fromiter(ids, ID_TYPE), bounds_of(list(map(len, encodings)))
 
-    def _encode_words(self, words: pa.Array) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. The library is faster on a phrase, so words are strung together."""
-        encoded = []
+        encoded = [pa.array([], pa.binary())]
         for rows in text_slices(words, _BYTES_PER_CALL):
             data, bounds = byte_view(words[rows])
             apart = np.ones(len(bounds), bool)
@@ -116,15 +116,14 @@ class Encoder:
             apart[::_WORDS_PER_PHRASE] = True
             ids, _ = self._encode_whole(binary_array(data, bounds[apart]).view(pa.string()))
             cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-            encoded += python_values(binary_array(ids, cuts))
-        return encoded
+            encoded.append(binary_array(ids, cuts))
+        return pa.concat_arrays(encoded)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and each text's bounds in them."""
         if self._boundaries.any():
             words = cut_texts(texts, self._may_cut)
-            encoded = pa.array(self._ids_of(words.distinct), pa.large_binary())
-            data, word_bounds = byte_view(encoded.take(words.numbers))
+            data, word_bounds = byte_view(self._ids_of(words.distinct).take(words.numbers))
             ids, bounds = data.view(ID_TYPE), word_bounds[words.bounds] // ID_TYPE.itemsize
         else:
             ids, bounds = self._encode_whole(texts)

@@ -26,18 +26,18 @@ def test_words_are_runs_of_letters_marks_and_digits(texts):
 
 
 def test_a_memo_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(Memo, "CAPACITY", 8)
+    monkeypatch.setattr(Memo, "CAPACITY_BYTES", 200)
     asked = []
 
     def lengths(strings):
         asked.extend(python_values(strings))
-        return map(len, python_values(strings))
+        return pa.array(map(len, python_values(strings)), pa.int64())
 
     memo = Memo(lengths)
     for start in range(0, 60, 5):
         words = ["the", *("x" * size for size in range(start, start + 5))]
-        assert memo(pa.array(words)) == list(map(len, words))
-        assert len(memo._known) <= 8
+        assert memo(pa.array(words)).to_pylist() == list(map(len, words))
+        assert memo._keys.nbytes + memo._values.nbytes <= 200
     assert asked.count("the") == 1
 
 
