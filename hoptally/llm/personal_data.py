@@ -2,8 +2,8 @@
 
 Patterns with checks find e-mail addresses, IP addresses, card numbers and international phone
 numbers. A semi-Markov conditional random field adds what has no fixed pattern, such as names,
-street addresses and secrets. Its candidate segments are those near a cue, which is a digit or a
-word that announces such data, and outside what the patterns have found.
+street addresses and secrets. It weighs every segment of the whole text that lies outside what the
+patterns have found.
 """
 
 from __future__ import annotations
@@ -57,11 +57,8 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 
-_CUE = r"[0-9]+|[\[(]at[\])]|\b(?:Mrs?|Ms|Dr|Prof|Dear|[Nn]ame)\b|AKIA"
-_CUES = re.compile(_CUE, re.ASCII)
-_WORDS_AROUND = re.compile(r"(?:\s*\S+){0,7}")
-_REACH = 256
-_CHARACTERS_PER_DECODING = 1 << 18
+_IN_EVERY_MATCH = "[0-9@]"
+_CHARACTERS_PER_DECODING = 1 << 20
 _SPANS = "array<struct<kind:string,start:int,end:int,learned:boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()})
@@ -89,34 +86,20 @@ def _gaps(spans: list[Span], size: int) -> Iterator[tuple[int, int]]:
     yield covered, size
 
 
-def _regions(text: str, taken: list[Span]) -> list[tuple[int, int]]:
-    """The stretches within a few words of a cue that are not yet taken."""
-    regions = []
-    for low, high in _gaps(taken, len(text)):
-        for cue in _CUES.finditer(text, low, high):
-            behind = text[max(cue.start() - _REACH, low) : cue.start()][::-1]
-            start = cue.start() - _WORDS_AROUND.match(behind).end()
-            stop = _WORDS_AROUND.match(text, cue.end(), min(cue.end() + _REACH, high)).end()
-            if regions and start <= regions[-1][1]:
-                start = regions.pop()[0]
-            regions.append((start, stop))
-    return regions
-
-
 def _found(texts: pa.Array, model: SpanModel) -> dict[int, tuple[str, list[Span], list[Span]]]:
-    """By row, each text that may hold personal data, with the patterns' spans and the model's."""
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, f"@|{_CUE}"))
-    found, regions = {}, []
-    for row, text in zip(rows.to_pylist(), python_values(texts.take(rows))):
-        taken, learned = pattern_spans(text), []
-        found[row] = text, taken, learned
-        regions += [(text[start:stop], start, learned) for start, stop in _regions(text, taken)]
-    sizes = np.array([len(region) for region, _, _ in regions], np.int64)
+    """By row, each text that holds personal data, with the patterns' spans and the model's."""
+    may_match = python_values(pc.match_substring_regex(texts, _IN_EVERY_MATCH))
+    found, stretches = [], []
+    for text, worth_matching in zip(python_values(texts), may_match):
+        taken, learned = pattern_spans(text) if worth_matching else [], []
+        found.append((text, taken, learned))
+        stretches += [(text[low:high], low, learned) for low, high in _gaps(taken, len(text))]
+    sizes = np.array([len(stretch) for stretch, _, _ in stretches], np.int64)
     for some in slices(sizes, _CHARACTERS_PER_DECODING):
-        decoded = model.find([region for region, _, _ in regions[some]])
-        for (_, shift, learned), spans in zip(regions[some], decoded):
+        decoded = model.find([stretch for stretch, _, _ in stretches[some]])
+        for (_, shift, learned), spans in zip(stretches[some], decoded):
             learned += [Span(kind, start + shift, end + shift) for kind, start, end in spans]
-    return found
+    return {row: result for row, result in enumerate(found) if any(result[1:])}
 
 
 def _spans_of(texts: pa.Array, model: SpanModel) -> pa.Array:
@@ -134,10 +117,7 @@ def _masked(texts: pa.Array, model: SpanModel) -> pa.Array:
         spans = sorted(taken + learned, key=lambda span: span.start)
         marks = [f"[{span.kind.upper()}]" for span in spans] + [""]
         kept = zip(_gaps(spans, len(text)), marks)
-        if spans:
-            masked[row] = "".join(
-                text[low:high] + mark for (low, high), mark in kept if low <= high
-            )
+        masked[row] = "".join(text[low:high] + mark for (low, high), mark in kept if low <= high)
     return pa.array(masked, pa.string())
 
 

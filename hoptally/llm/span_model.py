@@ -5,32 +5,41 @@ After Sarawagi and Cohen, "Semi-Markov conditional random fields for information
 by features of the whole span and of its surroundings; any other token is a segment by itself and
 scores 0. Entities that touch add a transition score. Decoding chooses all boundaries and types
 together.
+
+A feature that some training entity has keeps weights of its own. All others share a hashed table,
+whose weights can only fall. So over billions of segments, no collision makes prose an entity.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from array import array
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-
-from hoptally.llm.batches import MIXER, top_bits
+from numpy.lib.stride_tricks import sliding_window_view
+
+from hoptally.llm.batches import (
+    MIXER,
+    binary_array,
+    bounds_of,
+    byte_view,
+    code_points,
+    owners_of,
+    top_bits,
+)
 
 LONGEST = 12
 
-_TOKEN = re.compile(r"\w+|\S")
 _FEATURE_BITS = 17
+_BUCKETS = 1 << _FEATURE_BITS
 _STARTS_PER_BLOCK = 2048
-# The columns of a token's traits. Padding between texts is all zeros.
-_WORD, _SHAPE, _FORM, _DIGITS, _SPACED, _START, _END, _COLUMNS = range(8)
+# The rows of the table of tokens. Padding between texts is all zeros.
+_WORD, _SHAPE, _FORM, _DIGITS, _SPACED, _START, _END, _TRAITS = range(8)
 _CONTEXT = 3
-_PADDING = array("q", [0] * _COLUMNS * _CONTEXT)
+_LENGTHS = np.arange(LONGEST, dtype=np.uint64)[:, None]
 
 
 class Span(NamedTuple):
@@ -41,113 +50,210 @@ class Span(NamedTuple):
     end: int
 
 
-@lru_cache(maxsize=1 << 16)
-def _traits(token: str) -> tuple[int, int, int, int]:
-    """Hashes of the token, of its detailed shape and of its rough form, and its count of digits."""
-    digits = sum(map(str.isdigit, token))
-    case = "X" if token.isupper() else "x" if token.islower() else "Xx" if token.istitle() else "xX"
-    # Keys tend to start with their issuer's mark.
-    prefix = token[:3] if len(token) >= 20 else ""
-    if digits == len(token):
-        form, shape = "9", f"9{min(digits, 20)}"
-    elif digits:
-        size = min(len(token) // 8, 2)
-        form, shape = f"x9{size}", f"{case}9{size}{prefix}"
-    elif token[0].isalpha():
-        form, shape = case, f"{case}{min(len(token), 3)}{prefix}"
-    else:
-        form = shape = token
-    return *(zlib.crc32(text.encode()) + 1 for text in (token.lower(), shape, form)), digits
-
-
-def _bucket(template: int, *parts: np.ndarray) -> np.ndarray:
-    hashes = np.uint64(template << 56)
+def _hash(seed: int, *parts: np.ndarray) -> np.ndarray:
+    hashes = np.uint64(seed << 56)
     for part in parts:
-        hashes = (hashes ^ part.astype(np.uint64)) * MIXER
-    return top_bits(hashes, _FEATURE_BITS)
+        hashes = hashes ^ part.astype(np.uint64, copy=False)
+        hashes *= MIXER
+    return hashes
+
+
+def _for_characters(points: np.ndarray, *functions: Callable[[str], int]) -> Iterator[np.ndarray]:
+    """Each function's results for these code points. It is called once per distinct one."""
+    counts = np.bincount(points, minlength=1)
+    present = np.append(0, np.flatnonzero(counts))
+    for function in functions:
+        results = np.array([function(chr(point)) for point in present])
+        table = np.zeros(len(counts), results.dtype)
+        table[present] = results
+        yield table.take(points)
+
+
+def _cut(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which characters lie in a token, and where the tokens start and end.
+
+    A token is a run of letters, digits and underscores, or any other character but white space.
+    """
+    blank, in_word = _for_characters(points, str.isspace, lambda c: c.isalnum() or c == "_")
+    joined = np.zeros(len(points) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    return ~blank, np.flatnonzero(~(blank | joined[:-1])), np.flatnonzero(~(blank | joined[1:])) + 1
+
+
+def _traits(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per token: hashes of it, of its detailed shape and of its rough form, and its digits."""
+    firsts, sizes = bounds[:-1], np.diff(bounds)
+    *classes, letter, folded = _for_characters(
+        points, str.isdigit, str.isupper, str.islower, str.isalpha, lambda c: ord(c.lower()[0])
+    )
+    digits, uppers, lowers = (np.add.reduceat(of, firsts, dtype=np.int64) for of in classes)
+    titled = (uppers == 1) & classes[1][firsts]
+    case = np.select([lowers == 0, uppers == 0, titled], [1, 2, 3])
+
+    places = np.arange(len(points)) - np.repeat(firsts, sizes)
+    placed = _hash(0, places, folded + 1)
+    word = _hash(1, np.add.reduceat(placed ^ placed >> np.uint64(29), firsts))
+    # Keys tend to start with their issuer's mark.
+    key_sized = sizes >= 20
+    prefix = _hash(0, *(points.take(firsts + n, mode="clip") for n in range(3))) * key_sized
+
+    sorts, eighths = [digits == sizes, digits > 0, letter[firsts]], np.minimum(sizes // 8, 2)
+    shapes = [
+        _hash(2, np.minimum(digits, 20)),
+        _hash(3, case, eighths, prefix),
+        _hash(4, case, np.minimum(sizes, 3), prefix),
+    ]
+    forms = [_hash(2), _hash(3, eighths), _hash(4, case, key_sized)]
+    hashes = word, np.select(sorts, shapes, word), np.select(sorts, forms, word)
+    return *(top_bits(trait, 32) | 1 for trait in hashes), digits
+
+
+def _running(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``combine.accumulate`` in place, row by row, which is much faster on a few long rows."""
+    for row in range(1, len(values)):
+        combine(values[row - 1], values[row], out=values[row])
+    return values
 
 
 class _Tokens:
     """The tokens of several texts in one table, with padding that no segment may cross."""
 
     def __init__(self, texts: Sequence[str]):
-        rows, self.firsts = _PADDING[:], []
-        for text in texts:
-            self.firsts.append(len(rows) // _COLUMNS)
-            end = -1
-            for token in _TOKEN.finditer(text):
-                spaced = token.start() > end
-                start, end = token.span()
-                rows.extend((*_traits(token[0][:64]), spaced, start, end))
-            rows += _PADDING
-        self.stop = len(rows) // _COLUMNS
-        self.table = np.reshape(rows + _PADDING * LONGEST, (-1, _COLUMNS)).T.copy()
-
-    def features(self, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Buckets for the segments from these tokens, as starts × lengths, and which ones exist."""
-        word, shape, form, digits, spaced = self.table[:_START]
-        first, lengths = starts[..., None], np.arange(LONGEST)
-        last = first + lengths
-        joints = spaced[last] * (lengths > 0)
-        weights = np.cumprod(np.full(LONGEST, MIXER))
+        points, offsets = code_points(" ".join(texts)), bounds_of([len(t) + 1 for t in texts])
+        inside, starts, ends = _cut(points)
+        tokens = binary_array(points[inside], bounds_of(ends - starts)).dictionary_encode()
+        data, cuts = byte_view(tokens.dictionary)
+        traits = _traits(data.view(points.dtype), cuts // points.itemsize)
+
+        bounds = np.searchsorted(starts, offsets)
+        owners = owners_of(bounds)
+        self.firsts = bounds[:-1] + _CONTEXT * np.arange(1, len(bounds))
+        self.stop = len(starts) + _CONTEXT * len(bounds)
+        self.table = np.zeros((_TRAITS, self.stop + LONGEST + 1), np.uint32)
+        places = np.arange(len(starts)) + _CONTEXT * (owners + 1)
+        for row, trait in zip(self.table, traits):
+            row[places] = trait.take(tokens.indices.to_numpy())
+        self.table[_SPACED, places] = starts > np.append(-1, ends[:-1])
+        self.table[_START:, places] = np.array([starts, ends]) - offsets[owners]
+
+    def features(self, first: int, stop: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Hashes for the segments from these tokens, as lengths × starts, and which ones exist."""
+        near = self.table[:_START, first - _CONTEXT : stop + LONGEST + 1].astype(np.uint64)
+        word, shape, form, digits, spaced = near
+
+        def at(trait: np.ndarray, shift: int = 0) -> np.ndarray:
+            return trait[_CONTEXT + shift :][: stop - first]
+
+        def last(trait: np.ndarray) -> np.ndarray:
+            return sliding_window_view(trait[_CONTEXT:], stop - first)[:LONGEST]
 
         def pattern(trait: np.ndarray) -> np.ndarray:
-            return np.cumsum((2 * trait[last] + joints).astype(np.uint64) * weights, axis=-1)
+            terms = last(2 * trait + spaced) * MIXER**_LENGTHS
+            terms[0] = at(trait)
+            return _running(np.add, terms)
 
-        forms, before, after = pattern(form), word[first - 1], last + 1
+        forms, before = pattern(form), at(word, -1)
         templates = [
-            (lengths,),
+            (_LENGTHS,),
             (pattern(shape),),
             (forms,),
-            (forms, before),
-            (forms, before, word[first - 2]),
-            (forms, word[last]),
-            (np.minimum(np.cumsum(digits[last], axis=-1), 24), form[first]),
-            (form[first], before),
-            (form[first], before, word[first - 2]),
-            (form[first], before, word[first - 2], word[first - 3]),
-            (shape[first], shape[first - 1], spaced[first]),
-            (shape[last], shape[after], spaced[after]),
-            (shape[last], shape[after], shape[after + 1], spaced[after + 1]),
+            (before, forms),
+            (before, at(word, -2), forms),
+            (forms, last(word)),
+            (at(form), np.minimum(_running(np.add, last(digits).copy()), 24)),
+            (at(form), before),
+            (at(form), before, at(word, -2)),
+            (at(form), before, at(word, -2), at(word, -3)),
+            (at(shape), at(shape, -1), at(spaced)),
+        ]
+        # These depend on the last token alone, so segments of all lengths share them.
+        endings = [
+            (shape[:-1], shape[1:], spaced[1:]),
+            (shape[:-2], shape[1:-1], shape[2:], spaced[2:]),
         ]
-        buckets = [_bucket(number, *parts) for number, parts in enumerate(templates)]
-        return buckets, np.logical_and.accumulate(word[last] != 0, axis=-1)
+        hashes = [_hash(number, *parts) for number, parts in enumerate(templates + endings)]
+        hashes[len(templates) :] = map(last, hashes[len(templates) :])
+        return hashes, _running(np.logical_and, last(word) != 0)
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Weights as feature buckets × kinds, and transition scores as kinds × kinds."""
+    """Weights as features × kinds, and transition scores as kinds × kinds.
+
+    The rows of the shared buckets come first, and then one for each of the sorted ``known`` hashes.
+    """
 
     kinds: tuple[str, ...]
+    known: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
-    def scores(self, buckets: list[np.ndarray], exists: np.ndarray) -> np.ndarray:
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        """Where the weights of these features are."""
+        rows = top_bits(hashes, _FEATURE_BITS)
+        likely = self._holds_known.take(rows)
+        nearest = np.searchsorted(self.known, hashes[likely])
+        is_known = self.known.take(nearest, mode="clip") == hashes[likely]
+        rows[likely] = np.where(is_known, _BUCKETS + nearest, rows[likely])
+        return rows
+
+    @cached_property
+    def _holds_known(self) -> np.ndarray:
+        return np.bincount(top_bits(self.known, _FEATURE_BITS), minlength=_BUCKETS) > 0
+
+    def scores(self, rows: list[np.ndarray], exists: np.ndarray) -> np.ndarray:
         """The score of each segment as each kind."""
         scores = np.zeros((*exists.shape, len(self.kinds)), self.weights.dtype)
-        for template in buckets:
+        for template in rows:
             scores += self.weights.take(template, axis=0)
         scores[~exists] = -np.inf
         return scores
 
-    def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities of the best segmentation of each text."""
-        tokens, candidates = _Tokens(texts), []
-        # Leaving a segment out loses its score and at most two transitions, so one that scores
-        # less than they can bring is in no best segmentation.
-        floor = -self.transitions.max(axis=0, initial=0) - self.transitions.max(axis=1, initial=0)
+    @cached_property
+    def _floors(self) -> np.ndarray:
+        """Per kind, the score below which a segment is in no best segmentation.
+
+        Leaving a segment out loses its score and at most two transitions.
+        """
+        return -self.transitions.max(axis=0, initial=0) - self.transitions.max(axis=1, initial=0)
+
+    @cached_property
+    def _ceilings(self) -> np.ndarray:
+        """Per bucket, the greatest weight of any feature that falls into it, for any kind."""
+        shared, own = np.split(self.weights.max(axis=1), [_BUCKETS])
+        np.maximum.at(shared, top_bits(self.known, _FEATURE_BITS), own)
+        return shared
+
+    def _candidates(self, tokens: _Tokens) -> Iterator[tuple[int, int, int, float]]:
+        """``start, stop, kind, score`` of all segments above their floor.
+
+        Every segment gets a bound from its features' greatest weights for any kind. Only the few
+        that this doesn't rule out are scored kind by kind.
+        """
         for first in range(_CONTEXT, tokens.stop, _STARTS_PER_BLOCK):
-            block = np.arange(first, min(first + _STARTS_PER_BLOCK, tokens.stop))
-            scores = self.scores(*tokens.features(block))
-            starts, lengths, kinds = hopeful = np.nonzero(scores > floor)
-            columns = block[starts], block[starts] + lengths + 1, kinds, scores[hopeful]
-            candidates += zip(*(column.tolist() for column in columns))
+            hashes, exists = tokens.features(first, min(first + _STARTS_PER_BLOCK, tokens.stop))
+            bounds = np.zeros(exists.shape, self.weights.dtype)
+            for template in hashes:
+                bounds += self._ceilings.take(top_bits(template, _FEATURE_BITS))
+            lengths, starts = hopeful = np.nonzero(exists & (bounds > self._floors.min()))
+            if len(starts):
+                rows = [self.rows(np.broadcast_to(of, exists.shape)[hopeful]) for of in hashes]
+                scores = self.scores(rows, exists[hopeful])
+                kept, kinds = np.nonzero(scores > self._floors)
+                starts = first + starts[kept]
+                columns = starts, starts + lengths[kept] + 1, kinds, scores[kept, kinds]
+                yield from zip(*(column.tolist() for column in columns))
 
+    def find(self, texts: Sequence[str]) -> list[list[Span]]:
+        """The entities of the best segmentation of each whole text."""
         found: list[list[Span]] = [[] for _ in texts]
-        firsts = np.array(tokens.firsts)
+        if not self.kinds:
+            return found
+        tokens = _Tokens(texts)
+        candidates = list(self._candidates(tokens))
         for start, stop, kind in best_segments(candidates, self.transitions):
             span = Span(self.kinds[kind], *tokens.table[[_START, _END], [start, stop - 1]].tolist())
-            found[np.searchsorted(firsts, start, "right") - 1].append(span)
+            found[np.searchsorted(tokens.firsts, start, "right") - 1].append(span)
         return found
 
 
@@ -210,31 +316,53 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     return segments, touches[:-1, :-1]
 
 
+def _entities(
+    tokens: _Tokens, examples: Sequence[tuple[str, Sequence[Span]]]
+) -> Iterator[tuple[int, int, int, str]]:
+    """The example, the first token, the token after it and the kind of each span that fits."""
+    stops = np.append(tokens.firsts[1:], tokens.stop) - _CONTEXT
+    for row, (first, stop, (_, spans)) in enumerate(zip(tokens.firsts, stops, examples)):
+        own = tokens.table[:, first:stop]
+        for span in sorted(spans, key=lambda span: span.start):
+            start = first + np.searchsorted(own[_END], span.start, "right")
+            end = first + np.searchsorted(own[_START], span.end)
+            if 0 < end - start <= LONGEST:
+                yield row, start, end, span.kind
+
+
+def _entity_features(examples: Sequence[tuple[str, Sequence[Span]]]) -> np.ndarray:
+    tokens = _Tokens([text for text, _ in examples])
+    hashes, exists = tokens.features(_CONTEXT, tokens.stop)
+    marked = np.zeros_like(exists)
+    for _, start, stop, _ in _entities(tokens, examples):
+        marked[stop - start - 1, start - _CONTEXT] = True
+    return np.concatenate([np.broadcast_to(template, exists.shape)[marked] for template in hashes])
+
+
 def _gradient(model: SpanModel, examples: Sequence[tuple[str, Sequence[Span]]]):
-    """The log-likelihood's gradient: buckets with their rows of it, and that of the transitions."""
+    """The log-likelihood's gradient: some rows of the weights with theirs, and the transitions'."""
     tokens = _Tokens([text for text, _ in examples])
-    firsts = np.array(tokens.firsts)
-    sizes = np.diff(firsts, append=tokens.stop) - _CONTEXT
-    starts = firsts[:, None] + np.minimum(np.arange(sizes.max()), sizes[:, None])
-    buckets, exists = tokens.features(starts)
-    expected, touches = marginals(model.scores(buckets, exists), model.transitions)
-    errors, touch_errors = -expected, -touches
-    for row, (_, spans) in enumerate(examples):
-        own, before = tokens.table[:, firsts[row] : firsts[row] + sizes[row]], None
-        for span in sorted(spans, key=lambda span: span.start):
-            start = np.searchsorted(own[_END], span.start, "right")
-            stop, kind = np.searchsorted(own[_START], span.end), model.kinds.index(span.kind)
-            if 0 < stop - start <= LONGEST:
-                errors[row, start, stop - start - 1, kind] += 1
-                if before and before[0] == start:
-                    touch_errors[before[1], kind] += 1
-                before = stop, kind
+    sizes = np.diff(tokens.firsts, append=tokens.stop) - _CONTEXT
+    starts = tokens.firsts[:, None] + np.minimum(np.arange(sizes.max()), sizes[:, None])
+    hashes, exists = tokens.features(_CONTEXT, tokens.stop)
+    *features, exists = [
+        np.broadcast_to(values, exists.shape).T[starts - _CONTEXT]
+        for values in (*map(model.rows, hashes), exists)
+    ]
+    expected, touches = marginals(model.scores(features, exists), model.transitions)
+    errors, touch_errors, before = -expected, -touches, None
+    for row, start, stop, name in _entities(tokens, examples):
+        kind = model.kinds.index(name)
+        errors[row, start - tokens.firsts[row], stop - start - 1, kind] += 1
+        if before and before[0] == start:
+            touch_errors[before[1], kind] += 1
+        before = stop, kind
 
     wrong = np.abs(errors).max(axis=-1, initial=0) > 1e-4
-    touched = np.concatenate([np.broadcast_to(bucket, wrong.shape)[wrong] for bucket in buckets])
+    touched = np.concatenate([template[wrong] for template in features])
     touched, rows = np.unique(touched, return_inverse=True)
     gradient = np.zeros((len(touched), len(model.kinds)))
-    np.add.at(gradient, rows, np.tile(errors[wrong], (len(buckets), 1)))
+    np.add.at(gradient, rows, np.tile(errors[wrong], (len(features), 1)))
     return touched, gradient, touch_errors
 
 
@@ -243,12 +371,14 @@ def train(
 ) -> SpanModel:
     """Maximise the conditional likelihood of the examples' segmentations with AdaGrad."""
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-    weights, squares = np.zeros((2, 1 << _FEATURE_BITS, len(kinds)), np.float32)
+    batches = [examples[first : first + batch] for first in range(0, len(examples), batch)]
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_entity_features, batches)]))
+    weights, squares = np.zeros((2, _BUCKETS + len(known), len(kinds)), np.float32)
     transitions, touch_squares = np.zeros((2, len(kinds), len(kinds)))
-    model = SpanModel(kinds, weights, transitions)
+    model = SpanModel(kinds, known, weights, transitions)
     for _ in range(epochs if kinds else 0):
-        for first in range(0, len(examples), batch):
-            touched, gradient, touch_gradient = _gradient(model, examples[first : first + batch])
+        for some in batches:
+            touched, gradient, touch_gradient = _gradient(model, some)
             # Clipping keeps the huge errors of the first steps from stalling all later ones.
             gradient, touch_gradient = np.clip(gradient, -2, 2), np.clip(touch_gradient, -2, 2)
             squares[touched] += gradient**2

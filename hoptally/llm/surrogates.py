@@ -66,6 +66,7 @@ PATTERNS: tuple[tuple[str | None, tuple[str, ...], tuple[str, ...]], ...] = (
         ("", "{version|Version|page|in|of|No.|chapter} ", "$"),
         ("#", "##", "###", "20##", "#.#", "#.#.", "#.#.##", "#,###", "##:##", "##-##", "19##-20##"),
     ),
+    (None, ("`. ", "~. ", "`: ", "is "), ("~", "~ ~", "~ ~", "~ ^. ~")),
     (None, ("",), ("## ~ ~", "### `", "######", "#####", "## ## ###", "ISBN 978-#-###-#####-#")),
     (
         None,

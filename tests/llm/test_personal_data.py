@@ -18,7 +18,7 @@ from hoptally.llm.personal_data import (
     pattern_spans,
 )
 from hoptally.llm.queries import personal_data_spans
-from hoptally.llm.span_model import best_segments, marginals
+from hoptally.llm.span_model import SpanModel, _Tokens, best_segments, marginals
 from hoptally.llm.surrogates import surrogate_examples
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from tests.support import bag, frame, records
@@ -29,6 +29,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+EXAMPLES = "text string, spans array<struct<kind:string,start:int,end:int>>"
 BITS = [*"a@.. -+(_é😀", "b.c", "1.2", ".255", "256", "007", "4242 4242 4242", "+1 555 010", "0000"]
 
 
@@ -61,6 +62,13 @@ def model(spark, sample_data):
     return fit_on_surrogates(read_table(spark, sample_data, "documents"))
 
 
+@pytest.fixture(scope="module")
+def erratic_model(model):
+    dice = np.random.default_rng(0)
+    weights = dice.normal(-0.4, 1, (len(model.weights), 2))
+    return SpanModel(("a", "b"), model.known, weights, dice.normal(0, 1, (2, 2)))
+
+
 @settings(max_examples=1000)
 @given(st.lists(st.sampled_from(BITS), max_size=12).map("".join))
 def test_patterns_match_their_plain_form(text):
@@ -91,6 +99,33 @@ def test_decoding_and_marginals_agree_with_listing_every_segmentation(seed):
     assert np.allclose(expected_touches, np.average(touches, axis=0, weights=weights))
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.lists(st.sampled_from([*BITS, "Zé", "İ", "\n"]), max_size=9).map("".join)))
+def test_the_bounds_rule_out_no_segment_of_the_best_segmentation(erratic_model, texts):
+    for text, found in zip(texts, erratic_model.find(texts), strict=True):
+        places = [token.span() for token in re.finditer(r"\w+|\S", text)]
+        tokens = _Tokens([text])
+        hashes, exists = tokens.features(tokens.firsts[0], tokens.stop)
+        scores = erratic_model.scores(list(map(erratic_model.rows, hashes)), exists)
+        every = [(s, s + n + 1, k, x) for (n, s, k), x in np.ndenumerate(scores) if x > -np.inf]
+        assert found == [
+            (erratic_model.kinds[kind], places[start][0], places[stop - 1][1])
+            for start, stop, kind in best_segments(every, erratic_model.transitions)
+        ]
+
+
+def test_an_annotated_kind_is_found_anywhere_in_plain_prose(spark):
+    def example(n):
+        lead, name = f"{prose(n, 8)} alias ", prose(-n, 2).title()
+        span = {"kind": "alias", "start": len(lead), "end": len(lead + name)}
+        return f"{lead}{name} {prose(n + 500, 8)}", [span]
+
+    model = fit_span_model(frame(spark, EXAMPLES, [example(n) for n in range(500)]))
+    text = f"{prose(1, 30_000)} alias Zelda Quill {prose(2, 30_000)}"
+    masked = mask_personal_data(documents(spark, [(1, text)]), model).first().text
+    assert masked == text.replace("Zelda Quill", "[ALIAS]")
+
+
 def test_held_out_spans_are_found_exactly(spark, model):
     unseen = surrogate_examples(
         documents(spark, [(n, prose(n, 40)) for n in range(300)]), 1000, 10**6
@@ -142,9 +177,8 @@ def test_the_sample_corpus(spark, sample_data, sample_documents):
 
 
 def test_without_usable_examples_only_the_patterns_apply(spark):
-    schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
     rows = [(None, None), ("a", [None]), ("", [{"kind": "name", "start": None, "end": 1}])]
-    models = fit_on_surrogates(documents(spark, [])), fit_span_model(frame(spark, schema, rows))
+    models = fit_on_surrogates(documents(spark, [])), fit_span_model(frame(spark, EXAMPLES, rows))
     for empty in models:
         masked = mask_personal_data(documents(spark, [(1, "Dr. Quill, 1.2.3.4")]), empty)
         assert masked.first().text == "Dr. Quill, [IP]"
