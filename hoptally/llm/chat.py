@@ -84,19 +84,26 @@ def _merge_adjacent(turns: Column) -> Column:
 
 
 def _render(messages: Column, template: ChatTemplate) -> Column:
-    def one(message: Column) -> Column:
-        body = F.array_join(message["texts"], template.next_turn)
-        return F.concat(template.header(message["role"]), body, F.lit(template.end))
+    """All that lies between the first message's header and the last one's end."""
+
+    def one(message: Column, nth: Column) -> Column:
+        joint = F.when(nth > 0, F.concat(F.lit(template.end), template.header(message["role"])))
+        return F.concat(joint.otherwise(""), F.array_join(message["texts"], template.next_turn))
 
     return F.array_join(F.transform(messages, one), "")
 
 
-def _loss_spans(messages: Column, template: ChatTemplate, trained_role: str) -> Column:
+def _loss_spans(
+    messages: Column, template: ChatTemplate, trained_role: str, origin: Column
+) -> Column:
     """Walk along the rendered text by lengths alone, noting where the trained role's turns lie."""
 
     def walk(at: Column, spans: Column) -> Column:
         return F.struct(at.alias("at"), spans.alias("spans"))
 
+    def close(state: Column) -> Column:
+        return walk(state["at"] + len(template.end) - len(template.next_turn), state["spans"])
+
     def over_message(before: Column, message: Column) -> Column:
         trained = message["role"] == template.escape(F.lit(trained_role))
 
@@ -107,14 +114,26 @@ def _loss_spans(messages: Column, template: ChatTemplate, trained_role: str) ->
             return walk(end + len(template.next_turn), spans)
 
         start = walk(before["at"] + F.length(template.header(message["role"])), before["spans"])
-        closing = len(template.end) - len(template.next_turn)
-        return F.aggregate(
-            message["texts"], start, over_turn, lambda last: walk(
-                last["at"] + closing, last["spans"]
-            )
-        )
+        return F.aggregate(message["texts"], start, over_turn, close)
+
+    return F.aggregate(messages, walk(origin, F.array().cast(_SPANS)), over_message)["spans"]
 
-    return F.aggregate(messages, walk(F.lit(0), F.array().cast(_SPANS)), over_message)["spans"]
+
+def _in_parts(ranked: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give ranked turns their ``part``. One at an edge also tells the adjoining part its role."""
+    nth, role, no_role = F.col("rank") - 1, F.col("role"), F.lit(None).cast("string")
+    part, place = F.floor(nth / turns_per_part).cast("int"), nth % turns_per_part
+
+    def sent(to: Column, before: Column = no_role, after: Column = no_role) -> Column:
+        return F.struct(to.alias("part"), before.alias("role_before"), after.alias("role_after"))
+
+    copies = F.array(
+        sent(part),
+        F.when(place == 0, sent(part - 1, after=role)),
+        F.when(place == turns_per_part - 1, sent(part + 1, before=role)),
+    )
+    parted = ranked.select("*", F.inline(copies)).drop("rank")
+    return parted.where(F.col("part").between(0, F.col("parts") - 1))
 
 
 def format_conversations(
@@ -125,10 +144,13 @@ def format_conversations(
 ) -> DataFrame:
     """Format ``turns(conv_id, turn, role, text)``.
 
-    Returns ``conv_id, part, parts, n_messages, text, loss_spans``. The spans are the trained role's
-    turns in ``text``, in code points from 0, end excluded. A conversation is one row, unless it has
-    more than ``turns_per_part`` turns: then its ``parts`` rows follow each other by ``part``, from
-    0, and a message doesn't reach across two of them. So no task holds an unbounded conversation.
+    Returns ``conv_id, part, parts, continued_role, n_messages, text, loss_spans``. The spans are
+    the trained role's turns in ``text``, in code points from 0, end excluded.
+
+    So that no task holds an unbounded conversation, one of more than ``turns_per_part`` turns comes
+    in several rows. Their texts, joined in the order of ``part``, are exactly what one row would
+    hold. ``n_messages`` counts the messages that begin in a part, and ``continued_role`` is the
+    role of one that runs into it from the part before, or null.
 
     A null text or role is empty. Turns are ordered by ``turn``, nulls last, and ties by role and
     text. Repeated rows are all kept, and rows with a null ``conv_id`` are one conversation. Other
@@ -143,33 +165,54 @@ def format_conversations(
     order = ["unnumbered", "turn", "role", "text"]
     parts = F.ceil(F.count("*") / turns_per_part).cast("int").alias("parts")
     long = materialize_as_table(rows.groupBy("key").agg(parts).where("parts > 1"))
-    parted = rows.join(long, "key", "left_anti").withColumns({"parts": F.lit(1), "part": F.lit(0)})
+    no_role = F.lit(None).cast("string")
+    parted = rows.join(long, "key", "left_anti").withColumns(
+        {"parts": F.lit(1), "part": F.lit(0), "role_before": no_role, "role_after": no_role}
+    )
     if not long.isEmpty():
-        ranked = scan_groups(rows.join(long, "key"), ["key"], order, part=position())
-        part = F.floor((F.col("part") - 1) / turns_per_part).cast("int")
-        parted = parted.unionByName(ranked.withColumn("part", part))
+        ranked = scan_groups(rows.join(long, "key"), ["key"], order, rank=position())
+        parted = parted.unionByName(_in_parts(ranked, turns_per_part))
 
     def escaped(turn: Column) -> Column:
         return F.struct(*[template.escape(turn[name]).alias(name) for name in ("role", "text")])
 
-    in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    messages = _merge_adjacent(F.transform(in_order, escaped)).alias("messages")
-    return (
-        parted.groupBy("key", "part", "parts")
-        .agg(messages)
-        .select(
-            "key.conv_id",
-            "part",
-            "parts",
-            F.size("messages").alias("n_messages"),
-            _render(F.col("messages"), template).alias("text"),
-            _loss_spans(F.col("messages"), template, trained_role).alias("loss_spans"),
-        )
+    is_own = F.coalesce("role_before", "role_after").isNull()
+    in_order = F.sort_array(F.collect_list(F.when(is_own, F.struct(*order))))
+    first_role, last_role = (F.try_element_at(in_order, F.lit(n))["role"] for n in (1, -1))
+    merged = parted.groupBy("key", "part", "parts").agg(
+        _merge_adjacent(F.transform(in_order, escaped)).alias("messages"),
+        F.when(F.max("role_before") == first_role, first_role).alias("continued_role"),
+        F.max("role_after").eqNullSafe(last_role).alias("runs_on"),
     )
 
+    # A message that crosses an edge has one header and one end, however many parts it lies in.
+    messages, continued = F.col("messages"), F.col("continued_role").isNotNull()
+    header = template.header(F.get(messages, 0)["role"])
+    opening = F.when(continued, template.next_turn).otherwise(header)
+    closing = F.when(F.col("runs_on"), "").otherwise(template.end)
+    origin = F.length(opening) - F.length(header)
+    return merged.select(
+        "key.conv_id",
+        "part",
+        "parts",
+        "continued_role",
+        (F.size(messages) - continued.cast("int")).alias("n_messages"),
+        F.concat(opening, _render(messages, template), closing).alias("text"),
+        _loss_spans(messages, template, trained_role, origin).alias("loss_spans"),
+    )
 
-def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The turns that a formatted text was made of, as an array of ``role, text``."""
+
+def parse_turns(
+    text: Column, template: ChatTemplate = ChatTemplate(), continued_role: Column | None = None
+) -> Column:
+    """The turns that a formatted text was made of, as an array of ``role, text``.
+
+    To read one part of a conversation by itself, pass its ``continued_role``.
+    """
+    if continued_role is not None:
+        header = template.header(template.escape(continued_role))
+        headed = F.concat(header, F.substr(text, F.lit(len(template.next_turn) + 1)))
+        text = F.when(continued_role.isNull(), text).otherwise(headed)
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(message, template.close_role, 1)

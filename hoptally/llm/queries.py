@@ -119,7 +119,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     def transcript(turn: Column) -> Column:
         return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
 
-    parts = format_conversations(turns).withColumn("turns", parse_turns(F.col("text")))
+    parsed = parse_turns(F.col("text"), continued_role=F.col("continued_role"))
+    parts = format_conversations(turns).withColumn("turns", parsed)
     sizes = {
         "n_turns": F.size("turns"),
         "formatted_chars": F.length("text"),

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from dataclasses import astuple
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 
@@ -70,17 +71,34 @@ def test_hostile_texts_and_roles_survive_a_round_trip_in_parts(spark, template,
         (int(dice.paretovariate(0.3)) % 99, n, dice.choice(roles), noise()) for n in range(1500)
     ]
     parts = format_conversations(turns(spark, rows), template, turns_per_part=16)
-    parts = parts.withColumn("turns", parse_turns(parts.text, template))
+    parts = parts.withColumn("turns", parse_turns(parts.text, template, parts.continued_role))
     parts = parts.withColumn("loss", masked_text(parts.text, parts.loss_spans, template))
     found = defaultdict(list)
     for part in records(parts.orderBy("part")):
         said = [(turn["role"], turn["text"]) for turn in part["turns"]]
-        assert len(said) <= 16 and part["text"].count(template.end) == part["n_messages"]
+        assert len(said) <= 16 and part["text"].count(template.begin) == part["n_messages"]
         assert part["loss"] == "".join(text for role, text in said if role == "assistant")
         found[part["conv_id"]] += said
     assert found == by_conversation(rows)
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3, 1024])
+def test_the_size_of_the_parts_changes_nothing(spark, turns_per_part):
+    dice = random.Random(1)
+    rows = [(n % 2, n, dice.choice(["user", "assistant", None]), "é" * (n % 5)) for n in range(80)]
+    parts = format_conversations(turns(spark, rows), turns_per_part=turns_per_part)
+    texts, messages = defaultdict(str), defaultdict(int)
+    for part in records(parts.orderBy("part")):
+        texts[part["conv_id"]] += part["text"]
+        messages[part["conv_id"]] += part["n_messages"]
+    for conv_id, said in by_conversation(rows).items():
+        expected = [
+            f"<s>[INST]{role}[/INST]{'[TURN]'.join(text for _, text in run)}</s>"
+            for role, run in groupby(said, key=lambda turn: turn[0])
+        ]
+        assert (texts[conv_id], messages[conv_id]) == ("".join(expected), len(expected))
+
+
 def test_digests_of_odd_and_very_long_conversations(spark):
     rows = ODD_TURNS + [(2, n, ["user", "assistant"][n % 3 > 0], str(n)) for n in range(2500)]
     digests = conversation_digests(turns(spark, rows)).drop("formatted_chars", "n_messages")
