@@ -4,8 +4,8 @@ A text's likelihood under a language is the sum over all its segmentations into
 probabilities are fitted by expectation maximisation, as in Kudo, "Subword Regularization" (2018),
 on the fragment counts of all labelled documents. The vocabulary itself is never changed.
 
-A run of over 2,048 bytes in which a piece could span every gap, such as one key held down, is
-modelled as several runs of that size. All of it is scored, and memory stays bounded.
+Scores are exact for texts of any length. Only the fit counts a run of over 2,048 bytes in which a
+piece could span every gap, such as one key held down, as several runs of that size.
 """
 
 from __future__ import annotations
@@ -19,15 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.llm.batches import (
-    SLICE_BYTES,
-    Fragments,
-    map_batches,
-    map_texts,
-    owners_of,
-    sliced,
-    text_slices,
-)
+from hoptally.llm.batches import SLICE_BYTES, map_batches, map_texts, owners_of, sliced, text_slices
 from hoptally.llm.corpus import whole_text
 from hoptally.llm.lattice import Lattice, PieceTrie
 from hoptally.llm.vocabulary import Vocabulary
@@ -46,10 +38,6 @@ def _text() -> Column:
     return F.concat(F.lit(" "), whole_text()).alias("text")
 
 
-def _fragments(vocabulary: Vocabulary, texts: pa.Array) -> Fragments:
-    return vocabulary.fragments(pc.utf8_lower(texts), _LONGEST_RUN)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Log-probabilities as pieces × languages, and the languages' log-priors."""
@@ -62,13 +50,20 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Texts × languages, each summed over all segmentations of the lower-cased text."""
-        fragments = _fragments(self.vocabulary, texts)
+        fragments = self.vocabulary.fragments(pc.utf8_lower(texts))
         scores = np.zeros((len(self.languages), len(fragments.distinct)))
-        for rows in text_slices(fragments.distinct, _LATTICE_BYTES):
-            lattice = Lattice(self.trie, fragments.distinct[rows])
+        overlong = pc.binary_length(fragments.distinct).to_numpy() > _LONGEST_RUN
+        usual = pc.if_else(overlong, "", fragments.distinct)
+        for rows in text_slices(usual, _LATTICE_BYTES):
+            lattice = Lattice(self.trie, usual[rows])
             for first in range(0, len(self.languages), _LANGUAGES_PER_SWEEP):
                 group = slice(first, first + _LANGUAGES_PER_SWEEP)
                 scores[group, rows] = lattice.log_likelihoods(self.log_probabilities[:, group]).T
+        for row in np.flatnonzero(overlong):
+            run = fragments.distinct[row].as_buffer().to_pybytes()
+            scores[:, row] = Lattice.long_log_likelihood(
+                self.trie, run, self.log_probabilities, _LONGEST_RUN
+            )
         return np.stack([fragments.totals(language) for language in scores], axis=1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -89,7 +84,7 @@ def _fragment_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in sliced(batches, limit=2 * SLICE_BYTES):
-            fragments = _fragments(shared.value, some["text"])
+            fragments = shared.value.fragments(pc.utf8_lower(some["text"]), _LONGEST_RUN)
             languages, width = some["lang"].dictionary_encode(), len(fragments.distinct)
             language = languages.indices.to_numpy().astype(np.int64)[owners_of(fragments.bounds)]
             keys, repeats = np.unique(language * width + fragments.numbers, return_counts=True)
@@ -153,11 +148,8 @@ def fit_language_model(
     trie = PieceTrie(vocabulary.scores)
     uniform = np.full((len(trie.pieces), len(sizes)), 1 / len(trie.pieces))
     priors = np.array([size for _, size in sizes], float)
-    model = LanguageModel(
-        vocabulary, trie, [lang for lang, _ in sizes], np.log(priors / priors.sum()), np.log(
-            uniform
-        )
-    )
+    names = [lang for lang, _ in sizes]
+    model = LanguageModel(vocabulary, trie, names, np.log(priors / priors.sum()), np.log(uniform))
     if not sizes:
         return model
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from itertools import count, pairwise
 
@@ -20,6 +20,7 @@ class PieceTrie:
 
     def __init__(self, pieces: Iterable[str]):
         self.pieces = sorted({*map(str.encode, pieces), *(bytes([byte]) for byte in range(_END))})
+        self.longest = max(map(len, self.pieces))
 
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
@@ -65,15 +66,22 @@ class Lattice:
                 break
         self._tails, self._heads, self._pieces = map(np.concatenate, zip(*edges))
 
-    def _sweep(self, weights: np.ndarray, labels: np.ndarray, backward: bool = False) -> np.ndarray:
-        """Log-sums of all paths up to each node, or on from it. Edges weigh ``weights[labels]``."""
+    def _sweep(
+        self, weights: np.ndarray, labels: np.ndarray, backward: bool = False, known: Sequence = ()
+    ) -> np.ndarray:
+        """Log-sums of all paths up to each node, or on from it. Edges weigh ``weights[labels]``.
+
+        The sums of the first nodes may be ``known`` already.
+        """
         sources, targets = (self._heads, self._tails) if backward else (self._tails, self._heads)
-        order = np.argsort(targets, kind="stable")
+        order = np.argsort(targets, kind="stable")[np.count_nonzero(targets < len(known)) :]
         sources, targets, labels = sources[order], targets[order], labels[order]
         runs = equal_runs(targets)
         nodes = targets[runs[:-1]]
         steps = list(pairwise(np.unique(np.searchsorted(nodes, self._levels)).tolist()))
         sums = np.zeros((len(self._owners), *weights.shape[1:]))
+        for node, given in enumerate(known):
+            sums[node] = given
         for first, last in reversed(steps) if backward else steps:
             edges = slice(runs[first], runs[last])
             paths = sums.take(sources[edges], axis=0) + weights.take(labels[edges], axis=0)
@@ -84,6 +92,21 @@ class Lattice:
         """The forward algorithm: from pieces × models to fragments × models."""
         return self._sweep(np.ascontiguousarray(log_probabilities), self._pieces)[self._finals]
 
+    @classmethod
+    def long_log_likelihood(
+        cls, trie: PieceTrie, fragment: bytes, log_probabilities: np.ndarray, window: int
+    ) -> np.ndarray:
+        """``log_likelihoods`` of one fragment of any length, from one window's lattice at a time.
+
+        A window starts one longest piece early, and takes over the sums up to those nodes.
+        """
+        weights = np.ascontiguousarray(log_probabilities)
+        sums = np.zeros((1, weights.shape[1]))
+        for start in range(0, len(fragment), window):
+            lattice = cls(trie, pa.array([fragment[start + 1 - len(sums) : start + window]]))
+            sums = lattice._sweep(weights, lattice._pieces, known=sums)[-trie.longest :]
+        return sums[-1]
+
     def expected_uses(
         self, log_probabilities: np.ndarray, models: np.ndarray, repeats: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -66,6 +66,18 @@ def test_every_byte_of_a_very_long_run_is_scored():
     assert long == pytest.approx(1000 * short, rel=0.01)
 
 
+@pytest.mark.parametrize("unit, repeats", [("ab", 1024), ("b", 4097), ("abaé", 2000)])
+def test_pieces_may_span_every_gap_of_a_long_run(unit, repeats):
+    text = f"{unit * repeats}a ab"
+    data, sums = text.encode(), [np.zeros(2)]
+    for end in range(1, len(data) + 1):
+        last = [(n, piece) for n, piece in enumerate(TRIE.pieces) if data.endswith(piece, 0, end)]
+        sums.append(np.logaddexp.reduce([sums[-len(piece)] + LOGS[n] for n, piece in last]))
+    vocabulary = Vocabulary(dict.fromkeys([*PIECES, "éa"], 0.0))
+    model = LanguageModel(vocabulary, TRIE, ["x", "y"], np.zeros(2), LOGS)
+    assert model.log_likelihoods(pa.array([text]))[0] == pytest.approx(sums[-1], abs=1e-6)
+
+
 def test_held_out_accuracy(spark, sample_data, sample_documents):
     rows = records(predicted_languages(spark, sample_data).orderBy("doc_id"))
     assert [row["held_out"] for row in rows] == [
