@@ -23,6 +23,8 @@ SLICE_BYTES = 2 << 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Where Unicode's blocks of CJK ideographs start and stop, in turns.
+_IDEOGRAPH_BLOCKS = (0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000)
 
 
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -180,8 +182,11 @@ def _word_characters() -> np.ndarray:
     return np.fromiter((category[0] in "LMN" for category in categories), bool)
 
 
-def folded_words(texts: pa.Array) -> Fragments:
-    """The case-folded words of texts: their runs of letters, marks and digits."""
+def folded_words(texts: pa.Array, ideographs_apart: bool = False) -> Fragments:
+    """The case-folded words of texts: their runs of letters, marks and digits.
+
+    Chinese and Japanese have no spaces; ``ideographs_apart`` makes each ideograph a word.
+    """
     folded = pa.array([text.casefold() for text in python_values(texts)], pa.large_string())
     data, bounds = byte_view(folded)
     inside = _word_characters().take(data)
@@ -192,6 +197,10 @@ def folded_words(texts: pa.Array) -> Fragments:
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
+    if ideographs_apart:
+        alone = np.searchsorted(_IDEOGRAPH_BLOCKS, characters, "right") % 2 == 1
+        firsts = wide[data[wide] >= 0xC0][alone]
+        joined[firsts] = joined[firsts + np.where(characters[alone] > 0xFFFF, 4, 3)] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
     return _fragments(data[inside], bounds_of(lasts + 1 - starts), np.searchsorted(starts, bounds))
 

@@ -6,7 +6,7 @@ are shares of the item's score against itself, so one threshold suits short and
 retrieved item is then verified by how much of its question and its answer the passage holds.
 
 Passages are twice as long as the longest item and overlap by half, so that an item always lies
-wholly within one. The corpus is never shuffled.
+wholly within one. A Chinese or Japanese ideograph counts as a word. The corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ class LeakRule:
 def questions_and_answers(items: DataFrame) -> DataFrame:
     """Split ``items(item_id, text)``: the answer is the last sentence, if there are several."""
     text = whole_text()
-    question = F.regexp_extract(text, r"(?s)^(.*[.?!\n]\s)\s*+\S", 1)
+    question = F.regexp_extract(text, r"(?s)^(.*(?:[.?!\n]\s|[。？！]))\s*+\S", 1)
     question = F.when(question != "", question).otherwise(text)
     answer = F.substr(text, F.length(question) + 1)
     return items.select("item_id", question.alias("question"), answer.alias("answer"))
@@ -79,7 +79,7 @@ def questions_and_answers(items: DataFrame) -> DataFrame:
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of all texts, and each text's bounds in them."""
-    words = folded_words(texts)
+    words = folded_words(texts, ideographs_apart=True)
     hashes = np.fromiter(map(xxh3_64_intdigest, python_values(words.distinct)), np.uint64)
     return hashes.take(words.numbers), words.bounds
 
@@ -102,7 +102,7 @@ def _analysed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "item": some["item"],
                 "item_id": some["item_id"],
-                "question_words": np.diff(folded_words(some["question"]).bounds),
+                "question_words": np.diff(_word_hashes(some["question"])[1]),
                 "words": pa.ListArray.from_arrays(bounds, words.view(np.int64)),
                 "terms": pa.ListArray.from_arrays(term_bounds, terms.view(np.int64)),
             }

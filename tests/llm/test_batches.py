@@ -25,6 +25,15 @@ def test_words_are_runs_of_letters_marks_and_digits(texts):
         assert listed[start:stop] == regex.findall(r"[\p{L}\p{M}\p{N}]+", text.casefold())
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aé9 。の数据𠀀😀", max_size=12), min_size=1, max_size=6))
+def test_ideographs_can_be_words_by_themselves(texts):
+    words = folded_words(pa.array(texts), ideographs_apart=True)
+    listed = words.distinct.take(words.numbers).to_pylist()
+    for text, start, stop in zip(texts, words.bounds, words.bounds[1:]):
+        assert listed[start:stop] == regex.findall(r"\p{Han}|[^\W\p{Han}]+", text)
+
+
 def test_a_memo_stays_bounded_and_right(monkeypatch):
     monkeypatch.setattr(Memo, "CAPACITY_BYTES", 200)
     asked = []

@@ -105,6 +105,14 @@ def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(spark):
     assert bag(leaks.select("doc_id", "question_overlap")) == bag([(13, 13 / 50)])
 
 
+def test_leaks_are_found_in_text_without_spaces(spark):
+    question, answer = "一列火车三小时行驶了二百四十公里，它的平均速度是多少？", "每小时八十公里。"
+    texts = [f"今天的练习是{question}{answer}", f"请问{question}", "一列火车停在站台上。"]
+    tests = frame(spark, "item_id bigint, text string", [(7, question + answer)])
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), questions_and_answers(tests))
+    assert bag(leaks.drop("score")) == bag([(0, 7, 1.0, 1.0), (1, 7, 1.0, 0.0)])
+
+
 def test_the_sample_corpus(spark, sample_data, sample_documents):
     tests = read_table(spark, sample_data, "benchmark").collect()
     passages = {item_id: f" {' '.join(words(text))} " for item_id, text in tests}
