@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.operators import audience
-from hoptally.plans.inputs import HISTORY_CLICKS, history_clicks
+from hoptally.operators.clicks import logged_clicks
+from hoptally.operators.visitors import sessions
+from hoptally.plans.inputs import HISTORY_CLICKS, VISITOR_CLICKS, history_clicks
+from hoptally.sources.datasets import read_dataset, spread
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,24 @@ SELECT day, detail, if(detail = 'day', '', kind) AS device,
        count(*) AS clicks, sum(first_visit)::BIGINT AS first_visits
 FROM agents GROUP BY ALL
 """
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's sessions, which half an hour's pause ends, with where they began and ended."""
+    return sessions(logged_clicks(spread(read_dataset(spark, data_dir, "visitor_log"))))
+
+
+VISITOR_SESSIONS_SQL = f"""
+WITH {VISITOR_CLICKS},
+paused AS (
+    SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY a ORDER BY ts_ms) AS pause_ms
+    FROM clicks WHERE a IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (pause_ms >= 1800000) OVER (PARTITION BY a ORDER BY ts_ms) AS number
+    FROM paused)
+SELECT a AS user_agent, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS clicks,
+       first(source_host ORDER BY ts_ms, source_host) AS source_host,
+       first(dest_host ORDER BY ts_ms, source_host, dest_host) AS entry_host,
+       last(dest_host ORDER BY ts_ms, source_host, dest_host) AS exit_host
+FROM numbered GROUP BY a, number
+"""

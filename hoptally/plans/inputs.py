@@ -105,6 +105,8 @@ def decoded_sql(relation: str, text: str) -> str:
 
 HISTORY_CLICKS = f"clicks AS MATERIALIZED ({_clicks_sql('redirect_log')})"
 
+VISITOR_CLICKS = f"clicks AS MATERIALIZED ({_clicks_sql('visitor_log')})"
+
 FEED_CLICKS = f"clicks AS MATERIALIZED ({decoded_sql('feed_messages', 'value')})"
 
 DIRECTED = """directed AS (

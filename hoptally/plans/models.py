@@ -15,7 +15,8 @@ from hoptally.models.popularity import predict_first_days
 from hoptally.models.recommendations import recommend_referrers
 from hoptally.models.reviewed_visitors import judge_visitors
 from hoptally.models.rhythms import cluster_rhythms
-from hoptally.operators.clicks import logged_before, logged_visits
+from hoptally.operators.clicks import logged_before, logged_clicks, logged_visits
+from hoptally.operators.visitors import ranks_without_automation
 from hoptally.plans.inputs import history_clicks
 from hoptally.session import work_folder
 from hoptally.sources.datasets import read_dataset
@@ -67,3 +68,9 @@ def reviewed_visitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's chance of being a crawler or click inflater, learnt from analysts' reviews."""
     log = read_dataset(spark, data_dir, "visitor_log")
     return judge_visitors(log, read_dataset(spark, data_dir, "click_reviews"))
+
+
+def inflated_host_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each destination's daily rank with and without the visitors that seem automated."""
+    clicks = logged_clicks(read_dataset(spark, data_dir, "visitor_log"))
+    return ranks_without_automation(clicks, reviewed_visitor_model(spark, data_dir))
