@@ -35,7 +35,7 @@ LONGEST = 12
 
 _FEATURE_BITS = 17
 _BUCKETS = 1 << _FEATURE_BITS
-_STARTS_PER_BLOCK = 2048
+_STARTS_PER_BLOCK = 12_000
 # The rows of the table of tokens. Padding between texts is all zeros.
 _WORD, _SHAPE, _FORM, _DIGITS, _SPACED, _START, _END, _TRAITS = range(8)
 _CONTEXT = 3
@@ -147,33 +147,36 @@ class _Tokens:
         def last(trait: np.ndarray) -> np.ndarray:
             return sliding_window_view(trait[_CONTEXT:], stop - first)[:LONGEST]
 
-        def pattern(trait: np.ndarray) -> np.ndarray:
-            terms = last(2 * trait + spaced) * MIXER**_LENGTHS
-            terms[0] = at(trait)
+        def pattern(seed: int, trait: np.ndarray) -> np.ndarray:
+            terms = last(_hash(seed, trait, spaced)) * MIXER**_LENGTHS
+            terms[0] = _hash(seed, at(trait))
             return _running(np.add, terms)
 
-        forms, before = pattern(form), at(word, -1)
-        templates = [
-            (_LENGTHS,),
-            (pattern(shape),),
-            (forms,),
-            (before, forms),
-            (before, at(word, -2), forms),
-            (forms, last(word)),
-            (at(form), np.minimum(_running(np.add, last(digits).copy()), 24)),
-            (at(form), before),
-            (at(form), before, at(word, -2)),
-            (at(form), before, at(word, -2), at(word, -3)),
-            (at(shape), at(shape, -1), at(spaced)),
+        forms, before, earlier = pattern(0, form), at(word, -1), at(word, -2)
+        digit_counts = at(digits)
+        if digits.any():
+            digit_counts = np.minimum(_running(np.add, last(digits).copy()), 24)
+        openings = [
+            _hash(1, at(form), before),
+            _hash(2, at(form), before, earlier),
+            _hash(3, at(form), before, earlier, at(word, -3)),
+            _hash(4, at(shape), at(shape, -1), at(spaced)),
+        ]
+        wholes = [
+            _hash(5, at(form), digit_counts),
+            _hash(6, _LENGTHS),
+            pattern(7, shape),
+            forms,
+            forms ^ _hash(8, before),
+            forms ^ _hash(9, before, earlier),
+            forms ^ last(_hash(10, word)),
         ]
-        # These depend on the last token alone, so segments of all lengths share them.
         endings = [
-            (shape[:-1], shape[1:], spaced[1:]),
-            (shape[:-2], shape[1:-1], shape[2:], spaced[2:]),
+            _hash(11, shape[:-1], shape[1:], spaced[1:]),
+            _hash(12, shape[:-2], shape[1:-1], shape[2:], spaced[2:]),
         ]
-        hashes = [_hash(number, *parts) for number, parts in enumerate(templates + endings)]
-        hashes[len(templates) :] = map(last, hashes[len(templates) :])
-        return hashes, _running(np.logical_and, last(word) != 0)
+        hashes = [*openings, *wholes, *map(last, endings)]
+        return hashes, _running(np.logical_and, last(word != 0).copy())
 
 
 @dataclass(frozen=True)
@@ -232,17 +235,15 @@ class SpanModel:
         """
         for first in range(_CONTEXT, tokens.stop, _STARTS_PER_BLOCK):
             hashes, exists = tokens.features(first, min(first + _STARTS_PER_BLOCK, tokens.stop))
-            bounds = np.zeros(exists.shape, self.weights.dtype)
-            for template in hashes:
-                bounds += self._ceilings.take(top_bits(template, _FEATURE_BITS))
-            lengths, starts = hopeful = np.nonzero(exists & (bounds > self._floors.min()))
-            if len(starts):
-                rows = [self.rows(np.broadcast_to(of, exists.shape)[hopeful]) for of in hashes]
-                scores = self.scores(rows, exists[hopeful])
-                kept, kinds = np.nonzero(scores > self._floors)
-                starts = first + starts[kept]
-                columns = starts, starts + lengths[kept] + 1, kinds, scores[kept, kinds]
-                yield from zip(*(column.tolist() for column in columns))
+            bounds = sum(self._ceilings.take(top_bits(of, _FEATURE_BITS)) for of in hashes)
+            hopeful = np.flatnonzero(exists & (bounds > self._floors.min()))
+            lengths, starts = hopeful = np.divmod(hopeful, exists.shape[1])
+            rows = [self.rows(np.broadcast_to(of, exists.shape)[hopeful]) for of in hashes]
+            scores = self.scores(rows, exists[hopeful])
+            kept, kinds = np.nonzero(scores > self._floors)
+            starts = first + starts[kept]
+            columns = starts, starts + lengths[kept] + 1, kinds, scores[kept, kinds]
+            yield from zip(*(column.tolist() for column in columns))
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of the best segmentation of each whole text."""
